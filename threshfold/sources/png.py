@@ -1,0 +1,85 @@
+"""Decoding 8-bit PNG pictures that are stored in a table, which Spark's image source cannot read."""
+
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+MAX_PIXELS = 1 << 26
+
+# Samples per pixel by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+
+
+class UndecodableImage(ValueError):
+    """The bytes are no complete picture; the message is a short reason code."""
+
+
+def decode_png(content: bytes | None) -> np.ndarray:
+    """Height x width x 3 bytes: grey is repeated and alpha is dropped."""
+    if not content:
+        raise UndecodableImage("empty")
+    if not content.startswith(SIGNATURE):
+        raise UndecodableImage("unknown_format")
+    chunks = _chunks(content)
+    try:
+        width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+        if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
+            raise UndecodableImage("unsupported_png")
+        channels = _CHANNELS[colour]
+        size = height * (1 + width * channels)
+        lines = np.frombuffer(zlib.decompressobj().decompress(chunks[b"IDAT"], size), np.uint8)
+        if len(lines) < size:
+            raise UndecodableImage("truncated")
+        samples = _unfilter(lines.reshape(height, -1), channels)
+        if colour == _PALETTE:
+            palette = chunks[b"PLTE"]
+            return np.frombuffer(palette, np.uint8, len(palette) // 3 * 3).reshape(-1, 3)[samples[..., 0]]
+    except (KeyError, IndexError, struct.error, zlib.error) as error:
+        raise UndecodableImage("corrupt") from error
+    return samples[..., :3] if channels >= 3 else samples[..., [0, 0, 0]]
+
+
+def _chunks(content: bytes) -> dict[bytes, bytearray]:
+    """The payloads by chunk type, those of one type joined."""
+    chunks, start = {}, len(SIGNATURE)
+    while b"IEND" not in chunks:
+        end = start + 8 + int.from_bytes(content[start : start + 4])
+        if end + 4 > len(content):
+            raise UndecodableImage("truncated")
+        if zlib.crc32(content[start + 4 : end]) != int.from_bytes(content[end : end + 4]):
+            raise UndecodableImage("corrupt")
+        chunks.setdefault(content[start + 4 : start + 8], bytearray()).extend(content[start + 8 : end])
+        start = end + 4
+    return chunks
+
+
+def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
+    """Undo each line's prediction. A border of zeros above and to the left stands for absent neighbours."""
+    padded = np.pad(lines[:, 1:].reshape(len(lines), -1, channels), ((1, 0), (1, 0), (0, 0)))
+    for row in np.flatnonzero(lines[:, 0] != _NONE):
+        kind, line, above = lines[row, 0], padded[row + 1], padded[row]
+        if kind == _SUB:
+            np.cumsum(line, axis=0, dtype=np.uint8, out=line)
+        elif kind == _UP:
+            line += above
+        elif kind in (_AVERAGE, _PAETH):
+            line.flat = _undo_two_way(line.ravel().tolist(), above.ravel().tolist(), channels, kind == _PAETH)
+        else:
+            raise UndecodableImage("corrupt")
+    return padded[1:, 1:]
+
+
+def _undo_two_way(line: list[int], above: list[int], channels: int, is_paeth: bool) -> list[int]:
+    for i in range(channels, len(line)):
+        left, up, corner = line[i - channels], above[i], above[i - channels]
+        if is_paeth:
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
+        else:
+            guess = (left + up) // 2
+        line[i] = (line[i] + guess) & 255
+    return line
