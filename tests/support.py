@@ -34,7 +34,7 @@ def sql_rows(statement: str, folder: str) -> Rows:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
-        return connection.execute(statement).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-8) -> None:

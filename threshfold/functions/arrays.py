@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threshfold.functions.columns import ColumnOrName, as_column
+from threshfold.functions.columns import ColumnOrName, as_column, constant
 
 NORM_FLOOR = 1e-8
 
@@ -81,6 +81,6 @@ def logistic(margin: Column) -> Column:
 
 
 def linear_score(vector: ColumnOrName, weights: Sequence[float], intercept: float = 0.0) -> Column:
-    """``intercept`` plus the dot product with fixed ``weights``, unrolled into plain arithmetic."""
-    vector = as_column(vector)
-    return sum((F.get(vector, i) * float(weight) for i, weight in enumerate(weights)), F.lit(float(intercept)))
+    """``intercept`` plus the dot product with fixed ``weights``."""
+    terms = F.zip_with(as_column(vector), constant(list(weights), "array<double>"), lambda x, weight: x * weight)
+    return array_sum(terms) + intercept

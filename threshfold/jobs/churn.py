@@ -32,7 +32,7 @@ def _problem(seed: int = DEFAULT_SEED) -> Problem:
 def fit_churn_model(subscribers: DataFrame, output: str, c: float = 1.0) -> Run:
     """Fit a logistic churn model to its optimum on all rows. Writes the ``model`` and its reloaded ``scores``."""
     spark, rows = subscribers.sparkSession, subscribers.withColumn("churned", yes_flag("churn"))
-    model = fit_classifier(rows, _problem(), Logistic(c, tolerance=1e-14))
+    model = fit_classifier(rows, _problem(), Logistic(c))
     with new_run(spark, output) as run:
         scored = save_and_reload(spark, model, run.path("model")).transform(rows)
         run.write_table("scores", scored.selectExpr(_KEY, "churned", "probabilities[1] AS p_churn"))

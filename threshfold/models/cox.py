@@ -9,6 +9,7 @@ inside gaps does a second pass walk through each gap, a bounded share of the row
 import math
 import pickle
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,14 @@ from pyspark.sql import functions as F
 from threshfold.functions.arrays import linear_score
 from threshfold.models.base import FittedStep
 from threshfold.models.encoding import Encoder, fit_encoder
+from threshfold.models.newton import Quadratic, minimize
 from threshfold.operators.batches import moments_of, reduce_batches, to_matrix, triangular_factor
 from threshfold.parallel import run_together
 from threshfold.scratch import cached
 
 BORDERS = 1024
 GAP_ROWS = 1_000_000
-MAX_NEWTON_STEPS = 50
 
-_STEP_TOLERANCE = 1e-6
 _EXACT_TIE_TERMS = 65_536
 
 
@@ -39,8 +39,8 @@ class CoxModel(FittedStep):
         return self.state["coefficients"]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = Encoder(**self.state["encoder"]).transform(dataset).withColumn("_x", F.concat("scaled", "one_hot"))
-        hazard = F.exp(linear_score("_x", self.state["weights"]))
+        encoded = Encoder(**self.state["encoder"]).transform(dataset)
+        hazard = F.exp(linear_score("inputs", self.state["weights"]))
         return encoded.select(*dataset.columns, hazard.alias("partial_hazard"))
 
 
@@ -56,7 +56,7 @@ def fit_cox(
     encoder = fit_encoder(lifetimes, numbers, categories, missing=None, drop_first=True)
     weights = np.zeros(len(encoder.feature_names))
     varying = np.zeros(len(weights), bool)
-    encoded = encoder.transform(lifetimes).selectExpr("double(duration) AS duration", "event", "scaled || one_hot AS x")
+    encoded = encoder.transform(lifetimes).selectExpr("double(duration) AS duration", "event", "inputs AS x")
     with cached(encoded) as rows:
         factor, durations = run_together(
             rows.sparkSession,
@@ -68,7 +68,8 @@ def fit_cox(
             varying = deviations > 1e-9
             scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=varying)
             cuts = np.unique(durations) if len(durations) <= borders else _quantile_borders(rows, n_rows, borders)
-            weights = _maximize(_Likelihood(means, scales, cuts), rows, penalty * n_rows) * scales
+            loss = partial(_Likelihood(means, scales, cuts).loss, rows)
+            weights = minimize(loss, np.full(len(weights), penalty * n_rows), tolerance=1e-12) * scales
     units = [deviation for *_, deviation in encoder.state["numbers"]]
     units += [1.0] * (len(weights) - len(units))
     named = {name: w / unit for name, w, unit, keep in zip(encoder.feature_names, weights.tolist(), units, varying) if keep}
@@ -89,7 +90,11 @@ class _Likelihood:
     def __init__(self, means: np.ndarray, scales: np.ndarray, borders: np.ndarray) -> None:
         self.means, self.scales, self.borders = means, scales, borders
 
-    def at(self, rows: DataFrame, beta: np.ndarray) -> np.ndarray:
+    def loss(self, rows: DataFrame, beta: np.ndarray) -> Quadratic:
+        terms = -self._evaluate(rows, beta)
+        return terms[0, 0], terms[0, 1:], terms[1:, 1:]
+
+    def _evaluate(self, rows: DataFrame, beta: np.ndarray) -> np.ndarray:
         def by_cell(batch: pa.RecordBatch) -> dict:
             return dict(self._summaries(batch, beta, self._cells(batch["duration"].to_numpy())))
 
@@ -157,21 +162,3 @@ def _tie_fractions(events: int) -> tuple[np.ndarray, np.ndarray]:
         smooth = np.exp(low + (nodes + 1) / 2 * (high - low))
         left, counts = np.append(left, smooth), np.append(counts, node_weights / 2 * (high - low) * smooth)
     return 1 - left / events, counts
-
-
-def _maximize(likelihood: _Likelihood, rows: DataFrame, ridge: float) -> np.ndarray:
-    """Newton's method from zero, halving any step that loses ground."""
-    beta = step = np.zeros(len(likelihood.means))
-    best = -math.inf
-    for _ in range(MAX_NEWTON_STEPS):
-        trial = beta + step
-        terms = likelihood.at(rows, trial)
-        value = terms[0, 0] - ridge * (trial @ trial) / 2
-        if value >= best - 1e-12 * abs(best):
-            beta, best = trial, value
-            step = np.linalg.lstsq(ridge * np.eye(len(beta)) - terms[1:, 1:], terms[0, 1:] - ridge * beta)[0]
-        else:
-            step = step / 2
-        if np.linalg.norm(step) < _STEP_TOLERANCE:
-            return beta + step
-    raise RuntimeError(f"The hazard model did not converge in {MAX_NEWTON_STEPS} steps")

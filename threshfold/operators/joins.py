@@ -16,10 +16,11 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def fits_in_memory(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether all of ``df`` takes at most ``max_bytes``. The scan reads only variable-width columns."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(df.columns)).cast("long")
-    row_bytes = sum((F.coalesce(_variable_bytes(field), F.lit(0)) for field in df.schema), fixed)
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    """Measure whether all of ``df`` takes at most ``max_bytes``. Reading stops once too many rows are seen."""
+    fixed = _ROW_OVERHEAD_BYTES + 8 * len(df.columns)
+    row_bytes = sum((F.coalesce(_variable_bytes(field), F.lit(0)) for field in df.schema), F.lit(fixed).cast("long"))
+    seen = df.select(row_bytes.alias("bytes")).coalesce(1).limit(max_bytes // fixed + 1)
+    return (seen.agg(F.sum("bytes")).first()[0] or 0) <= max_bytes
 
 
 def _variable_bytes(field: T.StructField) -> Column:

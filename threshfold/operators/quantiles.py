@@ -10,8 +10,6 @@ from threshfold.functions.cells import is_finite
 from threshfold.functions.columns import as_column, quoted
 from threshfold.operators.ordering import running_totals
 
-DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
-
 
 def equal_steps(bins: int) -> list[float]:
     """The inner probabilities that cut a distribution into ``bins`` equal shares."""
