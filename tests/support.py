@@ -1,7 +1,11 @@
 """Helpers shared by the tests."""
 
+import contextlib
+import io
 import math
 import os
+import struct
+import zlib
 from collections.abc import Sequence
 from pathlib import Path
 from typing import Any
@@ -63,3 +67,27 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The area under the ROC curve, from mid-ranks."""
     positive, ranks = np.asarray(labels) == 1, pd.Series(np.asarray(scores)).rank().to_numpy()
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def png_bytes(samples: np.ndarray, line_filter: int = 0) -> bytes:
+    """A PNG file of height x width x channels bytes, with one filter type on every line."""
+    height, width, channels = samples.shape
+    framed = np.pad(samples.astype(int), ((1, 0), (1, 0), (0, 0)))
+    neighbours = np.stack([framed[1:, :-1], framed[:-1, 1:], framed[:-1, :-1]])
+    left, up, corner = neighbours
+    paeth = np.choose(np.abs(left + up - corner - neighbours).argmin(axis=0), neighbours)
+    residues = (samples - [0, left, up, (left + up) // 2, paeth][line_filter]).astype(np.uint8)
+    chunks = {
+        b"IHDR": struct.pack(">IIBBBBB", width, height, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0),
+        b"IDAT": zlib.compress(b"".join(bytes([line_filter]) + line.tobytes() for line in residues)),
+        b"IEND": b"",
+    }
+    body = [len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4) for kind, data in chunks.items()]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(body)

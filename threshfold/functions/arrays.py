@@ -1,11 +1,12 @@
 """Arithmetic on short numeric arrays. Wide matrix work belongs in Arrow batches instead."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threshfold.functions.columns import ColumnOrName, as_column, constant
+from threshfold.functions.columns import ColumnOrName, as_column, quoted
 
 NORM_FLOOR = 1e-8
 
@@ -80,7 +81,19 @@ def logistic(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def linear_score(vector: ColumnOrName, weights: Sequence[float], intercept: float = 0.0) -> Column:
-    """``intercept`` plus the dot product with fixed ``weights``."""
-    terms = F.zip_with(as_column(vector), constant(list(weights), "array<double>"), lambda x, weight: x * weight)
-    return array_sum(terms) + intercept
+def linear_score(
+    vector: str, weights: Sequence[float], intercept: float = 0.0, category_counts: Sequence[int] | None = None
+) -> Column:
+    """``intercept`` plus the dot product with fixed ``weights``.
+
+    An element with a positive entry in ``category_counts`` is a category code. It picks one of that many
+    weights, or none if it is negative, which saves expanding it into indicators.
+    """
+    remaining, terms = iter(weights), [f"{intercept}D"]
+    for index, count in enumerate(category_counts or [0] * len(weights)):
+        element, own = f"{quoted(vector)}[{index}]", ", ".join(f"{w}D" for w in islice(remaining, count or 1))
+        terms.append(f"coalesce(get(array({own}), int({element})), 0)" if count else f"{own} * {element}")
+    # Adding in pairs keeps the expression shallow however many terms there are.
+    while len(terms) > 1:
+        terms = [f"({' + '.join(terms[start : start + 2])})" for start in range(0, len(terms), 2)]
+    return F.expr(terms[0])

@@ -13,7 +13,7 @@ WHITE_SPACE = (
     " \t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-NON_SPACE = r"\P{IsWhite_Space}"
+SPACE, NON_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 # A letter, digit or underscore in any script; combining marks do not count.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
@@ -21,7 +21,7 @@ WORD_CHARACTER = r"[\p{L}\p{N}_]"
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "-", "null", "NULL", "None", "nan")
 TRUE_TOKENS = ("yes", "true", "1")
 
-DECIMAL_PATTERN = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+DECIMAL_PATTERN = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d\1\d\d\z"
 TIMESTAMP_FORMATS = ("yyyy-MM-dd[[ ]['T']HH:mm[:ss]]", "yyyy/MM/dd[ HH:mm[:ss]]", "d MMM yyyy", "MM/dd/yyyy")
 
@@ -48,7 +48,10 @@ def nan_to_null(value: ColumnOrName) -> Column:
 
 def strip_space(text: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.btrim(as_column(text), F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a character list is slow, so text that begins and ends in visible ASCII skips it.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_cell(text: ColumnOrName) -> Column:
@@ -64,8 +67,8 @@ def words(text: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A finite decimal number, with optional padding, sign and exponent."""
-    stripped = strip_space(text)
-    return F.when(stripped.rlike(DECIMAL_PATTERN), finite_or_null(stripped.try_cast("double")))
+    digits = F.nullif(F.regexp_extract(as_column(text), DECIMAL_PATTERN, 1), F.lit(""))
+    return F.nullif(F.nullif(digits.cast("double"), F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_date(text: ColumnOrName) -> Column:

@@ -40,7 +40,11 @@ def fit_churn_model(subscribers: DataFrame, output: str, c: float = 1.0) -> Run:
 
 
 def plan_retention_campaign(
-    subscribers: DataFrame, output: str, test_share: float = 0.2, offer_cost: float = OFFER_COST, seed: int = DEFAULT_SEED
+    subscribers: DataFrame,
+    output: str,
+    test_share: float = 0.2,
+    offer_cost: float = OFFER_COST,
+    seed: int = DEFAULT_SEED,
 ) -> Run:
     """Learn churn risk and lifetimes, and target the test subscribers for whom a discount is worth its cost.
 
@@ -73,7 +77,8 @@ def _campaign(run: Run, rows: DataFrame, offer_cost: float, seed: int) -> dict[s
     test = rows.where("split = 'test'")
     metrics = _test_metrics(stack_sources({name: with_chance(test, name, "p") for name in models}, "model_name"))
     best = max(models, key=lambda name: metrics.get(name, {}).get("roc_auc") or 0)
-    discounted = with_chance(rows, best, "p_churn").withColumn("monthly_charges", F.col("monthly_charges") * OFFER_PRICE_FACTOR)
+    offer = F.col("monthly_charges") * OFFER_PRICE_FACTOR
+    discounted = with_chance(rows, best, "p_churn").withColumn("monthly_charges", offer)
     chances = with_chance(discounted, best, "p_offer")
     valued = with_expected_value(chances, F.col("p_churn"), F.col("p_offer"), F.col("total_charges"), offer_cost)
     campaign = valued.selectExpr(

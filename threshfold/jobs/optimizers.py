@@ -40,6 +40,6 @@ def compare_optimizers(
     with new_run(spark, output) as run:
         run.write_table("results", summary.coalesce(1))
         run.write_table("history", small_frame(spark, history, _HISTORY).coalesce(1))
-        settings = {"features": features, "target": target, "rate": rate, "max_steps": max_steps, "tolerance": tolerance}
-        run.write_report({"settings": settings, "results": records(summary)})
+        settings = {"rate": rate, "max_steps": max_steps, "tolerance": tolerance}
+        run.write_report({"features": features, "target": target, "settings": settings, "results": records(summary)})
     return run

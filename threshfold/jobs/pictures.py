@@ -64,7 +64,10 @@ def train_image_network(
     subjects = sorted(row["subject"] for row in records(pictures.select("subject").distinct()))
     names = constant(subjects, "array<string>")
     examples = random_split(pictures, ["photo_id"], test_share, strata=["subject"], seed=seed).withColumns(
-        {"label": F.array_position(names, F.col("subject")) - 1, "features": array_to_vector(image_tensor("image", image_size))}
+        {
+            "label": F.array_position(names, F.col("subject")) - 1,
+            "features": array_to_vector(image_tensor("image", image_size)),
+        }
     )
     problem = Problem(["photo_id"], "label", max(len(subjects), 1), seed=seed)
     network = Perceptron(3 * image_size**2, hidden_width, passes)
@@ -84,10 +87,10 @@ def prepare_diffusion_examples(
     photos: DataFrame, output: str, steps: int = 1000, schedule: str = "linear", seed: int = DEFAULT_SEED
 ) -> Run:
     """Noise every decodable photo to a random time step. Writes ``examples`` by split; the highest ids validate."""
-    signal_shares(steps, schedule)
+    shares = signal_shares(steps, schedule)
     pictures = checkpoint(decodable_images(photos.select("photo_id", "subject", "file_bytes"), "file_bytes"))
     clean = hold_out_tail(pictures, ["photo_id"]).withColumn("pixels", image_tensor("image")).drop("image")
     with new_run(photos.sparkSession, output) as run:
-        run.write_table("examples", with_noise(clean, ["photo_id"], "pixels", steps, schedule, seed), ["split"])
+        run.write_table("examples", with_noise(clean, ["photo_id"], "pixels", shares, seed), ["split"])
         run.write_report({"settings": {"steps": steps, "schedule": schedule, "seed": seed}})
     return run

@@ -8,7 +8,7 @@ inside gaps does a second pass walk through each gap, a bounded share of the row
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from threshfold.functions.arrays import linear_score
 from threshfold.models.base import FittedStep
-from threshfold.models.encoding import Encoder, fit_encoder
+from threshfold.models.encoding import Encoder, fit_encoder, with_indicators
 from threshfold.models.newton import Quadratic, minimize
 from threshfold.operators.batches import moments_of, reduce_batches, to_matrix, triangular_factor
-from threshfold.parallel import run_together
 from threshfold.scratch import cached
 
 BORDERS = 1024
@@ -39,13 +38,17 @@ class CoxModel(FittedStep):
         return self.state["coefficients"]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encoded = Encoder(**self.state["encoder"]).transform(dataset)
-        hazard = F.exp(linear_score("inputs", self.state["weights"]))
-        return encoded.select(*dataset.columns, hazard.alias("partial_hazard"))
+        encoder = Encoder(**self.state["encoder"])
+        hazard = F.exp(linear_score("coded", self.state["weights"], category_counts=encoder.category_counts))
+        return encoder.transform(dataset).select(*dataset.columns, hazard.alias("partial_hazard"))
 
 
 def fit_cox(
-    lifetimes: DataFrame, numbers: Sequence[str], categories: Sequence[str], penalty: float = 0.1, borders: int = BORDERS
+    lifetimes: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    penalty: float = 0.1,
+    borders: int = BORDERS,
 ) -> CoxModel:
     """Maximise the mean partial log-likelihood of ``duration`` and ``event``, less ``penalty / 2`` times the
     squared coefficients of the standardised covariates. Numbers are median-filled; each category column's
@@ -54,32 +57,28 @@ def fit_cox(
     if {"duration", "event"} & {*numbers, *categories}:
         raise ValueError("The duration and the event cannot be covariates")
     encoder = fit_encoder(lifetimes, numbers, categories, missing=None, drop_first=True)
-    weights = np.zeros(len(encoder.feature_names))
-    varying = np.zeros(len(weights), bool)
-    encoded = encoder.transform(lifetimes).selectExpr("double(duration) AS duration", "event", "inputs AS x")
-    with cached(encoded) as rows:
-        factor, durations = run_together(
-            rows.sparkSession,
-            [lambda: triangular_factor(rows, F.col("x")), rows.select("duration").distinct().limit(borders + 1).collect],
-        )
+    names, expand = encoder.feature_names, partial(with_indicators, encoder.category_counts)
+    weights = scales = np.zeros(len(names))
+    with cached(encoder.transform(lifetimes).selectExpr("double(duration) AS duration", "event", "coded")) as rows:
+        factor = triangular_factor(rows, F.col("coded"), expand) if names else None
         if factor is not None:
             n_rows, means, products = moments_of(factor)
             deviations = np.sqrt(products.diagonal() / max(n_rows - 1, 1))
-            varying = deviations > 1e-9
-            scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=varying)
-            cuts = np.unique(durations) if len(durations) <= borders else _quantile_borders(rows, n_rows, borders)
-            loss = partial(_Likelihood(means, scales, cuts).loss, rows)
-            weights = minimize(loss, np.full(len(weights), penalty * n_rows), tolerance=1e-12) * scales
-    units = [deviation for *_, deviation in encoder.state["numbers"]]
-    units += [1.0] * (len(weights) - len(units))
-    named = {name: w / unit for name, w, unit, keep in zip(encoder.feature_names, weights.tolist(), units, varying) if keep}
+            scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 1e-9)
+            likelihood = _Likelihood(lambda coded: (expand(coded) - means) * scales, _borders(rows, n_rows, borders))
+            weights = scales * minimize(partial(likelihood.loss, rows), np.full(len(names), penalty * n_rows))
+    units = {name: deviation for name, *_, deviation in encoder.state["numbers"]}
+    named = {name: float(w) / units.get(name, 1.0) for name, w, scale in zip(names, weights, scales) if scale}
     return CoxModel(encoder=encoder.state, weights=weights.tolist(), coefficients=named)
 
 
-def _quantile_borders(rows: DataFrame, n_rows: int, at_least: int) -> np.ndarray:
-    """Any duration that holds more than a few gaps' worth of rows is itself one of these quantiles."""
-    count = max(at_least, math.ceil(n_rows / GAP_ROWS))
-    return np.unique(rows.approxQuantile("duration", np.linspace(0, 1, count + 1).tolist(), 0.5 / count))
+def _borders(rows: DataFrame, n_rows: int, at_least: int) -> np.ndarray:
+    """All durations if they are few, else quantiles, among which any heavily tied duration is sure to be."""
+    durations = rows.select("duration").distinct().limit(at_least + 1).collect()
+    if len(durations) > at_least:
+        count = max(at_least, math.ceil(n_rows / GAP_ROWS))
+        durations = rows.approxQuantile("duration", np.linspace(0, 1, count + 1).tolist(), 0.5 / count)
+    return np.unique(durations)
 
 
 class _Likelihood:
@@ -87,8 +86,8 @@ class _Likelihood:
     column, and Hessian in the rest. Moments of a set of rows, sum(w [1 x]'[1 x]), have the same layout.
     """
 
-    def __init__(self, means: np.ndarray, scales: np.ndarray, borders: np.ndarray) -> None:
-        self.means, self.scales, self.borders = means, scales, borders
+    def __init__(self, covariates: Callable[[np.ndarray], np.ndarray], borders: np.ndarray) -> None:
+        self.covariates, self.borders = covariates, borders
 
     def loss(self, rows: DataFrame, beta: np.ndarray) -> Quadratic:
         terms = -self._evaluate(rows, beta)
@@ -130,7 +129,7 @@ class _Likelihood:
 
     def _summaries(self, rows: pa.RecordBatch | pa.Table, beta: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
         """Per rising key: weighted moments of all rows, weighted moments of events, plain moments of events."""
-        x = np.column_stack([np.ones(len(keys)), (to_matrix(rows["x"]) - self.means) * self.scales])
+        x = np.column_stack([np.ones(len(keys)), self.covariates(to_matrix(rows["coded"]))])
         hazard, event = np.exp(x[:, 1:] @ beta), rows["event"].to_numpy()
         weights, order = np.stack([hazard, hazard * event, event]), np.argsort(keys, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):

@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshfold.functions.columns import constant
+from threshfold.functions.columns import constant, quoted
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.models.scoring import MatrixFunction
 from threshfold.operators.batches import to_lists, to_matrix
@@ -71,10 +71,7 @@ def shapley_values(
         return to_lists(np.column_stack([worth[:, 0], worth[:, -1], worth @ weights]))
 
     explained = df.select(*key, F.arrow_udf(explain, "array<double>")(vector).alias("_result"))
-    features = explained.selectExpr("*", f"explode(sequence(1, {background.shape[1]})) AS feature_no")
-    return features.selectExpr(
-        "*", "_result[1] AS prediction", "_result[feature_no + 1] AS attribution", "_result[0] AS base_value"
-    ).drop("_result")
+    return _per_feature(explained, key)
 
 
 def model_shapley_values(
@@ -95,15 +92,24 @@ def model_shapley_values(
     masks, weights = _coalitions(len(columns), orderings, seed)
     ends = np.eye(len(masks))[:, [0, -1]]
     plans = [{"_mask": m, "_weights": w} for m, w in zip(masks.tolist(), np.hstack([ends, weights]).tolist())]
-    probes = df.select(*key, *columns, F.inline(constant(plans, "array<struct<_mask:array<boolean>,_weights:array<double>>>")))
+    layout = "array<struct<_mask:array<boolean>,_weights:array<double>>>"
+    probes = df.select(*key, *columns, F.inline(constant(plans, layout)))
     probes = probes.withColumn("_other", F.explode(constant(background.tolist(), "array<array<double>>")))
-    mixed = {name: F.when(F.get("_mask", j), F.col(name)).otherwise(F.get("_other", j)) for j, name in enumerate(columns)}
+    mixed = {name: F.expr(f"if(_mask[{j}], {quoted(name)}, _other[{j}])") for j, name in enumerate(columns)}
     scored = model.transform(probes.withColumns(mixed)).withColumn("_worth", output / len(background))
     sums = F.array(*[F.expr(f"sum(_worth * _weights[{j}])") for j in range(len(columns) + 2)])
-    features = scored.groupBy(*key).agg(sums.alias("_result"))
-    return features.selectExpr("*", f"explode(sequence(1, {len(columns)})) AS feature_no").selectExpr(
-        "*", "_result[1] AS prediction", "_result[feature_no + 1] AS attribution", "_result[0] AS base_value"
-    ).drop("_result")
+    return _per_feature(scored.groupBy(*key).agg(sums.alias("_result")), key)
+
+
+def _per_feature(explained: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Unpack the array ``_result`` of base value, prediction and attributions."""
+    return explained.selectExpr("*", "explode(sequence(1, size(_result) - 2)) AS feature_no").selectExpr(
+        *map(quoted, key),
+        "feature_no",
+        "_result[1] AS prediction",
+        "_result[feature_no + 1] AS attribution",
+        "_result[0] AS base_value",
+    )
 
 
 def _background(df: DataFrame, key: Sequence[str], vector: Column, size: int, seed: int) -> np.ndarray:

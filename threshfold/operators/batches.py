@@ -69,8 +69,10 @@ def reduce_batches(
     return fold(pickle.loads(row.summary) for row in partial.collect())
 
 
-def triangular_factor(df: DataFrame, vector: Column) -> np.ndarray | None:
-    """R of the QR decomposition of the table's vectors, each led by a 1; None without rows.
+def triangular_factor(
+    df: DataFrame, vector: Column, expand: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> np.ndarray | None:
+    """R of the QR decomposition of the table's expanded vectors, each led by a 1; None without rows.
 
     This small square matrix holds the count, means and covariances, without the loss of precision that
     summing squares brings. Factors of parts combine by stacking and factoring again (tall-skinny QR).
@@ -81,7 +83,7 @@ def triangular_factor(df: DataFrame, vector: Column) -> np.ndarray | None:
         return np.linalg.qr(np.vstack([*parts, np.zeros((width, width))]), mode="r")
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        return factor(np.column_stack([np.ones(batch.num_rows), to_matrix(batch[0])]))
+        return factor(np.column_stack([np.ones(batch.num_rows), expand(to_matrix(batch[0]))]))
 
     return reduce_batches(df.select(vector), summarize, factor)
 

@@ -20,6 +20,7 @@ from threshfold.functions.distributions import normal_cdf, normal_two_sided, stu
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.operators.joins import attach
 from threshfold.operators.ordering import running_totals
+from threshfold.sources.tables import spread_by
 
 ALPHA = 0.05
 INTERVAL_Z = 1.96
@@ -222,16 +223,15 @@ def with_superiority(
     """Add the chances that treatment is better or within ``margin`` of control, and a 95% credible interval."""
     names = ["p_superior", "p_equivalent", "credible_lower", "credible_upper"]
 
-    def summarize(shapes: pd.Series) -> pd.DataFrame:
+    def summarize(experiments: pd.Series) -> pd.DataFrame:
         rows = []
-        for shape in shapes:
+        for shape in experiments:
             generator = np.random.default_rng(seed)
             lift = generator.beta(*shape[2:], draws) - generator.beta(*shape[:2], draws)
             rows.append((np.mean(lift > 0), np.mean(np.abs(lift) < margin), *np.quantile(lift, [0.025, 0.975])))
         return pd.DataFrame(rows, columns=names, dtype=float)
 
     summary = F.pandas_udf(summarize, ", ".join(f"{name} double" for name in names))
-    shapes = F.array("alpha_control", "beta_control", "alpha_treatment", "beta_treatment")
-    # The rows are tiny but costly, so adaptive execution must not merge them into one task.
-    dealt = posteriors.repartition(posteriors.sparkSession.sparkContext.defaultParallelism)
-    return dealt.withColumn("_summary", summary(shapes)).select(*posteriors.columns, "_summary.*")
+    shapes = ("alpha_control", "beta_control", "alpha_treatment", "beta_treatment")
+    dealt = spread_by(posteriors, *shapes)
+    return dealt.withColumn("_summary", summary(F.array(*shapes))).select(*posteriors.columns, "_summary.*")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.cells import (
+    SPACE,
     WORD_CHARACTER,
     finite_or_zero,
     flag,
@@ -48,7 +49,7 @@ BAR_KEY = ("symbol", "trade_date")
 
 def with_titles(df: DataFrame, name: str, layout: str) -> DataFrame:
     """Add the ``title`` in names written "Last, Title. First", or "Title. First" in layouts with no such name."""
-    after_comma = _first_match(name, r",\p{IsWhite_Space}*+([^.]+)\.")
+    after_comma = _first_match(name, rf",{SPACE}*+([^.]+)\.")
     leading = _first_match(name, rf"\A({WORD_CHARACTER}+)\.")
     styles = df.groupBy(layout).agg(F.bool_or(after_comma.isNotNull()).alias("_surname_first"))
     title = F.when(F.col("_surname_first"), strip_space(after_comma)).otherwise(leading)

@@ -1,16 +1,18 @@
 """Positions, running totals and top-k within groups of any size.
 
 A plain window sends a whole group to one task. Here each group's order is cut into bands of bounded
-size. Work happens inside a band, and only one subtotal per band is needed to carry it across bands.
+size. Work happens inside a cell, which is one group's part of one band, and only one subtotal per cell
+is needed to carry it across bands. Input that fits a single band has nothing to carry.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshfold.functions.columns import ColumnOrName
+from threshfold.functions.columns import ColumnOrName, quoted
+from threshfold.operators.joins import attach
 from threshfold.scratch import checkpoint
 from threshfold.sources.tables import small_frame
 
@@ -36,42 +38,50 @@ def running_totals(
     ``order`` must be unique within a group. A ``BAND`` column that ``df`` already has is used as it is,
     provided that it never falls along the order; the result keeps it for further passes.
     """
-    banded = df if BAND in df.columns else range_bands(df, order, by)
-    subtotals = banded.groupBy(*by, BAND).agg(*[F.sum(name).alias(name) for name in columns])
-    joined = _join_offsets(banded, subtotals, columns, by)
-    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_running": F.sum(name).over(so_far) + F.col(f"_{name}_before") for name in columns}
-    return joined.withColumns(running).drop("_cell", *[f"_{name}_before" for name in columns])
+    cells, is_single = _cells(df, order, by)
+    so_far, whole = _frames(["_cell"], order, last=0)
+    local = cells.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in columns})
+    if is_single:
+        return local.withColumns({f"{name}_total": F.sum(name).over(whole) for name in columns}).drop("_cell")
+    offsets = _offsets(cells.groupBy(*by, BAND).agg(*[F.sum(name).alias(name) for name in columns]), columns, by)
+    running = {f"{name}_running": F.col(f"{name}_running") + F.col(f"{name}_before") for name in columns}
+    return _join_cells(local, offsets, by).withColumns(running).drop(*[f"{name}_before" for name in columns])
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's zero-based ``position`` in its group and the ``group_size``. ``order`` must be unique."""
-    banded = range_bands(df, order, by).withColumn("_serial", F.monotonically_increasing_id())
-    cells = banded.groupBy(*by, BAND).agg(F.count("*").alias("_n"), F.min("_serial").alias("_first_serial"))
-    placed = _join_offsets(banded, cells, ["_n"], by).selectExpr(
-        "*", "__n_before + _serial - _first_serial AS position", "_n_total AS group_size"
-    )
-    return placed.drop("_cell", BAND, "_serial", "_first_serial", "__n_before", "_n_total")
+    """Add each row's zero-based ``position`` in its group and the ``group_size``. ``order`` must be unique.
+
+    The rows are shuffled once: their serial numbers in the sorted partitions only need shifting.
+    """
+    cells, is_single = _cells(df, order, by)
+    kept = list(map(quoted, df.columns))
+    if is_single:
+        so_far, whole = (F.count("*").over(frame) for frame in _frames(["_cell"], order, last=0))
+        return cells.select(*kept, (so_far - 1).alias("position"), whole.alias("group_size"))
+    numbered = cells.withColumn("_serial", F.monotonically_increasing_id())
+    sizes = numbered.groupBy(*by, BAND).agg(F.count("*").alias("_n"), F.min("_serial").alias("_first_serial"))
+    offsets = _offsets(sizes, ["_n"], by)
+    placed = attach(numbered, offsets, ["_cell"]) if by else _join_cells(numbered, offsets, by)
+    return placed.selectExpr(*kept, "_n_before + _serial - _first_serial AS position", "_n_total AS group_size")
 
 
 def with_previous(df: DataFrame, order: Sequence[str], column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``<column>_previous``: the group's latest non-null value before the row, along rising ``order``."""
-    banded = df if BAND in df.columns else range_bands(df, order, by)
-    keyed = banded.withColumn("_cell", F.struct(*by, BAND))
+    cells, is_single = _cells(df, order, by)
+    result = f"{column}_previous"
+    local = cells.withColumn(result, F.last(column, ignorenulls=True).over(_frames(["_cell"], order, last=-1)[0]))
+    if is_single:
+        return local.drop("_cell")
     place = F.when(F.col(column).isNotNull(), F.struct(*order))
-    ends = keyed.groupBy(*by, BAND).agg(F.max_by(column, place).alias("_carried"))
+    ends = cells.groupBy(*by, BAND).agg(F.max_by(column, place).alias("_carried"))
     if by:
-        earlier = Window.partitionBy(*by).orderBy(BAND).rowsBetween(Window.unboundedPreceding, -1)
-        carried = ends.withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier))
+        carried = ends.withColumn("_carried", F.last("_carried", True).over(_frames(by, [BAND], last=-1)[0]))
     else:
-        bands = sorted(ends.collect(), key=lambda row: row[BAND])
-        latest = accumulate((row[1] for row in bands), lambda old, new: old if new is None else new)
-        rows = zip((row[BAND] for row in bands), [None, *latest])
-        carried = F.broadcast(small_frame(df.sparkSession, rows, ends.schema.toNullable()))
-    joined = keyed.join(carried.select(F.struct(*by, BAND).alias("_cell"), "_carried"), "_cell")
-    before = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.coalesce(F.last(column, ignorenulls=True).over(before), "_carried")
-    return joined.withColumn(f"{column}_previous", previous).drop("_cell", "_carried")
+        bands = sorted(ends.collect())
+        latest = accumulate((value for _, value in bands), lambda old, new: old if new is None else new)
+        carried = small_frame(df.sparkSession, zip(dict(bands), [None, *latest]), ends.schema.toNullable())
+    joined = _join_cells(local, carried.select(_cell(by), "_carried"), by)
+    return joined.withColumn(result, F.coalesce(result, "_carried")).drop("_carried")
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
@@ -83,30 +93,47 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     return ranked.where(F.col(rank) <= k)
 
 
-def _join_offsets(banded: DataFrame, subtotals: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Give every row the sums over its group's earlier bands and over all of them."""
-    cell = F.struct(*by, BAND)
+def _cell(by: Sequence[str]) -> Column:
+    """Group and band as one key, in which nulls equal each other."""
+    return F.struct(*by, BAND).alias("_cell")
+
+
+def _cells(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The rows with their ``_cell``, and whether they are known to lie in a single band."""
+    if BAND in df.columns:
+        return df.select("*", _cell(by)), False
+    banded = range_bands(df, order, by)
+    return banded.select("*", _cell(by)), banded.rdd.getNumPartitions() <= 1
+
+
+def _frames(by: Sequence[str], order: Sequence[ColumnOrName], last: int) -> tuple:
+    """The window from a partition's start to ``last`` rows from the current one, and the whole partition."""
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    return tuple(ordered.rowsBetween(Window.unboundedPreceding, end) for end in (last, Window.unboundedFollowing))
+
+
+def _offsets(subtotals: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per cell, the sums ``<name>_before`` over its group's earlier bands and ``<name>_total`` over all of them."""
     if by:
-        group = Window.partitionBy(*by).orderBy(BAND)
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier, whole = _frames(by, [BAND], last=-1)
         offsets = subtotals.withColumns(
-            {f"_{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in columns}
+            {f"{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in columns}
             | {f"{name}_total": F.sum(name).over(whole) for name in columns}
         )
     else:
-        offsets = F.broadcast(_whole_table_offsets(subtotals, columns))
-    return banded.withColumn("_cell", cell).join(offsets.withColumn("_cell", cell).drop(*by, BAND, *columns), "_cell")
-
-
-def _whole_table_offsets(subtotals: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Without groups there is just one subtotal per partition, few enough to accumulate locally."""
-    bands = sorted(subtotals.collect(), key=lambda row: row[BAND])
-    rows, schema = [list(band) for band in bands], subtotals.schema.toNullable()
-    for name in columns:
-        sums = list(accumulate((band[name] or 0 for band in bands), initial=0))
-        kind = schema[name].dataType
-        schema = schema.add(f"_{name}_before", kind).add(f"{name}_total", kind)
-        for row, before in zip(rows, sums):
-            row += [before, sums[-1]]
-    return small_frame(subtotals.sparkSession, rows, schema)
+        bands = sorted(subtotals.collect())
+        rows, schema = [list(band) for band in bands], subtotals.schema.toNullable()
+        for name in columns:
+            sums, kind = list(accumulate((band[name] or 0 for band in bands), initial=0)), schema[name].dataType
+            schema = schema.add(f"{name}_before", kind).add(f"{name}_total", kind)
+            for row, before in zip(rows, sums):
+                row += [before, sums[-1]]
+        offsets = small_frame(subtotals.sparkSession, rows, schema)
+    return offsets.select(_cell(by), "*").drop(*by, BAND, *columns)
+
+
+def _join_cells(rows: DataFrame, per_cell: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Without groups there is one cell per partition, few enough to broadcast. With groups the join reuses
+    the window's partitioning and order.
+    """
+    return rows.join(per_cell.hint("merge" if by else "broadcast"), "_cell").drop("_cell")

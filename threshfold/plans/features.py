@@ -36,7 +36,8 @@ def nearest_amenity_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locality_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position and mean price of each locality, without homes that lie off their city's map."""
-    homes = within_mapped_area(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "amenities"), "metro")
+    listings, amenities = (read_table(spark, data_dir, name) for name in ("listings", "amenities"))
+    homes = within_mapped_area(listings, amenities, "metro")
     return price_map(homes.fillna({"locality": "unknown"}), "price_lakh", ["metro", "locality"])
 
 

@@ -100,3 +100,15 @@ def model_role_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling role of every column of the listings and the subscribers."""
     roles = {name: profiling.model_roles(read_table(spark, data_dir, name)) for name in ("listings", "subscribers")}
     return stack_sources(roles, "table_name").select("table_name", *roles["listings"].columns)
+
+
+def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned weather reports, with the columns that hold numbers or dates converted to those types."""
+    return profiling.coerce_types(clean_cells(spread(read_table(spark, data_dir, "station_readings")), SNAPSHOT))
+
+
+def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and content fingerprint of the tables that models are trained on, to record with a model."""
+    names = ("listings", "passengers", "specimens", "subscribers")
+    fingerprints = {name: profiling.fingerprint(read_table(spark, data_dir, name)) for name in names}
+    return stack_sources(fingerprints, "table_name").select("table_name", "n_rows", "n_columns", "fingerprint")

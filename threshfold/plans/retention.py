@@ -49,7 +49,8 @@ def cox_hazard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cox_survival_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subscriber's survival chances under a given hazard model."""
     log_hazard = 0.015 * (F.col("monthly_charges") - 50) + _contract_effect(-0.7, -1.4) + _fibre_effect(0.6)
-    rows = _lifetimes(spark, data_dir).where(is_finite("monthly_charges")).withColumn("partial_hazard", F.exp(log_hazard))
+    charged = _lifetimes(spark, data_dir).where(is_finite("monthly_charges"))
+    rows = charged.withColumn("partial_hazard", F.exp(log_hazard))
     baseline = survival.breslow_baseline(rows, "partial_hazard")
     predicted = survival.predict_survival(rows.select("subscriber_id", "partial_hazard"), "partial_hazard", baseline)
     return predicted.withColumnRenamed("median", "median_months")

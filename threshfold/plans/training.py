@@ -45,8 +45,8 @@ def typicality(measurements: np.ndarray) -> np.ndarray:
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's share in every specimen's ``typicality``."""
-    run = specimens.explain_model(read_table(spark, data_dir, "specimens"), scratch_folder(spark, "shapley"), typicality)
-    return run.table("attributions")
+    table, output = read_table(spark, data_dir, "specimens"), scratch_folder(spark, "shapley")
+    return specimens.explain_model(table, output, typicality).table("attributions")
 
 
 def least_squares_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ def housing_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def automl_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten trials of boosted models of a listing's price."""
-    run = search_models(read_table(spark, data_dir, "listings"), scratch_folder(spark, "search"), "price_lakh", "listing_id")
+    listings = read_table(spark, data_dir, "listings")
+    run = search_models(listings, scratch_folder(spark, "search"), target="price_lakh", key="listing_id")
     settings = ["n_trees", "learning_rate", "max_depth"]
     return run.table("trials").select("trial", "task", *settings, "cv_score", "test_score", "is_best")
 

@@ -25,14 +25,14 @@ WHOLE_FILE_BYTES = 128 << 20
 _READ_BYTES = 8 << 20
 
 
-def read_csv(spark: SparkSession, source: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, source: str, multiline: bool = True, typed: bool = False) -> DataFrame:
     """Every cell of a CSV file or folder as text, under snake-case names. Undecodable bytes are replaced.
 
     The files of one source must share a header. ``multiline=False`` promises that no cell holds a line
-    break, which lets Spark split large files among tasks.
+    break, which lets Spark split large files among tasks. ``typed`` spends a pass on inferring column types.
     """
     reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, recursiveFileLookup=True)
-    return normalize_column_names(reader.csv(files.require(spark, source)))
+    return normalize_column_names(reader.csv(files.require(spark, source), inferSchema=typed))
 
 
 def read_typed_csv(

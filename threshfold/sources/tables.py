@@ -24,6 +24,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan
 
 
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of work that is costly for its bytes, which adaptive execution would bunch up."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` naming every required column that ``df`` lacks."""
     present = set(df.columns)

@@ -13,7 +13,13 @@ _SECTIONS = 4
 
 
 def monitor_experiments(
-    spark: SparkSession, source: str, output: str, start: str, peeks: int = 5, period_days: int = 7, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    start: str,
+    peeks: int = 5,
+    period_days: int = 7,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Upsert, per experiment, its first look that crosses the boundary, or else its last look as it stands.
 

@@ -20,7 +20,7 @@ def answer_requests(
     retry_horizon: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Validate arriving requests, score them with an ONNX classifier and append the answers.
+    """Validate arriving requests, score them with a saved or ONNX classifier and append the answers.
 
     A rejected request is answered with its reason as ``status``. Every id is remembered, so a retry is
     ignored however late it comes. Where senders promise to be at most ``retry_horizon`` late, passing it
@@ -32,7 +32,7 @@ def answer_requests(
         fresh = timed.withWatermark("received_at", retry_horizon).dropDuplicatesWithinWatermark(["request_id"])
     else:
         fresh = requests.dropDuplicates(["request_id"])
-    answers = score_requests(fresh, model_path, "features", n_features).drop("received_at", "features")
+    answers = score_requests(fresh.drop("received_at"), model_path, n_features)
     return start_stream(answers.writeStream.format("parquet").option("path", f"{output}/answers"), output, every)
 
 
