@@ -54,7 +54,8 @@ def test_optimizers_follow_their_update_rules(spark, random):
         assert least_squares.descend(loss, name, max_steps=1).coefficients == pytest.approx(step)
     for name in ("batch_gd", "momentum", "nag", "adagrad", "adam"):
         result = least_squares.descend(loss, name, rate=0.1)
-        assert result.converged and result.final_loss == pytest.approx(loss.minimum())
+        assert result.history[-1][1] < 1e-6 and result.final_loss == pytest.approx(loss.minimum())
+        assert result.converged == (np.linalg.norm(loss.gradient(np.array(result.coefficients))) < 1e-6)
     assert least_squares.descend(loss, "batch_gd", rate=50).diverged
     with pytest.raises(ValueError, match="Unknown optimizer sgd"):
         least_squares.descend(loss, "sgd")

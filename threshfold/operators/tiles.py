@@ -38,7 +38,8 @@ def tiles_between(
     names = ("_left_piece", "_right_piece")
     sides = []
     for side, df in enumerate((left, right)):
-        dealt = df.withColumn(names[side], _piece_of(pieces[side]))
+        # Both sides may stem from one table, and Spark confuses their columns in a cogroup unless they are renewed.
+        dealt = df.toDF(*df.columns).withColumn(names[side], _piece_of(pieces[side]))
         copied = dealt.withColumn(names[1 - side], _every_piece(pieces[1 - side]))
         sides.append(_grouped(copied, [*by, *names], F.col(names[0]) * pieces[1] + F.col(names[1]), tasks))
     return sides[0].cogroup(sides[1])
