@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 from threshfold.operators.batches import moments_of, triangular_factor
-from threshfold.operators.joins import attach, fits_in_memory
+from threshfold.operators.joins import attach_stored, fits_in_memory
 from threshfold.operators.ordering import running_totals, top_per_group, with_position, with_previous
 from threshfold.operators.quantiles import exact_quantiles
 from threshfold.operators.steps import next_step
@@ -60,10 +60,14 @@ def test_exact_quantiles_interpolate_and_skip_odd_values(spark, random, any_band
     np.testing.assert_allclose(exact_quantiles(df, "x", shares).first().quantiles, np.quantile(values, shares))
 
 
+def test_an_interpolated_quantile_can_tie_with_a_decimal_value(spark):
+    assert exact_quantiles(small_frame(spark, [(0.1,), (0.5,)], "x double"), "x", [0.5]).first().quantiles == [0.3]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salted_join_equals_broadcast_join(spark, skewed, how):
     lookup = small_frame(spark, [("hot", 1), ("a", 2), (None, 3), ("absent", 4)], "g string, y int")
-    salted, broadcast = attach(skewed, lookup, ["g"], how, max_bytes=0), attach(skewed, lookup, ["g"], how)
+    salted, broadcast = (attach_stored(skewed, lookup, ["g"], how, max_bytes) for max_bytes in (0, 10_000))
     assert "SortMergeJoin" in plan_of(salted) and "SortMergeJoin" not in plan_of(broadcast)
     assert_same_rows(rows_of(salted), rows_of(broadcast))
     unmatched = skewed.where("g = 'b'").count()

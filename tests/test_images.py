@@ -55,7 +55,7 @@ def test_broken_files_get_a_reason(spark, picture):
 
 def test_a_folder_becomes_tensors_by_split(spark, picture, tmp_path):
     folder = tmp_path / "leaves"
-    for name in ["rot/0.png", "rot/1.jpg", "rot/skipped.PNG", *[f"a%2Fb c/{n}.png" for n in range(20)]]:
+    for name in ["rot/0.png", "rot/1.jpg", "rot/skipped.PNG", *[f"kind=a%2Fb c/{n}.png" for n in range(20)]]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(png_bytes(picture))
     (folder / "rot/cut.png").write_bytes(png_bytes(picture)[:50])

@@ -10,6 +10,9 @@ from threshfold.sources.text import LINE_ORDER, read_lines
 
 VOCABULARY_FILE = "vocabulary.json"
 
+# Word starts count as symbols but are at most half of them, so this covers 98% of the text's own characters.
+_COVERAGE = 0.99
+
 
 def train_tokenizer(texts: DataFrame, output: str, text: str = "text", vocabulary_size: int = 500) -> Run:
     """Learn a byte-pair vocabulary from a text column. Writes ``vocabulary.json`` and the table ``merges``."""
@@ -31,7 +34,7 @@ def prepare_corpus(
     """
     lines = read_lines(spark, corpus)
     with new_run(spark, output) as run:
-        learn_vocabulary(lines, "text", vocabulary_size).save(spark, run.path(VOCABULARY_FILE))
+        learn_vocabulary(lines, "text", vocabulary_size, _COVERAGE).save(spark, run.path(VOCABULARY_FILE))
         tokens = encode("text", Vocabulary.load(spark, run.path(VOCABULARY_FILE)))
         run.write_table("sequences", pack_sequences(lines, LINE_ORDER, tokens, sequence_length), ["split"])
     return run

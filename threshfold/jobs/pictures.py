@@ -12,10 +12,10 @@ from threshfold.models.classifiers import Perceptron, Problem, fit_on_features
 from threshfold.operators.classification import multiclass_report
 from threshfold.operators.images import signal_shares, with_label_index, with_noise
 from threshfold.operators.splits import hold_out_tail, random_split
-from threshfold.scratch import cached, checkpoint
+from threshfold.scratch import checkpoint
 from threshfold.sources.images import decodable_images, read_decoded_folder
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import record, records, small_frame
+from threshfold.sources.tables import record, records, small_frame, spread_by
 
 CROP_MARGIN = 32
 
@@ -37,7 +37,9 @@ def prepare_image_folder(
     labelled = with_label_index(files.where("reason IS NULL").drop("reason"), "label")
     pictures = random_split(labelled, ["label", "file_name"], test_share, validation_share, ["label"], seed)
     described = pictures.selectExpr("*", "image.height", "image.width")
-    tensors = described.withColumn("tensor", image_tensor("image", image_size, CROP_MARGIN, IMAGENET_SCALING))
+    # Splitting sorts by label; dealing the small pictures out again mixes the labels in every tensor file.
+    tensor = image_tensor("image", image_size, CROP_MARGIN, IMAGENET_SCALING)
+    tensors = spread_by(described, "label", "file_name").withColumn("tensor", tensor)
     with new_run(spark, output) as run:
         rejected = files.where("reason IS NOT NULL").drop("image")
         run.write_tables({"manifest": lambda: described.drop("image"), "rejected": lambda: rejected})
@@ -71,7 +73,8 @@ def train_image_network(
     )
     problem = Problem(["photo_id"], "label", max(len(subjects), 1), seed=seed)
     network = Perceptron(3 * image_size**2, hidden_width, passes)
-    with cached(examples.drop("image")) as rows, new_run(spark, output) as run:
+    rows = checkpoint(examples.drop("image"))
+    with new_run(spark, output) as run:
         (steps,) = fit_on_features(rows.where("split = 'train'"), problem, [network])
         scored = PipelineModel(steps).transform(rows).withColumn("predicted_subject", F.get(names, "predicted"))
         predictions = run.write_table("predictions", scored.drop("features", "predicted"))

@@ -11,7 +11,7 @@ from threshfold.functions.columns import as_column
 from threshfold.operators import profiling
 from threshfold.operators.cleaning import clean_cells, clean_table
 from threshfold.operators.drift import drift_report
-from threshfold.operators.joins import attach
+from threshfold.operators.joins import attach, attach_stored
 from threshfold.scratch import checkpoint
 from threshfold.sources.csv import file_fingerprints, read_csv
 from threshfold.sources.runs import Run, new_run
@@ -44,7 +44,7 @@ def profile_table(table: DataFrame, output: str, by: Sequence[str] = ()) -> Run:
     readings = checkpoint(profiling.with_readings(profiling.value_counts(distinct, by)))
     with new_run(spark, output) as run:
         types = run.write_table("columns", profiling.column_profiles(readings, by)).select(*column, "column_type")
-        typed = attach(readings, types, column)
+        typed = attach_stored(readings, types, column)
         numbers = typed.where("column_type = 'numeric' AND number IS NOT NULL")
         number_counts = numbers.groupBy(*column, F.col("number").alias("value")).agg(F.sum("n").alias("n"))
         outputs = {

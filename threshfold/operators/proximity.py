@@ -15,7 +15,7 @@ from threshfold.functions.cells import finite_or_null, is_finite
 from threshfold.functions.columns import constant
 from threshfold.functions.geo import chord_to_km, is_valid_position, sphere_point
 from threshfold.operators.batches import to_lists, to_matrix
-from threshfold.operators.joins import BROADCAST_BYTES, attach, fits_in_memory
+from threshfold.operators.joins import BROADCAST_BYTES, attach, attach_stored, fits_in_memory
 from threshfold.operators.tiles import task_count, tiles_between
 from threshfold.scratch import checkpoint
 
@@ -99,7 +99,7 @@ def _measure_in_tiles(
             chords = _chords_by_kind(*positions, right["kind_no"].to_numpy(), n_kinds)
         return pa.table({"id": left["id"], "chords": to_lists(chords)})
 
-    sides = (attach(df, grid, ["region"]) for df in (probes, sites))
+    sides = (attach_stored(df, grid, ["region"]) for df in (probes, sites))
     tiles = tiles_between(*sides, (F.col("across"), F.col("down")), tasks, ["region"])
     partial = tiles.applyInArrow(measure, f"id {probes.schema['id'].dataType.simpleString()}, chords array<double>")
     nearest = F.array(*[F.min(F.get("chords", index)) for index in range(n_kinds)])

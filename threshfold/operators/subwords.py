@@ -19,7 +19,7 @@ from threshfold.scratch import checkpoint
 from threshfold.sources import files
 
 WORD_START = "▁"
-COMMON_WORDS = 20_000
+COMMON_WORDS = 50_000
 
 _MAX_COMMON_LENGTH = 64
 _GAP = -1

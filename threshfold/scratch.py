@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured and urlsplit(configured).path.rstrip("/") not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
