@@ -14,7 +14,8 @@ def test_every_job_explains_itself(job, capsys):
 def test_a_job_runs_on_a_csv_file(spark, tmp_path, capsys):
     (tmp_path / "points.csv").write_text("X Value,Y\n1,2\n2,4\n3,7\n")
     options = ["--features", "x_value", "--target", "y", "--optimizers", "adam", "--rate", "0.1", "--max-steps", "5"]
-    assert main(["compare-optimizers", "--table", str(tmp_path / "points.csv"), "--output", str(tmp_path), *options]) == 0
+    paths = ["--table", str(tmp_path / "points.csv"), "--output", str(tmp_path)]
+    assert main(["compare-optimizers", *paths, *options]) == 0
     run = latest_run(spark, str(tmp_path))
     assert run.folder.endswith(capsys.readouterr().out.strip()) and run.report()["results"][0]["n_steps"] == 5
 

@@ -17,10 +17,12 @@ def counts_of(spark, rows):
 
 
 def test_point_and_pinball_errors(spark):
-    df = small_frame(spark, [(y, 100.0, 100.0, 100.0) for y in (110.0, 100.0, 105.0)], "y double, p10 double, p50 double, p90 double")
+    rows = [(y, 100.0, 100.0, 100.0) for y in (110.0, 100.0, 105.0)]
+    df = small_frame(spark, rows, "y double, p10 double, p50 double, p90 double")
     report = regression.quantile_report(df, "y").first()
     assert [report.pinball_p10, report.pinball_p50, report.pinball_p90] == pytest.approx([0.5, 2.5, 4.5])
-    assert [report.mae, report.rmse, report.coverage, report.median_width] == pytest.approx([5, math.sqrt(125 / 3), 1 / 3, 0])
+    assert [report.mae, report.rmse] == pytest.approx([5, math.sqrt(125 / 3)])
+    assert [report.coverage, report.median_width] == pytest.approx([1 / 3, 0])
 
 
 def test_quantile_repair_is_no_sort(spark):
@@ -75,7 +77,8 @@ def test_sigmoid_fit_reaches_a_stationary_point(spark, random):
 def test_list_metrics(spark):
     offers = small_frame(spark, [(u, i, i) for u in (1, 2, 3) for i in (1, 2)], "user_id int, item_id int, place int")
     held_out = small_frame(spark, [(1, 1), (1, 1), (2, 2), (2, 9)], "user_id int, item_id int")
-    top1, top2 = sorted(ranking.list_metrics(ranking.label_candidates(offers, held_out), {"s": "place"}, (1, 2)).collect())
+    labelled = ranking.label_candidates(offers, held_out)
+    top1, top2 = sorted(ranking.list_metrics(labelled, {"s": "place"}, (1, 2)).collect())
     assert top1[2:] == (2, 0.5, 0.5, 0.5, 0.5)
     assert top2[2:] == pytest.approx((2, 1, 0.75, 0.75, (1 + 1 / (math.log2(3) + 1)) / 2))
 

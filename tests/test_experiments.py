@@ -28,12 +28,14 @@ def student_tail(t, degrees):
 
 def test_significance_tests_match_direct_computation(spark, random, many_bands):
     control, treated = random.poisson(1.0, 80), random.poisson(1.6, 55)
-    tests = {row.test_name: row for row in experiments.significance_tests(arms(spark, a=(control, treated)), ["e"]).collect()}
+    results = experiments.significance_tests(arms(spark, a=(control, treated)), ["e"])
+    tests = {row.test_name: row for row in results.collect()}
 
     noise = np.array([control.var(ddof=1) / 80, treated.var(ddof=1) / 55])
     t = (treated.mean() - control.mean()) / math.sqrt(noise.sum())
     assert tests["welch_ttest"].statistic == pytest.approx(t)
-    assert tests["welch_ttest"].p_value == pytest.approx(student_tail(t, noise.sum() ** 2 / (noise**2 @ [1 / 79, 1 / 54])), rel=1e-4)
+    degrees = noise.sum() ** 2 / (noise**2 @ [1 / 79, 1 / 54])
+    assert tests["welch_ttest"].p_value == pytest.approx(student_tail(t, degrees), rel=1e-4)
     assert tests["welch_ttest"].ci_upper - tests["welch_ttest"].effect == pytest.approx(1.96 * math.sqrt(noise.sum()))
 
     table = np.array([[np.sum(x > 0), np.sum(x <= 0)] for x in (control, treated)])

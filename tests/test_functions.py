@@ -35,8 +35,8 @@ def test_parse_date_takes_only_real_dates_in_two_spellings(spark):
 
 
 def test_parse_timestamp_tries_each_format(spark):
-    cases = {"2024-03-01T10:20:30": "03-01 10:20", "5 Mar 2024": "03-05 00:00", "2024/03/07": "03-07 00:00", "soon": None}
-    check(spark, lambda x: F.date_format(cells.parse_timestamp(x), "MM-dd HH:mm"), cases)
+    cases = {"2024-03-01T10:20:30": "03-01 10:20", "5 Mar 2024": "03-05 00:00", "2024/03/07": "03-07 00:00"}
+    check(spark, lambda x: F.date_format(cells.parse_timestamp(x), "MM-dd HH:mm"), cases | {"soon": None})
 
 
 def test_snake_case():
@@ -59,7 +59,7 @@ def test_normalize_text(spark):
 
 
 def test_script_names(spark):
-    cases = {"movie accha": "roman", "फ़िल्म अच्छी": "devanagari", "abcd थ": "mixed", "123 !": "unknown", None: "unknown"}
+    cases = {"accha": "roman", "फ़िल्म अच्छी": "devanagari", "abcd थ": "mixed", "123 !": "unknown", None: "unknown"}
     check(spark, lambda x: text.script_name(text.devanagari_count(x), text.roman_count(x)), cases)
 
 

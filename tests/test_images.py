@@ -78,7 +78,8 @@ def test_a_folder_becomes_tensors_by_split(spark, picture, tmp_path):
 
 def test_a_manifest_accepts_inline_pictures(spark, picture):
     content = png_bytes(picture)
-    inline = small_frame(spark, [("base64://" + base64.b64encode(content).decode(), "rot")], "path string, label string")
+    path = "base64://" + base64.b64encode(content).decode()
+    inline = small_frame(spark, [(path, "rot")], "path string, label string")
     row = images.image_manifest(inline).first()
     assert (row.label_idx, row.n_bytes, row.sha256) == (0, len(content), hashlib.sha256(content).hexdigest())
 
@@ -87,7 +88,8 @@ def test_alignment_samples_the_source_at_mapped_positions(spark, picture):
     turn, shift = 0.45 * np.exp(0.4j), 2 - 3j
     marks = [[z.real, z.imag] for z in np.array(images.FACE_TEMPLATE) @ [1, 1j] / 4 * turn + shift]
     cases = [marks, [[1.0, 1.0]] * 5, marks[:3], None, [*marks[:4], [1.0, None]]]
-    faces = decoded(spark, *[picture] * 5).join(small_frame(spark, enumerate(cases), "id long, landmarks array<array<double>>"), "id")
+    landmarks = small_frame(spark, enumerate(cases), "id long, landmarks array<array<double>>")
+    faces = decoded(spark, *[picture] * 5).join(landmarks, "id")
     ((key, pixels),) = images.align_faces(faces, size=28).select("id", pixel_values("image")).collect()
     sources = [complex(x, y) * turn + shift for y in range(28) for x in range(28)]
     assert key == 0

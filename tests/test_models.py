@@ -115,7 +115,8 @@ def test_a_bad_trial_does_not_end_the_search(spark, random):
     x = random.normal(size=400)
     df = table(spark, x=x, y=x**2).withColumn("fold", F.col("id") % 2)
     candidates = [{"n_trees": 30, "learning_rate": 0.3, "min_leaf_rows": 3}, {"max_depth": 0}]
-    good, bad = run_trials(df.where("id < 300"), df.where("id >= 300"), classifiers.Problem(["id"], "y", 0, ["x"]), candidates, 2)
+    problem = classifiers.Problem(["id"], "y", n_classes=0, numbers=["x"])
+    good, bad = run_trials(df.where("id < 300"), df.where("id >= 300"), problem, candidates, folds=2)
     assert good.cv_score > 0.7 and good.test_score > 0.7 and bad.cv_score is None and "positive" in bad.error
 
 
@@ -133,7 +134,8 @@ def test_shapley_values_of_a_known_function(spark, random):
 
 def test_sampled_orderings_still_add_up(spark, random):
     df = small_frame(spark, enumerate(random.normal(size=(10, 9)).tolist()), "id long, x array<double>")
-    result = frame_of(explain.shapley_values(df, ["id"], "x", lambda rows: rows.max(axis=1), orderings=6), "id").groupby("id")
+    values = explain.shapley_values(df, ["id"], "x", lambda rows: rows.max(axis=1), orderings=6)
+    result = frame_of(values, "id").groupby("id")
     np.testing.assert_allclose(result.attribution.sum(), result.prediction.first() - result.base_value.first())
 
 

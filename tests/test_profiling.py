@@ -11,7 +11,8 @@ from threshfold.operators.normality import shapiro_wilk
 from threshfold.plans.profiling import dataset_fingerprint, normality_by_station, typed_readings
 from threshfold.sources.tables import small_frame
 
-SCHEMA = "`rain.mm` string, seen timestamp_ntz, wet string, sky string, note string, snow string, flag boolean, level int"
+SCHEMA = """`rain.mm` string, seen timestamp_ntz, wet string, sky string, note string, snow string,
+            flag boolean, level int"""
 
 
 def snapshot(spark, random, shift=0):
@@ -55,7 +56,7 @@ def test_profile_of_a_table_without_numbers(spark, tmp_path):
 
 
 def test_planted_drift_is_found_and_nothing_else(spark, random, tmp_path):
-    current = snapshot(spark, random, shift=4).drop("flag").withColumnsRenamed({"level": "snow", "snow": "extra"})
+    current = snapshot(spark, random, shift=4).drop("flag")
     current = current.toDF("rain.mm", "seen", "wet", "sky", "note", "extra", "snow")
     run = compare_snapshots(current, snapshot(spark, random), str(tmp_path))
     drift = {row["column_name"]: row for row in rows_of(run.table("drift"))}
@@ -65,7 +66,8 @@ def test_planted_drift_is_found_and_nothing_else(spark, random, tmp_path):
 
 
 def test_degenerate_numeric_columns(spark):
-    df = small_frame(spark, [(0.1, None, 1.0), (0.1, math.nan, 2.0), (0.1, math.inf, None)], "a double, b double, c double")
+    rows = [(0.1, None, 1.0), (0.1, math.nan, 2.0), (0.1, math.inf, None)]
+    df = small_frame(spark, rows, "a double, b double, c double")
     summary = {row["column_name"]: row for row in rows_of(profiling.numeric_summary(df, df.columns))}
     assert [summary["a"][name] for name in ("std_dev", "skew", "excess_kurtosis")] == [0, 0, 0]
     assert (summary["b"]["n_values"], summary["b"]["std_dev"], summary["b"]["p50"]) == (0, None, None)

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import frame_of, tables
+from tests.support import frame_of, plan_of, tables
 from threshfold.operators import splits
 from threshfold.plans.splits import preview_samples, shuffled_batches, stratified_split
 from threshfold.sources.tables import small_frame
@@ -11,7 +11,7 @@ def labelled(spark):
     return spark.range(1003).selectExpr("id", "int(id % 7 = 0) AS label")
 
 
-def test_random_split_is_exact_and_independent_of_partitioning(labelled, any_bands):
+def test_random_split_is_exact_and_independent_of_partitioning(labelled):
     def split(df, seed=42):
         return frame_of(splits.random_split(df, ["id"], 0.15, 0.15, ["label"], seed), "id")
 
@@ -21,6 +21,15 @@ def test_random_split_is_exact_and_independent_of_partitioning(labelled, any_ban
     assert first.equals(split(labelled.repartition(7))) and not first.equals(split(labelled, seed=1))
 
 
+def test_searching_for_cuts_equals_sorting_and_needs_no_shuffle(spark, many_bands, monkeypatch):
+    rows = spark.range(20_003).selectExpr("id", "CASE WHEN id < 3 THEN 'rare' WHEN id % 3 = 0 THEN 'a' END AS label")
+    searched = splits.assign_folds(splits.random_split(rows, ["id"], 0.15, 0.3, ["label"]), ["id"], 7)
+    assert "Exchange" not in plan_of(searched)
+    monkeypatch.setattr(splits, "MAX_SEARCHED_STRATA", 0)
+    sorted_out = splits.assign_folds(splits.random_split(rows, ["id"], 0.15, 0.3, ["label"]), ["id"], 7)
+    assert frame_of(searched, "id").equals(frame_of(sorted_out, "id"))
+
+
 def test_folds_are_even_within_strata(labelled):
     sizes = frame_of(splits.assign_folds(labelled, ["id"], 5, ["label"]), "id").groupby(["label", "fold"]).size()
     assert len(sizes) == 10 and (sizes.groupby("label").max() - sizes.groupby("label").min()).max() <= 1

@@ -28,7 +28,10 @@ def test_each_request_is_answered_once(spark, tmp_path, folders, retry_horizon):
     model = str(tmp_path / "model.onnx")
     write_dense_network(spark, model, [(np.eye(2), np.zeros(2))])
     retried = (1, datetime(2024, 5, 9), [0.0, 1e4])
-    waves = [[retried, retried, (2, datetime(2024, 5, 20), None)], [retried, (3, datetime(2024, 5, 1), [math.nan, 0.0])]]
+    waves = [
+        [retried, retried, (2, datetime(2024, 5, 20), None)],
+        [retried, (3, datetime(2024, 5, 1), [math.nan, 0.0])],
+    ]
     for wave in waves:
         small_frame(spark, wave, REQUEST_SCHEMA).write.parquet(source, mode="append")
         answer_requests(spark, source, model, output, 2, retry_horizon).awaitTermination()
@@ -52,7 +55,10 @@ def test_drift_keeps_its_first_baseline_and_counts_late_rows(spark, folders):
     source, output = folders
     schema = "day string, rain string, snow string"
     baseline = small_frame(spark, [(None, str(x), "NA") for x in (1, 2, 3, 4)], schema)
-    waves = [[("2024-02-01", "1", "5"), ("2024/03/09", "9", None)], [("2024-02-28", " 4", None), ("2024-02-30", "4", None)]]
+    waves = [
+        [("2024-02-01", "1", "5"), ("2024/03/09", "9", None)],
+        [("2024-02-28", " 4", None), ("2024-02-30", "4", None)],
+    ]
     for wave, known in zip(waves, (baseline, baseline.limit(0))):
         small_frame(spark, wave, schema).write.parquet(source, mode="append")
         monitor_drift(known, source, output, "day", ["rain", "snow"], bins=2).awaitTermination()

@@ -72,7 +72,8 @@ def test_sentiment(load, tmp_path):
     run = reviews.train_sentiment(load("reviews"), str(tmp_path))
     assert run.report()["test"]["accuracy"] > 0.65 and np.sum(run.report()["test"]["confusion"]) > 250
     trained = frame_of(run.table("predictions"), "review_id")
-    again = trained.merge(frame_of(reviews.predict_sentiment(load("reviews"), str(tmp_path)), "review_id"), on="review_id")
+    served = frame_of(reviews.predict_sentiment(load("reviews"), str(tmp_path)), "review_id")
+    again = trained.merge(served, on="review_id")
     np.testing.assert_allclose(np.stack(again.probabilities_x), np.stack(again.probabilities_y))
     with pytest.raises(ValueError, match="body"):
         reviews.train_sentiment(load("reviews").drop("body"), str(tmp_path))
@@ -82,8 +83,9 @@ def test_retention_campaign(load, tmp_path):
     run = churn.plan_retention_campaign(load("subscribers"), str(tmp_path))
     rows, report = frame_of(run.table("campaign"), "subscriber_id"), run.report()
     test = rows[rows.split == "test"]
-    assert roc_auc(test.churned, test.p_churn) == pytest.approx(max(m["roc_auc"] for m in report["classifiers"].values()))
-    assert roc_auc(test.churned, test.p_churn) > 0.68 and rows.p_offer.mean() < rows.p_churn.mean()
+    auc = roc_auc(test.churned, test.p_churn)
+    assert auc == pytest.approx(max(metrics["roc_auc"] for metrics in report["classifiers"].values()))
+    assert auc > 0.68 and rows.p_offer.mean() < rows.p_churn.mean()
     assert report["targeting"]["n_targeted"] == (test.expected_value > 0).sum() == rows.targeted.sum()
     assert report["hazards"]["test_concordance"] > 0.6 and report["hazards"]["coefficients"]["contract_two_year"] < 0
 
@@ -107,7 +109,8 @@ def test_image_network(load, tmp_path):
 
 
 def test_recommendations_beat_the_most_popular_items(load, tmp_path):
-    lists = frame_of(recommendations.recommend(load("interactions"), str(tmp_path)).table("recommendations"), "final_rank")
+    run = recommendations.recommend(load("interactions"), str(tmp_path))
+    lists = frame_of(run.table("recommendations"), "final_rank")
     log = frame_of(load("interactions").dropna(subset="user_id").distinct(), "event_time", "interaction_id")
     train, test = log[: len(log) * 8 // 10], log[len(log) * 9 // 10 :]
     test = test[test.user_id.isin(train.user_id)]

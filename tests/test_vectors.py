@@ -15,7 +15,8 @@ def clustered(spark, random, n, noise=0.8):
     identity = np.where(random.random(n) < 1 / 3, 0, random.integers(1, n // 6, n))
     x = random.normal(size=(n, 64))[identity] + noise * random.normal(size=(n, 64))
     x[-20:] = x[-1]
-    df = small_frame(spark, zip(range(n), map(str, identity), x.tolist()), "id long, identity string, vector array<double>")
+    rows = zip(range(n), map(str, identity), x.tolist())
+    df = small_frame(spark, rows, "id long, identity string, vector array<double>")
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     return df, identity, unit @ unit.T
 
@@ -69,7 +70,8 @@ def test_frechet_distance(spark, random):
     a, b = random.normal(size=(80, 6)), random.normal(1, 2, size=(50, 6)) @ random.normal(size=(6, 6))
     first, second = (small_frame(spark, [(row,) for row in x.tolist()], "vector array<double>") for x in (a, b))
     ca, cb = np.cov(a.T), np.cov(b.T)
-    expected = np.sum((a.mean(0) - b.mean(0)) ** 2) + np.trace(ca + cb) - 2 * np.sqrt(np.linalg.eigvals(ca @ cb).real).sum()
+    roots = np.sqrt(np.linalg.eigvals(ca @ cb).real)
+    expected = np.sum((a.mean(0) - b.mean(0)) ** 2) + np.trace(ca + cb) - 2 * roots.sum()
     assert embeddings.frechet_distance(first, second).first().distance == pytest.approx(expected)
     assert embeddings.frechet_distance(first, first).first().distance == pytest.approx(0, abs=1e-10)
     assert embeddings.frechet_distance(first, second.limit(1)).first() == (80, 1, None, None)

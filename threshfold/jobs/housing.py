@@ -21,7 +21,7 @@ from threshfold.parallel import run_together
 from threshfold.scratch import checkpoint
 from threshfold.sources.csv import file_fingerprints, read_typed_csv
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import record
+from threshfold.sources.tables import record, spread
 
 LISTING_SCHEMA = """listing_id long, metro string, locality string, latitude double, longitude double, area_sqft int,
                     bedrooms int, bathrooms int, age_years int, floor_no int, total_floors int, property_type string,
@@ -81,8 +81,8 @@ def learn_price_intervals(
     """
     spark, key = listings.sparkSession, ["listing_id"]
     homes = conform(listings, LISTING_SCHEMA, ["listing_id", "price_lakh"], LISTING_DEFAULTS)
-    enriched = checkpoint(with_amenity_distances(homes.where(is_finite("price_lakh")), amenities))
-    rows = checkpoint(random_split(enriched, key, test_share, seed=seed))
+    priced = random_split(homes.where(is_finite("price_lakh")), key, test_share, seed=seed)
+    rows = checkpoint(with_amenity_distances(spread(priced), amenities))
     train = rows.where("split = 'train'")
     numbers = ["latitude", "longitude", *HOME_NUMBERS, *map(distance_column, AMENITY_DEFAULTS)]
     encoder = fit_encoder(train, numbers, HOME_CATEGORIES)

@@ -33,13 +33,12 @@ def prepare_image_folder(
 
     Writes the ``manifest``, the ``tensors`` by split, and the ``rejected`` files with their reason.
     """
-    files = checkpoint(read_decoded_folder(spark, folder))
-    labelled = with_label_index(files.where("reason IS NULL").drop("reason"), "label")
-    pictures = random_split(labelled, ["label", "file_name"], test_share, validation_share, ["label"], seed)
-    described = pictures.selectExpr("*", "image.height", "image.width")
-    # Splitting sorts by label; dealing the small pictures out again mixes the labels in every tensor file.
-    tensor = image_tensor("image", image_size, CROP_MARGIN, IMAGENET_SCALING)
-    tensors = spread_by(described, "label", "file_name").withColumn("tensor", tensor)
+    key = ["label", "file_name"]
+    # Files are read folder by folder; dealing the pictures out mixes the labels in every tensor file.
+    files = checkpoint(spread_by(read_decoded_folder(spark, folder), *key))
+    pictures = random_split(files.where("reason IS NULL"), key, test_share, validation_share, ["label"], seed)
+    described = with_label_index(pictures.drop("reason"), "label").selectExpr("*", "image.height", "image.width")
+    tensors = described.withColumn("tensor", image_tensor("image", image_size, CROP_MARGIN, IMAGENET_SCALING))
     with new_run(spark, output) as run:
         rejected = files.where("reason IS NOT NULL").drop("image")
         run.write_tables({"manifest": lambda: described.drop("image"), "rejected": lambda: rejected})

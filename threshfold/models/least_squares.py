@@ -62,7 +62,7 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str, constant:
     """Per ``term``, the coefficient of the shortest least-squares solution over the rows without gaps."""
     factor, rows = _factor_complete_rows(df, [*features, target]), []
     if factor is not None:
-        terms, n_rows = ["constant"] * constant + list(features), moments_of(factor)[0]
+        terms, n_rows = (["constant", *features] if constant else features), moments_of(factor)[0]
         design, response = factor[:, -1 - len(terms) : -1], factor[:, -1]
         solution = np.linalg.lstsq(design, response, rcond=_RANK_TOLERANCE)[0]
         rmse = float(np.linalg.norm(design @ solution - response)) / math.sqrt(n_rows)

@@ -6,9 +6,10 @@ is needed to carry it across bands. Input that fits a single band has nothing to
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshfold.functions.columns import ColumnOrName, quoted
@@ -38,14 +39,18 @@ def running_totals(
     ``order`` must be unique within a group. A ``BAND`` column that ``df`` already has is used as it is,
     provided that it never falls along the order; the result keeps it for further passes.
     """
-    cells, is_single = _cells(df, order, by)
-    so_far, whole = _frames(["_cell"], order, last=0)
-    local = cells.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in columns})
-    if is_single:
-        return local.withColumns({f"{name}_total": F.sum(name).over(whole) for name in columns}).drop("_cell")
-    offsets = _offsets(cells.groupBy(*by, BAND).agg(*[F.sum(name).alias(name) for name in columns]), columns, by)
-    running = {f"{name}_running": F.col(f"{name}_running") + F.col(f"{name}_before") for name in columns}
-    return _join_cells(local, offsets, by).withColumns(running).drop(*[f"{name}_before" for name in columns])
+    cells = _Cells.of(df, order, by)
+    so_far, whole = _frames(["_cell", BAND], order, last=0)
+    rows, results = cells.rows, {}
+    if cells.must_carry:
+        subtotals = rows.groupBy(*by, BAND).agg(*[F.sum(name).alias(name) for name in columns])
+        rows = cells.with_carries(_offsets(subtotals, columns, by))
+    for name in columns:
+        running, total = F.sum(name).over(so_far), F.sum(name).over(whole)
+        if cells.must_carry:
+            running, total = running + F.coalesce(f"{name}_before", F.lit(0)), F.coalesce(f"{name}_total", total)
+        results |= {f"{name}_running": running, f"{name}_total": total}
+    return rows.withColumns(results).drop("_cell", *[f"{name}_before" for name in columns])
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -53,35 +58,26 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str
 
     The rows are shuffled once: their serial numbers in the sorted partitions only need shifting.
     """
-    cells, is_single = _cells(df, order, by)
-    kept = list(map(quoted, df.columns))
-    if is_single:
+    cells, kept = _Cells.of(df.drop(BAND), order, by), list(map(quoted, df.columns))
+    if not cells.must_carry:
         so_far, whole = (F.count("*").over(frame) for frame in _frames(["_cell"], order, last=0))
-        return cells.select(*kept, (so_far - 1).alias("position"), whole.alias("group_size"))
-    numbered = cells.withColumn("_serial", F.monotonically_increasing_id())
+        return cells.rows.select(*kept, (so_far - 1).alias("position"), whole.alias("group_size"))
+    numbered = cells.rows.withColumn("_serial", F.monotonically_increasing_id())
     sizes = numbered.groupBy(*by, BAND).agg(F.count("*").alias("_n"), F.min("_serial").alias("_first_serial"))
     offsets = _offsets(sizes, ["_n"], by)
-    placed = attach(numbered, offsets, ["_cell"]) if by else _join_cells(numbered, offsets, by)
+    placed = attach(numbered, offsets, [*by, BAND]) if by else numbered.join(F.broadcast(offsets), BAND)
     return placed.selectExpr(*kept, "_n_before + _serial - _first_serial AS position", "_n_total AS group_size")
 
 
 def with_previous(df: DataFrame, order: Sequence[str], column: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``<column>_previous``: the group's latest non-null value before the row, along rising ``order``."""
-    cells, is_single = _cells(df, order, by)
-    result = f"{column}_previous"
-    local = cells.withColumn(result, F.last(column, ignorenulls=True).over(_frames(["_cell"], order, last=-1)[0]))
-    if is_single:
-        return local.drop("_cell")
-    place = F.when(F.col(column).isNotNull(), F.struct(*order))
-    ends = cells.groupBy(*by, BAND).agg(F.max_by(column, place).alias("_carried"))
-    if by:
-        carried = ends.withColumn("_carried", F.last("_carried", True).over(_frames(by, [BAND], last=-1)[0]))
-    else:
-        bands = sorted(ends.collect())
-        latest = accumulate((value for _, value in bands), lambda old, new: old if new is None else new)
-        carried = small_frame(df.sparkSession, zip(dict(bands), [None, *latest]), ends.schema.toNullable())
-    joined = _join_cells(local, carried.select(_cell(by), "_carried"), by)
-    return joined.withColumn(result, F.coalesce(result, "_carried")).drop("_carried")
+    cells = _Cells.of(df, order, by)
+    rows, previous = cells.rows, F.last(column, ignorenulls=True).over(_frames(["_cell", BAND], order, last=-1)[0])
+    if cells.must_carry:
+        place = F.when(F.col(column).isNotNull(), F.struct(*order))
+        ends = rows.groupBy(*by, BAND).agg(F.max_by(column, place).alias("_carried"))
+        rows, previous = cells.with_carries(_latest_earlier(ends, by)), F.coalesce(previous, "_carried")
+    return rows.withColumn(f"{column}_previous", previous).drop("_cell", "_carried")
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
@@ -93,17 +89,36 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     return ranked.where(F.col(rank) <= k)
 
 
-def _cell(by: Sequence[str]) -> Column:
-    """Group and band as one key, in which nulls equal each other."""
-    return F.struct(*by, BAND).alias("_cell")
+@dataclass(frozen=True)
+class _Cells:
+    """Banded rows with the key ``_cell``, in which nulls equal each other. ``n_bands`` is known for range bands."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    n_bands: int | None
+
+    @classmethod
+    def of(cls, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> "_Cells":
+        n_bands = None
+        if BAND not in df.columns:
+            df = range_bands(df, order, by)
+            n_bands = df.rdd.getNumPartitions()
+        return cls(df.withColumn("_cell", F.struct(*by, BAND)), by, n_bands)
 
+    @property
+    def must_carry(self) -> bool:
+        return self.n_bands is None or self.n_bands > 1
 
-def _cells(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The rows with their ``_cell``, and whether they are known to lie in a single band."""
-    if BAND in df.columns:
-        return df.select("*", _cell(by)), False
-    banded = range_bands(df, order, by)
-    return banded.select("*", _cell(by)), banded.rdd.getNumPartitions() <= 1
+    def with_carries(self, per_cell: DataFrame) -> DataFrame:
+        """The rows, partitioned for a window over cells, with the figures of ``per_cell`` where a group has several."""
+        if self.by:
+            n_cells = F.count("*").over(Window.partitionBy(*self.by))
+            per_cell = per_cell.withColumn("_n_cells", n_cells).where("_n_cells > 1").drop("_n_cells")
+        carries = per_cell.withColumn("_cell", F.struct(*self.by, BAND)).drop(*self.by, BAND)
+        if self.n_bands is None:
+            return self.rows.join(carries.hint("merge"), "_cell", "left")
+        # Only a range band's first and last group can reach into another, so it has at most two carries.
+        return self.rows.join(F.broadcast(carries), "_cell", "left").repartitionById(self.n_bands, BAND)
 
 
 def _frames(by: Sequence[str], order: Sequence[ColumnOrName], last: int) -> tuple:
@@ -113,7 +128,10 @@ def _frames(by: Sequence[str], order: Sequence[ColumnOrName], last: int) -> tupl
 
 
 def _offsets(subtotals: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per cell, the sums ``<name>_before`` over its group's earlier bands and ``<name>_total`` over all of them."""
+    """Per cell, the sums ``<name>_before`` over its group's earlier bands and ``<name>_total`` over all of them.
+
+    Without groups there is one subtotal per partition, few enough to add up locally and to broadcast.
+    """
     if by:
         earlier, whole = _frames(by, [BAND], last=-1)
         offsets = subtotals.withColumns(
@@ -129,11 +147,13 @@ def _offsets(subtotals: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
             for row, before in zip(rows, sums):
                 row += [before, sums[-1]]
         offsets = small_frame(subtotals.sparkSession, rows, schema)
-    return offsets.select(_cell(by), "*").drop(*by, BAND, *columns)
+    return offsets.drop(*columns)
 
 
-def _join_cells(rows: DataFrame, per_cell: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Without groups there is one cell per partition, few enough to broadcast. With groups the join reuses
-    the window's partitioning and order.
-    """
-    return rows.join(per_cell.hint("merge" if by else "broadcast"), "_cell").drop("_cell")
+def _latest_earlier(ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each cell's ``_carried`` by the latest non-null one among its group's earlier bands."""
+    if by:
+        return ends.withColumn("_carried", F.last("_carried", True).over(_frames(by, [BAND], last=-1)[0]))
+    bands = dict(sorted(ends.collect()))
+    latest = accumulate(bands.values(), lambda old, new: old if new is None else new)
+    return small_frame(ends.sparkSession, zip(bands, [None, *latest]), ends.schema.toNullable())

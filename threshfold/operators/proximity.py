@@ -20,7 +20,7 @@ from threshfold.operators.tiles import task_count, tiles_between
 from threshfold.scratch import checkpoint
 
 PIECE_ROWS = 500_000
-_DIRECT_CELLS = 1 << 17
+_DIRECT_CELLS = 1 << 16
 
 
 def distance_column(kind: str) -> str:

@@ -1,15 +1,25 @@
 """Splits, folds, batches and previews with exact sizes, independent of row order and partitioning."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshfold.functions.columns import ColumnOrName, as_column
+from threshfold.functions.columns import ColumnOrName, as_column, constant, quoted
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.operators.ordering import top_per_group, with_position
 
+MAX_SEARCHED_STRATA = 16
+
+_DRAW_BITS = 60
+_BITS_PER_PASS = 10
+
+# Each border between two parts lists the shares that lie before it. They are rounded to rows one by one.
+_Borders = Sequence[Sequence[Fraction]]
+
 
 def random_split(
     df: DataFrame,
@@ -19,32 +29,33 @@ def random_split(
     strata: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Add ``split``: train, validation or test, with each share met to the nearest row in every stratum."""
-    test, validation = _exact_shares(test_share, validation_share)
-    n_test, n_validation = f"round(group_size * {test:f})", f"round(group_size * {validation:f})"
-    split = f"""CASE WHEN position < {n_test} THEN 'test'
-                     WHEN position < {n_test} + {n_validation} THEN 'validation' ELSE 'train' END AS split"""
-    return _shuffled(df, key, strata, seed, "split").selectExpr("*", split).drop("position", "group_size")
+    """Add ``split``: train, validation or test, with each share met to the nearest row in every stratum.
+
+    The key and strata columns are scanned a few times, so store ``df`` first if it is costly to compute.
+    """
+    test, validation = map(Fraction, _exact_shares(test_share, validation_share))
+    dealt = _deal(df, seeded_hash(key, seed, "split"), strata, [[test], [test, validation]])
+    return dealt.selectExpr("*", "array('test', 'validation', 'train')[_part] AS split").drop("_part")
 
 
 def assign_folds(
     df: DataFrame, key: Sequence[str], folds: int = 5, strata: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``fold``, from 0. Within a stratum, fold sizes differ by at most one."""
+    """Add ``fold``, from 0, as ``random_split`` would. Within a stratum, fold sizes differ by at most one."""
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    dealt = _shuffled(df, key, strata, seed, "fold").selectExpr("*", f"int(position % {folds}) AS fold")
-    return dealt.drop("position", "group_size")
+    borders = [[Fraction(fold, folds)] for fold in range(1, folds)]
+    return _deal(df, seeded_hash(key, seed, "fold"), strata, borders).withColumnRenamed("_part", "fold")
 
 
 def shuffled_batches(df: DataFrame, key: Sequence[str], batch_size: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``batch_no`` and ``slot`` along one pseudo-random order. Only the last batch may be short."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
-    placed = _shuffled(df, key, (), seed, "batch").selectExpr(
+    placed = with_position(df.withColumn("_draw", seeded_hash(key, seed, "batch")), ["_draw", *key]).selectExpr(
         "*", f"position div {batch_size} AS batch_no", f"int(position % {batch_size}) AS slot"
     )
-    return placed.drop("position", "group_size")
+    return placed.drop("_draw", "position", "group_size")
 
 
 def ordered_split(
@@ -100,9 +111,67 @@ def spaced_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFra
     return numbered.where(f"position = (sample_no * {span}) div greatest({gaps}, 1)").drop("position", "group_size")
 
 
-def _shuffled(df: DataFrame, key: Sequence[str], strata: Sequence[str], seed: int, purpose: str) -> DataFrame:
-    drawn = df.withColumn("_draw", seeded_hash(key, seed, purpose))
-    return with_position(drawn, ["_draw", *key], strata).drop("_draw")
+def _deal(df: DataFrame, draw: Column, strata: Sequence[str], borders: _Borders) -> DataFrame:
+    """Add ``_part``: how many ``borders`` the row has passed when its stratum is ordered by ``draw``.
+
+    With few strata it is enough to find the draws at the borders, and no row is shuffled. With many, the
+    rows are sorted by draw and numbered.
+    """
+    stratum = F.xxhash64(F.lit(0), *strata, *map(F.isnull, strata)).cast("string")
+    drawn = df.withColumns({"_stratum": stratum, "_draw": F.shiftrightunsigned(draw, 64 - _DRAW_BITS)})
+    cuts = _find_cuts(drawn.select("_stratum", "_draw"), borders)
+    if cuts is None:
+        dealt = with_position(drawn, ["_draw"], strata)
+        rows = "(2 * group_size * {0.numerator} + {0.denominator}) div (2 * {0.denominator}L)"
+        passed = [f"position >= {' + '.join(map(rows.format, border))}" for border in borders]
+    else:
+        own_cuts = F.try_element_at(constant(cuts, "map<string,array<long>>"), F.col("_stratum"))
+        dealt, passed = drawn.withColumn("_cuts", own_cuts), [f"_draw >= _cuts[{i}]" for i in range(len(borders))]
+    return dealt.selectExpr(*map(quoted, df.columns), " + ".join(f"int({test})" for test in passed) + " AS _part")
+
+
+def _find_cuts(draws: DataFrame, borders: _Borders) -> dict[str, list[int]] | None:
+    """Per stratum and border, a draw with just that share of the stratum below it; None with too many strata.
+
+    This is radix selection: each pass counts the draws by their next few bits, within the prefixes that
+    still have a cut somewhere inside them.
+    """
+    shift = _DRAW_BITS - _BITS_PER_PASS
+    histograms = _count_prefixes(draws, shift, MAX_SEARCHED_STRATA << _BITS_PER_PASS)
+    if len(histograms) > MAX_SEARCHED_STRATA:
+        return None
+    # Every cut is known by its lowest possible draw and by how many more rows must lie below it.
+    cuts = {
+        (stratum, index): (0, sum(math.floor(share * sum(counts.values()) + Fraction(1, 2)) for share in border))
+        for stratum, counts in histograms.items()
+        for index, border in enumerate(borders)
+    }
+    while True:
+        cuts = {name: _advance(*cut, histograms.get(name[0], {}), shift) for name, cut in cuts.items()}
+        open_prefixes = [low >> shift for low, remaining in cuts.values() if remaining]
+        if not open_prefixes or not shift:
+            return {stratum: [cuts[stratum, index][0] for index in range(len(borders))] for stratum, _ in cuts}
+        inside = draws.where(F.shiftright("_draw", shift).isin(open_prefixes))
+        shift -= _BITS_PER_PASS
+        histograms = _count_prefixes(inside, shift, len(cuts) * MAX_SEARCHED_STRATA << _BITS_PER_PASS)
+
+
+def _count_prefixes(draws: DataFrame, shift: int, limit: int) -> dict[str, dict[int, int]]:
+    histograms: dict[str, dict[int, int]] = {}
+    counts = draws.groupBy("_stratum", F.shiftright("_draw", shift)).count()
+    for stratum, prefix, count in sorted(counts.limit(limit + 1).collect()):
+        histograms.setdefault(stratum, {})[prefix] = count
+    return histograms
+
+
+def _advance(low: int, remaining: int, counts: dict[int, int], shift: int) -> tuple[int, int]:
+    """Move a cut up past all prefixes whose rows it has room for."""
+    for prefix, count in counts.items():
+        if remaining and prefix >= low >> shift:
+            if count > remaining:
+                return prefix << shift, remaining
+            low, remaining = (prefix + 1) << shift, remaining - count
+    return low, remaining
 
 
 def _exact_shares(test_share: float, validation_share: float) -> tuple[Decimal, Decimal]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,11 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [future.result() for future in futures]
 
 
+def run_each(spark: SparkSession, action: Callable[[Any], Any], arguments: Iterable) -> list:
+    """``run_together`` for one action on several arguments."""
+    return run_together(spark, [partial(action, argument) for argument in arguments])
+
+
 def run_named(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
     """``run_together`` with the results under the actions' names."""
     return dict(zip(actions, run_together(spark, actions.values())))

@@ -59,7 +59,8 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
 
 def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     """Undo each line's prediction. A border of zeros above and to the left stands for absent neighbours."""
-    padded = np.pad(lines[:, 1:].reshape(len(lines), -1, channels), ((1, 0), (1, 0), (0, 0)))
+    padded = np.zeros((len(lines) + 1, (lines.shape[1] - 1) // channels + 1, channels), np.uint8)
+    padded[1:, 1:] = lines[:, 1:].reshape(len(lines), -1, channels)
     for row in np.flatnonzero(lines[:, 0] != _NONE):
         kind, line, above = lines[row, 0], padded[row + 1], padded[row]
         if kind == _SUB:

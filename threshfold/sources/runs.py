@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threshfold.parallel import run_together
+from threshfold.parallel import run_each
 from threshfold.sources import files
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -41,7 +41,7 @@ class Run:
 
     def write_tables(self, tables: Mapping[str, Callable[[], DataFrame]]) -> list[DataFrame]:
         """Build and store independent tables side by side."""
-        return run_together(self.spark, [lambda name=name: self.write_table(name, tables[name]()) for name in tables])
+        return run_each(self.spark, lambda name: self.write_table(name, tables[name]()), tables)
 
     def schema(self, name: str) -> StructType:
         """The schema of a stored table."""
