@@ -54,6 +54,11 @@ def test_undefined_tests_are_null_and_tiny_experiments_left_out(spark):
     assert [(row.e, row.statistic, row.p_value, row.significant) for row in rows] == [("flat", None, None, False)] * 3
 
 
+def test_one_variant_can_be_compared_alone(spark):
+    exposures = small_frame(spark, [("control", 0.0), ("a", 1.0), ("b", 2.0)], "variant_name string, outcome double")
+    assert experiments.with_arms(exposures, treatment="b").collect() == [("control", 0, False), ("b", 2, True)]
+
+
 def test_posteriors_and_superiority(spark):
     samples = arms(spark, big=([1] * 50 + [0] * 950, [1] * 80 + [0] * 920), small=([0], [1]), lone=([1], []))
     big, small = sorted(experiments.with_superiority(experiments.beta_posteriors(samples, ["e"])).collect())

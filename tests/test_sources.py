@@ -64,6 +64,9 @@ def test_an_upsert_rewrites_only_the_sections_it_touches(spark, tmp_path):
         table.upsert(small_frame(spark, rows, "k int, version int, value string"))
     assert sorted(table.read().collect()) == [(1, 5, "new"), (2, 1, "two"), (3, 1, "three")]
     assert len(list(tmp_path.glob("*/rows/*=0"))) == 1 and len(list(tmp_path.glob("*/rows/*=1"))) == 2
+    assert table.superseded_runs() == []
+    table.upsert(small_frame(spark, [(2, 2, "newer")], "k int, version int, value string"))
+    assert [folder.rsplit("-", 2)[1] for folder in table.superseded_runs()] == ["00000001", "00000003"]
 
 
 def test_price_history_ignores_order_and_repeats_of_deliveries(spark, tmp_path):

@@ -23,10 +23,13 @@ def test_the_selected_classifier_is_the_one_served(load, tmp_path):
     assert len(accuracy) == 4 and min(accuracy.values()) >= 0.85 and accuracy[report["best"]] == max(accuracy.values())
     assert all(results["cv_accuracy"]["mean"] >= 0.85 for results in report["candidates"].values())
     np.testing.assert_allclose(predictions.probabilities.map(sum), 1)
-    served = specimens.score_specimens(load("specimens"), run.path("model"), str(tmp_path / "scores"))
-    both = predictions[predictions.is_best].merge(frame_of(served.table("scores"), "request_id"), on="request_id")
-    assert len(both) == len(predictions) / 4 and (both.predicted_x == both.predicted_y).all()
-    assert {row.reason for row in served.table("rejected").collect()} == {"wrong_length", "not_finite"}
+    for name, file in ((report["best"], "model"), ("logistic", "logistic.onnx")):
+        served = specimens.score_specimens(load("specimens"), run.path(file), str(tmp_path / "scores"))
+        scores = frame_of(served.table("scores"), "request_id")
+        both = predictions[predictions.model_name == name].merge(scores, on="request_id")
+        assert len(both) == len(predictions) / 4
+        np.testing.assert_allclose(np.stack(both.probabilities_x), np.stack(both.probabilities_y), atol=1e-9)
+        assert {row.reason for row in served.table("rejected").collect()} == {"wrong_length", "not_finite"}
     with pytest.raises(ValueError, match="species"):
         specimens.select_classifier(load("specimens").drop("species"), str(tmp_path / "models"))
 

@@ -49,10 +49,12 @@ class PeekSchedule:
         return [min(self.alpha, 2 * normal_cdf(-z * math.sqrt(self.peeks / k))) for k in range(1, self.peeks + 1)]
 
 
-def with_arms(exposures: DataFrame, variant: str = "variant_name", control: str = "control") -> DataFrame:
-    """Keep rows with a variant and a finite ``outcome``; every variant but ``control`` is ``treated``."""
-    usable = exposures.where(F.col(variant).isNotNull() & is_finite("outcome"))
-    return usable.withColumn("treated", F.col(variant) != control)
+def with_arms(
+    exposures: DataFrame, variant: str = "variant_name", control: str = "control", treatment: str | None = None
+) -> DataFrame:
+    """Keep rows with a finite ``outcome`` and add ``treated``: the one ``treatment``, or else all other variants."""
+    compared = F.col(variant).isin(control, treatment) if treatment else F.col(variant).isNotNull()
+    return exposures.where(compared & is_finite("outcome")).withColumn("treated", F.col(variant) != control)
 
 
 def _per_arm(**aggregates: str) -> list[Column]:

@@ -14,9 +14,17 @@ DEFAULT_SETTINGS = {
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Streams remember every key that they have seen, which outgrows an executor's heap on real data.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("threshfold").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS if master and master.startswith("local") else DEFAULT_SETTINGS | CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("threshfold").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -40,13 +40,19 @@ class KeyedTable:
             merged = latest_per_key(merged, self.key, [self.version]).select("*", self._section())
             with new_run(self.spark, self.folder) as run:
                 run.write_table("rows", merged.hint("rebalance", _SECTION), partition_by=[_SECTION])
-                run.write_report(holders | dict.fromkeys(touched, run.folder.rsplit("/", 1)[1]), "sections")
+                run.write_report(holders | dict.fromkeys(touched, run.name), "sections")
 
     def read(self) -> DataFrame:
         """The current rows."""
         run = latest_run(self.spark, self.folder)
         return self._read(run, run.report("sections"))
 
+    def superseded_runs(self) -> list[str]:
+        """The folders that hold no current row any more, and that a retention job may remove."""
+        *earlier, latest = complete_runs(self.spark, self.folder)
+        holders = set(latest.report("sections").values())
+        return [run.folder for run in earlier if run.name not in holders]
+
     def _section(self) -> Column:
         return self.section.cast("long").alias(_SECTION)
 

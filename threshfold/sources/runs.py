@@ -28,6 +28,11 @@ class Run:
     spark: SparkSession
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The folder's own name; names sort in the order of the runs."""
+        return self.folder.rsplit("/", 1)[1]
+
     def path(self, name: str) -> str:
         """Where the output called ``name`` lies."""
         return f"{self.folder}/{name}"
