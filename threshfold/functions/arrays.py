@@ -58,15 +58,16 @@ def argmax(vector: ColumnOrName) -> Column:
 
 def log_sum_exp(logits: ColumnOrName) -> Column:
     """ln(sum(exp(logits))) without overflow."""
-    logits = as_column(logits)
-    peak = F.array_max(logits)
-    return peak + F.log(F.aggregate(logits, F.lit(0.0), lambda total, z: total + F.exp(z - peak)))
+    return F.array_max(as_column(logits)) + F.log(array_sum(_relative_odds(as_column(logits))))
 
 
 def softmax(logits: ColumnOrName) -> Column:
     """Class probabilities from logits, without overflow."""
-    logits = as_column(logits)
-    return shares(F.transform(logits, lambda z: F.exp(z - F.array_max(logits))))
+    return shares(_relative_odds(as_column(logits)))
+
+
+def _relative_odds(logits: Column) -> Column:
+    return F.zip_with(logits, F.array_repeat(F.array_max(logits), F.size(logits)), lambda z, peak: F.exp(z - peak))
 
 
 def shares(weights: Column) -> Column:

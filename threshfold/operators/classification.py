@@ -112,8 +112,7 @@ def multiclass_report(
     cells = df.groupBy(*by, truth.alias("truth"), argmax(scores).alias("guess")).agg(
         F.count("*").alias("n"), F.count_if(ahead < top).alias("n_top"), F.sum(loss).alias("loss")
     )
-    sides = cells.selectExpr("*", "inline(array(struct(truth AS class, true AS actual), "
-                                  "struct(guess AS class, false AS actual)))")
+    sides = cells.selectExpr("*", "stack(2, truth, true, guess, false) AS (class, actual)")
     classes = sides.groupBy(*by, "class").agg(
         F.expr("sum(if(actual, n, 0)) AS n_true"),
         F.expr("sum(if(actual, 0, n)) AS n_guessed"),

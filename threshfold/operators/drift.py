@@ -30,7 +30,9 @@ _MEASURE = """CASE column_type WHEN 'numeric' THEN number WHEN 'text' THEN chars
        unix_date(day)) END"""
 
 
-def paired_counts(df: DataFrame, value: Column, is_current: Column, by: Sequence[str], weight: str = "") -> DataFrame:
+def paired_counts(
+    df: DataFrame, value: Column, is_current: Column, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Count the present values of both sides, each row counting ``weight`` times if that column is named."""
     count = F.col(weight) if weight else F.lit(1)
     counts = df.groupBy(*by, value.alias("value")).agg(

@@ -33,15 +33,8 @@ def _variable_bytes(field: T.StructField) -> Column:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute ``lookup`` once and add its columns to ``rows``; see ``attach_stored``.
-
-    Without key columns the lookup is one row of whole-table figures, which become constants.
-    """
-    if on:
-        return attach_stored(rows, checkpoint(lookup), on, how)
-    document = lookup.select(F.to_json(F.struct("*"))).first()
-    values = F.from_json(F.lit(document[0] if document else "{}"), lookup.schema)
-    return rows.withColumns({name: values[name] for name in lookup.columns})
+    """Compute ``lookup`` once and add its columns to ``rows``; see ``attach_stored``."""
+    return attach_stored(rows, checkpoint(lookup) if on else lookup, on, how)
 
 
 def attach_stored(
@@ -50,8 +43,13 @@ def attach_stored(
     """Join a stored ``lookup``, which has one row per key, to ``rows``. Null keys match each other.
 
     The lookup is measured first. A small one is broadcast. A large one is joined by shuffle, with the most
-    frequent keys of ``rows`` salted over many tasks.
+    frequent keys of ``rows`` salted over many tasks. Without key columns the lookup is one row of
+    whole-table figures, which become constants.
     """
+    if not on:
+        document = lookup.select(F.to_json(F.struct("*"))).first()
+        values = F.from_json(F.lit(document[0] if document else "{}"), lookup.schema)
+        return rows.withColumns({name: values[name] for name in lookup.columns})
     is_small = fits_in_memory(lookup, max_bytes)
     rows, lookup = rows.withColumn("_key", F.struct(*on)), lookup.withColumn("_key", F.struct(*on)).drop(*on)
     joined = rows.join(F.broadcast(lookup), "_key", how) if is_small else _salted_join(rows, lookup, how)

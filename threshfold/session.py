@@ -25,6 +25,11 @@ CLUSTER_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    defaults = DEFAULT_SETTINGS if master and master.startswith("local") else DEFAULT_SETTINGS | CLUSTER_SETTINGS
-    builder = SparkSession.builder.appName("threshfold").config(map={**defaults, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("threshfold").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    local_settings = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for name, value in (local_settings if context.master.startswith("local") else CLUSTER_SETTINGS).items():
+        if not context.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -39,7 +39,7 @@ class KeyedTable:
             merged = rows.unionByName(self._read(earlier[-1], stored)) if stored else rows
             merged = latest_per_key(merged, self.key, [self.version]).select("*", self._section())
             with new_run(self.spark, self.folder) as run:
-                run.write_table("rows", merged.hint("rebalance", _SECTION), partition_by=[_SECTION])
+                run.write_table("rows", merged.repartitionByRange(_SECTION, *self.key), partition_by=[_SECTION])
                 run.write_report(holders | dict.fromkeys(touched, run.name), "sections")
 
     def read(self) -> DataFrame:

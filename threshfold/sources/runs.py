@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from threshfold.functions.columns import quoted
 from threshfold.parallel import run_each
 from threshfold.sources import files
 
@@ -69,7 +70,7 @@ class Run:
         return files.read_json(self.spark, self.path(f"{name}.json"))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema.toNullable())
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*map(quoted, schema.names))
 
 
 @contextmanager

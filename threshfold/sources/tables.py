@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of only a few files out to all cores ahead of costly per-row work. Large scans pass as is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
+    if scan.rdd.getNumPartitions() <= cores and 0 < len(scan.inputFiles()) < cores:
         return scan.repartition(cores)
     return scan
 
