@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
+from threshfold.frames import records, small_frame
 from threshfold.operators.batches import moments_of, triangular_factor
 from threshfold.operators.joins import attach_stored, fits_in_memory
 from threshfold.operators.ordering import running_totals, top_per_group, with_position, with_previous
 from threshfold.operators.quantiles import exact_quantiles
 from threshfold.operators.steps import next_step
 from threshfold.scratch import _local_folder, scratch_folder
-from threshfold.sources.tables import records, small_frame
 
 
 @pytest.fixture

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
+from threshfold.frames import small_frame
 from threshfold.functions.losses import same_direction
 from threshfold.models.calibration import apply_isotonic, isotonic_blocks, isotonic_fit, sigmoid_fit
 from threshfold.operators import classification, fairness, ranking, regression, targeting
 from threshfold.operators.sequences import perplexity
-from threshfold.sources.tables import small_frame
 
 
 def counts_of(spark, rows):

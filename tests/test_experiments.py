@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from tests.support import tables
+from threshfold.frames import small_frame
 from threshfold.jobs.experiments import report_experiments
 from threshfold.operators import experiments
-from threshfold.sources.tables import read_table, small_frame
+from threshfold.sources.tables import read_table
 
 
 def arms(spark, **samples):

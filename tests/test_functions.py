@@ -4,9 +4,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions import arrays, cells, distributions, geo, text
 from threshfold.operators.cleaning import snake_case
-from threshfold.sources.tables import small_frame
 
 
 def applied(spark, function, values, data_type="string"):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame_of, png_bytes, tables
+from threshfold.frames import small_frame
 from threshfold.functions.pixels import IMAGENET_SCALING, pixel_values
 from threshfold.jobs.pictures import prepare_diffusion_examples, prepare_image_folder
 from threshfold.models.scoring import embed_images
@@ -13,7 +14,7 @@ from threshfold.operators import images
 from threshfold.sources.images import decodable_images, decode_images, read_image_folder
 from threshfold.sources.onnx import write_dense_network
 from threshfold.sources.png import decode_png
-from threshfold.sources.tables import read_table, small_frame
+from threshfold.sources.tables import read_table
 
 
 @pytest.fixture

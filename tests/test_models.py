@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
+from threshfold.frames import small_frame
 from threshfold.models import classifiers, explain, least_squares
 from threshfold.models.base import save_and_reload
 from threshfold.models.boosting import fit_boosted_trees
@@ -14,7 +15,6 @@ from threshfold.models.recommender import fit_vectors, interaction_counts
 from threshfold.models.search import run_trials
 from threshfold.models.trees import TreeSettings
 from threshfold.operators.neighbours import search
-from threshfold.sources.tables import small_frame
 
 
 def table(spark, **columns):

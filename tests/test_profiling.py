@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 
 from tests.support import frame_of, rows_of, tables
+from threshfold.frames import small_frame
 from threshfold.jobs.snapshots import compare_snapshots, profile_table
 from threshfold.operators import profiling
 from threshfold.operators.normality import shapiro_wilk
 from threshfold.plans.profiling import dataset_fingerprint, normality_by_station, typed_readings
-from threshfold.sources.tables import small_frame
 
 SCHEMA = """`rain.mm` string, seen timestamp_ntz, wet string, sky string, note string, snow string,
             flag boolean, level int"""

@@ -5,13 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
+from threshfold.frames import small_frame
 from threshfold.jobs.housing import load_listings
 from threshfold.jobs.prices import export_price_history, load_price_delivery, price_history, read_price_files
 from threshfold.jobs.snapshots import ingest_snapshots
 from threshfold.sources.csv import file_fingerprints, read_csv, write_csv
 from threshfold.sources.keyed_table import KeyedTable
 from threshfold.sources.runs import latest_run, new_run
-from threshfold.sources.tables import small_frame
 from threshfold.sources.text import LINE_ORDER, read_lines
 
 

@@ -1,9 +1,9 @@
 import pytest
 
 from tests.support import frame_of, plan_of, tables
+from threshfold.frames import small_frame
 from threshfold.operators import splits
 from threshfold.plans.splits import preview_samples, shuffled_batches, stratified_split
-from threshfold.sources.tables import small_frame
 
 
 @pytest.fixture

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, rows_of, tables
+from threshfold.frames import small_frame
 from threshfold.jobs.experiments import EXPERIMENT
 from threshfold.operators.experiments import first_stop
 from threshfold.plans.experiments import WEEKLY_LOOKS, ab_sequential_peeks
 from threshfold.sources.onnx import write_dense_network
-from threshfold.sources.tables import read_table, small_frame
+from threshfold.sources.tables import read_table
 from threshfold.streaming.drift import monitor_drift, read_monthly_drift
 from threshfold.streaming.experiments import monitor_experiments, read_decisions
 from threshfold.streaming.scoring import REQUEST_SCHEMA, answer_requests, read_answers

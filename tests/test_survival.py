@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 
 from tests.support import frame_of
+from threshfold.frames import small_frame
 from threshfold.models import cox
 from threshfold.operators import survival
-from threshfold.sources.tables import small_frame
 
 
 def efron_objective(beta, x, duration, event):

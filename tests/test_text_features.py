@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, frame_of, rows_of
+from threshfold.frames import small_frame
 from threshfold.jobs.corpus import VOCABULARY_FILE, prepare_corpus
 from threshfold.operators import subwords, tfidf
 from threshfold.operators.sequences import pack_sequences, pad_and_mask
-from threshfold.sources.tables import small_frame
 
 
 def texts_frame(spark, texts):

@@ -3,11 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame_of, rows_of
+from threshfold.frames import small_frame
 from threshfold.functions.geo import haversine_km
 from threshfold.jobs.faces import enrol_faces, read_gallery, recognize_faces
 from threshfold.operators import embeddings, neighbours
 from threshfold.operators.proximity import with_nearest_distances
-from threshfold.sources.tables import small_frame
 
 
 def clustered(spark, random, n, noise=0.8):

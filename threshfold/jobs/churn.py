@@ -5,6 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshfold.frames import record, records
 from threshfold.functions.cells import yes_flag
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.models.base import save_and_reload
@@ -19,7 +20,6 @@ from threshfold.operators.targeting import OFFER_COST, OFFER_PRICE_FACTOR, with_
 from threshfold.parallel import run_together
 from threshfold.scratch import checkpoint
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import record, records
 
 _KEY = "subscriber_id"
 

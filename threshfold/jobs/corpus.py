@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threshfold.frames import small_frame
 from threshfold.operators.sequences import pack_sequences
 from threshfold.operators.subwords import Vocabulary, encode, learn_vocabulary
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import small_frame
 from threshfold.sources.text import LINE_ORDER, read_lines
 
 VOCABULARY_FILE = "vocabulary.json"

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import record, spread
 from threshfold.functions.cells import is_finite
 from threshfold.functions.losses import BAND_QUANTILES
 from threshfold.functions.randomness import DEFAULT_SEED
@@ -21,7 +22,6 @@ from threshfold.parallel import run_together
 from threshfold.scratch import checkpoint
 from threshfold.sources.csv import file_fingerprints, read_typed_csv
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import record, spread
 
 LISTING_SCHEMA = """listing_id long, metro string, locality string, latitude double, longitude double, area_sqft int,
                     bedrooms int, bathrooms int, age_years int, floor_no int, total_floors int, property_type string,
@@ -51,7 +51,7 @@ AMENITY_DEFAULTS = {
 }
 HOME_NUMBERS = ("area_sqft", "bedrooms", "bathrooms", "age_years", "floor_no", "total_floors")
 HOME_CATEGORIES = ("metro", "locality", "property_type", "furnishing")
-PRICE_TREES = TreeSettings(loss="quantile", n_trees=300, learning_rate=0.05, max_depth=5)
+PRICE_TREES = TreeSettings(loss="quantile", n_trees=300, learning_rate=0.05, max_depth=4, min_leaf_rows=40)
 
 
 def load_listings(spark: SparkSession, sources: Mapping[str, str], output: str) -> Run:

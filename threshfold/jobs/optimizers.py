@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from threshfold.frames import records, require_columns, small_frame
 from threshfold.models.least_squares import DEFAULT_RATES, check_optimizers, descend, standardized_loss
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import records, require_columns, small_frame
 
 _RESULTS = """optimizer string, n_steps int, coefficients array<double>, final_loss double, optimal_loss double,
               converged boolean, diverged boolean"""

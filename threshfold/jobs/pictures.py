@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import record, records, small_frame, spread_by
 from threshfold.functions.columns import constant
 from threshfold.functions.pixels import IMAGENET_SCALING, image_tensor
 from threshfold.functions.randomness import DEFAULT_SEED
@@ -15,7 +16,6 @@ from threshfold.operators.splits import hold_out_tail, random_split
 from threshfold.scratch import checkpoint
 from threshfold.sources.images import decodable_images, read_decoded_folder
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import record, records, small_frame, spread_by
 
 CROP_MARGIN = 32
 

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import records
 from threshfold.functions.cells import parse_number
 from threshfold.functions.columns import as_column
 from threshfold.operators import profiling
@@ -15,7 +16,6 @@ from threshfold.operators.joins import attach, attach_stored
 from threshfold.scratch import checkpoint
 from threshfold.sources.csv import file_fingerprints, read_csv
 from threshfold.sources.runs import Run, new_run
-from threshfold.sources.tables import records
 
 
 def ingest_snapshots(spark: SparkSession, source: str, output: str, keep: Sequence[str] = ("snapshot_name",)) -> Run:

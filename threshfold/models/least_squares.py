@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions.arrays import all_finite
 from threshfold.operators.batches import moments_of, triangular_factor
-from threshfold.sources.tables import small_frame
 
 # Each optimiser's usual learning rate.
 DEFAULT_RATES = {"batch_gd": 0.001, "momentum": 0.001, "nag": 0.001, "adagrad": 1.0, "rmsprop": 0.01, "adam": 0.01}

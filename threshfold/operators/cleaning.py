@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threshfold.frames import require_columns
 from threshfold.functions.arrays import array_sum, vector_status
 from threshfold.functions.cells import clean_cell, nan_to_null, parse_date, strip_space
 from threshfold.functions.columns import as_column, constant
-from threshfold.sources.tables import require_columns
 
 _CAMEL_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?=[A-Z][a-z])")
 _FLOATING = (T.FloatType, T.DoubleType)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions.distributions import kolmogorov_tail
 from threshfold.operators.cleaning import stack_sources
 from threshfold.operators.joins import attach
@@ -16,7 +17,6 @@ from threshfold.operators.profiling import column_profiles, value_counts, with_r
 from threshfold.operators.quantiles import bin_number, equal_steps, ranked_quantile
 from threshfold.parallel import run_together
 from threshfold.scratch import checkpoint
-from threshfold.sources.tables import small_frame
 
 SHARE_FLOOR = 1e-6
 # The usual limits of the population stability index (PSI).

@@ -14,13 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threshfold.frames import spread_by
 from threshfold.functions.cells import is_finite
 from threshfold.functions.columns import constant, quoted
 from threshfold.functions.distributions import normal_cdf, normal_two_sided, student_two_sided
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.operators.joins import attach
 from threshfold.operators.ordering import running_totals
-from threshfold.sources.tables import spread_by
 
 ALPHA = 0.05
 INTERVAL_Z = 1.96

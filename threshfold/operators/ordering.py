@@ -12,10 +12,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions.columns import ColumnOrName, quoted
 from threshfold.operators.joins import attach
 from threshfold.scratch import checkpoint
-from threshfold.sources.tables import small_frame
 
 BAND = "_band"
 

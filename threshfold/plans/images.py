@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import spread
 from threshfold.functions.pixels import pixel_values
 from threshfold.jobs.pictures import prepare_diffusion_examples, train_image_network
 from threshfold.operators import images
 from threshfold.scratch import scratch_folder
 from threshfold.sources.images import decodable_images
-from threshfold.sources.tables import read_table, spread
+from threshfold.sources.tables import read_table
 
 
 def _album(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

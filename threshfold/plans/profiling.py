@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import spread
 from threshfold.functions.cells import clean_cell, parse_number
 from threshfold.jobs.housing import HOME_NUMBERS
 from threshfold.jobs.snapshots import compare_snapshots, profile_table
@@ -12,7 +13,7 @@ from threshfold.operators.harmonize import PRICES
 from threshfold.operators.normality import shapiro_wilk
 from threshfold.operators.quantiles import numeric_cells
 from threshfold.scratch import scratch_folder
-from threshfold.sources.tables import read_table, spread
+from threshfold.sources.tables import read_table
 
 SNAPSHOT = ["snapshot_name"]
 MEASUREMENTS = ("rainfall_mm", "temperature_c", "humidity_pct")

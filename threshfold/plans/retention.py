@@ -5,13 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions.arrays import logistic
 from threshfold.functions.cells import is_finite, map_values
 from threshfold.jobs.churn import fit_churn_model, plan_retention_campaign
 from threshfold.models.cox import fit_cox
 from threshfold.operators import harmonize, survival, targeting
 from threshfold.scratch import scratch_folder
-from threshfold.sources.tables import read_table, small_frame
+from threshfold.sources.tables import read_table
 
 
 def _lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import records, small_frame
 from threshfold.operators.cleaning import latest_per_key
 from threshfold.scratch import cached
 from threshfold.sources.runs import Run, complete_runs, latest_run, new_run
-from threshfold.sources.tables import records, small_frame
 
 _SECTION = "table_section"
 

@@ -1,57 +1,8 @@
-"""Parquet tables, and moving small results between Spark and Python."""
+"""Folders of Parquet tables."""
 
-from collections.abc import Iterable, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-MAX_SUMMARY_ROWS = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet``, a file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of only a few files out to all cores ahead of costly per-row work. Large scans pass as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() <= cores and 0 < len(scan.inputFiles()) < cores:
-        return scan.repartition(cores)
-    return scan
-
-
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` ahead of work that is costly for its bytes, which adaptive execution would bunch up."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def require_columns(df: DataFrame, names: Iterable[str]) -> None:
-    """Raise ``ValueError`` naming every required column that ``df`` lacks."""
-    present = set(df.columns)
-    absent = [name for name in names if name not in present]
-    if absent:
-        raise ValueError(f"Missing required columns: {', '.join(absent)}")
-
-
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few Python rows that lives in the plan itself and needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
-
-
-def records(summary: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[dict[str, Any]]:
-    """A summary table as dictionaries. Raises rather than fetch more than ``limit`` rows."""
-    rows = summary.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"Expected a summary of at most {limit} rows with columns {summary.columns}")
-    return [row.asDict(recursive=True) for row in rows]
-
-
-def record(summary: DataFrame) -> dict[str, Any]:
-    """The only row of a whole-table summary; empty if there is none."""
-    return next(iter(records(summary, limit=1)), {})
