@@ -91,7 +91,8 @@ def prepare_diffusion_examples(
     """Noise every decodable photo to a random time step. Writes ``examples`` by split; the highest ids validate."""
     shares = signal_shares(steps, schedule)
     pictures = checkpoint(decodable_images(photos.select("photo_id", "subject", "file_bytes"), "file_bytes"))
-    clean = hold_out_tail(pictures, ["photo_id"]).withColumn("pixels", image_tensor("image")).drop("image")
+    divided = spread_by(hold_out_tail(pictures, ["photo_id"]), "photo_id")
+    clean = divided.withColumn("pixels", image_tensor("image")).drop("image")
     with new_run(photos.sparkSession, output) as run:
         run.write_table("examples", with_noise(clean, ["photo_id"], "pixels", shares, seed), ["split"])
         run.write_report({"settings": {"steps": steps, "schedule": schedule, "seed": seed}})

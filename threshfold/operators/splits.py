@@ -91,7 +91,10 @@ def leave_last_out(df: DataFrame, user: str, time: str, key: str) -> DataFrame:
 
 
 def first_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows along a rising order, numbered from 0 in ``sample_no``."""
+    """The first ``n`` rows along a rising order, numbered from 0 in ``sample_no``.
+
+    Every task keeps only its own first ``n``, and these are merged on an executor.
+    """
     keyed = df.select(F.struct(*map(as_column, order)).alias("_order"), F.struct("*").alias("_row"))
     head = keyed.orderBy("_order").limit(n).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_head"))
     return head.select(F.posexplode("_head._row").alias("sample_no", "_row")).select("sample_no", "_row.*")

@@ -14,6 +14,7 @@ from threshfold.functions.cells import words
 from threshfold.functions.columns import ColumnOrName, as_column, constant
 from threshfold.operators.batches import reduce_batches
 from threshfold.operators.sequences import END_ID, PAD_ID, RESERVED_IDS
+from threshfold.operators.splits import first_rows
 from threshfold.parallel import run_together
 from threshfold.scratch import checkpoint
 from threshfold.sources import files
@@ -120,7 +121,7 @@ def learn_vocabulary(
     """
     counts = checkpoint(corpus.select(F.explode_outer(words(text)).alias("word")).groupBy("word").count().dropna())
     is_short = F.length("word") <= _MAX_COMMON_LENGTH
-    most_frequent = counts.where(is_short).orderBy(F.desc("count"), "word").limit(common_words)
+    most_frequent = first_rows(counts.where(is_short), [-F.col("count"), "word"], common_words).drop("sample_no")
     common, alphabet = run_together(corpus.sparkSession, [most_frequent.collect, lambda: _alphabet(counts, coverage)])
     others = counts
     if common:
