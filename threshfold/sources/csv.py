@@ -3,10 +3,8 @@
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +64,7 @@ def _hash_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         digests = []
         for uri in batch["path"].to_pylist():
-            system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
+            system, path = files.within_task(uri)
             digest = hashlib.sha256()
             with system.open_input_stream(path, compression=None) as stream:
                 while piece := stream.read(_READ_BYTES):

@@ -3,7 +3,9 @@
 import json
 import math
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, so that it means the same place on every executor."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def within_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The pyarrow file system and path of a ``qualified`` one, for Python tasks, which cannot reach Hadoop's."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri.replace("s3a://", "s3://"), safe=":/@"))
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file; an existing one is never replaced."""
     system, location = _resolve(spark, path)
