@@ -6,7 +6,7 @@ Each stage takes what the one before it kept. All but the last return the column
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshfold.llm.mixing import in_mix_order, schedule_mix, source_sizes, tempered_weights
+from threshfold.llm.mixing import in_mix_order, schedule_mix, source_sizes, tempered_weights, with_stored_position
 from threshfold.llm.near_duplicates import drop_near_duplicates
 from threshfold.llm.pseudonyms import pseudonymize
 from threshfold.llm.quality import drop_low_quality
@@ -37,11 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and whether they decode to exactly its bytes."""
+    """Each row's position in the mix, its token ids (none for a null text), and whether they decode to its bytes."""
     tokens = ByteTokenizer(spark, default_rank_file()).round_trip("text").alias("tokens")
     checksum = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("checksum")
-    return docs.select("doc_id", "lang", "source", checksum, tokens).select(
+    placed = with_stored_position(docs.select("doc_id", "lang", "source", "text"))
+    return placed.select("doc_id", "position", "lang", "source", checksum, tokens).select(
         "doc_id",
+        "position",
         "lang",
         "source",
         "tokens.token_ids",

@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,6 +143,22 @@ def in_mix_order(schedule: DataFrame) -> DataFrame:
     return drawn.sortWithinPartitions("position").select("row.*")
 
 
+def with_stored_position(docs: DataFrame) -> DataFrame:
+    """Add each row's ``position`` from 0 in a table that was written in order, as that of ``in_mix_order`` is.
+
+    Spark reads the files of a table back in another order. One count per file split restores it, without a shuffle.
+    """
+    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
+    rows = docs.withColumns({"_split": split, "_serial": F.monotonically_increasing_id()})
+    counts = rows.groupBy("_split").agg(F.count("*"), F.min("_serial"))
+    splits = sorted(counts.collect())
+    starts = accumulate((size for _, size, _ in splits), initial=0)
+    shifts = [(tuple(split), start - first) for (split, _, first), start in zip(splits, starts)]
+    table = small_frame(docs.sparkSession, shifts, counts.select("_split").schema.toNullable().add("_shift", "long"))
+    placed = rows.join(F.broadcast(table), "_split").withColumn("position", F.col("_serial") + F.col("_shift"))
+    return placed.drop("_split", "_serial", "_shift")
+
+
 def _blocks_drawn(schedule: Sequence[tuple[int, int]], tickets: Sequence[int], supply: Sequence[int]) -> list[int]:
     """How many blocks each source gives before the first slot whose source has none left."""
     period = max(len(schedule), 1)
