@@ -26,6 +26,8 @@ from threshfold.llm.shuffles import (
 
 # Quotas are settled for every pair of shards, in a table of fixed size.
 MAX_SHARDS = 1024
+# Numbers of documents by their present shard and the one that they want.
+Moves = Mapping[tuple[int, int], int]
 
 
 def group_links(docs: DataFrame, key: str) -> DataFrame:
@@ -61,8 +63,9 @@ def assign_shards(
     capacity = [per_shard + (shard < extra) for shard in range(n_shards)]
 
     arcs = stored(_arcs(rows, links), "arcs")
-    dealt = _shuffled_rank(arcs.select("doc_id", F.lit(0).alias("all")).distinct(), "all", seed, "deal")
-    labels = stored(dealt.select("doc_id", (F.col("rank") % n_shards).cast("int").alias("shard")), "shards")
+    linked = arcs.groupBy("doc_id").agg((F.count("*") > per_shard // 2).alias("is_hub")).withColumn("all", F.lit(0))
+    dealt = _shuffled_rank(linked, "all", seed, "deal")
+    labels = stored(dealt.selectExpr("doc_id", f"int(rank % {n_shards}) AS shard", "is_hub"), "shards")
     labels, room = _propagate(arcs, labels, capacity, max_passes, seed)
 
     # The linked documents of each shard, and all unlinked ones as shard -1, are numbered in one pass.
@@ -71,25 +74,27 @@ def assign_shards(
     ends, is_unlinked = constant(list(accumulate(room)), "array<long>"), F.col("shard") < 0
     filled = F.size(F.filter(ends, lambda end: end <= F.col("rank")))
     slot = F.col("rank") - ends[filled] + constant(capacity, "array<long>")[filled]
-    return ranked.select(
-        *[F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")],
-        F.when(is_unlinked, filled).otherwise(F.col("shard")).alias("shard"),
-        F.when(is_unlinked, slot).otherwise(F.col("rank")).alias("slot"),
-    )
+    place = {
+        "shard": F.when(is_unlinked, filled).otherwise(F.col("shard")),
+        "slot": F.when(is_unlinked, slot).otherwise(F.col("rank")),
+    }
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in place]
+    return ranked.withColumns(place).select(*others, *place)
 
 
-def move_quotas(wanted: Mapping[tuple[int, int], int], room: Sequence[int]) -> Counter:
-    """How many of the ``wanted`` moves (from, to) to admit so that no shard takes in more than its ``room``.
+def move_quotas(wanted: Moves, favoured: Moves, room: Sequence[int]) -> Counter:
+    """How many of the ``wanted`` moves to admit so that no shard takes in more than its ``room``.
 
-    Opposite moves are swapped one for one. Free room then goes to the smallest requests first, so one huge group
-    cannot crowd out the others, and room that leavers free is offered again.
+    Opposite moves are swapped one for one. Free room then goes first to the ``favoured`` part of the moves, so that
+    the followers of one huge hub cannot crowd out small groups. Room that leavers free is offered again.
     """
-    quotas = Counter({(source, target): min(n, wanted.get((target, source), 0)) for (source, target), n in wanted.items()})
-    room, requests = list(room), sorted(wanted, key=lambda move: (wanted[move], move))
-    for source, target in requests * 2:
-        admitted = min(wanted[source, target] - quotas[source, target], room[target])
-        quotas[source, target] += admitted
-        room[source], room[target] = room[source] + admitted, room[target] - admitted
+    quotas = Counter({route: min(n, wanted.get(route[::-1], 0)) for route, n in wanted.items()})
+    room = list(room)
+    for requests in (favoured, favoured, wanted, wanted):
+        for (source, target), n in sorted(requests.items()):
+            admitted = max(0, min(n - quotas[source, target], room[target]))
+            quotas[source, target] += admitted
+            room[source], room[target] = room[source] + admitted, room[target] - admitted
     return +quotas
 
 
@@ -113,15 +118,16 @@ def _propagate(
     room, n_shards, was_idle = [size - loads.get(shard, 0) for shard, size in enumerate(capacity)], len(capacity), False
     for number in range(max_passes):
         moves = stored(_wanted_moves(arcs, labels, follow_older=number % 2 == 0), "moves")
-        wanted = {(source, target): n for source, target, n in moves.groupBy("shard", "target").count().collect()}
-        quotas = move_quotas(wanted, room)
+        routes = moves.groupBy("shard", "target").agg(F.count("*"), F.count_if(~F.col("to_hub"))).collect()
+        wanted, favoured = ({route[:2]: route[column] for route in routes} for column in (2, 3))
+        quotas = move_quotas(wanted, favoured, room)
         if was_idle and not quotas:
             break
         was_idle = not quotas
         if quotas:
             admitted = moves if quotas == wanted else _within_quotas(moves, quotas, n_shards, seed)
             moved = labels.join(admitted.select("doc_id", "target"), "doc_id", "left")
-            labels = stored(moved.select("doc_id", F.coalesce("target", "shard").alias("shard")), "shards")
+            labels = stored(moved.selectExpr("doc_id", "coalesce(target, shard) AS shard", "is_hub"), "shards")
         for (source, target), n in quotas.items():
             room[source], room[target] = room[source] + n, room[target] - n
     return labels, room
@@ -133,25 +139,27 @@ def _wanted_moves(arcs: DataFrame, labels: DataFrame, follow_older: bool) -> Dat
     Passes take turns in letting documents follow only neighbours with smaller ids or only those with larger ones.
     Otherwise two neighbours would swap shards for ever.
     """
-    votes = salted_join(arcs, labels.toDF("neighbour", "target"), "neighbour", ["doc_id"])
+    votes = salted_join(arcs, labels.toDF("neighbour", "target", "to_hub"), "neighbour", ["doc_id"])
     tallies = votes.groupBy("doc_id", "target").agg(
         F.count("*").alias("votes"),
         F.min("neighbour").alias("first"),
+        F.bool_and("to_hub").alias("to_hub"),
         F.bool_or((F.col("neighbour") < F.col("doc_id")) == follow_older).alias("may_follow"),
     )
-    option = F.struct((-F.col("votes")).alias("minus_votes"), "first", "target")
+    option = F.struct((-F.col("votes")).alias("minus_votes"), "first", "target", "to_hub")
     choices = tallies.join(labels, "doc_id").groupBy("doc_id", "shard").agg(
         F.min(F.when(F.col("may_follow"), option)).alias("best"),
         F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
     )
-    return choices.selectExpr("doc_id", "shard", "best.target", "-best.minus_votes - at_home AS gain").where("gain > 0")
+    moves = choices.selectExpr("doc_id", "shard", "best.target", "best.to_hub", "-best.minus_votes - at_home AS gain")
+    return moves.where("gain > 0")
 
 
 def _within_quotas(moves: DataFrame, quotas: Counter, n_shards: int, seed: int) -> DataFrame:
     """For each pair of shards, its quota of the moves with the highest gains."""
     table = constant([quotas[divmod(route, n_shards)] for route in range(n_shards**2)], "array<long>")
     routed = moves.withColumn("route", F.col("shard") * n_shards + F.col("target"))
-    ranked = _shuffled_rank(routed, "route", seed, "admit", first_by=-F.col("gain"))
+    ranked = _shuffled_rank(routed, "route", seed, "admit", first_by=F.struct("to_hub", -F.col("gain")))
     return ranked.where(F.col("rank") < table[F.col("route")])
 
 
