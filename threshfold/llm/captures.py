@@ -164,8 +164,9 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys = [(*_sort_key(capture), row) for row, capture in enumerate(table.select(ORDER).to_pylist())]
     borders = run_offsets(table["archive"].to_numpy(), table["run_position"].to_numpy() - np.arange(len(keys)))
     table = table.take([key[-1] for key in loser_tree_merge([keys[a:b] for a, b in zip(borders, borders[1:])])])
-    table = table.append_column("index_position", [np.arange(len(keys))])
-    yield from table.append_column("capture_no", [ramps(np.diff(run_offsets(table["url_key"].to_numpy())))]).to_batches()
+    capture_no = ramps(np.diff(run_offsets(table["url_key"].to_numpy())))
+    table = table.append_column("index_position", [np.arange(len(keys))]).append_column("capture_no", [capture_no])
+    yield from table.to_batches()
 
 
 def _carries(merged: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from threshfold.frames import require_columns, spread
 from threshfold.llm import storage
 from threshfold.llm.texts import Texts, offsets_of, owners, ramps, run_offsets, slices, valid_text
 from threshfold.llm.tokens import ByteTokenizer, Codec
+from threshfold.sources import files
 from threshfold.sources.runs import Run, new_run
 
 SEQUENCE_SCHEMA = (
@@ -121,7 +122,7 @@ def pack_documents(
         raise ValueError("row_tokens must be at least 1")
     tokenizer = ByteTokenizer(docs.sparkSession, rank_file)
     with new_run(docs.sparkSession, output) as run:
-        folder = run.path("shards")
+        folder = files.qualified(run.spark, run.path("shards"))
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = TaskContext.get().partitionId()

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshfold.frames import require_columns, spread
+from threshfold.frames import require_columns
 from threshfold.functions.columns import ColumnOrName, as_column
 
 ROUNDS = 10
@@ -69,7 +69,7 @@ def _characters(value: Column) -> Column:
 
 
 def _permute_characters(value: Column, permute: Permutation, *alphabets: str) -> Column:
-    """Permute each character within its alphabet, keeping its case. Characters of no alphabet stay, and do not count."""
+    """Permute each character within its alphabet, keeping its case. All other characters stay, and do not count."""
 
     def describe(character: Column) -> Column:
         folded = F.translate(character, LETTERS.upper(), LETTERS)
@@ -263,4 +263,4 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS, revers
     whatever its name, and an empty table stays empty.
     """
     require_columns(docs, ["text"])
-    return spread(docs).withColumn("text", pseudonymized("text", key, kinds, reverse)["text"])
+    return docs.withColumn("text", pseudonymized("text", key, kinds, reverse)["text"])

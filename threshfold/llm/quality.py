@@ -76,7 +76,7 @@ def fit_references(
     sizes = counts.where((F.col("kind") == "total") & (F.col("n") >= min_words)).orderBy(F.desc("n"), "lang")
     totals = {row.lang: row.n for row in sizes.limit(max_languages).collect()}
     totals = {lang: n for lang, n in totals.items() if lang is not None} or totals
-    counts = counts.where(F.coalesce(F.col("lang").isin(list(totals)), F.lit(None in totals)))
+    counts = counts.where(F.col("lang").isNull() if None in totals else F.col("lang").isin(list(totals)))
 
     words = top_per_group(counts.where("kind = 'word'"), ["lang"], [F.desc("n"), "item"], common_words, "rank")
     by_class = Window.partitionBy("lang", "item")

@@ -96,7 +96,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def feistel_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms, and the kinds of the values that were replaced."""
     result = pseudonymized("text", pseudonym_key(spark))
-    texts = spread(read_table(spark, folder, "documents")).select("doc_id", F.inline(F.array(result)))
+    texts = read_table(spark, folder, "documents").select("doc_id", F.inline(F.array(result)))
     return texts.withColumn("n_replaced", F.size("kinds").cast("long"))
 
 

@@ -19,6 +19,7 @@ from threshfold.frames import require_columns
 from threshfold.llm import storage
 from threshfold.llm.shuffles import salted_join
 from threshfold.llm.texts import Texts, slices, text_bytes
+from threshfold.sources import files
 
 ARCHIVE_SCHEMA = "archive string, n_records long, n_bytes long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -58,6 +59,7 @@ def write_archives(
     empty table writes no archive. Other columns are ignored.
     """
     require_columns(pages, ["page_id", "url", "html"])
+    folder = files.qualified(pages.sparkSession, folder)
     time = F.col("captured_at").try_cast("timestamp") if "captured_at" in pages.columns else F.lit(None)
     rows = pages.select(
         F.col("page_id").cast("long"),
