@@ -3,8 +3,8 @@
 A gear hash of the last 16 bytes decides where chunks end, so an insertion moves only the borders next to it. A
 fingerprint is the set of a text's chunks, each a 64-bit number that holds a digest and the chunk's length.
 
-These are column functions: each row is treated alone, repeated rows get equal results, other columns are left as they
-are, and an empty table stays empty.
+The column functions treat each row alone: repeated rows get equal results, other columns are left as they are, and
+an empty table stays empty.
 """
 
 from collections.abc import Iterator
@@ -13,10 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.columns import ColumnOrName, as_column
+from threshfold.llm.shuffles import salted_join
 from threshfold.llm.texts import Texts, offsets_of, scramble, slices, text_bytes
 
 LENGTH_BITS = 12
@@ -87,6 +88,20 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def pair_containment(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For given ``pairs`` (``doc_id``, ``other_id``), how far each document is ``contained`` in the other and
+    ``contains`` it, from stored ``fingerprints`` (``doc_id``, ``chunks``) with unique ids.
+
+    One document may be in any number of pairs. Both figures are null where an id is null or unknown.
+    """
+    prints, rows = fingerprints.select("doc_id", "chunks"), pairs.select("doc_id", "other_id")
+    rows = salted_join(rows, prints.toDF("doc_id", "own"), "doc_id", ["other_id"], "left")
+    rows = salted_join(rows, prints.toDF("other_id", "other"), "other_id", ["doc_id"], "left")
+    is_known = F.col("own").isNotNull() & F.col("other").isNotNull()
+    shares = {"contained": containment("own", "other"), "contains": containment("other", "own")}
+    return rows.select("doc_id", "other_id", *[F.when(is_known, share).alias(name) for name, share in shares.items()])
+
+
 def _chunk_bytes(chunks: Column) -> Column:
     return F.aggregate(chunks, F.lit(0).cast("long"), lambda total, chunk: total + chunk.bitwiseAND(LENGTH_MASK))
 
