@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 from threshfold.frames import records, small_frame
-from threshfold.operators.batches import moments_of, triangular_factor
+from threshfold.operators.batches import moments_of, reduce_by_key, triangular_factor
 from threshfold.operators.joins import attach_stored, fits_in_memory
 from threshfold.operators.ordering import running_totals, top_per_group, with_position, with_previous
 from threshfold.operators.quantiles import exact_quantiles
@@ -74,6 +74,20 @@ def test_salted_join_equals_broadcast_join(spark, skewed, how):
     assert salted.count() == {"inner": 300 - unmatched, "left": 300, "left_anti": unmatched}[how]
 
 
+def test_a_hot_key_is_spread_even_if_it_arrives_in_one_partition(spark, skewed, many_bands):
+    lookup = small_frame(spark, [("hot", 1)], "g string, y int")
+    joined = attach_stored(skewed.coalesce(1), lookup, ["g"], max_bytes=0)
+    assert joined.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_keyed_sums_survive_a_merge_tree(spark):
+    def by_remainder(batch):
+        return ((value % 3, value) for value in batch["id"].to_pylist())
+
+    totals = reduce_by_key(spark.range(0, 90, 1, 40), by_remainder, int.__add__, lambda key, total: total - 30 * key)
+    assert totals == {0: 1305, 1: 1305, 2: 1305}
+
+
 def test_size_check_counts_bytes_not_just_rows(spark):
     wide = spark.range(3).select(F.repeat(F.lit("x"), 1000))
     assert fits_in_memory(wide, 4000) and not fits_in_memory(wide, 2000)

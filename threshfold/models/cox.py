@@ -20,7 +20,7 @@ from threshfold.functions.arrays import linear_score
 from threshfold.models.base import FittedStep
 from threshfold.models.encoding import Encoder, fit_encoder, with_indicators
 from threshfold.models.newton import Quadratic, minimize
-from threshfold.operators.batches import moments_of, reduce_batches, to_matrix, triangular_factor
+from threshfold.operators.batches import moments_of, reduce_batches, reduce_by_key, to_matrix, triangular_factor
 from threshfold.scratch import cached
 
 BORDERS = 1024
@@ -94,10 +94,10 @@ class _Likelihood:
         return terms[0, 0], terms[0, 1:], terms[1:, 1:]
 
     def _evaluate(self, rows: DataFrame, beta: np.ndarray) -> np.ndarray:
-        def by_cell(batch: pa.RecordBatch) -> dict:
-            return dict(self._summaries(batch, beta, self._cells(batch["duration"].to_numpy())))
+        def by_cell(batch: pa.RecordBatch) -> Iterator[tuple]:
+            return self._summaries(batch, beta, self._cells(batch["duration"].to_numpy()))
 
-        cells = reduce_batches(rows, by_cell, lambda a, b: {k: a.get(k, 0) + b.get(k, 0) for k in a.keys() | b.keys()})
+        cells = reduce_by_key(rows, by_cell, np.add, lambda _, moments: moments)
         total, later, gaps = np.zeros((len(beta) + 1,) * 2), 0.0, {}
         for cell in sorted(cells, reverse=True):
             ending, _, plain = cells[cell]

@@ -2,8 +2,8 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,38 @@ def reduce_batches(
     return fold(pickle.loads(row.summary) for row in partial.collect())
 
 
+def reduce_by_key(
+    df: DataFrame,
+    summarize: Callable[[pa.RecordBatch], Iterable[tuple[Hashable, Summary]]],
+    combine: Callable[[Summary, Summary], Summary],
+    finish: Callable[[Hashable, Summary], Any],
+) -> dict[Hashable, Any]:
+    """Like ``reduce_batches`` for a few keys with large summaries, of which only what ``finish`` makes is fetched."""
+
+    def totals(pairs: Iterable[tuple[Hashable, Summary]]) -> Iterable[tuple[Hashable, Summary]]:
+        sums = {}
+        for key, summary in pairs:
+            sums[key] = combine(sums[key], summary) if key in sums else summary
+        return sums.items()
+
+    def emit(pairs: Iterable[tuple[Hashable, Any]]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"key": [repr(pair[0])], "pair": [pickle.dumps(pair)]}) for pair in pairs)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[Hashable, Summary]]:
+        return totals(pickle.loads(cell.as_py()) for batch in batches for cell in batch["pair"])
+
+    schema = "key string, pair binary"
+    tasks = parts_per_key = max(df.rdd.getNumPartitions(), 1)
+    partial = df.mapInArrow(lambda batches: emit(totals(p for batch in batches for p in summarize(batch))), schema)
+    while parts_per_key > MERGE_FAN_IN:
+        parts_per_key = math.ceil(parts_per_key / MERGE_FAN_IN)
+        routed = partial.withColumn("part", F.spark_partition_id() % parts_per_key).repartition(tasks, "key", "part")
+        partial = routed.mapInArrow(lambda batches: emit(merged(batches)), schema)
+    by_key = partial.repartition(tasks, "key")
+    finished = by_key.mapInArrow(lambda batches: emit((k, finish(k, total)) for k, total in merged(batches)), schema)
+    return dict(pickle.loads(row.pair) for row in finished.collect())
+
+
 def triangular_factor(
     df: DataFrame, vector: Column, expand: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> np.ndarray | None:

@@ -16,11 +16,10 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 def fits_in_memory(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether all of ``df`` takes at most ``max_bytes``. Reading stops once too many rows are seen."""
+    """Measure whether all of ``df`` takes at most ``max_bytes``."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(df.columns)
     row_bytes = sum((F.coalesce(_variable_bytes(field), F.lit(0)) for field in df.schema), F.lit(fixed).cast("long"))
-    seen = df.select(row_bytes.alias("bytes")).coalesce(1).limit(max_bytes // fixed + 1)
-    return (seen.agg(F.sum("bytes")).first()[0] or 0) <= max_bytes
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def _variable_bytes(field: T.StructField) -> Column:
@@ -57,9 +56,12 @@ def attach_stored(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """A key's rows are spread by a hash of their content, and equal rows by the partition that they come from."""
     frequent = rows.groupBy("_key").count().orderBy(F.desc("count"), "_key").limit(HOT_KEYS)
-    hot = F.broadcast(checkpoint(frequent.select("_key", F.lit(SALTS).alias("_salts"))))
+    hot = F.broadcast(checkpoint(frequent.select("_key", F.least("count", F.lit(SALTS)).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, "_key", "left").withColumn("_salt", F.spark_partition_id() % salts)
+    content = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = F.xxhash64(F.spark_partition_id(), *content)
+    salted = rows.join(hot, "_key", "left").withColumn("_salt", F.pmod(draw, salts))
     copies = lookup.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts").hint("merge"), ["_key", "_salt"], how).drop("_salt")

@@ -38,7 +38,7 @@ def ranked_quantile(value: str, count: str, probability: float) -> Column:
 
     It interpolates linearly at position ``probability * (n - 1)``. The position is kept as a ratio of
     integers, so that a quantile which falls on a value equals that value to the last bit. One that falls
-    between two values is rounded to 15 digits, so that halfway from 0.1 to 0.5 is the same number as 0.3.
+    between two values is measured from the nearer, as numpy does, and is not rounded.
     """
     ratio = Fraction(probability).limit_denominator(100_000)
     scaled = f"({count}_total - 1) * {ratio.numerator}"
@@ -46,8 +46,8 @@ def ranked_quantile(value: str, count: str, probability: float) -> Column:
     lower = f"min(if({count}_running > {below}, {value}, NULL))"
     upper = f"min(if({count}_running > least({below} + 1, {count}_total - 1), {value}, NULL))"
     fraction = f"max(({scaled}) % {ratio.denominator}) / {ratio.denominator}"
-    between = f"try_cast(format_string('%.14e', {lower} + ({upper} - {lower}) * ({fraction})) AS DOUBLE)"
-    return F.expr(f"if({fraction} = 0, {lower}, least(greatest({between}, {lower}), {upper}))")
+    up, down = f"{lower} + ({upper} - {lower}) * ({fraction})", f"{upper} - ({upper} - {lower}) * (1 - {fraction})"
+    return F.expr(f"CASE WHEN {fraction} = 0 THEN {lower} WHEN {fraction} < 0.5 THEN {up} ELSE {down} END")
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
