@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 from threshfold.frames import small_frame
 from threshfold.functions.geo import haversine_km
 from threshfold.jobs.faces import enrol_faces, read_gallery, recognize_faces
@@ -25,13 +25,14 @@ def best_others(cosines, k):
     return np.argsort(-np.round(cosines - 9 * np.eye(len(cosines)), 9), axis=1, kind="stable")[:, :k]
 
 
-@pytest.mark.parametrize("piece_rows", [35, 1000])
-def test_tiled_search_is_exact_with_ties_to_the_lower_id(spark, random, piece_rows):
+@pytest.mark.parametrize("limits", [(35, 0), (1000, 0), (1000, 1 << 20)], ids=["tiles", "one tile", "broadcast"])
+def test_search_is_exact_with_ties_to_the_lower_id(spark, random, monkeypatch, limits):
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 16)
     df, _, cosines = clustered(spark, random, 150)
-    found = frame_of(neighbours.exact_neighbours(df, 5, piece_rows), "id", "neighbour_rank")
+    found = frame_of(neighbours.exact_neighbours(df, 5, *limits), "id", "neighbour_rank")
     assert found.neighbour_id.tolist() == best_others(cosines, 5).ravel().tolist()
     np.testing.assert_allclose(found.similarity, cosines[found.id, found.neighbour_id])
-    matched = frame_of(neighbours.search(df.where("id < 60"), df.where("id >= 60"), 1, piece_rows), "id")
+    matched = frame_of(neighbours.search(df.where("id < 60"), df.where("id >= 60"), 1, *limits), "id")
     assert matched.neighbour_id.tolist() == (60 + np.round(cosines[:60, 60:], 9).argmax(axis=1)).tolist()
 
 
@@ -40,10 +41,19 @@ def test_fewer_vectors_than_neighbours(spark, random):
     assert [neighbours.exact_neighbours(df.where(f"id < {n}"), 5).count() for n in (0, 1, 3)] == [0, 0, 6]
 
 
-@pytest.mark.parametrize("bucket_rows", [4, 60])
-def test_hashing_finds_nearly_all_close_neighbours(spark, random, bucket_rows):
+def test_a_small_gallery_is_searched_without_a_shuffle(spark, random):
+    df, *_ = clustered(spark, random, 300)
+    assert "Exchange" not in plan_of(neighbours.search(df, df, 3))
+
+
+def test_a_large_gallery_is_shuffled_in_few_copies():
+    assert len(neighbours.hash_directions(300_000 / neighbours.PIECE_ROWS, 64, 0.5, 0.95, 1, 0.8)) <= 12
+
+
+@pytest.mark.parametrize("sizes", [{"bucket_rows": 4}, {"bucket_rows": 60}, {"bucket_rows": 20, "cell_rows": 50}])
+def test_hashing_finds_nearly_all_close_neighbours(spark, random, sizes):
     df, _, cosines = clustered(spark, random, 600, noise=1.0)
-    found = frame_of(neighbours.approximate_neighbours(df, 5, 64, bucket_rows=bucket_rows), "id", "neighbour_rank")
+    found = frame_of(neighbours.approximate_neighbours(df, 5, 64, **sizes), "id", "neighbour_rank")
     wanted = {(i, j) for i, row in enumerate(best_others(cosines, 5)) for j in row if cosines[i, j] >= 0.5}
     assert len(wanted & set(zip(found.id, found.neighbour_id))) >= 0.93 * len(wanted)
     assert (found.id != found.neighbour_id).all() and not found.duplicated(["id", "neighbour_id"]).any()
