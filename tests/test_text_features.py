@@ -36,7 +36,7 @@ def test_term_weights_match_direct_computation(spark):
     documents = texts_frame(spark, texts).select("id", tfidf.folded_tokens("text").alias("tokens"))
     vocabulary = tfidf.fit_vocabulary(documents, max_terms=5)
     assert_same_rows(rows_of(tfidf.term_weights(documents, vocabulary, "id").drop("term_no")), expected)
-    vectors = sorted(tfidf.with_term_vectors(documents, vocabulary, "id", size=5).collect())
+    vectors = sorted(tfidf.with_term_vectors(documents, vocabulary, size=5).collect())
     assert [row.features.norm(2) for row in vectors] == pytest.approx([1, 1, 0, 0, 0])
 
 
