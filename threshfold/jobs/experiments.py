@@ -1,5 +1,6 @@
 """Analyse every A/B experiment in an exposure log."""
 
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,23 +18,28 @@ EXPERIMENT = ("experiment_id",)
 
 def usable_exposures(exposures: DataFrame) -> DataFrame:
     """Each user's record in each experiment once, typed and assigned to an arm."""
-    return experiments.with_arms(conform(exposures, EXPOSURE_SCHEMA)).drop("variant_name").distinct()
+    return experiments.with_arms(conform(exposures, EXPOSURE_SCHEMA)).distinct()
 
 
 def report_experiments(
-    exposures: DataFrame, output: str, peeks: int = 5, start: str | None = None, period_days: int = 7
+    exposures: DataFrame,
+    output: str,
+    peeks: int = 5,
+    start: str | None = None,
+    period_days: int = 7,
+    alpha: float = experiments.ALPHA,
 ) -> Run:
     """Run significance tests, covariate adjustment, sequential looks and a Bayesian comparison.
 
-    The looks count from the date ``start``, or else from the first exposure. Writes the tables ``tests``,
-    ``adjusted``, ``sequential`` and ``bayesian``, and ``experiments`` with one JSON document for each.
+    All treatments are pooled into one arm. The looks count from the date ``start``, or else from the first exposure.
+    Writes the tables ``tests``, ``adjusted``, ``sequential`` and ``bayesian``, and ``experiments`` with one JSON
+    document for each.
     """
-    rows = checkpoint(usable_exposures(exposures).drop("user_id"))
-    start = start or rows.selectExpr("nvl(string(date(min(exposed_at))), '1970-01-01')").first()[0]
-    schedule = experiments.PeekSchedule(start, peeks, period_days)
+    rows = checkpoint(usable_exposures(exposures).drop("user_id", "variant_name"))
+    schedule = experiments.PeekSchedule(start or _first_day(rows), peeks, period_days, alpha)
     looks = experiments.peek_moments(rows, "exposed_at", EXPERIMENT, schedule)
     analyses = {
-        "tests": lambda: experiments.significance_tests(rows, EXPERIMENT),
+        "tests": lambda: experiments.significance_tests(rows, EXPERIMENT, alpha),
         "adjusted": lambda: experiments.cuped_effect(rows, "pre_period_outcome", EXPERIMENT),
         "sequential": lambda: experiments.sequential_decisions(looks, EXPERIMENT, schedule),
         "bayesian": lambda: experiments.with_superiority(experiments.beta_posteriors(rows, EXPERIMENT)),
@@ -41,10 +47,36 @@ def report_experiments(
     with new_run(rows.sparkSession, output) as run:
         nested = [_nested(name, table) for name, table in zip(analyses, run.write_tables(analyses))]
         run.write_json_lines("experiments", reduce(lambda a, b: a.join(b, list(EXPERIMENT), "full"), nested))
-        run.write_report({"settings": {"peeks": peeks, "start": start, "period_days": period_days}})
+        run.write_report({"settings": asdict(schedule)})
     return run
 
 
+def report_variants(
+    exposures: DataFrame,
+    output: str,
+    peeks: int = 5,
+    start: str | None = None,
+    period_days: int = 7,
+    alpha: float = experiments.ALPHA,
+) -> Run:
+    """Judge every treatment on its own against control, look by look, with arm means, p-value and boundary.
+
+    ``alpha`` holds for each comparison, uncorrected for their number. Writes the table ``readout``, the same as
+    JSON lines in ``comparisons``, and the settings in ``report.json``.
+    """
+    rows = usable_exposures(exposures)
+    schedule = experiments.PeekSchedule(start or _first_day(rows), peeks, period_days, alpha)
+    readout = experiments.variant_readout(rows, "exposed_at", "variant_name", EXPERIMENT, schedule)
+    with new_run(rows.sparkSession, output) as run:
+        run.write_json_lines("comparisons", run.write_table("readout", readout))
+        run.write_report({"settings": asdict(schedule)})
+    return run
+
+
+def _first_day(exposures: DataFrame) -> str:
+    return exposures.selectExpr("nvl(string(date(min(exposed_at))), '1970-01-01')").first()[0]
+
+
 def _nested(name: str, table: DataFrame) -> DataFrame:
     """An experiment's few rows of one analysis as an array."""
     details = F.struct(*table.drop(*EXPERIMENT).columns)

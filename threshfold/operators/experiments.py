@@ -21,13 +21,24 @@ from threshfold.functions.distributions import normal_cdf, normal_two_sided, stu
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.operators.joins import attach
 from threshfold.operators.ordering import running_totals
+from threshfold.scratch import checkpoint
 
 ALPHA = 0.05
 INTERVAL_Z = 1.96
 ZERO_VARIANCE = 1e-16
+MIN_ALPHA_SPENT = 1e-10
 
 _ARMS = {"control": "NOT treated", "treatment": "treated"}
 _BOTH_ARMS_USABLE = "n_control >= 2 AND n_treatment >= 2"
+_WELCH_TERMS = (
+    "mean_treatment - mean_control AS mean_gap",
+    "var_control / n_control AS noise_control",
+    "var_treatment / n_treatment AS noise_treatment",
+    "noise_control + noise_treatment AS mean_noise",
+    "try_divide(mean_gap, sqrt(mean_noise)) AS t",
+    "try_divide(pow(mean_noise, 2), pow(noise_control, 2) / (n_control - 1)"
+    " + pow(noise_treatment, 2) / (n_treatment - 1)) AS degrees",
+)
 
 
 @dataclass(frozen=True)
@@ -42,6 +53,8 @@ class PeekSchedule:
     def __post_init__(self) -> None:
         if self.peeks < 1 or self.period_days < 1:
             raise ValueError("peeks and period_days must be positive")
+        if not 0 < self.alpha < 1:
+            raise ValueError("alpha must lie between 0 and 1")
 
     def alpha_spent(self) -> list[float]:
         """The error rate allowed at each look, by O'Brien and Fleming's spending rule."""
@@ -74,17 +87,11 @@ def significance_tests(df: DataFrame, by: Sequence[str], alpha: float = ALPHA, z
         "*",
         "double(n_control) * n_treatment AS n_pairs",
         "double(n_control + n_treatment) AS n",
-        "mean_treatment - mean_control AS mean_gap",
+        *_WELCH_TERMS,
         "rate_treatment - rate_control AS rate_gap",
-        "var_control / n_control AS noise_control",
-        "var_treatment / n_treatment AS noise_treatment",
-        "noise_control + noise_treatment AS mean_noise",
         "rate_control * (1 - rate_control) / n_control + rate_treatment * (1 - rate_treatment) / n_treatment"
         " AS rate_noise",
         "(rate_control * n_control + rate_treatment * n_treatment) / n AS rate",
-        "try_divide(mean_gap, sqrt(mean_noise)) AS t",
-        "try_divide(pow(mean_noise, 2), pow(noise_control, 2) / (n_control - 1)"
-        " + pow(noise_treatment, 2) / (n_treatment - 1)) AS degrees",
         "try_divide(pow(rate_gap, 2) * n_pairs / n, rate * (1 - rate)) AS chi_square",
         "if(n_outcomes > 1, wins, NULL) AS u",
         "if(n_outcomes > 1, greatest(abs(wins - n_pairs / 2) - 0.5, 0)"
@@ -183,19 +190,52 @@ def peek_moments(df: DataFrame, time: str, by: Sequence[str], schedule: PeekSche
 
 def sequential_decisions(moments: DataFrame, by: Sequence[str], schedule: PeekSchedule) -> DataFrame:
     """The likelihood ratio and stop decision at every look in ``peek_moments`` that has two rows per arm."""
-    spent = F.element_at(constant(schedule.alpha_spent(), "array<double>"), F.col("peek_no"))
-    peeks = moments.select(*by, F.inline("peeks")).where(_BOTH_ARMS_USABLE).withColumn("alpha_spent", spent)
-    noise = """(1 / n_control + 1 / n_treatment) * (n_control * var_control + n_treatment * var_treatment)
-               / (n_control + n_treatment - 2)"""
-    return peeks.selectExpr(
-        *map(quoted, by),
+    looks = _with_decisions(moments.select(*by, F.inline("peeks")), schedule)
+    return looks.select(*by, "peek_no", "n_control", "n_treatment", "effect", "log_ratio", "alpha_spent", "decision")
+
+
+def variant_readout(
+    df: DataFrame, time: str, variant: str, by: Sequence[str], schedule: PeekSchedule, z: float = INTERVAL_Z
+) -> DataFrame:
+    """Every treatment ``variant`` on its own against control, at every look: Welch's test and the stop decision.
+
+    Rows are reduced to one summary per variant before control is joined, so control's rows are never copied.
+    """
+    moments = checkpoint(peek_moments(df, time, [*by, variant], schedule)).select(*by, variant, F.inline("peeks"))
+    control, treatments = (
+        moments.where(f"n_{arm} > 0").select(*by, "peek_no", *keys, f"n_{arm}", f"mean_{arm}", f"var_{arm}")
+        for arm, keys in zip(_ARMS, ([], [variant]))
+    )
+    looks = _with_decisions(treatments.join(control, [*by, "peek_no"]), schedule).selectExpr("*", *_WELCH_TERMS)
+    return looks.withColumn("p_value", student_two_sided(F.col("t"), F.col("degrees"))).selectExpr(
+        *map(quoted, [*by, variant]),
         "peek_no",
         "n_control",
         "n_treatment",
+        "mean_control",
+        "mean_treatment",
+        "effect",
+        f"effect - {z} * sqrt(mean_noise) AS ci_lower",
+        f"effect + {z} * sqrt(mean_noise) AS ci_upper",
+        "p_value",
+        f"coalesce(p_value < {schedule.alpha}, false) AS significant",
+        "log_ratio",
+        "alpha_spent",
+        "boundary",
+        "decision",
+    )
+
+
+def _with_decisions(looks: DataFrame, schedule: PeekSchedule) -> DataFrame:
+    spent = F.element_at(constant(schedule.alpha_spent(), "array<double>"), F.col("peek_no"))
+    noise = """(1 / n_control + 1 / n_treatment) * (n_control * var_control + n_treatment * var_treatment)
+               / (n_control + n_treatment - 2)"""
+    return looks.where(_BOTH_ARMS_USABLE).withColumn("alpha_spent", spent).selectExpr(
+        "*",
         "mean_treatment - mean_control AS effect",
         f"ln(0.5) / 2 + effect * effect / (4 * coalesce(nullif({noise}, 0), {ZERO_VARIANCE})) AS log_ratio",
-        "alpha_spent",
-        f"""CASE WHEN log_ratio > -ln(alpha_spent) THEN 'stop_for_effect'
+        f"1 / greatest(alpha_spent, {MIN_ALPHA_SPENT}) AS boundary",
+        f"""CASE WHEN log_ratio > ln(boundary) THEN 'stop_for_effect'
                  WHEN peek_no = {schedule.peeks} THEN 'stop_for_futility' ELSE 'continue' END AS decision""",
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threshfold.jobs.experiments import EXPERIMENT, report_experiments, usable_exposures
+from threshfold.jobs.experiments import EXPERIMENT, report_experiments, report_variants, usable_exposures
 from threshfold.operators import experiments
 from threshfold.scratch import scratch_folder
 from threshfold.sources.tables import read_table
@@ -20,6 +20,12 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_experiments(exposures, output, WEEKLY_LOOKS.peeks, WEEKLY_LOOKS.start).table("tests")
 
 
+def experiment_variant_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every treatment against its control at each of five weekly looks."""
+    exposures, output = read_table(spark, data_dir, "exposures"), scratch_folder(spark, "variants")
+    return report_variants(exposures, output, WEEKLY_LOOKS.peeks, WEEKLY_LOOKS.start).table("readout")
+
+
 def ab_cuped_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's effect, adjusted for the outcome before it began."""
     return experiments.cuped_effect(_arms(spark, data_dir), "pre_period_outcome", EXPERIMENT)
