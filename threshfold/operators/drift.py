@@ -98,7 +98,9 @@ def drift_report(current: DataFrame, baseline: DataFrame, bins: int = 10) -> Dat
         raise ValueError("The two tables have no column in common")
     sides = {"current": current, "baseline": baseline}
     counts = {side: value_counts(df.drop(*set(df.columns) - set(shared))) for side, df in sides.items()}
-    readings = checkpoint(with_readings(stack_sources(counts, "side")))
+    # Once it has been read, a long value only needs to be told apart from others, so a digest is stored instead.
+    shortened = F.expr("if(chars > 64, concat('#', sha2(value, 256)), value)")
+    readings = checkpoint(with_readings(stack_sources(counts, "side")).withColumn("value", shortened))
     columns = _compare_types(readings, shared)
     comparable = readings.join(F.broadcast(columns.where("same_type").select(*by, "column_type")), by)
     is_current = F.col("side") == "current"
