@@ -20,6 +20,8 @@ Rows = list[dict[str, Any]]
 
 def tables(scale: str) -> str:
     """The folder of Parquet tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -84,10 +86,13 @@ def png_bytes(samples: np.ndarray, line_filter: int = 0) -> bytes:
     left, up, corner = neighbours
     paeth = np.choose(np.abs(left + up - corner - neighbours).argmin(axis=0), neighbours)
     residues = (samples - [0, left, up, (left + up) // 2, paeth][line_filter]).astype(np.uint8)
-    chunks = {
-        b"IHDR": struct.pack(">IIBBBBB", width, height, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0),
-        b"IDAT": zlib.compress(b"".join(bytes([line_filter]) + line.tobytes() for line in residues)),
-        b"IEND": b"",
-    }
+    lines = b"".join(bytes([line_filter]) + line.tobytes() for line in residues)
+    return png_file(lines, width, height, channels)
+
+
+def png_file(lines: bytes, width: int, height: int, channels: int, depth: int = 8, interlaced: bool = False) -> bytes:
+    """A PNG file around lines that already begin with their filter type."""
+    header = struct.pack(">IIBBBBB", width, height, depth, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, interlaced)
+    chunks = {b"IHDR": header, b"IDAT": zlib.compress(lines), b"IEND": b""}
     body = [len(data).to_bytes(4) + kind + data + zlib.crc32(kind + data).to_bytes(4) for kind, data in chunks.items()]
     return b"\x89PNG\r\n\x1a\n" + b"".join(body)

@@ -4,16 +4,17 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
-from tests.support import frame_of, png_bytes, tables
+from tests.support import frame_of, png_bytes, png_file, tables
 from threshfold.frames import small_frame
 from threshfold.functions.pixels import IMAGENET_SCALING, pixel_values
+from threshfold.jobs.faces import enrol_pictures, recognize_pictures
 from threshfold.jobs.pictures import prepare_diffusion_examples, prepare_image_folder
 from threshfold.models.scoring import embed_images
 from threshfold.operators import images
 from threshfold.sources.images import decodable_images, decode_images, read_image_folder
-from threshfold.sources.onnx import write_dense_network
-from threshfold.sources.png import decode_png
 from threshfold.sources.tables import read_table
 
 
@@ -38,12 +39,39 @@ def resized(picture, size):
     return np.array([[sample(picture, x, y) for x in xs] for y in ys])
 
 
-@pytest.mark.parametrize("line_filter", range(5))
-@pytest.mark.parametrize("channels", [1, 2, 3, 4])
-def test_png_round_trip(random, channels, line_filter):
-    samples = random.integers(0, 256, (6, 5, channels), dtype=np.uint8)
-    expected = samples[..., :3] if channels >= 3 else np.repeat(samples[..., :1], 3, axis=2)
-    np.testing.assert_array_equal(decode_png(png_bytes(samples, line_filter)), expected)
+def pixels_of(spark, files):
+    pictures = decodable_images(small_frame(spark, enumerate(files), "id long, content binary"), "content")
+    return frame_of(pictures.select("id", pixel_values("image").alias("pixels")), "id").pixels.map(list).tolist()
+
+
+def as_rgb(samples):
+    return (samples[..., :3] if samples.shape[2] >= 3 else np.repeat(samples[..., :1], 3, axis=2)).ravel().tolist()
+
+
+def test_png_round_trip_with_every_line_filter(spark, random):
+    cases = [(random.integers(0, 256, (6, 5, n), dtype=np.uint8), kind) for n in (1, 2, 3, 4) for kind in range(5)]
+    assert pixels_of(spark, [png_bytes(*case) for case in cases * 2]) == [as_rgb(samples) for samples, _ in cases * 2]
+
+
+def test_deep_one_bit_and_interlaced_png(spark, random):
+    deep = [random.integers(0, 1 << 16, (1, 5, channels)).astype(">u2") for channels in (1, 2, 3)]
+    files = [png_file(b"\0" + samples.tobytes(), 5, 1, samples.shape[2], depth=16) for samples in deep]
+    files.append(png_file(b"\0\xa0", 3, 1, 1, depth=1))
+    files.append(png_file(bytes([0, 10, 0, 20, 0, 30, 40]), 2, 2, 1, interlaced=True))
+    expected = [as_rgb(samples >> 8) for samples in deep] + [np.repeat([255, 0, 255, 10, 20, 30, 40], 3)]
+    np.testing.assert_allclose(np.concatenate(pixels_of(spark, files)), np.concatenate(expected), atol=1)
+
+
+def test_jpeg_in_a_table_decodes_unless_it_is_cut_short(spark):
+    java = spark._jvm
+    plain = java.java.io.ByteArrayInputStream(png_bytes(np.full((8, 8, 3), (200, 90, 30), np.uint8)))
+    written = java.java.io.ByteArrayOutputStream()
+    java.javax.imageio.ImageIO.write(java.javax.imageio.ImageIO.read(plain), "jpg", written)
+    jpeg = bytes(written.toByteArray())
+    np.testing.assert_allclose(pixels_of(spark, [jpeg]), [[200, 90, 30] * 64], atol=3)
+    # The damaged files are made up for the test.
+    damaged = small_frame(spark, enumerate([jpeg[:-4], b"GIF89a and then nonsense"]), "id int, c binary")
+    assert frame_of(decode_images(damaged, "c"), "id").reason.tolist() == ["truncated", "corrupt"]
 
 
 def test_broken_files_get_a_reason(spark, picture):
@@ -123,17 +151,47 @@ def test_augmentation_is_repeatable_varied_and_mild(spark):
     assert (first.argmax(axis=3) == 1).all() and np.abs(first[..., 1] - 145).max() < 0.2 * 255 + 0.2 * 151 + 17
 
 
-def test_embedding_through_an_onnx_encoder(spark, picture, random, tmp_path):
-    weights, path = random.normal(size=(48, 5)), str(tmp_path / "encoder.onnx")
-    write_dense_network(spark, path, [(weights, np.zeros(5))])
-    encoded = (resized(picture, 4) / 127.5 - 1).transpose(2, 0, 1).ravel() @ weights
-    actual = embed_images(decoded(spark, picture), path, size=4).first().unit_vector
+@pytest.fixture
+def encoder(spark, tmp_path):
+    """A saved encoder that passes the pixels on as they are."""
+    PipelineModel([SQLTransformer(statement="SELECT *, tensor AS encoded FROM __THIS__")]).save(f"{tmp_path}/encoder")
+    return f"{tmp_path}/encoder"
+
+
+def test_embedding_through_a_saved_encoder(spark, picture, encoder):
+    encoded = (resized(picture, 4) / 127.5 - 1).transpose(2, 0, 1).ravel()
+    actual = embed_images(decoded(spark, picture), encoder, size=4).first().unit_vector
     np.testing.assert_allclose(actual, encoded / np.linalg.norm(encoded))
 
 
+def test_pictures_are_recognised_after_alignment(spark, random, encoder, tmp_path):
+    first, second = random.integers(0, 256, (2, 28, 28, 3), dtype=np.uint8)
+    marks = np.array(images.FACE_TEMPLATE) / 4
+    rows = [
+        (1, "ann", png_bytes(first), marks.tolist()),
+        (2, "bo", png_bytes(second), marks.tolist()),
+        (3, "cy", b"made-up bytes", marks.tolist()),
+        (4, "di", png_bytes(first), None),
+        (5, None, png_bytes(np.pad(second, ((3, 0), (5, 0), (0, 0)))), (marks + [5, 3]).tolist()),
+    ]
+    schema = "photo_id long, subject string, file_bytes binary, landmarks array<array<double>>"
+    photos = small_frame(spark, rows, schema)
+    rejected = enrol_pictures(photos, encoder, f"{tmp_path}/gallery", 28).table("rejected")
+    assert sorted(rejected.collect()) == [(3, "unknown_format"), (4, "no_face")]
+    run = recognize_pictures(photos.where("photo_id > 2"), encoder, f"{tmp_path}/gallery", f"{tmp_path}/out", 28)
+    cues = images.liveness(decoded(spark, second)).first()
+    assert sorted(run.table("matches").collect()) == [
+        (3, "undecodable", None, None, 0, None, None),
+        (4, "no_face", None, None, 0, None, None),
+        (5, "ok", 2, "bo", pytest.approx(1), cues.spoof_score, cues.is_live),
+    ]
+
+
 def test_diffusion_examples_mix_pixels_with_standard_noise(spark, tmp_path):
     photos = read_table(spark, tables("sf0.001"), "photos")
-    examples = frame_of(prepare_diffusion_examples(photos, str(tmp_path)).table("examples"), "photo_id")
+    run = prepare_diffusion_examples(photos, str(tmp_path))
+    examples = frame_of(run.table("examples"), "photo_id")
+    assert len(examples) + run.table("rejected").count() == photos.count() > len(examples)
     np.testing.assert_allclose(examples.alpha_bar, np.cumprod(1 - np.linspace(1e-4, 0.02, 1000))[examples.timestep])
     for row in examples.itertuples():
         mixed = np.sqrt(row.alpha_bar) * row.pixels + np.sqrt(1 - row.alpha_bar) * row.noise

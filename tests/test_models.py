@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.support import frame_of
@@ -11,6 +12,7 @@ from threshfold.models import classifiers, explain, least_squares
 from threshfold.models.base import save_and_reload
 from threshfold.models.boosting import fit_boosted_trees
 from threshfold.models.encoding import fit_encoder
+from threshfold.models.features import FeatureRecipe
 from threshfold.models.recommender import fit_vectors, interaction_counts
 from threshfold.models.search import run_trials
 from threshfold.models.trees import TreeSettings
@@ -101,14 +103,58 @@ def test_boosting_over_many_shards_learns_quantiles_repeatably(spark, random):
     df = table(spark, x=x, kind=kind, y=y).withColumn("coded", F.array("x", "kind"))
     models = [TreeSettings("quantile", q, max_depth=3) for q in (0.1, 0.9)] + [TreeSettings(n_trees=100, max_depth=3)]
 
-    def predictions(train):
-        trees = fit_boosted_trees(train, ["id"], "y", [0, 30], models, max_shard_rows=800)
+    def predictions(train, shard_rows):
+        trees = fit_boosted_trees(train, ["id"], "y", [0, 30], models, max_shard_rows=shard_rows)
         return np.stack(frame_of(trees.transform(df.where("id >= 10000")), "id").margins).T
 
-    low, high, mean = first = predictions(df.where("id < 10000"))
+    low, high, mean = first = predictions(df.where("id < 10000"), 800)
     assert np.mean((low <= y[10_000:]) & (y[10_000:] <= high)) == pytest.approx(0.8, abs=0.04)
     assert np.mean(high - low) < 7 and np.std(mean - centre[10_000:]) < 0.6
-    np.testing.assert_allclose(predictions(df.where("id < 10000").repartition(5)), first)
+    np.testing.assert_allclose(predictions(df.where("id < 10000").repartition(5), 10_000), first)
+
+
+@pytest.mark.parametrize("n_rows", [4_800, 20_000, 200_001])
+def test_a_rare_category_is_learned_at_any_table_size(spark, n_rows):
+    df = spark.range(n_rows).selectExpr("id", "if(id < 100, 5, id % 5) AS kind", "if(id < 100, 100, 0) + id % 2 AS y")
+    df = df.selectExpr("*", "array(double(kind), sin(id)) AS coded")
+    settings = TreeSettings(n_trees=15, learning_rate=0.3, max_depth=2, min_leaf_rows=40)
+    scored = fit_boosted_trees(df, ["id"], "y", [6, 0], [settings]).transform(df.where("id < 100"))
+    assert scored.selectExpr("avg(margins[0])").first()[0] == pytest.approx(100.5, abs=1)
+
+
+def test_one_shard_and_forty_give_the_very_same_trees(spark, random):
+    x, kind = random.normal(size=2000), random.integers(0, 8, 2000)
+    df = table(spark, x=x, kind=kind, y=x + (kind == 3) + random.normal(size=2000) > 0.5)
+    df = df.selectExpr("id div 5 AS list", "y", "array(x, kind) AS coded")
+    losses = {"squared": 1, "logistic": 1, "quantile": 0.7, "listwise": 1}
+    models = [TreeSettings(loss, target, n_trees=15, max_depth=3) for loss, target in losses.items()]
+    one, forty = (fit_boosted_trees(df, ["list"], "y", [0, 8], models, max_shard_rows=n).state for n in (2000, 50))
+    assert one == forty and all(len(trees) == 16 and len(trees[-1]) > 3 for _, trees, _ in one["ensembles"])
+
+
+def test_one_boosting_step_by_hand(spark):
+    df = table(spark, x=[1, 2, 3, 4], y=[0, 2, 10, 12]).withColumn("coded", F.array("x"))
+    stump = TreeSettings(n_trees=1, learning_rate=0.5, max_depth=1, min_leaf_rows=1, l2=0)
+    margins = frame_of(fit_boosted_trees(df, ["id"], "y", [0], [stump]).transform(df), "id").margins
+    assert np.concatenate(margins) == pytest.approx([3.5, 3.5, 8.5, 8.5])
+
+
+def test_a_logistic_fit_that_stops_early_raises(spark, random, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_NEWTON_PARAMETERS", 0)
+    x = random.normal(size=100)
+    df, problem = table(spark, x=x, label=x > 0.3), classifiers.Problem(["id"], "label", 2, ["x"])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        classifiers.fit_classifier(df, problem, classifiers.Logistic(max_iterations=2))
+
+
+def test_second_degree_terms_let_stumps_learn_a_product(spark, random):
+    a, b = random.normal(size=(2, 500))
+    df = table(spark, a=a, b=b, y=a * b).withColumn("fold", F.col("id") % 2)
+    stumps = [{"n_trees": 40, "learning_rate": 0.3, "max_depth": 1, "min_leaf_rows": 3}]
+    problem, parts = classifiers.Problem(["id"], "y", n_classes=0), (df.where("id < 400"), df.where("id >= 400"))
+    recipes = [FeatureRecipe({"a": "numeric", "b": "numeric"}, second_degree) for second_degree in (False, True)]
+    (plain,), (expanded,) = (run_trials(*parts, problem, stumps, 2, recipe) for recipe in recipes)
+    assert plain.cv_score < 0.3 and expanded.cv_score > 0.85
 
 
 def test_a_bad_trial_does_not_end_the_search(spark, random):
@@ -127,9 +173,11 @@ def test_shapley_values_of_a_known_function(spark, random):
     share_of_a = (a * b.mean() - np.mean(a * b) + a * b - a.mean() * b) / 2
     expected = np.column_stack([share_of_a, a * b - np.mean(a * b) - share_of_a, np.zeros(40)]).ravel()
     by_function = explain.shapley_values(df, ["id"], "x", lambda rows: rows[:, 0] * rows[:, 1])
-    by_model = explain.model_shapley_values(df, ["id"], ["a", "b", "c"], PipelineModel([]), F.expr("a * b"))
-    for result in (by_function, by_model):
-        np.testing.assert_allclose(frame_of(result, "id", "feature_no").attribution, expected, atol=1e-12)
+    np.testing.assert_allclose(frame_of(by_function, "id", "feature_no").attribution, expected, atol=1e-12)
+    model = SQLTransformer(statement="SELECT *, array(x[0] * x[1], x[2]) AS outputs FROM __THIS__")
+    by_model = frame_of(explain.model_shapley_values(df, ["id"], "x", model, F.col("outputs")), "output_no", "id")
+    np.testing.assert_allclose(np.concatenate(by_model.attributions[:40]), expected, atol=1e-12)
+    np.testing.assert_allclose(np.stack(by_model.attributions[40:]), (x - x.mean(axis=0)) * [0, 0, 1], atol=1e-12)
 
 
 def test_sampled_orderings_still_add_up(spark, random):
@@ -139,10 +187,11 @@ def test_sampled_orderings_still_add_up(spark, random):
     np.testing.assert_allclose(result.attribution.sum(), result.prediction.first() - result.base_value.first())
 
 
-@pytest.mark.parametrize("max_partners", [1000, 15])
-def test_vectors_retrieve_items_of_the_users_own_community(spark, random, max_partners):
+def test_vectors_retrieve_the_users_community_whether_or_not_ids_are_split(spark, random):
     rows = [(2**40 + user, int(10 * (user % 4) + item)) for user in range(200) for item in random.integers(0, 10, 8)]
-    log = small_frame(spark, rows, "user_id long, item_id long")
-    users, items = fit_vectors(interaction_counts(log), dimensions=6, max_partners=max_partners)
+    pairs = interaction_counts(small_frame(spark, rows, "user_id long, item_id long"))
+    (users, items), split = (fit_vectors(pairs, dimensions=6, iterations=5, max_partners=n) for n in (1000, 4))
     found = frame_of(search(users.toDF("id", "vector"), items.toDF("id", "vector"), 5), "id")
     assert len(found) == 1000 and np.mean(found.id % 4 == found.neighbour_id // 10) > 0.95
+    for both in zip((users, items), split):
+        np.testing.assert_allclose(*(np.stack(frame_of(df, df.columns[0]).vector) for df in both), atol=1e-7)

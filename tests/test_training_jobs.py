@@ -1,5 +1,7 @@
 """The training jobs from end to end, measured on rows that they held out."""
 
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,10 @@ import pytest
 from tests.support import frame_of, roc_auc, tables
 from threshfold.jobs import automl, churn, housing, passengers, pictures, prices, recommendations, reviews, specimens
 from threshfold.jobs.optimizers import compare_optimizers
-from threshfold.plans.training import shapley_attributions, typicality
+from threshfold.models.base import load_model
+from threshfold.plans.features import auto_feature_transform
+from threshfold.plans.images import leaf_diagnosis
+from threshfold.plans.training import selected_model_explanation, shapley_attributions, typicality
 from threshfold.sources.tables import read_table
 
 
@@ -23,13 +28,12 @@ def test_the_selected_classifier_is_the_one_served(load, tmp_path):
     assert len(accuracy) == 4 and min(accuracy.values()) >= 0.85 and accuracy[report["best"]] == max(accuracy.values())
     assert all(results["cv_accuracy"]["mean"] >= 0.85 for results in report["candidates"].values())
     np.testing.assert_allclose(predictions.probabilities.map(sum), 1)
-    for name, file in ((report["best"], "model"), ("logistic", "logistic.onnx")):
-        served = specimens.score_specimens(load("specimens"), run.path(file), str(tmp_path / "scores"))
-        scores = frame_of(served.table("scores"), "request_id")
-        both = predictions[predictions.model_name == name].merge(scores, on="request_id")
-        assert len(both) == len(predictions) / 4
-        np.testing.assert_allclose(np.stack(both.probabilities_x), np.stack(both.probabilities_y), atol=1e-9)
-        assert {row.reason for row in served.table("rejected").collect()} == {"wrong_length", "not_finite"}
+    served = specimens.score_specimens(load("specimens"), run.path("model"), str(tmp_path / "scores"), ["a", "b", "c"])
+    scores = frame_of(served.table("scores"), "request_id")
+    both = predictions[predictions.model_name == report["best"]].merge(scores, on="request_id")
+    assert len(both) == len(predictions) / 4 and scores.predicted_name.tolist() == ["abc"[k] for k in scores.predicted]
+    np.testing.assert_allclose(np.stack(both.probabilities_x), np.stack(both.probabilities_y), atol=1e-9)
+    assert {row.reason for row in served.table("rejected").collect()} == {"wrong_length", "not_finite"}
     with pytest.raises(ValueError, match="species"):
         specimens.select_classifier(load("specimens").drop("species"), str(tmp_path / "models"))
 
@@ -42,11 +46,29 @@ def test_cross_validation(load, tmp_path):
     assert accuracies.min() >= 0.88 and run.report()["accuracy"]["std"] == pytest.approx(accuracies.std(ddof=0))
 
 
-def test_shapley_attributions_add_up_near_the_mean_prediction(spark, load):
-    requests = frame_of(shapley_attributions(spark, tables("sf0.01")), "request_id").groupby("request_id")
-    truth = typicality(np.stack(frame_of(specimens.usable_specimens(load("specimens")), "request_id").features))
-    np.testing.assert_allclose(requests.attribution.sum() + requests.base_value.first(), truth, atol=1e-12)
-    assert requests.base_value.first().iloc[0] == pytest.approx(truth.mean(), abs=0.07)
+def test_shapley_attributions_lie_near_those_of_the_whole_background(spark, load):
+    found = frame_of(shapley_attributions(spark, tables("sf0.01")), "request_id", "feature_no")
+    requests, attributions = found.groupby("request_id"), found.attribution.to_numpy().reshape(-1, 4)
+    rows = np.stack(frame_of(specimens.usable_specimens(load("specimens")), "request_id").features)
+    np.testing.assert_allclose(requests.attribution.sum() + requests.base_value.first(), typicality(rows), atol=1e-12)
+    assert requests.base_value.first().iloc[0] == pytest.approx(typicality(rows).mean(), abs=0.07)
+    exact = np.zeros((200, 4))
+    for order in permutations(range(4)):
+        probes = (np.where(np.isin(range(4), order[:n]), rows[:200, None], rows).reshape(-1, 4) for n in range(5))
+        exact[:, order] += np.diff([typicality(some).reshape(200, -1).mean(axis=1) for some in probes], axis=0).T / 24
+    errors = np.abs(attributions[:200] - exact)
+    assert errors.mean() <= 0.03 and errors.max() <= 0.15
+
+
+def test_the_selected_model_is_explained_from_its_saved_copy(spark, load, tmp_path):
+    rows = frame_of(selected_model_explanation(spark, tables("sf0.01")), "request_id", "class_no")
+    chances, attributions = rows.probability.to_numpy().reshape(-1, 3), np.stack(rows.attributions).reshape(-1, 3, 4)
+    np.testing.assert_allclose(attributions.sum(axis=2).ravel(), rows.probability - rows.base_value, atol=1e-9)
+    np.testing.assert_allclose(attributions.sum(axis=1), 0, atol=1e-9)
+    assert np.mean(chances.argmax(axis=1) == rows.species[::3]) >= 0.85
+    assert np.abs(attributions[:, 0]).mean(axis=0).argmax() == 2
+    with pytest.raises(FileNotFoundError):
+        specimens.explain_classifier(load("specimens"), load("specimens"), str(tmp_path / "absent"), str(tmp_path))
 
 
 def test_optimizer_comparison_logs_every_step(load, tmp_path):
@@ -57,11 +79,12 @@ def test_optimizer_comparison_logs_every_step(load, tmp_path):
 
 @pytest.mark.parametrize("dataset, calibration", [("liner", "isotonic"), ("starship", "sigmoid")])
 def test_passenger_survival(load, tmp_path, dataset, calibration):
-    run = passengers.benchmark_survival(load("passengers"), str(tmp_path), [dataset], calibration, folds=3)
+    run = passengers.benchmark_survival(load("passengers", "sf0.1"), str(tmp_path), [dataset], calibration, folds=3)
     test = frame_of(run.table("predictions").where("split = 'test'"), "passenger_id")
-    assert roc_auc(test.survived, test.p_calibrated) > 0.65 and test.p_calibrated.between(0, 1).all()
+    assert roc_auc(test.survived, test.p_calibrated) >= 0.7 and test.p_calibrated.between(0, 1).all()
     assert np.mean((test.p_calibrated - test.survived) ** 2) < test.survived.var()
     assert {row["feature"] for row in run.report()["fairness"]} == set(passengers.AUDITED_FEATURES)
+    assert load_model(run.spark, run.path(f"{dataset}/model")) and run.table(f"{dataset}/calibration").count()
 
 
 def test_price_intervals(load, tmp_path):
@@ -69,13 +92,16 @@ def test_price_intervals(load, tmp_path):
     homes, test = frame_of(run.table("predictions"), "listing_id"), run.report()["test"]
     assert ((homes.p10 <= homes.p50) & (homes.p50 <= homes.p90)).all() and 0.72 <= test["coverage"] <= 0.88
     assert test["mae"] < 0.5 * (homes.price_lakh - homes.price_lakh.median()).abs().mean()
+    shares, prices = np.array([0.1, 0.5, 0.9]), dict(list(homes.groupby("split").price_lakh))
+    errors = prices["test"].to_numpy()[:, None] - np.quantile(prices["train"], shares)
+    assert test["mean_pinball"] <= 0.6 * np.maximum(shares * errors, (shares - 1) * errors).mean()
 
 
 def test_sentiment(load, tmp_path):
-    run = reviews.train_sentiment(load("reviews"), str(tmp_path))
-    assert run.report()["test"]["accuracy"] > 0.65 and np.sum(run.report()["test"]["confusion"]) > 250
+    run = reviews.train_sentiment(load("reviews", "sf0.1"), str(tmp_path))
+    assert run.report()["test"]["accuracy"] >= 0.8 and np.sum(run.report()["test"]["confusion"]) > 250
     trained = frame_of(run.table("predictions"), "review_id")
-    served = frame_of(reviews.predict_sentiment(load("reviews"), str(tmp_path)), "review_id")
+    served = frame_of(reviews.predict_sentiment(load("reviews", "sf0.1"), str(tmp_path)), "review_id")
     again = trained.merge(served, on="review_id")
     np.testing.assert_allclose(np.stack(again.probabilities_x), np.stack(again.probabilities_y))
     with pytest.raises(ValueError, match="body"):
@@ -111,6 +137,36 @@ def test_image_network(load, tmp_path):
     assert losses.is_monotonic_decreasing and 0.6 < test["accuracy"] <= test["top3_accuracy"]
 
 
+def test_new_leaves_are_diagnosed_from_the_saved_model(spark, load, tmp_path):
+    rows = frame_of(leaf_diagnosis(spark, tables("sf0.1")), "photo_id")
+    ok, subjects = rows[rows.status == "ok"], sorted(rows.subject.dropna().unique())
+    assert set(rows.status) == {"ok", "undecodable"} and rows.predicted.isna().equals(rows.status != "ok")
+    assert ok.predicted_subject.tolist() == [subjects[np.argmax(chances)] for chances in ok.probabilities]
+    assert ok.subject.isna().any() and (ok.subject == ok.predicted_subject)[ok.subject.notna()].mean() >= 0.6
+
+    photos = load("photos", "sf0.001")
+    untrained = pictures.train_image_network(photos.limit(0), str(tmp_path / "models"), test_share=0)
+    diagnosed = pictures.diagnose_pictures(photos.drop("subject"), untrained.path("model"), str(tmp_path / "out"))
+    assert {row.status for row in diagnosed.table("diagnoses").collect()} == {"no_model", "undecodable"}
+    with pytest.raises(FileNotFoundError):
+        pictures.diagnose_pictures(photos, str(tmp_path / "absent"), str(tmp_path / "out"))
+
+
+def test_saved_second_degree_features_equal_a_direct_computation(spark, load):
+    found = frame_of(auto_feature_transform(spark, tables("sf0.01")), "listing_id")
+    homes, train = frame_of(load("listings"), "listing_id"), found.is_train.to_numpy()
+    calendar = [getattr(homes.listed_at.dt, part).fillna(0) for part in ("year", "month", "day", "weekday")]
+    inputs = np.column_stack([homes[["latitude", "longitude", *housing.HOME_NUMBERS]].astype(float), *calendar])
+    inputs = np.where(np.isfinite(inputs), inputs, np.nanmedian(inputs[train], axis=0))
+    first, second = np.triu_indices(inputs.shape[1])
+    terms = np.hstack([inputs, inputs[:, first] * inputs[:, second]])
+    blocks = [(terms - terms[train].mean(axis=0)) / np.where(np.ptp(terms[train], axis=0), terms[train].std(0), np.inf)]
+    for name in ("metro", "property_type", "furnishing"):
+        values = homes[name].fillna("missing").to_numpy()
+        blocks.append(values[:, None] == np.unique(values[train]))
+    np.testing.assert_allclose(np.stack(found.features), np.hstack(blocks), atol=1e-6)
+
+
 def test_recommendations_beat_the_most_popular_items(load, tmp_path):
     run = recommendations.recommend(load("interactions"), str(tmp_path))
     lists = frame_of(run.table("recommendations"), "final_rank")

@@ -1,4 +1,4 @@
-"""The command line. Every job is a subcommand, and every parameter of its function is an option."""
+"""The command line. Each job in ``JOBS`` is a subcommand, and every parameter of its function is an option."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ from threshfold.jobs import (
     corpus,
     experiments,
     faces,
+    features,
     housing,
     optimizers,
     passengers,
@@ -43,12 +44,16 @@ JOBS = (
     specimens.select_classifier,
     specimens.cross_validate_specimens,
     specimens.score_specimens,
+    specimens.explain_classifier,
+    features.fit_features,
+    features.apply_features,
     optimizers.compare_optimizers,
     passengers.benchmark_survival,
     housing.load_listings,
     housing.learn_price_intervals,
     pictures.prepare_image_folder,
     pictures.train_image_network,
+    pictures.diagnose_pictures,
     pictures.prepare_diffusion_examples,
     reviews.train_sentiment,
     churn.fit_churn_model,
@@ -58,23 +63,26 @@ JOBS = (
     prices.backtest_forecasts,
     faces.enrol_faces,
     faces.recognize_faces,
+    faces.enrol_pictures,
+    faces.recognize_pictures,
     faces.benchmark_faces,
     recommendations.recommend,
     automl.search_models,
     corpus.train_tokenizer,
     corpus.prepare_corpus,
     experiments.report_experiments,
+    experiments.report_variants,
     answer_requests,
     monitor_drift,
     monitor_experiments,
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, documented by the job's docstring."""
     parser = argparse.ArgumentParser(prog="threshfold")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
@@ -90,8 +98,10 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     option = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
     if kind is DataFrame:
         return option | {"metavar": "PATH", "help": "Parquet, or CSV if the path ends in .csv"}
+    if kind is bool:
+        return option | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Mapping:
-        return option | {"nargs": "+", "metavar": "NAME=PATH", "type": lambda pair: pair.split("=", 1)}
+        return option | {"nargs": "+", "metavar": "NAME=VALUE", "type": lambda pair: pair.split("=", 1)}
     if get_origin(kind) is Sequence:
         return option | {"nargs": "*"}
     return option | {"type": next(iter(get_args(kind)), kind)}
@@ -110,9 +120,9 @@ def _run(job: Callable, spark: SparkSession, options: Mapping[str, Any]) -> Any:
     return job(*map(argument, inspect.signature(job).parameters.values()))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
     """Run one job and print the folder of its run. Returns 1 if the job fails."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     try:
         result = _run(options["job"], SparkSession.getActiveSession() or build_session(), options)
         if isinstance(result, StreamingQuery):

@@ -48,7 +48,8 @@ def plan_retention_campaign(
 ) -> Run:
     """Learn churn risk and lifetimes, and target the test subscribers for whom a discount is worth its cost.
 
-    Writes the ``campaign``, the training rows' ``survival_curve`` and ``report.json``.
+    Writes the ``campaign``, the best classifier as ``model``, the training rows' ``survival_curve`` and
+    ``report.json``, which holds the hazard coefficients.
     """
     spark = subscribers.sparkSession
     rows = checkpoint(random_split(subscriber_features(subscribers), [_KEY], test_share, strata=["churned"], seed=seed))
@@ -77,6 +78,7 @@ def _campaign(run: Run, rows: DataFrame, offer_cost: float, seed: int) -> dict[s
     test = rows.where("split = 'test'")
     metrics = _test_metrics(stack_sources({name: with_chance(test, name, "p") for name in models}, "model_name"))
     best = max(models, key=lambda name: metrics.get(name, {}).get("roc_auc") or 0)
+    models[best].save(run.path("model"))
     offer = F.col("monthly_charges") * OFFER_PRICE_FACTOR
     discounted = with_chance(rows, best, "p_churn").withColumn("monthly_charges", offer)
     chances = with_chance(discounted, best, "p_offer")

@@ -1,20 +1,18 @@
 """Prepare labelled pictures for image models, and train a small classifier on them."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshfold.frames import record, records, small_frame, spread_by
-from threshfold.functions.columns import constant
+from threshfold.frames import record, records, require_columns, small_frame, spread_by
 from threshfold.functions.pixels import IMAGENET_SCALING, image_tensor
 from threshfold.functions.randomness import DEFAULT_SEED
-from threshfold.models.classifiers import Perceptron, Problem, fit_on_features
+from threshfold.models.base import load_model, save_and_reload
+from threshfold.models.pictures import fit_picture_network, with_subject_label
 from threshfold.operators.classification import multiclass_report
 from threshfold.operators.images import signal_shares, with_label_index, with_noise
 from threshfold.operators.splits import hold_out_tail, random_split
 from threshfold.scratch import checkpoint
-from threshfold.sources.images import decodable_images, read_decoded_folder
+from threshfold.sources.images import decode_images, read_decoded_folder, separate_undecodable
 from threshfold.sources.runs import Run, new_run
 
 CROP_MARGIN = 32
@@ -51,33 +49,28 @@ def train_image_network(
     output: str,
     hidden_width: int = 64,
     passes: int = 100,
-    image_size: int = 12,
+    image_size: int = 24,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
 ) -> Run:
     """Learn each photo's ``subject`` from the pixels of its ``file_bytes`` with two hidden layers.
 
-    Writes ``predictions``, the training ``losses`` per pass, and ``report.json`` with top-1 and top-3 accuracy.
+    Writes the ``model`` with its picture preparation and class names, its ``predictions`` once reloaded, the
+    ``rejected`` photos, the training ``losses`` per pass, and ``report.json`` with top-1 and top-3 accuracy.
+    A ``test_share`` of 0 trains on all photos.
     """
+    require_columns(photos, ["photo_id", "subject", "file_bytes"])
     spark = photos.sparkSession
-    labelled = photos.select("photo_id", "subject", "file_bytes").where("subject IS NOT NULL")
-    pictures = checkpoint(decodable_images(labelled, "file_bytes"))
+    pictures, rejected = _decoded(photos.where("subject IS NOT NULL"), "subject")
     subjects = sorted(row["subject"] for row in records(pictures.select("subject").distinct()))
-    names = constant(subjects, "array<string>")
-    examples = random_split(pictures, ["photo_id"], test_share, strata=["subject"], seed=seed).withColumns(
-        {
-            "label": F.array_position(names, F.col("subject")) - 1,
-            "features": array_to_vector(image_tensor("image", image_size)),
-        }
-    )
-    problem = Problem(["photo_id"], "label", max(len(subjects), 1), seed=seed)
-    network = Perceptron(3 * image_size**2, hidden_width, passes)
-    rows = checkpoint(examples.drop("image"))
+    rows = random_split(pictures, ["photo_id"], test_share, strata=["subject"], seed=seed)
+    model, losses = fit_picture_network(rows.where("split = 'train'"), subjects, image_size, hidden_width, passes, seed)
     with new_run(spark, output) as run:
-        (steps,) = fit_on_features(rows.where("split = 'train'"), problem, [network])
-        scored = PipelineModel(steps).transform(rows).withColumn("predicted_subject", F.get(names, "predicted"))
+        scored = save_and_reload(spark, model, run.path("model")).transform(with_subject_label(rows, subjects))
         predictions = run.write_table("predictions", scored.drop("features", "predicted"))
-        losses = steps[0].summary().objectiveHistory if len(steps) > 1 else []
+        if not model.transform(rows).join(predictions, ["photo_id", "predicted_subject"], "left_anti").isEmpty():
+            raise RuntimeError("The saved model does not reproduce its predictions")
+        run.write_table("rejected", rejected)
         run.write_table("losses", small_frame(spark, enumerate(losses), "pass_no int, loss double").coalesce(1))
         settings = {"hidden_width": hidden_width, "passes": passes, "image_size": image_size, "seed": seed}
         test = record(multiclass_report(predictions.where("split = 'test'"), "label", "probabilities"))
@@ -85,15 +78,44 @@ def train_image_network(
     return run
 
 
+def diagnose_pictures(photos: DataFrame, model_path: str, output: str) -> Run:
+    """Classify photos with a model that ``train_image_network`` saved. A ``subject`` is optional, and only copied.
+
+    Writes ``diagnoses``, whose ``status`` is ok, undecodable or no_model, and the ``rejected`` photos with reasons.
+    """
+    require_columns(photos, ["photo_id", "file_bytes"])
+    model, copied = load_model(photos.sparkSession, model_path), [name for name in photos.columns if name == "subject"]
+    pictures, rejected = _decoded(photos, *copied)
+    has_classes = F.lit(bool(model.stages[-1].state["names"]))
+    outputs = ("probabilities", "predicted", "predicted_subject")
+    answers = [F.when(has_classes, F.col(name)).alias(name) for name in outputs]
+    status = F.when(has_classes, "ok").otherwise("no_model").alias("status")
+    diagnoses = model.transform(pictures).select("photo_id", *copied, status, *answers)
+    failures = rejected.select("photo_id", *copied, F.lit("undecodable").alias("status"))
+    with new_run(photos.sparkSession, output) as run:
+        everything = diagnoses.unionByName(failures, allowMissingColumns=True)
+        run.write_tables({"diagnoses": lambda: everything, "rejected": lambda: rejected})
+    return run
+
+
 def prepare_diffusion_examples(
     photos: DataFrame, output: str, steps: int = 1000, schedule: str = "linear", seed: int = DEFAULT_SEED
 ) -> Run:
-    """Noise every decodable photo to a random time step. Writes ``examples`` by split; the highest ids validate."""
+    """Noise every decodable photo to a random time step.
+
+    Writes ``examples`` by split, of which the highest ids validate, and the ``rejected`` photos.
+    """
     shares = signal_shares(steps, schedule)
-    pictures = checkpoint(decodable_images(photos.select("photo_id", "subject", "file_bytes"), "file_bytes"))
+    pictures, rejected = _decoded(photos, "subject")
     divided = spread_by(hold_out_tail(pictures, ["photo_id"]), "photo_id")
     clean = divided.withColumn("pixels", image_tensor("image")).drop("image")
     with new_run(photos.sparkSession, output) as run:
         run.write_table("examples", with_noise(clean, ["photo_id"], "pixels", shares, seed), ["split"])
+        run.write_table("rejected", rejected)
         run.write_report({"settings": {"steps": steps, "schedule": schedule, "seed": seed}})
     return run
+
+
+def _decoded(photos: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    decoded = decode_images(photos.select("photo_id", *columns, "file_bytes"), "file_bytes")
+    return separate_undecodable(checkpoint(decoded))

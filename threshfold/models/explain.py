@@ -10,13 +10,14 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.functions.columns import constant, quoted
 from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.models.scoring import MatrixFunction
 from threshfold.operators.batches import to_lists, to_matrix
 from threshfold.operators.splits import random_rows
 
-BACKGROUND_ROWS = 100
+TOLERANCE = 0.03
 ORDERINGS = 128
 
 _PROBE_CELLS = 1 << 18
@@ -41,21 +42,28 @@ def linear_attributions(
     return expanded.drop(vector, "_weight", "_mean")
 
 
+def background_size(tolerance: float) -> int:
+    """Enough background rows that a mean over them has a standard error of at most ``tolerance`` times its range."""
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
+    return math.ceil((0.5 / tolerance) ** 2)
+
+
 def shapley_values(
     df: DataFrame,
     key: Sequence[str],
     vector: str,
     predict: MatrixFunction,
-    background_rows: int = BACKGROUND_ROWS,
+    tolerance: float = TOLERANCE,
     orderings: int = ORDERINGS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per row and ``feature_no``: the ``attribution`` of any function from a matrix of rows to one value each.
 
-    Absent features are filled in jointly from a random background of the table. Attributions always sum to
-    ``prediction`` minus ``base_value``.
+    Absent features are filled in jointly from random rows of the table, as many as ``background_size`` asks for.
+    Attributions always sum to ``prediction`` minus ``base_value``.
     """
-    background = _background(df, key, F.col(vector), background_rows, seed)
+    background = _background(df, key, vector, tolerance, seed)
     masks, weights = _coalitions(background.shape[1], orderings, seed)
 
     def explain(column: pa.Array) -> pa.Array:
@@ -77,28 +85,42 @@ def shapley_values(
 def model_shapley_values(
     df: DataFrame,
     key: Sequence[str],
-    columns: Sequence[str],
+    vector: str,
     model: Transformer,
-    output: Column,
-    background_rows: int = BACKGROUND_ROWS,
+    outputs: Column,
+    background: DataFrame | None = None,
+    tolerance: float = TOLERANCE,
     orderings: int = ORDERINGS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``shapley_values`` for the ``output`` of a fitted Spark model over numeric ``columns``.
+    """Shapley values of the array ``outputs`` of a fitted Spark model that reads the array ``vector``.
 
-    Probe rows are generated, scored and summed within one stage, so only the attributions are shuffled.
+    Gives ``prediction``, ``base_value`` and the array ``attributions`` per row and ``output_no``. Absent features come
+    from ``background``, or from ``df`` if that has no rows. Probes are made, scored and summed within one stage.
     """
-    background = _background(df, key, F.array(*columns).cast("array<double>"), background_rows, seed)
-    masks, weights = _coalitions(len(columns), orderings, seed)
-    ends = np.eye(len(masks))[:, [0, -1]]
-    plans = [{"_mask": m, "_weights": w} for m, w in zip(masks.tolist(), np.hstack([ends, weights]).tolist())]
-    layout = "array<struct<_mask:array<boolean>,_weights:array<double>>>"
-    probes = df.select(*key, *columns, F.inline(constant(plans, layout)))
-    probes = probes.withColumn("_other", F.explode(constant(background.tolist(), "array<array<double>>")))
-    mixed = {name: F.expr(f"if(_mask[{j}], {quoted(name)}, _other[{j}])") for j, name in enumerate(columns)}
-    scored = model.transform(probes.withColumns(mixed)).withColumn("_worth", output / len(background))
-    sums = F.array(*[F.expr(f"sum(_worth * _weights[{j}])") for j in range(len(columns) + 2)])
-    return _per_feature(scored.groupBy(*key).agg(sums.alias("_result")), key)
+    others = _background(df if background is None or background.isEmpty() else background, key, vector, tolerance, seed)
+    masks, weights = _coalitions(others.shape[1], orderings, seed)
+    sample = [] if df.isEmpty() else zip(others.tolist())
+    anchors = small_frame(df.sparkSession, sample, f"{quoted(vector)} array<double>")
+    means = np.mean([row[0] for row in model.transform(anchors).select(outputs).collect()] or [[0.0]], axis=0)
+
+    # The full set needs one probe. Every other set but the empty one needs a probe per background row.
+    sizes = [len(others)] * (len(masks) - 2) + [1]
+    plans = [{"_mask": m, "_weights": w, "_n": n} for m, w, n in zip(masks[1:].tolist(), weights[1:].tolist(), sizes)]
+    layout = "array<struct<_mask:array<boolean>,_weights:array<double>,_n:int>>"
+    probes = df.select(*key, vector, F.inline(constant(plans, layout)))
+    probes = probes.withColumn("_other", F.explode(F.slice(constant(others.tolist(), "array<array<double>>"), 1, "_n")))
+    features = range(others.shape[1])
+    mixed = F.array(*[F.expr(f"if(_mask[{j}], {quoted(vector)}[{j}], _other[{j}])") for j in features])
+    scored = model.transform(probes.withColumn(vector, mixed))
+    worths = scored.select(*key, "_mask", "_weights", "_n", F.posexplode_outer(outputs).alias("output_no", "_worth"))
+    sums = worths.groupBy(*key, "output_no").agg(
+        F.expr("sum(if(array_min(_mask), _worth, 0)) AS prediction"),
+        *[F.expr(f"sum(_worth * _weights[{j}] / _n) AS _sum{j}") for j in features],
+    )
+    base = constant(means.tolist(), "array<double>")[F.col("output_no")]
+    attributions = F.array(*[F.col(f"_sum{j}") + base * weights[0, j] for j in features])
+    return sums.select(*key, "output_no", "prediction", base.alias("base_value"), attributions.alias("attributions"))
 
 
 def _per_feature(explained: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -112,9 +134,9 @@ def _per_feature(explained: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _background(df: DataFrame, key: Sequence[str], vector: Column, size: int, seed: int) -> np.ndarray:
-    sample = random_rows(df.select(*key, vector.alias("_vector")), key, size, seed).collect()
-    return np.array([row["_vector"] for row in sample] or [[0.0]])
+def _background(df: DataFrame, key: Sequence[str], vector: str, tolerance: float, seed: int) -> np.ndarray:
+    sample = random_rows(df.select(*key, vector), key, background_size(tolerance), seed).collect()
+    return np.array([row[vector] for row in sample] or [[0.0]])
 
 
 def _coalitions(n_features: int, orderings: int, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,18 @@
 """Model-ready features of passengers, subscribers and homes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threshfold.functions.cells import calendar_parts
+from threshfold.jobs.features import apply_features, fit_features
 from threshfold.jobs.housing import HOME_CATEGORIES, HOME_NUMBERS, with_amenity_distances
 from threshfold.models.encoding import fit_encoder, with_polynomial_terms
 from threshfold.operators import harmonize
 from threshfold.operators.proximity import price_map, within_mapped_area
+from threshfold.scratch import scratch_folder
 from threshfold.sources.tables import read_table
 
+IS_TRAIN = "coalesce(listed_at < TIMESTAMP_NTZ'2024-10-01', false) AS is_train"
+
 
 def harmonize_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both layouts of liner passenger list in one feature schema."""
@@ -43,8 +46,7 @@ def locality_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tabular_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """All listings, encoded with statistics from those listed before October 2024."""
-    is_train = F.expr("coalesce(listed_at < TIMESTAMP_NTZ'2024-10-01', false)")
-    homes = read_table(spark, data_dir, "listings").withColumn("is_train", is_train)
+    homes = read_table(spark, data_dir, "listings").selectExpr("*", IS_TRAIN)
     encoder = fit_encoder(homes.where("is_train"), HOME_NUMBERS, HOME_CATEGORIES)
     return encoder.transform(homes).select("listing_id", "is_train", "scaled", "one_hot")
 
@@ -54,3 +56,10 @@ def polynomial_calendar_features(spark: SparkSession, data_dir: str) -> DataFram
     homes = with_polynomial_terms(read_table(spark, data_dir, "listings"), ["area_sqft", "bedrooms", "age_years"])
     calendar = calendar_parts("listed_at", "listed")
     return homes.withColumns(calendar).select("listing_id", *calendar, "terms")
+
+
+def auto_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All listings through a saved second-degree transformer that knows only those listed before October 2024."""
+    homes, keep = read_table(spark, data_dir, "listings").selectExpr("*", IS_TRAIN), ["listing_id", "is_train"]
+    fitted = fit_features(homes.where("is_train"), scratch_folder(spark, "transformer"), "price_lakh", exclude=keep)
+    return apply_features(homes, fitted.path("model"), scratch_folder(spark, "features"), keep).table("features")

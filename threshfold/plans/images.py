@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threshfold.frames import spread
 from threshfold.functions.pixels import pixel_values
-from threshfold.jobs.pictures import prepare_diffusion_examples, train_image_network
+from threshfold.jobs.pictures import diagnose_pictures, prepare_diffusion_examples, train_image_network
 from threshfold.operators import images
 from threshfold.scratch import scratch_folder
 from threshfold.sources.images import decodable_images
@@ -50,6 +50,15 @@ def image_network_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("predictions").drop("label")
 
 
+def leaf_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The condition of every new or unlabelled leaf, from a saved network of the labelled ones before October 2024."""
+    leaves = _album(spark, data_dir, "leaf")
+    in_archive = F.expr("coalesce(subject IS NOT NULL AND taken_at < TIMESTAMP_NTZ'2024-10-01', false)")
+    trained = train_image_network(spread(leaves.where(in_archive)), scratch_folder(spark, "network"), test_share=0)
+    others, output = spread(leaves.where(~in_archive)), scratch_folder(spark, "diagnoses")
+    return diagnose_pictures(others, trained.path("model"), output).table("diagnoses")
+
+
 def diffusion_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf as a noised training example for a denoising model."""
     leaves = spread(_album(spark, data_dir, "leaf"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threshfold.jobs import specimens
 from threshfold.jobs.automl import search_models
@@ -25,6 +26,17 @@ def classifier_train_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("predictions")
 
 
+def selected_model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measurement's share in the best classifier's probabilities for every held-out specimen."""
+    table = read_table(spark, data_dir, "specimens")
+    selected = specimens.select_classifier(table, scratch_folder(spark, "selection"), folds=0)
+    test, train = (selected.table("examples").where(F.col("split") == name) for name in ("test", "train"))
+    run = specimens.explain_classifier(test, train, selected.path("model"), scratch_folder(spark, "explanation"))
+    explained, name = run.table("attributions").join(test, "request_id"), F.lit(selected.report()["best"])
+    figures = ["probability", "base_value", "attributions"]
+    return explained.select("request_id", "class_no", "species", name.alias("model_name"), *figures)
+
+
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled specimen as predicted by a model that never saw it."""
     run = specimens.cross_validate_specimens(read_table(spark, data_dir, "specimens"), scratch_folder(spark, "folds"))

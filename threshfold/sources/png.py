@@ -1,4 +1,4 @@
-"""Decoding 8-bit PNG pictures that are stored in a table, which Spark's image source cannot read."""
+"""The fast path for PNG bytes in a table: checking that they are whole, and unpacking the simplest kinds in place."""
 
 import struct
 import zlib
@@ -8,39 +8,55 @@ import numpy as np
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 MAX_PIXELS = 1 << 26
 
-# Samples per pixel by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PALETTE = 3
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# Samples per pixel by colour type: grey, RGB, grey with alpha, RGB with alpha.
+_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
+_HEADER = ">IIBBBBB"
+_NONE, _SUB, _UP = range(3)
 
 
 class UndecodableImage(ValueError):
     """The bytes are no complete picture; the message is a short reason code."""
 
 
-def decode_png(content: bytes | None) -> np.ndarray:
-    """Height x width x 3 bytes: grey is repeated and alpha is dropped."""
-    if not content:
-        raise UndecodableImage("empty")
-    if not content.startswith(SIGNATURE):
-        raise UndecodableImage("unknown_format")
+def decode_png(content: bytes) -> np.ndarray | None:
+    """Height x width x 3 bytes, with grey repeated and alpha dropped. None if the file needs a full decoder."""
     chunks = _chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(_HEADER, chunks[b"IHDR"])
+    if depth != 8 or interlaced or colour not in _CHANNELS or not 0 < width * height <= MAX_PIXELS:
+        return None
+    size = height * (1 + width * _CHANNELS[colour])
     try:
-        width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-        if depth != 8 or interlaced or not 0 < width * height <= MAX_PIXELS:
-            raise UndecodableImage("unsupported_png")
-        channels = _CHANNELS[colour]
-        size = height * (1 + width * channels)
         lines = np.frombuffer(zlib.decompressobj().decompress(chunks[b"IDAT"], size), np.uint8)
-        if len(lines) < size:
-            raise UndecodableImage("truncated")
-        samples = _unfilter(lines.reshape(height, -1), channels)
-        if colour == _PALETTE:
-            palette = chunks[b"PLTE"]
-            return np.frombuffer(palette, np.uint8, len(palette) // 3 * 3).reshape(-1, 3)[samples[..., 0]]
-    except (KeyError, IndexError, struct.error, zlib.error) as error:
+    except zlib.error as error:
         raise UndecodableImage("corrupt") from error
-    return samples[..., :3] if channels >= 3 else samples[..., [0, 0, 0]]
+    if len(lines) < size:
+        raise UndecodableImage("truncated")
+    filters, samples = np.split(lines.reshape(height, -1).copy(), [1], axis=1)
+    if filters.max() > _UP:
+        return None
+    samples = samples.reshape(height, width, -1)
+    for row in np.flatnonzero(filters != _NONE):
+        if filters[row, 0] == _SUB:
+            np.cumsum(samples[row], axis=0, dtype=np.uint8, out=samples[row])
+        elif row:
+            samples[row] += samples[row - 1]
+    return samples[..., :3] if samples.shape[2] >= 3 else samples[..., [0, 0, 0]]
+
+
+def split_deep_grey(content: bytes) -> bytes | None:
+    """A 16-bit grey PNG relabelled as 8-bit with twice the channels, the first of which is its high byte.
+
+    Spark's image source would keep the low byte. Any other file gives None.
+    """
+    if not content.startswith(SIGNATURE):
+        return None
+    chunks = _chunks(content)
+    width, height, depth, colour, *methods = struct.unpack(_HEADER, chunks[b"IHDR"])
+    if depth != 16 or _CHANNELS.get(colour) not in (1, 2):
+        return None
+    (doubled,) = [kind for kind, channels in _CHANNELS.items() if channels == 2 * _CHANNELS[colour]]
+    kept = [b"IHDR" + struct.pack(_HEADER, width, height, 8, doubled, *methods), b"IDAT" + chunks[b"IDAT"], b"IEND"]
+    return SIGNATURE + b"".join((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in kept)
 
 
 def _chunks(content: bytes) -> dict[bytes, bytearray]:
@@ -54,33 +70,6 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
             raise UndecodableImage("corrupt")
         chunks.setdefault(content[start + 4 : start + 8], bytearray()).extend(content[start + 8 : end])
         start = end + 4
+    if len(chunks.get(b"IHDR", b"")) != struct.calcsize(_HEADER) or b"IDAT" not in chunks:
+        raise UndecodableImage("corrupt")
     return chunks
-
-
-def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
-    """Undo each line's prediction. A border of zeros above and to the left stands for absent neighbours."""
-    padded = np.zeros((len(lines) + 1, (lines.shape[1] - 1) // channels + 1, channels), np.uint8)
-    padded[1:, 1:] = lines[:, 1:].reshape(len(lines), -1, channels)
-    for row in np.flatnonzero(lines[:, 0] != _NONE):
-        kind, line, above = lines[row, 0], padded[row + 1], padded[row]
-        if kind == _SUB:
-            np.cumsum(line, axis=0, dtype=np.uint8, out=line)
-        elif kind == _UP:
-            line += above
-        elif kind in (_AVERAGE, _PAETH):
-            line.flat = _undo_two_way(line.ravel().tolist(), above.ravel().tolist(), channels, kind == _PAETH)
-        else:
-            raise UndecodableImage("corrupt")
-    return padded[1:, 1:]
-
-
-def _undo_two_way(line: list[int], above: list[int], channels: int, is_paeth: bool) -> list[int]:
-    for i in range(channels, len(line)):
-        left, up, corner = line[i - channels], above[i], above[i - channels]
-        if is_paeth:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
-        else:
-            guess = (left + up) // 2
-        line[i] = (line[i] + guess) & 255
-    return line
