@@ -79,7 +79,7 @@ def test_price_history_ignores_order_and_repeats_of_deliveries(spark, tmp_path):
         (tmp_path / name).write_text(content)
     history = str(tmp_path / "history")
     for name in ("late.csv", "AB.csv", "AB.csv"):
-        load_price_delivery(spark, str(tmp_path / name), history)
+        load_price_delivery(spark, str(tmp_path / name), history, version=0)
     stored = price_history(spark, history).read()
     assert sorted(stored.select("trade_date", "symbol", "bar_id", "close_price", "is_usable").collect()) == [
         (date(2024, 1, 2), "AB", 9, None, False),
@@ -91,6 +91,29 @@ def test_price_history_ignores_order_and_repeats_of_deliveries(spark, tmp_path):
         load_price_delivery(spark, str(tmp_path / "short.csv"), history)
 
 
+def test_a_correction_without_bar_ids_wins_by_its_version(spark, tmp_path):
+    for version in (1, 2):
+        content = f"Date,Open,High,Low,Close,Volume,symbol\n2024-01-02,1,3,1,{version},9,AB"
+        (tmp_path / f"{version}.csv").write_text(content)
+    for order in ((1, 2), (2, 1)):
+        history = str(tmp_path / f"history-{order[0]}")
+        for version in order:
+            load_price_delivery(spark, str(tmp_path / f"{version}.csv"), history, version)
+        assert price_history(spark, history).read().first().close_price == 2
+    with pytest.raises(ValueError, match="bar_id"):
+        load_price_delivery(spark, str(tmp_path / "1.csv"), history)
+
+
+def test_many_tasks_share_one_large_price_file(spark, tmp_path):
+    (tmp_path / "AB.csv").write_text("Date,Open,High,Low,Close,Volume\n" + "2024-01-02,2,3,1,2.5,10\n" * 500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        bars = read_price_files(spark, str(tmp_path), version=1)
+        assert bars.rdd.getNumPartitions() > 10 and bars.where("is_usable AND symbol = 'AB'").count() == 500
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     (tmp_path / "b.txt").write_bytes(b"last\r\n \n")
     (tmp_path / "a.txt").write_text("".join(f" line {n}\n\n" for n in range(300)))

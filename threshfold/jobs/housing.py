@@ -54,10 +54,13 @@ HOME_CATEGORIES = ("metro", "locality", "property_type", "furnishing")
 PRICE_TREES = TreeSettings(loss="quantile", n_trees=300, learning_rate=0.05, max_depth=4, min_leaf_rows=40)
 
 
-def load_listings(spark: SparkSession, sources: Mapping[str, str], output: str) -> Run:
-    """Stack named CSV sources of any column layout. Writes ``listings``, and ``files`` with each file's SHA-256."""
+def load_listings(spark: SparkSession, sources: Mapping[str, str], output: str, multiline: bool = False) -> Run:
+    """Stack named CSV sources of any column layout. Writes ``listings``, and ``files`` with each file's SHA-256.
+
+    Set ``multiline`` if cells hold line breaks; each file is then read by a single task.
+    """
     tables = {
-        name: read_typed_csv(spark, path, LISTING_SCHEMA, REQUIRED_COLUMNS, LISTING_DEFAULTS)
+        name: read_typed_csv(spark, path, LISTING_SCHEMA, REQUIRED_COLUMNS, LISTING_DEFAULTS, multiline)
         for name, path in sources.items()
     }
     fingerprints = {name: file_fingerprints(spark, path) for name, path in sources.items()}

@@ -18,12 +18,15 @@ from threshfold.sources.csv import file_fingerprints, read_csv
 from threshfold.sources.runs import Run, new_run
 
 
-def ingest_snapshots(spark: SparkSession, source: str, output: str, keep: Sequence[str] = ("snapshot_name",)) -> Run:
+def ingest_snapshots(
+    spark: SparkSession, source: str, output: str, keep: Sequence[str] = ("snapshot_name",), multiline: bool = True
+) -> Run:
     """Load messy CSV files into a clean table without repeats; the ``keep`` columns are left as typed.
 
     Writes ``cleaned``, the size and SHA-256 of every source file as ``files``, and ``provenance.json``.
+    Turn ``multiline`` off if no cell holds a line break, so that many tasks can share a large file.
     """
-    raw = read_csv(spark, source)
+    raw = read_csv(spark, source, multiline)
     with new_run(spark, output) as run:
         outputs = {"cleaned": lambda: clean_table(raw, keep), "files": lambda: file_fingerprints(spark, source)}
         cleaned, _ = run.write_tables(outputs)
