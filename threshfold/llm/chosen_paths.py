@@ -7,7 +7,7 @@ expects one common child, and less similar pairs soon part.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ N_TOKENS = 128
 MAX_DEPTH = 8
 # A node is compared exhaustively once that takes no more than so many comparisons per member.
 LEAF_COMPARISONS = 32
-TILE_DOCS = 128
+_PARITY_BITS_PER_SHINGLE = 6
 _PAIRS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1024
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -44,10 +44,61 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.
             yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def is_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether two non-empty shingle sets have a Jaccard similarity of at least ``percent``."""
-    shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
+class Linker:
+    """Compares pairs of non-empty shingle sets exactly, and skips those that earlier links already connect."""
+
+    def __init__(self, sets: list[np.ndarray], labels: np.ndarray, percent: int) -> None:
+        self.sets, self.percent, self.sizes = sets, percent, np.array(list(map(len, sets)))
+        self.component = np.unique(labels, return_inverse=True)[1]
+        self.links: list[tuple[int, int]] = []
+        self._members = [[] for _ in sets]
+        for document, component in enumerate(self.component.tolist()):
+            self._members[component].append(document)
+        self._widths = 2 ** np.ceil(np.log2(np.ceil(self.sizes * _PARITY_BITS_PER_SHINGLE / 64))).astype(np.int64)
+        self._parities: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._refuted: set[tuple[int, int]] = set()
+
+    def compare(self, ones: np.ndarray, others: np.ndarray) -> None:
+        """Link the pairs whose Jaccard similarity is at least ``percent``."""
+        smaller, larger = (pick(self.sizes[ones], self.sizes[others]) for pick in (np.minimum, np.maximum))
+        is_open = (self.component[ones] != self.component[others]) & (100 * smaller >= self.percent * larger)
+        ones, others = ones[is_open], others[is_open]
+        allowed = (100 - self.percent) * (smaller + larger)[is_open]
+        is_close = (100 + self.percent) * self._least_difference(ones, others) <= allowed
+        for pair in zip(*np.sort([ones[is_close], others[is_close]], axis=0).tolist()):
+            if self.component[pair[0]] != self.component[pair[1]] and pair not in self._refuted:
+                self._confirm(*pair)
+
+    def _confirm(self, one: int, other: int) -> None:
+        ours, theirs = self.sets[one], self.sets[other]
+        shared = np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)
+        if 100 * shared < self.percent * (len(ours) + len(theirs) - shared):
+            self._refuted.add((one, other))
+            return
+        self.links.append((one, other))
+        small, large = sorted(self.component[[one, other]], key=lambda component: len(self._members[component]))
+        self.component[self._members[small]] = large
+        self._members[large] += self._members[small]
+
+    def _least_difference(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """A close lower bound on the shingles that only one set of each pair has (Sandes et al., 2020).
+
+        Every shingle flips one bit of its set's bitmap, so shared shingles cancel out.
+        """
+        widths, bounds = np.minimum(self._widths[ones], self._widths[others]), np.zeros(len(ones), np.int64)
+        for width in np.unique(widths).tolist():
+            (row_of, bitmaps), pairs = self._bitmaps(width), widths == width
+            differences = bitmaps.take(row_of[ones[pairs]], axis=0) ^ bitmaps.take(row_of[others[pairs]], axis=0)
+            bounds[pairs] = np.bitwise_count(differences).sum(axis=1)
+        return bounds
+
+    def _bitmaps(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        if width not in self._parities:
+            is_needed = (self._widths == width) | (self._widths == 2 * width)
+            bits = (self.sets[document].view(np.int64) % (64 * width) for document in np.flatnonzero(is_needed))
+            rows = [np.packbits(np.bincount(flipped, minlength=64 * width) & 1).view(np.uint64) for flipped in bits]
+            self._parities[width] = np.cumsum(is_needed) - 1, np.stack(rows)
+        return self._parities[width]
 
 
 @dataclass(frozen=True)
@@ -56,33 +107,31 @@ class Forest:
 
     percent: int
     n_trees: int
-    min_agreement: int
+    min_shared_roots: int
     seed: int
 
     @classmethod
     def for_recall(cls, percent: int, recall: float, seed: int) -> "Forest":
-        """Allow a quarter of the misses to the comparison of sketches, and half to the trees.
+        """Allow three quarters of the misses to the trees, and the rest to the demand for ``min_shared_roots``.
 
         The trees share their tokens, so their misses are averaged over the number of tokens on which a pair agrees.
         """
-        agreement, allowed = np.arange(N_TOKENS + 1), 1 - recall
-        chances = _binomial(N_TOKENS, percent / 100)
-        least = int(np.searchsorted(np.cumsum(chances), allowed / 4, "right"))
         whole, fraction = divmod(100 / percent, 1)
         dies_out = np.zeros(N_TOKENS + 1)
         for _ in range(MAX_DEPTH):
-            branch_fails = 1 - agreement / N_TOKENS * (1 - dies_out)
+            branch_fails = 1 - np.linspace(0, 1, N_TOKENS + 1) * (1 - dies_out)
             dies_out = branch_fails**whole * (1 - fraction + fraction * branch_fails)
-        n_trees = 1
-        while chances[least:] @ dies_out[least:] ** n_trees > allowed / 2:
+        n_trees, agreements = 1, _binomial(N_TOKENS, percent / 100)
+        while agreements @ dies_out**n_trees > 0.75 * (1 - recall):
             n_trees += 1
-        return cls(percent, n_trees, least, seed)
+        forest = cls(percent, n_trees, 1, seed)
+        shared_roots = np.cumsum(_binomial(len(np.unique(forest.root_positions())), percent / 100))
+        return replace(forest, min_shared_roots=max(1, int(np.searchsorted(shared_roots, 0.25 * (1 - recall)))))
 
-    def root_branches(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tree and the token position of every branch that leaves a root."""
+    def root_positions(self) -> np.ndarray:
+        """The token position of every branch that leaves a root."""
         roots = scramble(scramble(np.full(self.n_trees, self.seed)) + np.arange(self.n_trees, dtype=np.uint64))
-        trees, draws = self._branches(roots)
-        return trees, draws % N_TOKENS
+        return self._branches(roots)[1] % N_TOKENS
 
     def tokens(self, shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         """The first shingle of a non-empty set in each of the random orders that ``multipliers`` define."""
@@ -98,7 +147,7 @@ class Forest:
         draws = scramble(scramble(np.arange(N_TOKENS)) ^ scramble(np.array([self.seed])))
         multipliers, none = (draws.astype(np.uint32) | 1)[:, None], np.zeros(N_TOKENS, np.uint64)
         tokens = np.stack([self.tokens(shingles, multipliers) if len(shingles) else none for shingles in sets])
-        _, positions = self.root_branches()
+        positions = self.root_positions()
         nodes = scramble(tokens[:, positions] + scramble(np.arange(len(positions))))
         return nodes.view(np.int64), scramble(tokens + draws).astype(np.uint8)
 
@@ -107,24 +156,32 @@ class Forest:
         members, draws = self._branches(nodes)
         return members, scramble(draws + sketches[rows[members], draws % N_TOKENS]).view(np.int64)
 
-    def candidates(self, members: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Grow whole nodes to their leaves, and give the pairs with different labels and similar sketches.
+    def grow(
+        self, nodes: np.ndarray, depths: np.ndarray, rows: np.ndarray, sketches: np.ndarray, linker: Linker
+    ) -> None:
+        """Branch whole nodes until they are small, and have ``linker`` compare the members of every leaf.
 
-        Each pair is named a ``tile``, which holds pairs among at most ``2 * TILE_DOCS`` documents.
+        Each member is first tried against its node's oldest, which tends to be the original. That settles most of a
+        large group of copies with one comparison each, and a node whose members are all linked costs nothing more.
         """
-        ids, labels, sizes = (members[name].to_numpy() for name in ("doc_id", "label", "n_shingles"))
-        nodes, branch = members["node"].to_numpy(), members["branch"].to_numpy().astype(np.int64)
-        sketches = Texts.of(members["sketch"]).data.reshape(-1, N_TOKENS)
-        cells = scramble(scramble(nodes) + (ramps(np.diff(run_offsets(nodes))) // TILE_DOCS).astype(np.uint64))
-        for ones, others in self._leaf_pairs(nodes, labels, sketches, members["depth"].to_numpy()):
-            agreement = np.count_nonzero(sketches[ones] == sketches[others], axis=1)
-            smaller, larger = np.sort([sizes[ones], sizes[others]], axis=0)
-            is_close = (agreement >= self.min_agreement) & (100 * smaller >= self.percent * larger)
-            ones, others = ones[is_close], others[is_close]
-            # The branch leads the name, so that taking a pair's smallest tile gathers pairs in few tiles.
-            tiles = branch[ones] << 48 | ((cells[ones] + cells[others]) >> 16).astype(np.int64)
-            partner, doc_id = np.sort([ids[ones], ids[others]], axis=0)
-            yield pa.record_batch({"doc_id": doc_id, "partner": partner, "tile": tiles})
+        order = np.lexsort([rows, nodes])
+        by_node = run_offsets(nodes[order])
+        linker.compare(rows[order], rows[order][by_node[:-1]][owners(by_node)])
+        while len(rows):
+            order = np.lexsort([linker.component[rows], nodes])
+            nodes, depths, rows = nodes[order], depths[order], rows[order]
+            by_node, by_component = run_offsets(nodes), run_offsets(nodes, linker.component[rows])
+            node_no, first_partner = owners(by_node), by_component[1:][owners(by_component)]
+            n_partners = by_node[1:][node_no] - first_partner
+            is_small = np.add.reduceat(n_partners, by_node[:-1]) <= LEAF_COMPARISONS * np.diff(by_node)
+            goes_on = ~is_small[node_no] & (depths < MAX_DEPTH)
+            n_partners[goes_on] = 0
+            for part in slices(offsets_of(n_partners), _PAIRS_AT_ONCE):
+                counts = n_partners[part]
+                partners = np.repeat(first_partner[part], counts) + ramps(counts)
+                linker.compare(np.repeat(rows[part], counts), rows[partners])
+            members, nodes = self.children(nodes[goes_on], sketches, rows[goes_on])
+            depths, rows = depths[goes_on][members] + 1, rows[goes_on][members]
 
     def _branches(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each branch of each of ``nodes``: the node's index, and a draw that depends on the node alone."""
@@ -133,30 +190,6 @@ class Forest:
         parents = owners(offsets_of(counts))
         return parents, scramble(draws[parents] + ramps(counts).astype(np.uint64))
 
-    def _leaf_pairs(
-        self, nodes: np.ndarray, labels: np.ndarray, sketches: np.ndarray, first_depth: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows, level = np.arange(len(nodes)), 0
-        while len(rows):
-            order = np.lexsort([labels[rows], nodes])
-            rows, nodes = rows[order], nodes[order]
-            by_node, by_label = run_offsets(nodes), run_offsets(nodes, labels[rows])
-            node_no, next_label = owners(by_node), by_label[1:][owners(by_label)]
-            n_partners = by_node[1:][node_no] - next_label
-            is_small = np.add.reduceat(n_partners, by_node[:-1]) <= LEAF_COMPARISONS * np.diff(by_node)
-            in_leaf = is_small[node_no] | (first_depth[rows] + level >= MAX_DEPTH)
-            n_partners[~in_leaf] = 0
-            for part in slices(offsets_of(n_partners), _PAIRS_AT_ONCE):
-                counts = n_partners[part]
-                yield np.repeat(rows[part], counts), rows[np.repeat(next_label[part], counts) + ramps(counts)]
-            members, nodes = self.children(nodes[~in_leaf], sketches, rows[~in_leaf])
-            rows, level = rows[~in_leaf][members], level + 1
-
-    def min_shared_roots(self, recall: float) -> int:
-        """So many nodes below the roots does a pair at the threshold share, but for a quarter of the allowed misses."""
-        chances = _binomial(len(set(self.root_branches()[1].tolist())), self.percent / 100)
-        return max(1, int(np.searchsorted(np.cumsum(chances), (1 - recall) / 4, "right")))
-
 
 def _binomial(n: int, chance: float) -> np.ndarray:
     return np.array([math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)])

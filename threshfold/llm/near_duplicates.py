@@ -1,34 +1,38 @@
 """Near-duplicate groups by a Chosen Path similarity join over MinHash tokens.
 
 1. Documents with equal shingle sets are represented by the first of them.
-2. All representatives enter the first level of every tree. Those that are alone in too many of their nodes can have
-   no partner. Only the rest, the suspects, go on.
-3. Each suspect is tried against one leader of its nodes. This links a huge group of near copies with one comparison
-   per member, and members with the same leader are never compared again.
-4. The trees are grown until their nodes are small, by shuffles while a node is too large for a task and then within
-   tasks. The leaves are compared exhaustively by sketch.
-5. Every link is confirmed on the full shingle sets, and the groups are the connected components.
+2. All representatives enter the first level of every tree. Those that are alone in too many of their nodes are
+   taken to have no partner. Only the rest, the suspects, go on.
+3. Nodes with much the same members form a bundle, so that a text travels a few times and not once per tree. A task
+   grows its bundles' nodes until they are small, and compares those exhaustively on the full shingle sets. It returns
+   only enough links to span each group, never all pairs.
+4. A node that is too large for a task is first linked in random chunks. As long as it still holds several groups it
+   is branched by shuffles, and if that does not make it small it is compared in a grid of tasks.
+5. The groups are the connected components of all links.
 """
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.frames import require_columns, spread, spread_by
-from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
-from threshfold.llm.chosen_paths import MAX_DEPTH, N_TOKENS, TILE_DOCS, Forest, is_similar, shingle_sets
+from threshfold.functions.randomness import DEFAULT_SEED
+from threshfold.llm.chosen_paths import MAX_DEPTH, N_TOKENS, Forest, Linker, shingle_sets
 from threshfold.llm.components import connected_components
 from threshfold.llm.shuffles import salted_join, stored, whole_groups, with_group_min
 from threshfold.llm.texts import SLICE_BYTES, Texts, slices, text_bytes
 from threshfold.operators.batches import to_lists
 from threshfold.operators.ordering import top_per_group
 
-MAX_ELECTIONS = 4
+TASK_BYTES = 16 << 20
+# What a document weighs in a task besides its text.
+_OVERHEAD_BYTES = 1024
 
 
 def near_duplicate_groups(
@@ -36,22 +40,22 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     percent: int = 80,
     recall: float = 0.9999,
-    task_docs: int = 20_000,
+    task_bytes: int = TASK_BYTES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per document: ``n_shingles``, the smallest linked id ``component_id``, and whether it is that one (``kept``).
 
     Two documents are linked if the Jaccard similarity of their shingle sets is at least ``percent``. No false link
     is made. A pair exactly at the threshold is found with probability ``recall``, and more similar ones more surely.
-    No task is given a node of more than about ``task_docs`` documents.
+    A node whose documents weigh more than ``task_bytes`` is shared among tasks.
 
     Null, empty and blank texts have no shingles and link with nothing; long ones are read whole. Rows with the same
     ``doc_id`` are one document, and if their texts differ the one with the smallest hash stands for it. Rows without
     an id cannot be told apart and are left out. An empty table gives an empty result. Other columns are ignored.
     """
     require_columns(docs, ["doc_id", "text"])
-    if shingle_words < 1 or not 30 <= percent <= 100 or not 0 < recall < 1:
-        raise ValueError("Give at least one word per shingle, a percent from 30 to 100 and a recall between 0 and 1")
+    if shingle_words < 1 or not 50 <= percent <= 100 or not 0 < recall < 1:
+        raise ValueError("Give at least one word per shingle, a percent from 50 to 100 and a recall between 0 and 1")
     forest = Forest.for_recall(percent, recall, seed)
     texts = spread(docs).where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
@@ -60,18 +64,12 @@ def near_duplicate_groups(
     classes = with_group_min(summaries.where("n_shingles > 0").select("doc_id", "digest"), "digest", "doc_id", "first")
     classes = stored(classes.drop("digest"), "classes")
 
-    firsts = summaries.join(classes.where("doc_id = first").select("doc_id"), "doc_id")
-    suspects = _suspects(firsts, forest.min_shared_roots(recall)).join(summaries, "doc_id")
-    suspects = texts.join(suspects.hint("shuffle_hash"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-    suspects = stored(suspects.select("doc_id", "text", "n_shingles", "nodes", "sketch"), "suspects")
+    firsts = summaries.join(classes.where("doc_id = first").select("doc_id").hint("shuffle_hash"), "doc_id")
+    suspects = stored(_suspects(firsts, forest.min_shared_roots), "suspects").hint("shuffle_hash")
+    suspects = stored(texts.join(suspects, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]), "texts")
+    links = _Join(suspects, forest, shingle_words, task_bytes).links()
 
-    followers = _follow_leaders(suspects, forest, shingle_words)
-    labelled = suspects.join(followers, "doc_id", "left").withColumn("label", F.coalesce("partner", "doc_id"))
-    candidates = _candidates(labelled, forest, task_docs).join(followers, ["doc_id", "partner"], "left_anti")
-    confirmed = _confirm(candidates, suspects, shingle_words, percent).where("is_link").drop("is_link")
-    components = connected_components(followers.union(confirmed)).toDF("first", "smallest")
-
-    members = salted_join(classes, components, "first", ["doc_id"], "left")
+    members = salted_join(classes, connected_components(links).toDF("first", "smallest"), "first", ["doc_id"], "left")
     groups = summaries.select("doc_id", "n_shingles").join(members, "doc_id", "left")
     groups = groups.select("doc_id", "n_shingles", F.coalesce("smallest", "first", "doc_id").alias("component_id"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -103,105 +101,113 @@ def _summaries(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFram
     return texts.mapInArrow(summarize, schema)
 
 
-def _first_level(documents: DataFrame, *columns: str) -> DataFrame:
-    return documents.select("doc_id", *columns, F.posexplode("nodes").alias("branch", "node"))
-
-
 def _suspects(documents: DataFrame, min_shared: int) -> DataFrame:
-    """The ids of the documents that have company in at least ``min_shared`` of their first-level nodes."""
-    members = _first_level(documents)
+    """The documents that have company in at least ``min_shared`` of their first-level nodes."""
+    members = documents.select("doc_id", F.explode("nodes").alias("node"))
     nodes = members.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     alone = nodes.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_alone"))
-    counted = documents.select("doc_id", F.size("nodes").alias("n_nodes")).join(alone, "doc_id", "left")
-    return counted.where(f"n_nodes - coalesce(n_alone, 0) >= {min_shared}").select("doc_id")
-
-
-def _follow_leaders(suspects: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
-    """Confirmed links from suspects to the document that leads most of their nodes; at most one per suspect.
+    counted = documents.join(alone, "doc_id", "left").where(f"size(nodes) - coalesce(n_alone, 0) >= {min_shared}")
+    return counted.select("doc_id", "version", "nodes", "sketch")
 
-    The oldest member leads at first, as it tends to be the original. If many fail to match one leader, those
-    choose again among themselves, at random.
-    """
-    voters, elections = suspects, []
-    for number in range(MAX_ELECTIONS):
-        priority = seeded_hash(["doc_id"], forest.seed + number, "leader") if number else F.col("doc_id")
-        members = _first_level(voters).drop("branch")
-        nodes = members.groupBy("node").agg(F.min_by("doc_id", priority).alias("partner"), F.count("*").alias("size"))
-        votes = salted_join(members, nodes.where("size > 1"), "node", ["doc_id"]).groupBy("doc_id", "partner")
-        votes = votes.agg(F.count("*").alias("votes"), F.min("size").alias("size"))
-        choices = top_per_group(votes, ["doc_id"], [F.desc("votes"), "partner"], 1, "rank").where("doc_id != partner")
-        tile = F.xxhash64("partner", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / TILE_DOCS)))
-        pairs = choices.select("doc_id", "partner", tile.alias("tile"))
-        elections.append(_confirm(pairs, suspects, shingle_words, forest.percent))
-        failed = elections[-1].where("NOT is_link")
-        if failed.groupBy("partner").count().where(F.col("count") > TILE_DOCS).isEmpty():
-            break
-        voters = suspects.join(failed, "doc_id", "left_semi")
-    return reduce(DataFrame.union, elections).where("is_link").drop("is_link")
-
-
-def _candidates(labelled: DataFrame, forest: Forest, task_docs: int) -> DataFrame:
-    """The distinct pairs with different labels that share a leaf and have similar sketches."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketches = Texts.of(batch["sketch"]).data.reshape(-1, N_TOKENS)
-            rows, children = forest.children(batch["node"].to_numpy(), sketches, np.arange(batch.num_rows))
-            yield batch.select(["doc_id", "label", "branch"]).take(rows).append_column("node", pa.array(children))
-
-    def compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes in whole_groups(batches, "node", "sketch", SLICE_BYTES):
-            yield from forest.candidates(nodes)
-
-    labelled = stored(labelled.select("doc_id", "label", "nodes", "n_shingles", "sketch"), "labels")
-    members, levels = _first_level(labelled, "label"), []
-    for depth in range(1, MAX_DEPTH + 1):
-        nodes = members.groupBy("node").agg(F.count("*").alias("size"), (F.min("label") < F.max("label")).alias("open"))
-        members = salted_join(members, nodes.where("open").drop("open"), "node", ["doc_id"])
-        members = members.join(labelled.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        members = stored(members.withColumn("depth", F.lit(depth)), "nodes")
-        levels.append(members.where(F.col("size") <= task_docs))
-        crowded = members.where(F.col("size") > task_docs)
-        if crowded.isEmpty():
-            break
-        members = crowded.mapInArrow(descend, "doc_id long, label long, branch int, node long")
-    else:
-        levels.append(_split_leaves(crowded, task_docs))
-    by_node = spread_by(reduce(DataFrame.unionByName, levels), "node").sortWithinPartitions("node", "doc_id")
-    pairs = by_node.mapInArrow(compare_leaves, "doc_id long, partner long, tile long")
-    return pairs.groupBy("doc_id", "partner").agg(F.min("tile").alias("tile"))
 
+@dataclass(frozen=True)
+class _Join:
+    """The join among stored suspects. Members of a node with the same ``label`` are known to be linked."""
 
-def _split_leaves(members: DataFrame, task_docs: int) -> DataFrame:
-    """Cut leaves that are still too large into a grid, where each outsider meets every member in some cell.
+    suspects: DataFrame
+    forest: Forest
+    shingle_words: int
+    task_bytes: int
 
-    Outsiders are the members that lack the leaf's commonest label, so a huge group with a few is copied only once.
-    """
-    labels = members.groupBy("node", "label").count()
-    commonest = labels.groupBy("node").agg(F.max(F.struct("count", "label")).alias("commonest"))
-    height = F.ceil((F.col("size") - F.col("commonest.count")) / task_docs)
-    width, draw = F.ceil(F.col("size") / task_docs), F.xxhash64("doc_id")
-    column = F.transform(F.sequence(F.lit(0), height - 1), lambda row: row * width + F.pmod(draw, width))
-    row = F.transform(F.sequence(F.lit(0), width - 1), lambda column: F.pmod(draw, height) * width + column)
-    cells = F.when(F.col("label") == F.col("commonest.label"), column).otherwise(F.array_union(column, row))
-    placed = salted_join(members, commonest, "node", ["doc_id"]).withColumn("cell", F.explode(cells))
-    return placed.withColumn("node", F.xxhash64("node", "cell")).drop("commonest", "cell")
-
-
-def _confirm(pairs: DataFrame, suspects: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Decide ``is_link`` for each pair on the full sets. A text travels once per tile, not once per pair."""
-
-    def compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile", "text", SLICE_BYTES):
-            ids, partners = tiles["doc_id"].to_pylist(), tiles["partners"].to_pylist()
-            sets = dict(zip(ids, shingle_sets(tiles["text"], shingle_words)))
-            ones, others = zip(*[(one, other) for one, some in zip(ids, partners) for other in some])
-            is_link = [is_similar(sets[one], sets[other], percent) for one, other in zip(ones, others)]
-            yield pa.record_batch({"doc_id": ones, "partner": others, "is_link": is_link})
-
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select("tile", "doc_id", "partner").union(pairs.select("tile", "partner", F.lit(None)))
-    members = ends.groupBy("tile", "doc_id").agg(F.collect_list("partner").alias("partners"))
-    with_texts = salted_join(members, suspects.select("doc_id", "text"), "doc_id", ["tile"])
-    by_tile = spread_by(with_texts, "tile").sortWithinPartitions("tile")
-    return stored(by_tile.mapInArrow(compare_sets, "doc_id long, partner long, is_link boolean"), "links")
+    def links(self) -> DataFrame:
+        """Pairs of ids that span all groups."""
+        weight = f"length(text) + {_OVERHEAD_BYTES} AS weight"
+        members = self.suspects.selectExpr("doc_id", "doc_id AS label", weight, "1 AS depth", "explode(nodes) AS node")
+        fitting, crowded = self._open_nodes(members)
+        if crowded.isEmpty():
+            return self._link(fitting)
+        links = self._link(fitting.unionByName(self._chunks(crowded)))
+        labelled = crowded.join(connected_components(links), "doc_id", "left")
+        fitting, crowded = self._open_nodes(labelled.withColumn("label", F.coalesce("component_id", "doc_id")))
+        parts = [fitting]
+        while len(parts) < MAX_DEPTH and not crowded.isEmpty():
+            fitting, crowded = self._open_nodes(self._descend(crowded))
+            parts.append(fitting)
+        return links.union(self._link(reduce(DataFrame.unionByName, [*parts, self._grid(crowded)])))
+
+    def _open_nodes(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of nodes with several labels: those whose node fits a task, and the others.
+
+        A node's ``bundle`` is the MinHash of its members, which nodes of the same group of copies mostly share.
+        """
+        members = members.select("doc_id", "label", "weight", "depth", "node")
+        nodes = members.groupBy("node").agg(
+            F.ceil(F.sum("weight") / self.task_bytes).alias("n_tasks"),
+            F.min(F.xxhash64("doc_id")).alias("bundle"),
+            F.min("doc_id").alias("oldest"),
+            (F.min("label") < F.max("label")).alias("is_open"),
+        )
+        members = stored(salted_join(members, nodes.where("is_open").drop("is_open"), "node", ["doc_id"]), "nodes")
+        return members.where("n_tasks = 1"), members.where("n_tasks > 1")
+
+    def _descend(self, members: DataFrame) -> DataFrame:
+        forest = self.forest
+
+        def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sketches = Texts.of(batch["sketch"]).data.reshape(-1, N_TOKENS)
+                rows, children = forest.children(batch["node"].to_numpy(), sketches, np.arange(batch.num_rows))
+                yield batch.drop_columns(["node", "sketch"]).take(rows).append_column("node", pa.array(children))
+
+        parents = members.selectExpr("doc_id", "label", "weight", "depth + 1 AS depth", "node")
+        return parents.join(self.suspects.select("doc_id", "sketch"), "doc_id").mapInArrow(branch, parents.schema)
+
+    def _chunks(self, members: DataFrame) -> DataFrame:
+        """Cut nodes into random parts that fit a task, each with the node's oldest member.
+
+        Half of the nodes are cut in another way than the rest, so that the groups of different parts overlap.
+        """
+        own = "array(pmod(xxhash64(doc_id, pmod(node, 2)), n_tasks))"
+        return _in_cells(members, F.expr(f"if(doc_id = oldest, sequence(0, n_tasks - 1), {own})"))
+
+    def _grid(self, members: DataFrame) -> DataFrame:
+        """Cut leaves into a grid, where each outsider meets every member in some cell.
+
+        Outsiders are the members that lack the leaf's heaviest label, so a huge group with a few is copied only once.
+        """
+        labels = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+        leaves = labels.groupBy("node").agg(
+            F.max(F.struct("weight", "label"))["label"].alias("heaviest"),
+            F.ceil((F.sum("weight") - F.max("weight")) / self.task_bytes).alias("height"),
+        )
+        column = "transform(sequence(0, height - 1), row -> row * n_tasks + pmod(xxhash64(doc_id), n_tasks))"
+        row = "transform(sequence(0, n_tasks - 1), column -> pmod(xxhash64(doc_id), height) * n_tasks + column)"
+        cells = F.expr(f"if(label = heaviest, {column}, array_union({column}, {row}))")
+        return _in_cells(salted_join(members, leaves, "node", ["doc_id"]), cells, "height").drop("heaviest", "height")
+
+    def _link(self, members: DataFrame) -> DataFrame:
+        """Bring each bundle's texts to one task, and store the links that growing its nodes finds."""
+        forest, shingle_words = self.forest, self.shingle_words
+
+        def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bundles in whole_groups(batches, "bundle", "text", SLICE_BYTES):
+                ids, firsts, rows = np.unique(bundles["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+                documents, nodes = bundles.take(firsts), bundles["nodes"].combine_chunks()
+                sets = list(shingle_sets(documents["text"], shingle_words))
+                linker = Linker(sets, documents["label"].to_numpy(), forest.percent)
+                member = nodes.value_parent_indices().to_numpy()
+                sketches, depths = Texts.of(documents["sketch"]).data.reshape(-1, N_TOKENS), bundles["depth"].to_numpy()
+                forest.grow(nodes.flatten().to_numpy(), depths[member], rows[member], sketches, linker)
+                yield pa.record_batch(list(ids[np.array(linker.links, np.int64).reshape(-1, 2).T]), ["one", "other"])
+
+        bundled = members.groupBy("doc_id", "label", "depth", "bundle").agg(F.collect_list("node").alias("nodes"))
+        with_texts = bundled.join(self.suspects.select("doc_id", "text", "sketch"), "doc_id")
+        by_bundle = spread_by(with_texts, "bundle").sortWithinPartitions("bundle")
+        return stored(by_bundle.mapInArrow(grow_trees, "one long, other long").distinct(), "links")
+
+
+def _in_cells(members: DataFrame, cells: Column, *layout: str) -> DataFrame:
+    """Make each of the ``cells`` that a member goes to a node and a bundle of its own."""
+    placed = members.withColumn("cell", F.explode(cells))
+    bundle = F.xxhash64("bundle", "cell", "n_tasks", F.pmod("node", F.lit(2)), *layout)
+    return placed.withColumns({"bundle": bundle, "node": F.xxhash64("node", "cell")}).drop("cell")
