@@ -9,7 +9,7 @@ One index of a whole corpus fits nowhere, so the corpus is dealt out such that e
 3. Each task builds a run-length index of some homes, and its matching statistics mark the long matches.
 4. The marks go back to the documents.
 
-Hashes only decide where text is sent. A collision costs time, and cannot hide a match.
+Anchors and homes only decide where text is sent. If two collide, that costs time and cannot hide a match.
 """
 
 import math
@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threshfold.frames import require_columns, spread, spread_by
 from threshfold.llm.run_index import MAX_SYMBOLS, RunLengthIndex
 from threshfold.llm.shuffles import salted_join, shuffle_partitions, stored, whole_groups, with_group_min
 from threshfold.llm.texts import Texts, offsets_of, owners, run_offsets, scramble, slices, text_bytes
+from threshfold.operators.joins import attach_stored
 from threshfold.scratch import checkpoint
 
 RESULT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, max_home_bytes: int = M
     distinct = stored(distinct, "distinct-passages")
     marks = _marks(distinct, min_bytes, max_home_bytes).groupBy("digest")
     marks = marks.agg(F.collect_list(F.struct("start", "stop")).alias("marks"))
-    verdicts = distinct.select("digest", "first_rank").join(marks, "digest", "left")
+    verdicts = stored(distinct.select("digest", "first_rank").join(marks, "digest", "left"), "marks")
 
     judged = salted_join(occurrences.drop("home", "passage"), verdicts, "digest", ["block", "offset"])
     everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("stop")))
@@ -75,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, max_home_bytes: int = M
     return _by_block(blocks).cogroup(_by_block(spans)).applyInArrow(_cut_block, RESULT_SCHEMA)
 
 
-def _by_block(df: DataFrame):
+def _by_block(df: DataFrame) -> GroupedData:
     return spread_by(df, "block").groupBy("block")
 
 
@@ -96,7 +97,7 @@ def _shared_passages(blocks: DataFrame, min_bytes: int) -> DataFrame:
     answers = sightings.repartitionById(n_buckets, "bucket").mapInArrow(_find_homes, "block long, records binary")
     schema = "block long, offset long, size long, rank long, home long, passage binary"
     passages = _by_block(blocks).cogroup(_by_block(answers)).applyInArrow(cut_passages, schema)
-    return passages.withColumn("digest", F.unhex(F.sha2("passage", 256)))
+    return passages.withColumn("digest", F.unhex(F.substring(F.sha2("passage", 256), 1, 32)))
 
 
 def _marks(distinct: DataFrame, min_bytes: int, max_home_bytes: int) -> DataFrame:
@@ -104,6 +105,9 @@ def _marks(distinct: DataFrame, min_bytes: int, max_home_bytes: int) -> DataFram
 
     def match_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for homes in whole_groups(batches, "home", "passage", INDEX_BYTES):
+            n_passages = np.diff(run_offsets(homes["home"].to_numpy()))
+            if not (homes := homes.filter(np.repeat(n_passages > 1, n_passages))):
+                continue
             index = RunLengthIndex.build(Texts.of(homes["passage"]))
             lengths = index.matching_statistics(homes["first_rank"].to_numpy(), min_bytes)
             matches = np.flatnonzero(lengths)
@@ -112,14 +116,13 @@ def _marks(distinct: DataFrame, min_bytes: int, max_home_bytes: int) -> DataFram
             ranges = {"start": starts - index.offsets[row], "stop": stops - index.offsets[row]}
             yield from pa.table({"digest": homes["digest"].take(row)} | ranges).to_batches()
 
-    homes = distinct.groupBy("home").agg(F.count("*").alias("n"), F.sum(F.length("passage") + 1).alias("n_bytes"))
-    homes = homes.where("n > 1").select("home", (F.col("n_bytes") <= max_home_bytes).alias("fits"))
-    contested = stored(salted_join(distinct, homes, "home", ["digest"]), "contested-passages")
-    by_home = spread_by(contested.where("fits"), "home").sortWithinPartitions("home")
+    sizes = distinct.groupBy("home").agg(F.sum(F.length("passage") + 1).alias("n_bytes"))
+    crowded = stored(sizes.where(F.col("n_bytes") > max_home_bytes).select("home"), "crowded-homes")
+    by_home = spread_by(attach_stored(distinct, crowded, ["home"], "left_anti"), "home").sortWithinPartitions("home")
     indexed = by_home.mapInArrow(match_homes, "digest binary, start long, stop long")
 
     starts = F.explode(F.sequence(F.lit(0), F.length("passage") - min_bytes))
-    windows = contested.where("NOT fits").withColumn("start", starts)
+    windows = attach_stored(distinct, crowded, ["home"]).withColumn("start", starts)
     windows = windows.selectExpr("digest", "first_rank", "start", f"substr(passage, start + 1, {min_bytes}) AS window")
     repeated = with_group_min(windows, "window", "first_rank", "earliest").where("first_rank > earliest")
     return indexed.union(repeated.select("digest", "start", F.col("start") + min_bytes))
@@ -143,7 +146,8 @@ class _Block:
     def __init__(self, row: pa.RecordBatch | pa.Table) -> None:
         options = pa.ipc.IpcReadOptions(use_threads=False)
         documents = pa.ipc.open_stream(row["documents"][0].as_py(), options=options).read_next_batch()
-        self.number, self.doc_ids, self.texts = row["block"][0].as_py(), documents["doc_id"], Texts.of(documents["text"])
+        self.number = row["block"][0].as_py()
+        self.doc_ids, self.texts = documents["doc_id"], Texts.of(documents["text"])
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         """The number, within the block, of the document that holds each byte."""
