@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.frames import records, require_columns, small_frame
+from threshfold.functions.columns import constant
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.llm.shuffles import PIECES_PER_PARTITION, hash_band, shuffle_partitions, with_rank
 
 MAX_PERIOD = 100_000
 Source = str | None
 
-_SOURCE_SCHEMA = "name string, source_no int, tickets long, n_blocks long, n_drawn long, n_bands long"
+_SOURCE_SCHEMA = "name string, source_no int, tickets long, n_blocks long, n_drawn long, n_bands long, first long"
 
 
 def source_sizes(docs: DataFrame) -> dict[Source, int]:
@@ -105,8 +106,10 @@ def schedule_mix(
     bands = [-(-size // band_rows) for size in sizes.values()]
 
     spark, period = docs.sparkSession, max(len(schedule), 1)
-    sources = small_frame(spark, zip(sizes, range(len(sizes)), tickets, blocks, drawn, bands), _SOURCE_SCHEMA)
-    turns = small_frame(spark, [(*use, i) for i, use in enumerate(schedule)], "source_no int, turn long, phase long")
+    facts = zip(sizes, range(len(sizes)), tickets, blocks, drawn, bands, accumulate(tickets, initial=0))
+    sources = small_frame(spark, facts, _SOURCE_SCHEMA)
+    # The slots of one period, listed source by source; a source's own start at its index ``first``.
+    phases = constant(sorted(range(len(schedule)), key=schedule.__getitem__), "array<int>")
     rows = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string"), seeded_hash(["doc_id"], seed, "mix").alias("draw")
     )
@@ -116,8 +119,7 @@ def schedule_mix(
     n_uses = F.expr(f"(n_drawn - rank div {block_rows} + n_blocks - 1) div n_blocks")
     uses = ranked.withColumn("epoch", F.explode_outer(F.when(n_uses > 0, F.sequence(F.lit(0), n_uses - 1))))
     uses = uses.withColumn("block_no", F.expr(f"epoch * n_blocks + rank div {block_rows}"))
-    uses = uses.withColumn("turn", F.try_mod("block_no", "tickets"))
-    placed = uses.join(F.broadcast(turns), ["source_no", "turn"], "left")
+    placed = uses.withColumn("phase", F.get(phases, F.expr("int(first + try_mod(block_no, tickets))")))
     slot = f"(block_no div nullif(tickets, 0)) * {period} + phase"
     return placed.selectExpr(
         "row",
