@@ -62,9 +62,11 @@ def assign_shards(
     per_shard, extra = divmod(rows.count(), n_shards)
     capacity = [per_shard + (shard < extra) for shard in range(n_shards)]
 
-    arcs = stored(_arcs(rows, links), "arcs")
-    linked = arcs.groupBy("doc_id").agg((F.count("*") > per_shard // 2).alias("is_hub")).withColumn("all", F.lit(0))
-    dealt = _shuffled_rank(linked, "all", seed, "deal")
+    arcs = stored(_arcs(links), "arcs")
+    mentions = arcs.selectExpr("doc_id", "true AS is_link").union(rows.selectExpr("doc_id", "false"))
+    counts = mentions.groupBy("doc_id").agg(F.count_if("is_link").alias("n_links"), F.count("*").alias("n"))
+    linked = counts.where("n_links > 0 AND n - n_links = 1").withColumn("is_hub", F.col("n_links") > per_shard // 2)
+    dealt = _shuffled_rank(linked.withColumn("all", F.lit(0)), "all", seed, "deal")
     labels = stored(dealt.selectExpr("doc_id", f"int(rank % {n_shards}) AS shard", "is_hub"), "shards")
     labels, room = _propagate(arcs, labels, capacity, max_passes, seed)
 
@@ -98,16 +100,10 @@ def move_quotas(wanted: Moves, favoured: Moves, room: Sequence[int]) -> Counter:
     return +quotas
 
 
-def _arcs(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Both directions of every link between two different documents that each occur once."""
-    known = rows.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    pairs = links.where("doc_id != other_id").select(
-        F.least("doc_id", "other_id").alias("low"), F.greatest("doc_id", "other_id").alias("high")
-    )
-    pairs = stored(pairs.distinct(), "links")
-    pairs = salted_join(salted_join(pairs, known.toDF("low"), "low", ["high"]), known.toDF("high"), "high", ["low"])
-    ends = pairs.select(F.explode(F.array(F.array("low", "high"), F.array("high", "low"))).alias("ends"))
-    return ends.select(F.col("ends")[0].alias("doc_id"), F.col("ends")[1].alias("neighbour"))
+def _arcs(links: DataFrame) -> DataFrame:
+    """Both directions of every link between two different ids."""
+    ends = links.where("doc_id != other_id").selectExpr("stack(2, doc_id, other_id, other_id, doc_id)")
+    return ends.toDF("doc_id", "neighbour").distinct()
 
 
 def _propagate(
@@ -118,10 +114,11 @@ def _propagate(
     room, n_shards, was_idle = [size - loads.get(shard, 0) for shard, size in enumerate(capacity)], len(capacity), False
     for number in range(max_passes):
         moves = stored(_wanted_moves(arcs, labels, follow_older=number % 2 == 0), "moves")
-        routes = moves.groupBy("shard", "target").agg(F.count("*"), F.count_if(~F.col("to_hub"))).collect()
-        wanted, favoured = ({route[:2]: route[column] for route in routes} for column in (2, 3))
+        routes = moves.groupBy("shard", "target").agg(*map(F.count_if, ["is_due", F.expr("is_due AND NOT to_hub")]))
+        routes, moves = routes.collect(), moves.where("is_due")
+        wanted, favoured = ({route[:2]: route[column] for route in routes if route[column]} for column in (2, 3))
         quotas = move_quotas(wanted, favoured, room)
-        if was_idle and not quotas:
+        if not routes or (was_idle and not quotas):
             break
         was_idle = not quotas
         if quotas:
@@ -134,7 +131,7 @@ def _propagate(
 
 
 def _wanted_moves(arcs: DataFrame, labels: DataFrame, follow_older: bool) -> DataFrame:
-    """Each document's best ``target`` shard, where that would ``gain`` uncut links.
+    """Each document's best ``target`` shard, where that would ``gain`` uncut links, and whether the move ``is_due``.
 
     Passes take turns in letting documents follow only neighbours with smaller ids or only those with larger ones.
     Otherwise two neighbours would swap shards for ever.
@@ -144,15 +141,15 @@ def _wanted_moves(arcs: DataFrame, labels: DataFrame, follow_older: bool) -> Dat
         F.count("*").alias("votes"),
         F.min("neighbour").alias("first"),
         F.bool_and("to_hub").alias("to_hub"),
-        F.bool_or((F.col("neighbour") < F.col("doc_id")) == follow_older).alias("may_follow"),
-    )
-    option = F.struct((-F.col("votes")).alias("minus_votes"), "first", "target", "to_hub")
-    choices = tallies.join(labels, "doc_id").groupBy("doc_id", "shard").agg(
-        F.min(F.when(F.col("may_follow"), option)).alias("best"),
-        F.sum(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0)).alias("at_home"),
+        F.bool_or((F.col("neighbour") < F.col("doc_id")) == follow_older).alias("is_due"),
     )
-    moves = choices.selectExpr("doc_id", "shard", "best.target", "best.to_hub", "-best.minus_votes - at_home AS gain")
-    return moves.where("gain > 0")
+    preference = F.expr("struct(NOT is_due, -votes, first) AS preference")
+    options = F.collect_list(F.struct(preference, "target", "votes", "is_due", "to_hub")).alias("options")
+    choices = tallies.groupBy("doc_id").agg(options).join(labels, "doc_id")
+    choices = choices.selectExpr("*", "coalesce(get(filter(options, o -> o.target = shard), 0).votes, 0) AS at_home")
+    choices = choices.selectExpr("*", "array_min(filter(options, o -> o.votes > at_home)) AS best")
+    moves = choices.where("best IS NOT NULL").selectExpr("doc_id", "shard", "best.*", "best.votes - at_home AS gain")
+    return moves.drop("preference", "votes")
 
 
 def _within_quotas(moves: DataFrame, quotas: Counter, n_shards: int, seed: int) -> DataFrame:
