@@ -2,7 +2,6 @@
 
 import datetime
 import gzip
-import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
