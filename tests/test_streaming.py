@@ -3,15 +3,15 @@
 import math
 from datetime import date, datetime
 
-import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, rows_of, tables
 from threshfold.frames import small_frame
 from threshfold.jobs.experiments import EXPERIMENT
+from threshfold.models.classifiers import Decision, LinearMargins
 from threshfold.operators.experiments import first_stop
 from threshfold.plans.experiments import WEEKLY_LOOKS, ab_sequential_peeks
-from threshfold.sources.onnx import write_dense_network
 from threshfold.sources.tables import read_table
 from threshfold.streaming.drift import monitor_drift, read_monthly_drift
 from threshfold.streaming.experiments import monitor_experiments, read_decisions
@@ -26,8 +26,8 @@ def folders(tmp_path):
 @pytest.mark.parametrize("retry_horizon", [None, "30 days"])
 def test_each_request_is_answered_once(spark, tmp_path, folders, retry_horizon):
     source, output = folders
-    model = str(tmp_path / "model.onnx")
-    write_dense_network(spark, model, [(np.eye(2), np.zeros(2))])
+    model, margins = str(tmp_path / "model"), LinearMargins(source="features", weights=[[0, 1, 0], [0, 0, 1]])
+    PipelineModel([margins, Decision(source="logits")]).save(model)
     retried = (1, datetime(2024, 5, 9), [0.0, 1e4])
     waves = [
         [retried, retried, (2, datetime(2024, 5, 20), None)],
