@@ -1,27 +1,53 @@
 """Connected components of a graph that is too large for any one machine."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.llm.shuffles import salted_join, stored
 
+TASK_EDGES = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``doc_id`` and the smallest id it can reach, ``component_id``, for all ids of ``links`` but those smallest ones.
 
-    ``links`` has two columns of ids. Edges point from the larger to the smaller. In each pass a vertex hands its
-    other edges over to its smallest neighbour, and skips ahead to that neighbour's own, which halves long chains
-    (after Liu and Tarjan, 2019). The edges never grow in number, and end as one star per component.
+    ``links`` is a stored table with two columns of ids. Edges point from the larger to the smaller. First each task
+    turns its share of at most about ``task_edges`` into stars. Then, in passes of joins, every vertex hands its other
+    edges over to its smallest neighbour and skips ahead to that neighbour's own, which halves long chains (after Liu
+    and Tarjan, 2019). The edges never grow in number, and end as one star per component.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
-    edges = edges.where("child != parent")
-    while True:
+    shares = links.toDF("one", "other").repartition(max(1, math.ceil(links.count() / task_edges)))
+    edges = stored(shares.mapInArrow(_local_stars, "child long, parent long"), "edges")
+    while not _are_stars(edges):
         smallest = stored(edges.groupBy("child").agg(F.min("parent").alias("smallest")), "parents")
         hooked = salted_join(smallest, smallest.toDF("smallest", "beyond"), "smallest", ["child"], "left")
-        skipped = hooked.selectExpr("child", "coalesce(beyond, smallest) AS parent", "beyond IS NOT NULL AS moved")
+        skipped = hooked.selectExpr("child", "coalesce(beyond, smallest) AS parent")
         others = salted_join(edges, smallest, "child", ["parent"]).where("parent != smallest")
-        moved = skipped.union(others.select("parent", "smallest", F.lit(True)))
-        edges = stored(moved.groupBy("child", "parent").agg(F.bool_or("moved").alias("moved")), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("child AS doc_id", "parent AS component_id")
+        edges = stored(skipped.union(others.select("parent", "smallest")).distinct(), "edges")
+    return edges.toDF("doc_id", "component_id")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every child has just its one edge."""
+    ends = edges.select(F.posexplode(F.array("parent", "child")).alias("is_child", "id"))
+    vertices = ends.groupBy("id").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n_edges"))
+    return vertices.where("is_child = 1 AND n_edges > 1").count() == 0
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    ids, ends = np.unique([column.to_numpy() for column in pa.Table.from_batches(batches)], return_inverse=True)
+    parent = np.arange(len(ids))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    is_child = parent != np.arange(len(ids))
+    yield pa.record_batch({"child": ids[is_child], "parent": ids[parent[is_child]]})
