@@ -81,7 +81,7 @@ def test_revisits_and_odd_rows(spark, tmp_path):
 
 def test_damaged_archives_fail(spark, tmp_path):
     archives = write_archives(small_frame(spark, [(1, "http://a.example/", "genuine")], PAGES), str(tmp_path))
-    path = Path(archives.first().archive)
+    path = Path(archives.first().archive.removeprefix("file:"))
     whole = path.read_bytes()
     # Both kinds of damage are made up for the test.
     response = gzip.decompress(whole).split(b"\r\n\r\n\r\n")[1]
