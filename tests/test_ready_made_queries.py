@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import frame_of, tables
+from tests.support import assert_same_rows, frame_of, plan_of, rows_of, tables
+from threshfold.models import cox
 from threshfold.plans import evaluation, experiments, forecasting, images, profiling, retention, text, training, vectors
 from threshfold.sources.tables import read_table
 
@@ -37,3 +38,17 @@ def test_subword_tokens_decode_to_their_text(spark):
     covered = set("".join(encoded.decoded_text))
     spaced = ["".join(f" {word}" for word in body.split()) for body in bodies]
     assert encoded.decoded_text.tolist() == ["".join(filter(covered.__contains__, body)) for body in spaced]
+
+
+def test_term_weights_need_no_shuffle_by_key(spark):
+    assert "hashpartitioning" not in plan_of(text.tfidf_vectors(spark, tables("sf0.001")))
+
+
+def test_indicators_do_not_scan_the_bars_again(spark):
+    assert "FileScan" not in plan_of(forecasting.price_indicators(spark, tables("sf0.001")))
+
+
+def test_hazards_do_not_depend_on_where_their_moments_are_added(spark, monkeypatch):
+    narrow = rows_of(retention.cox_hazard_fit(spark, tables("sf0.001")))
+    monkeypatch.setattr(cox, "MAX_PARTIAL_NUMBERS", 0)
+    assert_same_rows(rows_of(retention.cox_hazard_fit(spark, tables("sf0.001"))), narrow)

@@ -24,6 +24,7 @@ from threshfold.operators.batches import moments_of, reduce_batches, reduce_by_k
 from threshfold.scratch import cached
 
 BORDERS = 1024
+MAX_PARTIAL_NUMBERS = 1 << 20
 GAP_ROWS = 1_000_000
 
 _EXACT_TIE_TERMS = 65_536
@@ -93,11 +94,21 @@ class _Likelihood:
         terms = -self._evaluate(rows, beta)
         return terms[0, 0], terms[0, 1:], terms[1:, 1:]
 
-    def _evaluate(self, rows: DataFrame, beta: np.ndarray) -> np.ndarray:
+    def _cell_moments(self, rows: DataFrame, beta: np.ndarray) -> dict[int, np.ndarray]:
+        """Each cell's ``_summaries``. With many covariates they are added up by cell on the executors."""
+
         def by_cell(batch: pa.RecordBatch) -> Iterator[tuple]:
             return self._summaries(batch, beta, self._cells(batch["duration"].to_numpy()))
 
-        cells = reduce_by_key(rows, by_cell, np.add, lambda _, moments: moments)
+        def add(ours: dict, theirs: dict) -> dict:
+            return {cell: ours.get(cell, 0) + theirs.get(cell, 0) for cell in ours.keys() | theirs.keys()}
+
+        if (2 * len(self.borders) + 1) * 3 * (len(beta) + 1) ** 2 > MAX_PARTIAL_NUMBERS:
+            return reduce_by_key(rows, by_cell, np.add, lambda _, moments: moments)
+        return reduce_batches(rows, lambda batch: dict(by_cell(batch)), add)
+
+    def _evaluate(self, rows: DataFrame, beta: np.ndarray) -> np.ndarray:
+        cells = self._cell_moments(rows, beta)
         total, later, gaps = np.zeros((len(beta) + 1,) * 2), 0.0, {}
         for cell in sorted(cells, reverse=True):
             ending, _, plain = cells[cell]
