@@ -8,9 +8,9 @@ from pyspark.ml import PipelineModel
 
 from tests.support import assert_same_rows, rows_of, tables
 from threshfold.frames import small_frame
-from threshfold.jobs.experiments import EXPERIMENT
+from threshfold.jobs.experiments import EXPERIMENT, EXPOSURE_SCHEMA
 from threshfold.models.classifiers import Decision, LinearMargins
-from threshfold.operators.experiments import first_stop
+from threshfold.operators.experiments import standing_decisions
 from threshfold.plans.experiments import WEEKLY_LOOKS, ab_sequential_peeks
 from threshfold.sources.tables import read_table
 from threshfold.streaming.drift import monitor_drift, read_monthly_drift
@@ -48,10 +48,32 @@ def test_decisions_equal_the_batch_replay(spark, folders):
     for wave in ("exposed_at >= '2024-03-15'", "exposed_at < '2024-03-25'"):
         exposures.where(wave).write.parquet(source, mode="append")
         monitor_experiments(spark, source, output, WEEKLY_LOOKS.start).awaitTermination()
-    expected = first_stop(ab_sequential_peeks(spark, tables("sf0.01")), EXPERIMENT)
+    expected = standing_decisions(ab_sequential_peeks(spark, tables("sf0.01")), EXPERIMENT)
     assert_same_rows(rows_of(read_decisions(spark, output)), rows_of(expected))
 
 
+def test_a_look_counts_once_any_experiment_reaches_its_last_day(spark, folders):
+    source, output = folders
+
+    def both_arms(experiment, effect, users):
+        arms = [(user, user % 2, user // 2 % 2) for user in users]
+        names, day = ("control", "treatment_1"), datetime(2024, 3, 5)
+        return [(user, experiment, names[arm], None, noise + arm * effect, day) for user, arm, noise in arms]
+
+    def decisions_after(wave):
+        small_frame(spark, wave, EXPOSURE_SCHEMA).write.parquet(source, mode="append")
+        monitor_experiments(spark, source, output, "2024-03-04").awaitTermination()
+        return sorted(read_decisions(spark, output).select("experiment_id", "peek_no", "decision").collect())
+
+    too_early = (1, 3, "control", None, 1.0, datetime(2024, 3, 9, 23, 59))
+    unusable = (2, 3, "control", None, math.nan, datetime(2024, 5, 1))
+    assert decisions_after([*both_arms(1, 0.0, range(4)), *both_arms(2, 0.0, range(4)), too_early, unusable]) == []
+    eve_of_the_end = (3, 3, "control", None, 1.0, datetime(2024, 4, 6, 23, 59))
+    assert decisions_after([eve_of_the_end]) == [(1, 4, "continue"), (2, 4, "continue")]
+    the_end, late = (4, 3, "control", None, 1.0, datetime(2024, 4, 7)), both_arms(2, 9.0, range(4, 200))
+    assert decisions_after([the_end, *late]) == [(1, 5, "stop_for_futility"), (2, 1, "stop_for_effect")]
+
+
 def test_drift_keeps_its_first_baseline_and_counts_late_rows(spark, folders):
     source, output = folders
     schema = "day string, rain string, snow string"

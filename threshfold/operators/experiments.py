@@ -61,6 +61,10 @@ class PeekSchedule:
         z = round(NormalDist().inv_cdf(1 - self.alpha / 2), 6)
         return [min(self.alpha, 2 * normal_cdf(-z * math.sqrt(self.peeks / k))) for k in range(1, self.peeks + 1)]
 
+    def peeks_due(self, day: int) -> int:
+        """How many looks have reached their last day by ``day``, which counts from 0 at ``start``."""
+        return max(0, min(self.peeks, (day + 1) // self.period_days))
+
 
 def with_arms(
     exposures: DataFrame, variant: str = "variant_name", control: str = "control", treatment: str | None = None
@@ -174,7 +178,10 @@ def cuped_effect(df: DataFrame, covariate: str, by: Sequence[str], z: float = IN
 
 
 def peek_moments(df: DataFrame, time: str, by: Sequence[str], schedule: PeekSchedule) -> DataFrame:
-    """One row per experiment with the array ``peeks`` of arm moments. It also runs as a streaming aggregate."""
+    """One row per experiment with the array ``peeks`` of arm moments. It also runs as a streaming aggregate.
+
+    ``last_day`` is the day of its latest row, counted from 0 at the schedule's start.
+    """
     start = F.lit(schedule.start).cast(df.schema[time].dataType)
     timed = df.withColumn("_day", F.datediff(F.col(time), start))
     peeks = []
@@ -185,7 +192,7 @@ def peek_moments(df: DataFrame, time: str, by: Sequence[str], schedule: PeekSche
             for arm, condition in _ARMS.items()
         ]
         peeks.append(f"named_struct('peek_no', {peek}, {', '.join(fields)})")
-    return timed.groupBy(*by).agg(F.expr(f"array({', '.join(peeks)}) AS peeks"))
+    return timed.groupBy(*by).agg(F.expr(f"array({', '.join(peeks)}) AS peeks"), F.max("_day").alias("last_day"))
 
 
 def sequential_decisions(moments: DataFrame, by: Sequence[str], schedule: PeekSchedule) -> DataFrame:
@@ -240,11 +247,12 @@ def _with_decisions(looks: DataFrame, schedule: PeekSchedule) -> DataFrame:
     )
 
 
-def first_stop(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each experiment's earliest look that says to stop."""
-    stops = decisions.where("decision != 'continue'")
+def standing_decisions(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each experiment's earliest look that stops for an effect, or else its latest look."""
     look = F.struct(*[name for name in decisions.columns if name not in by])
-    return stops.groupBy(*by).agg(F.min_by(look, "peek_no").alias("_look")).select(*by, "_look.*")
+    first_effect = F.min_by(look, F.expr("if(decision = 'stop_for_effect', peek_no, NULL)"))
+    standing = F.coalesce(first_effect, F.max_by(look, "peek_no"))
+    return decisions.groupBy(*by).agg(standing.alias("_look")).select(*by, "_look.*")
 
 
 def beta_posteriors(df: DataFrame, by: Sequence[str], prior: tuple[float, float] = (1, 1)) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threshfold.jobs.experiments import EXPERIMENT, EXPOSURE_SCHEMA
-from threshfold.operators.experiments import PeekSchedule, first_stop, peek_moments, sequential_decisions, with_arms
+from threshfold.operators.experiments import (
+    PeekSchedule,
+    peek_moments,
+    sequential_decisions,
+    standing_decisions,
+    with_arms,
+)
+from threshfold.scratch import cached
 from threshfold.sources.keyed_table import KeyedTable, hash_section
 from threshfold.streaming.arrivals import read_arrivals, start_stream
 
@@ -21,7 +28,10 @@ def monitor_experiments(
     period_days: int = 7,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert, per experiment, its first look that crosses the boundary, or else its last look as it stands.
+    """Upsert, per experiment, its first due look that crosses the boundary, or else its latest due look.
+
+    A look is due once an exposure of any experiment is dated on its last day or later. So an experiment without an
+    effect reads ``continue`` until the final look is due, and moves on to the next look even without new rows.
 
     The state holds the users already counted and a few moments per arm and look. There is no watermark:
     a late exposure counts towards the look that it belongs to, and may revise an earlier decision.
@@ -30,11 +40,14 @@ def monitor_experiments(
     fresh = with_arms(read_arrivals(spark, source, EXPOSURE_SCHEMA)).dropDuplicates([*EXPERIMENT, "user_id"])
 
     def upsert(moments: DataFrame, batch_id: int) -> None:
-        decisions = first_stop(sequential_decisions(moments, EXPERIMENT, schedule), EXPERIMENT)
-        _decisions(moments.sparkSession, output).upsert(decisions.withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    changes = peek_moments(fresh, "exposed_at", EXPERIMENT, schedule).writeStream.outputMode("update")
-    return start_stream(changes.foreachBatch(upsert), output, every)
+        with cached(moments):
+            today = moments.selectExpr("nvl(max(last_day), -1)").first()[0]
+            looks = sequential_decisions(moments, EXPERIMENT, schedule).where(f"peek_no <= {schedule.peeks_due(today)}")
+            decisions = standing_decisions(looks, EXPERIMENT).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            _decisions(moments.sparkSession, output).upsert(decisions)
+
+    summaries = peek_moments(fresh, "exposed_at", EXPERIMENT, schedule).writeStream.outputMode("complete")
+    return start_stream(summaries.foreachBatch(upsert), output, every)
 
 
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
