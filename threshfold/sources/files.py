@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from typing import Any
 from urllib.parse import quote
 
@@ -28,6 +29,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """``matching`` from the last path to the first. Each is fetched from the JVM only when it is asked for."""
+    system, location = _resolve(spark, pattern)
+    return (status.getPath().toString() for status in reversed(system.globStatus(location) or []))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system spelled out, so that it means the same place on every executor."""
     system, location = _resolve(spark, path)

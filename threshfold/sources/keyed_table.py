@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threshfold.frames import records, small_frame
 from threshfold.operators.cleaning import latest_per_key
 from threshfold.scratch import cached
-from threshfold.sources.runs import Run, complete_runs, latest_run, new_run
+from threshfold.sources.runs import Run, complete_runs, find_latest_run, latest_run, new_run
 
 _SECTION = "table_section"
 
@@ -31,12 +31,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table."""
-        earlier = complete_runs(self.spark, self.folder)
-        holders = earlier[-1].report("sections") if earlier else {}
+        earlier = find_latest_run(self.spark, self.folder)
+        holders = earlier.report("sections") if earlier else {}
         with cached(rows):
             touched = [str(row[_SECTION]) for row in records(rows.select(self._section()).distinct())]
             stored = {section: holders[section] for section in touched if section in holders}
-            merged = rows.unionByName(self._read(earlier[-1], stored)) if stored else rows
+            merged = rows.unionByName(self._read(earlier, stored)) if stored else rows
             merged = latest_per_key(merged, self.key, [self.version]).select("*", self._section())
             with new_run(self.spark, self.folder) as run:
                 run.write_table("rows", merged.repartitionByRange(_SECTION, *self.key), partition_by=[_SECTION])

@@ -76,8 +76,8 @@ class Run:
 @contextmanager
 def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """Open the next run under ``output``, and publish it if the block ends without an error."""
-    numbers = [int(path.rsplit("-", 2)[1]) for path in files.matching(spark, f"{output}/run-[0-9]*-*")]
-    run = Run(spark, f"{output}/run-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
+    last = next((int(folder.rsplit("-", 2)[1]) for folder in _newest_first(spark, output)), 0)
+    run = Run(spark, f"{output}/run-{last + 1:08d}-{uuid.uuid4().hex[:8]}")
     yield run
     files.write_bytes(spark, run.path(COMPLETE_MARKER), b"")
 
@@ -88,9 +88,19 @@ def complete_runs(spark: SparkSession, output: str) -> list[Run]:
     return [Run(spark, marker.rsplit("/", 1)[0]) for marker in markers]
 
 
+def find_latest_run(spark: SparkSession, output: str) -> Run | None:
+    """The newest published run under ``output``, if any. The folders of older runs are not opened."""
+    runs = (Run(spark, folder) for folder in _newest_first(spark, output))
+    return next((run for run in runs if files.exists(spark, run.path(COMPLETE_MARKER))), None)
+
+
 def latest_run(spark: SparkSession, output: str) -> Run:
-    """The newest published run under ``output``."""
-    runs = complete_runs(spark, output)
-    if not runs:
+    """The newest published run under ``output``; raises ``FileNotFoundError`` if there is none."""
+    run = find_latest_run(spark, output)
+    if run is None:
         raise FileNotFoundError(f"No complete run under {output}")
-    return runs[-1]
+    return run
+
+
+def _newest_first(spark: SparkSession, output: str) -> Iterator[str]:
+    return files.matching_backwards(spark, f"{output}/run-[0-9]*-*")
