@@ -66,9 +66,10 @@ def test_verification_curves_match_all_pairs(spark, random):
     upper = np.triu_indices(1500, 1)
     same = (identity[:, None] == identity)[upper]
     genuine, impostor = (cosines[upper][kind, None] >= np.array(embeddings.THRESHOLDS) for kind in (same, ~same))
-    exact = frame_of(embeddings.verification_curve(df, piece_rows=400), "step_no")
-    assert exact.true_accepts.tolist() == genuine.sum(axis=0).tolist()
-    assert exact.false_accepts.tolist() == impostor.sum(axis=0).tolist()
+    for max_bytes in (0, 1 << 20):
+        exact = frame_of(embeddings.verification_curve(df, piece_rows=400, max_bytes=max_bytes), "step_no")
+        assert exact.true_accepts.tolist() == genuine.sum(axis=0).tolist()
+        assert exact.false_accepts.tolist() == impostor.sum(axis=0).tolist()
     sampled = frame_of(embeddings.sampled_verification_curve(df, block_rows=300), "step_no")
     assert (sampled.n_genuine[0], sampled.n_impostor[0]) == (len(genuine), len(impostor))
     np.testing.assert_allclose(sampled.tpr, exact.tpr, atol=0.01)

@@ -5,7 +5,7 @@ handles as dense matrices. A tile returns only its reduction, such as the best m
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,28 @@ def tile_sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(is_low), tile.filter(pc.invert(is_low))
 
 
+def reduce_broadcast_tiles(
+    df: DataFrame, pieces: int, reduction: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``reduction`` to the sides of every tile within ``df``, without a shuffle.
+
+    ``df`` is broadcast, so the caller must have measured it. A piece that meets itself is the same object twice.
+    """
+    spark, n_tiles = df.sparkSession, pieces * (pieces + 1) // 2
+    shared = spark.sparkContext.broadcast(df.toArrow())
+
+    def piece(number: int) -> pa.Table:
+        return shared.value.take(np.arange(number, shared.value.num_rows, pieces))
+
+    def reduce_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile_no in (tile_no for batch in batches for tile_no in batch["id"].to_pylist()):
+            high = (math.isqrt(8 * tile_no + 1) - 1) // 2
+            low, right = tile_no - high * (high + 1) // 2, piece(high)
+            yield from reduction(right if low == high else piece(low), right).to_batches()
+
+    return spark.range(0, n_tiles, numPartitions=task_count(df, n_tiles)).mapInArrow(reduce_tiles, schema)
+
+
 def product_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """``left @ right.T``, a few rows at a time so that it stays in cache."""
     step = max(32, _CHUNK_CELLS // len(right))
