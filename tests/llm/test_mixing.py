@@ -1,14 +1,16 @@
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import odd_documents
-from tests.support import rows_of, tables
+from tests.support import frame_of, rows_of, tables
 from threshfold.frames import small_frame
-from threshfold.llm import mixing
+from threshfold.llm import mixing, pfair
 from threshfold.llm.queries import pfair_mix
 from threshfold.llm.shuffles import stored
 
@@ -33,12 +35,25 @@ def flat_rows(schedule):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(sum))
 def test_no_source_is_ever_a_block_from_its_share(tickets):
-    sources = [source for source, _ in mixing.earliest_deadline_first(tickets)]
-    assert largest_lag(sources * 2, dict(enumerate(tickets))) < 1
+    sources = [source for _, source, *_ in pfair.earliest_deadline_first(tickets, range(2 * sum(tickets)))]
+    assert largest_lag(sources, dict(enumerate(tickets))) < 1
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(st.integers(0, 5) | st.integers(0, 300), min_size=1, max_size=12).filter(sum),
+    st.lists(st.integers(0, 600), max_size=12),
+)
+def test_frames_give_the_same_schedule_as_one_run(tickets, cuts):
+    blocks, waiting = [], []
+    for frame in (range(*ends) for ends in pairwise([0, *sorted(cuts), 600])):
+        blocks += pfair.earliest_deadline_first(tickets, frame, waiting)
+        waiting = pfair.waiting_after(waiting, pfair.frame_steps(tickets, frame))
+    assert blocks == list(pfair.earliest_deadline_first(tickets, range(600)))
 
 
 def test_schedule_and_weights_by_hand():
-    assert [source for source, _ in mixing.earliest_deadline_first([3, 2, 1])] == [0, 1, 0, 1, 0, 2]
+    assert [source for _, source, *_ in pfair.earliest_deadline_first([3, 2, 1], range(6))] == [0, 1, 0, 1, 0, 2]
     assert mixing.whole_tickets([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert mixing.tempered_weights({"a": 256, "b": 43, "c": 1}, max_epochs=2) == {"a": 160, "b": 66, "c": 2}
     with pytest.raises(ValueError):
@@ -58,6 +73,21 @@ def test_mix_follows_the_weights_at_every_prefix(spark, many_bands, block_rows,
     assert {row["doc_id"] for row in rows} == set(range(1170))
 
 
+def test_a_tiny_source_keeps_its_share_of_a_long_mix(spark):
+    sizes = {"web": 100_003, "books": 30_011, "letters": 1}
+    mixed = mixing.schedule_mix(corpus(spark, **sizes), sizes).select("row.source", "slot")
+    mixed, total = frame_of(mixed, "slot"), sum(sizes.values())
+    assert mixed.slot.tolist() == list(range(total))
+    for name, size in sizes.items():
+        assert ((mixed.source == name).cumsum() * total - (mixed.slot + 1) * size).abs().max() < total
+
+
+def test_whole_rows_are_shuffled_once(spark, capsys):
+    mixing.schedule_mix(corpus(spark, web=30, books=10), {"web": 2, "books": 1}).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_order_does_not_depend_on_partitions(spark):
     docs, weights = corpus(spark, web=300, books=100), {"web": 2, "books": 1}
     one, other = (rows_of(mixing.in_mix_order(mixing.schedule_mix(df, weights))) for df in (docs, docs.repartition(7)))

@@ -1,39 +1,34 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
-Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Giving each slot to the released block with the earliest deadline meets every deadline, so
-in every prefix of the mix each source is less than one block away from its share (Baruah et al., 1996).
-
-With rational weights that schedule repeats. One period is worked out from the weights alone, and every document
-then finds its slots from its rank within its source.
+In every prefix of the mix each source is less than one block away from its share; ``pfair`` tells how. The weights
+are used exactly as given, at every size. Documents are ranked within their sources and matched to the slots by their
+keys alone, and the whole rows are shuffled once to meet the result.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshfold.frames import records, require_columns, small_frame
-from threshfold.functions.columns import constant
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
-from threshfold.llm.shuffles import PIECES_PER_PARTITION, hash_band, shuffle_partitions, with_rank
+from threshfold.llm.pfair import slot_table
+from threshfold.llm.shuffles import PIECES_PER_PARTITION, hash_band, shuffle_partitions, stored, with_rank
 
-MAX_PERIOD = 100_000
+MAX_SOURCES = 100_000
 Source = str | None
 
-_SOURCE_SCHEMA = "name string, source_no int, tickets long, n_blocks long, n_drawn long, n_bands long, first long"
+_SOURCE_SCHEMA = "name string, source_no long, weight double, n_blocks long, n_bands long"
 
 
 def source_sizes(docs: DataFrame) -> dict[Source, int]:
-    """Rows per source; null is a source of its own. Raises beyond ``MAX_PERIOD`` sources."""
+    """Rows per source; null is a source of its own. Raises beyond ``MAX_SOURCES`` sources."""
     require_columns(docs, ["source"])
     counts = docs.groupBy(F.col("source").cast("string").alias("name")).count()
-    return {row["name"]: row["count"] for row in records(counts, MAX_PERIOD)}
+    return {row["name"]: row["count"] for row in records(counts, MAX_SOURCES)}
 
 
 def tempered_weights(
@@ -50,27 +45,14 @@ def tempered_weights(
 
 
 def whole_tickets(weights: Sequence[float]) -> list[int]:
-    """Each weight's slots in one period: exact if that takes at most ``MAX_PERIOD`` slots, else rounded down."""
+    """The smallest whole numbers in the proportions of ``weights``, each read as the decimal that it prints as."""
     if any(not 0 <= weight < math.inf for weight in weights):
         raise ValueError("Weights must be finite and not negative")
-    exact = [Fraction(weight).limit_denominator(10**9) for weight in weights]
+    exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
-
-
-def earliest_deadline_first(tickets: Sequence[int]) -> list[tuple[int, int]]:
-    """The (source, block) in each slot of one period. Equal deadlines go to the earlier source."""
-    period, ready, schedule = sum(tickets), [], []
-    releases = defaultdict(list, {0: [(source, 0) for source, share in enumerate(tickets) if share]})
-    for slot in range(period):
-        for source, block in releases.pop(slot, []):
-            heapq.heappush(ready, (-(-(block + 1) * period // tickets[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        schedule.append((source, block))
-        releases[max(slot + 1, (block + 1) * period // tickets[source])].append((source, block + 1))
-    return schedule
+    period = math.lcm(*(share.denominator for share in shares))
+    return [int(share * period) for share in shares]
 
 
 def schedule_mix(
@@ -99,39 +81,34 @@ def schedule_mix(
         raise ValueError("block_rows and max_epochs must be at least 1")
     sizes = dict(sorted(source_sizes(docs).items(), key=lambda item: (item[0] is None, item[0])))
     tickets = whole_tickets([weights.get(name, 0) for name in sizes])
-    schedule = earliest_deadline_first(tickets)
+    spark, n_tasks, period = docs.sparkSession, shuffle_partitions(docs), sum(tickets) or 1
     blocks = [-(-size // block_rows) for size in sizes.values()]
-    drawn = _blocks_drawn(schedule, tickets, [n * max_epochs for n in blocks])
-    band_rows = max(1, sum(sizes.values()) // (PIECES_PER_PARTITION * shuffle_partitions(docs)))
+    band_rows = max(1, sum(sizes.values()) // (PIECES_PER_PARTITION * n_tasks))
     bands = [-(-size // band_rows) for size in sizes.values()]
+    facts = zip(sizes, range(len(sizes)), [share / period for share in tickets], blocks, bands)
+    sources = F.broadcast(small_frame(spark, facts, _SOURCE_SCHEMA))
+
+    # By this slot a block is due that its source does not have.
+    horizon = min((-(-(n * max_epochs + 1) * period // share) for n, share in zip(blocks, tickets) if share), default=0)
+    slots = stored(slot_table(spark, tickets, horizon, n_tasks), "slots")
+    uses = slots.join(sources, "source_no").selectExpr(
+        *slots.columns, "block_no div n_blocks AS epoch", "block_no % n_blocks AS block"
+    )
+    n_slots = uses.where(F.col("epoch") >= max_epochs).selectExpr("nvl(min(slot), 0)").first()[0]
 
-    spark, period = docs.sparkSession, max(len(schedule), 1)
-    facts = zip(sizes, range(len(sizes)), tickets, blocks, drawn, bands, accumulate(tickets, initial=0))
-    sources = small_frame(spark, facts, _SOURCE_SCHEMA)
-    # The slots of one period, listed source by source; a source's own start at its index ``first``.
-    phases = constant(sorted(range(len(schedule)), key=schedule.__getitem__), "array<int>")
     rows = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string"), seeded_hash(["doc_id"], seed, "mix").alias("draw")
     )
-    rows = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    ranked = with_rank(rows, "source_no", hash_band(F.col("draw"), F.col("n_bands")), ["draw"], "rank")
-
-    n_uses = F.expr(f"(n_drawn - rank div {block_rows} + n_blocks - 1) div n_blocks")
-    uses = ranked.withColumn("epoch", F.explode_outer(F.when(n_uses > 0, F.sequence(F.lit(0), n_uses - 1))))
-    uses = uses.withColumn("block_no", F.expr(f"epoch * n_blocks + rank div {block_rows}"))
-    placed = uses.withColumn("phase", F.get(phases, F.expr("int(first + try_mod(block_no, tickets))")))
-    slot = f"(block_no div nullif(tickets, 0)) * {period} + phase"
-    return placed.selectExpr(
-        "row",
-        f"tickets / {period} AS weight",
-        "epoch",
-        "block_no",
-        f"block_no * {period} div nullif(tickets, 0) AS release",
-        f"((block_no + 1) * {period} + tickets - 1) div nullif(tickets, 0) AS deadline",
-        f"{slot} AS slot",
-        f"({slot}) * {block_rows} + rank % {block_rows} AS position",
-        f"{sum(drawn)}L AS n_slots",
-    )
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    keys = rows.select("source_no", "draw", "n_bands")
+    ranked = with_rank(keys, "source_no", hash_band(F.col("draw"), F.col("n_bands")), ["draw"], "rank")
+    ranked = _with_tie_numbers(ranked, n_tasks).withColumn("block", F.expr(f"rank div {block_rows}"))
+    places = ranked.join(uses.where(F.col("slot") < n_slots).hint("merge"), ["source_no", "block"], "left")
+    places = places.repartitionById(n_tasks, "task").hint("shuffle_hash")
+    placed = _with_tie_numbers(rows, n_tasks).join(places, ["task", "source_no", "draw", "tie_no"])
+    schedule = ["weight", "epoch", "block_no", "release", "deadline", "slot"]
+    position = f"slot * {block_rows} + rank % {block_rows} AS position"
+    return placed.selectExpr("row", *schedule, position, f"{n_slots}L AS n_slots")
 
 
 def in_mix_order(schedule: DataFrame) -> DataFrame:
@@ -161,16 +138,8 @@ def with_stored_position(docs: DataFrame) -> DataFrame:
     return placed.drop("_split", "_serial", "_shift")
 
 
-def _blocks_drawn(schedule: Sequence[tuple[int, int]], tickets: Sequence[int], supply: Sequence[int]) -> list[int]:
-    """How many blocks each source gives before the first slot whose source has none left."""
-    period = max(len(schedule), 1)
-    unfilled = [
-        supply[source] // tickets[source] * period + phase
-        for phase, (source, block) in enumerate(schedule)
-        if block == supply[source] % tickets[source]
-    ]
-    periods, rest = divmod(min(unfilled, default=0), period)
-    drawn = [share * periods for share in tickets]
-    for source, _ in schedule[:rest]:
-        drawn[source] += 1
-    return drawn
+def _with_tie_numbers(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Deal rows to a ``task`` by their draw, and tell those that share source and draw apart by ``tie_no``."""
+    dealt = rows.withColumn("task", F.pmod("draw", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+    ties = Window.partitionBy("task", "source_no", "draw").orderBy("draw")
+    return dealt.withColumn("tie_no", F.row_number().over(ties))
