@@ -57,6 +57,15 @@ def test_references_hold_each_languages_common_words(references):
         assert sum(reference.word_shares[: len(planted)]) == pytest.approx(0.35, abs=0.03)
 
 
+def test_the_smallest_of_hundreds_of_languages_is_judged_too(spark):
+    rows = [(i, prose(i, 1100), f"dialect{i}", "web") for i in range(300)] + [(300, prose(0, 1000, "de"), "de", "web")]
+    references = fit_references(small_frame(spark, rows, SCHEMA))
+    texts = [prose(1, lang="de"), prose(2, lang="de").upper()]
+    docs = small_frame(spark, [(i, text, "de", "web") for i, text in enumerate(texts)], SCHEMA)
+    verdicts = judge_quality(docs, references).select("doc_id", "quality.reference_lang", "quality.reason")
+    assert len(references) == 301 and sorted(verdicts.collect()) == [(0, "de", None), (1, "de", "characters")]
+
+
 def test_reasons_and_length_guards(spark, references):
     keywords = [word for word in prose(3, 600).split() if len(word) > 5]
     cases = [

@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshfold.frames import require_columns, spread
+from threshfold.frames import records, require_columns, spread
 from threshfold.llm.shuffles import stored
 from threshfold.llm.texts import Texts, Words, owners, slices, valid_text
 from threshfold.operators.ordering import top_per_group
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# More than ISO 639-3 has codes, so a column that exceeds it does not hold languages.
+MAX_LANGUAGES = 10_000
 SYMBOLS = "#*$%&|<>"
 # Stripped from both ends of a word before it is looked up among the common words.
 WORD_PUNCTUATION = ".,;:!?\"'()«»“”„‘’¿¡"
@@ -30,6 +32,7 @@ COMMON_WORD = r"^[\p{L}\p{M}]{1,5}$"
 CHARACTER_CLASSES = ("lower", "upper", "caseless", "digit", "space", "punctuation", "symbol", "other")
 _CLASS_OF_CATEGORY = {"Ll": "lower", "Lu": "upper", "L": "caseless", "M": "caseless", "N": "digit", "P": "punctuation"}
 _SHARE_LEVELS = 1000
+_REFERENCES_AT_ONCE = 16
 
 VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -60,21 +63,19 @@ class DivergenceLimits:
     min_words: int = 80
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 1000, max_languages: int = 256
-) -> list[LanguageReference]:
+def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> list[LanguageReference]:
     """Learn a reference per ``lang`` from all documents that pass the basic rules.
 
     Character shares are medians over documents, so a minority of junk does not move them. Common words are the
-    most frequent ones of up to five letters. Only the ``max_languages`` largest languages with at least
-    ``min_words`` words get a reference. Documents without a language count only if no language has one.
+    most frequent ones of up to five letters. Every language with at least ``min_words`` words gets a reference, and
+    more than ``MAX_LANGUAGES`` of them raise. Documents without a language count only if no language has one.
     """
     require_columns(docs, ["text", "lang"])
     texts = spread(docs).select(valid_text().alias("text"), F.col("lang").cast("string"))
     tallies = texts.mapInArrow(_tally, "lang string, kind string, item string, level long, n long")
     counts = stored(tallies.groupBy("lang", "kind", "item", "level").agg(F.sum("n").alias("n")), "language-counts")
     sizes = counts.where((F.col("kind") == "total") & (F.col("n") >= min_words)).orderBy(F.desc("n"), "lang")
-    totals = {row.lang: row.n for row in sizes.limit(max_languages).collect()}
+    totals = {row["lang"]: row["n"] for row in records(sizes, MAX_LANGUAGES)}
     totals = {lang: n for lang, n in totals.items() if lang is not None} or totals
     counts = counts.where(F.col("lang").isNull() if None in totals else F.col("lang").isin(list(totals)))
 
@@ -232,15 +233,24 @@ def _count_duplicate_lines(text: bytes) -> int:
 
 def _nearest(measures: _Measures, references: Sequence[LanguageReference]) -> tuple[np.ndarray, ...]:
     """Per text, the number of the nearest reference and the character and word distances to it."""
+    nearest, least = np.zeros(len(measures.n_words), np.int64), np.full((2, len(measures.n_words)), np.inf)
+    for first in range(0, len(references), _REFERENCES_AT_ONCE):
+        some = references[first : first + _REFERENCES_AT_ONCE]
+        for number, distances in enumerate(_distances(measures, some), first):
+            is_nearer = distances.sum(axis=0) < least.sum(axis=0)
+            nearest[is_nearer], least[:, is_nearer] = number, distances[:, is_nearer]
+    return nearest, *least
+
+
+def _distances(measures: _Measures, references: Sequence[LanguageReference]) -> Iterator[np.ndarray]:
+    """For each reference, every text's character and word distances. The words are counted once for them all."""
     columns = {word: i for i, word in enumerate(dict.fromkeys(w for r in references for w in r.common_words))}
-    counts, distances = measures.word_counts(list(columns)), []
+    counts = measures.word_counts(list(columns))
     for reference in references:
         common = counts[:, [columns[word] for word in reference.common_words]]
         words = np.column_stack([common, measures.n_words - common.sum(axis=1)])
         by_class = jensen_shannon_distance(measures.classes, reference.class_shares)
-        distances.append([by_class, jensen_shannon_distance(words, reference.word_shares)])
-    nearest = np.sum(distances, axis=1).argmin(axis=0)
-    return nearest, *np.array(distances)[nearest, :, np.arange(len(nearest))].T
+        yield np.stack([by_class, jensen_shannon_distance(words, reference.word_shares)])
 
 
 def _is_far(distance: np.ndarray, limit: float, bins: np.ndarray | int, n: np.ndarray, min_n: int) -> np.ndarray:
