@@ -92,6 +92,19 @@ def test_only_the_key_reverses_a_long_text(spark, pseudonyms):
     assert hidden(spark, [text(pseudonyms)], "another key", reverse=True)[0]["text"] != text(VALUES)
 
 
+def test_a_neighbour_does_not_keep_a_value_from_being_hidden(spark):
+    neighbours = [
+        ("ES91 2100 0418 4502 0005 1332", "BIC"),
+        ("BE68 5390 0754 7034", "2024-02-29"),
+        ("+44 20 7946 0958", "2024-02-29"),
+        ("12/2027", "4111 1111 1111 1111"),
+    ]
+    texts = list(map(" ".join, neighbours))
+    together = [row["text"] for row in hidden(spark, texts)]
+    assert together == [row["text"].replace("; ", " ") for row in hidden(spark, list(map("; ".join, neighbours)))]
+    assert not set(together) & set(texts) and [row["text"] for row in hidden(spark, together, reverse=True)] == texts
+
+
 def test_look_alikes_and_unwanted_kinds_stay(spark):
     assert hidden(spark, LOOK_ALIKES) == [{"text": text, "kinds": []} for text in LOOK_ALIKES]
     assert [row["text"] for row in hidden(spark, VALUES["date"], kinds=["card"])] == VALUES["date"]

@@ -29,6 +29,15 @@ DATE_FORMS = {
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
 }
+# Countries whose IBAN ends on a full group of four, by its length (ISO 13616 registry).
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+MAX_PHONE_DIGITS = 15
 DIGITS, HEX_DIGITS, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 
 # Takes digits and their radices, both arrays of integers, and gives the permuted digits.
@@ -132,7 +141,7 @@ def _phone(value: Column, permute: Permutation) -> Column:
         return F.concat(code, _permute_characters(F.substr(value, F.length(code) + 1), permute, DIGITS))
 
     code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=\D)|\d)", 0)
-    return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), _let(code, after))
+    return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, MAX_PHONE_DIGITS), _let(code, after))
 
 
 def _social_security_number(value: Column, permute: Permutation) -> Column:
@@ -203,18 +212,28 @@ class Format:
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
+# A value that took in its neighbour, such as "BIC", a year or a date, would fail validation and stay in the clear.
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{countries})\d\d" + r" [A-Z\d]{4}" * (length // 4 - 1) for length, countries in FULL_GROUP_IBANS.items()
+)
+_NO_EXPIRY_YEAR = r"(?!(?<=\d/)\d{4}(?: \d{4}){4})"
+_NO_EXCESS_DIGIT = r"(?<!" + r"\d[ .()-]{0,2}" * MAX_PHONE_DIGITS + r"\d)"
 FORMATS = (
     Format("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,4})?)", _iban),
+    Format("iban", _FULL_GROUP_IBAN + r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,4})?)", _iban),
     Format("secret", r"[0-9a-fA-F]{32,128}", _hex_secret),
-    Format("card", r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format(
+        "card",
+        r"\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|" + _NO_EXPIRY_YEAR + r"\d{4}(?: \d{4}){3}",
+        _card,
+    ),
     Format("date", "|".join(DATE_FORMS), _date),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
     Format(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 \d{3} \d{3} \d{4}"
-        r"|\+\d{8,15}|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}",
+        r"|\+\d{8,15}|\+\d{1,3}(?: \(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}" + _NO_EXCESS_DIGIT,
         _phone,
     ),
 )
