@@ -58,16 +58,20 @@ def psi_label(psi: Column) -> Column:
     return F.when(psi < MODERATE_PSI, "no_drift").when(psi < SEVERE_PSI, "moderate_drift").otherwise("severe_drift")
 
 
-def categorical_psi(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The index with one bin per value, for groups that have values on both sides."""
+def categorical_psi(counts: DataFrame, by: Sequence[str], max_groups: int | None = None) -> DataFrame:
+    """The index with one bin per value, for groups that have values on both sides.
+
+    A known bound ``max_groups`` on the number of groups only saves work.
+    """
     totals = counts.groupBy(*by).agg(*[F.sum(side).alias(f"{side}_total") for side in _SIDES])
-    return _sum_bins(attach(counts, totals, by).where("n_baseline_total > 0 AND n_current_total > 0"), by)
+    with_totals = attach(counts, totals, by, max_keys=max_groups)
+    return _sum_bins(with_totals.where("n_baseline_total > 0 AND n_current_total > 0"), by)
 
 
-def numeric_psi(ranked: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+def numeric_psi(ranked: DataFrame, by: Sequence[str], bins: int = 10, max_groups: int | None = None) -> DataFrame:
     """The index over left-closed bins cut at the baseline's exact quantiles, from ``rank_counts``."""
     cuts = [ranked_quantile("value", "n_baseline", share) for share in equal_steps(bins)]
-    binned = attach(ranked, ranked.groupBy(*by).agg(F.array(*cuts).alias("edges")), by)
+    binned = attach(ranked, ranked.groupBy(*by).agg(F.array(*cuts).alias("edges")), by, max_keys=max_groups)
     per_bin = binned.groupBy(*by, "n_baseline_total", "n_current_total", bin_number(F.col("value"), F.col("edges")))
     return _sum_bins(per_bin.agg(*[F.sum(side).alias(side) for side in _SIDES]), by)
 
@@ -107,11 +111,12 @@ def drift_report(current: DataFrame, baseline: DataFrame, bins: int = 10) -> Dat
 
     def ordered_measures() -> DataFrame:
         ranked = checkpoint(rank_counts(paired_counts(comparable, F.expr(_MEASURE), is_current, by, "n"), by))
-        return numeric_psi(ranked, by, bins).join(kolmogorov_smirnov(ranked, by).select(*by, "ks_stat"), by)
+        gaps = kolmogorov_smirnov(ranked, by).select(*by, "ks_stat")
+        return numeric_psi(ranked, by, bins, len(shared)).join(gaps, by)
 
     def unordered_measures() -> DataFrame:
         categories = comparable.where("column_type IN ('categorical', 'boolean')")
-        return categorical_psi(paired_counts(categories, F.col("value"), is_current, by, "n"), by)
+        return categorical_psi(paired_counts(categories, F.col("value"), is_current, by, "n"), by, len(shared))
 
     ordered, unordered = run_together(spark, [ordered_measures, unordered_measures])
     graded = columns.join(ordered.unionByName(unordered, allowMissingColumns=True), by, "left")

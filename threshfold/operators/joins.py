@@ -10,6 +10,7 @@ from threshfold.functions.columns import as_column
 from threshfold.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
+FEW_KEYS = 10_000
 HOT_KEYS = 1000
 SALTS = 256
 _ROW_OVERHEAD_BYTES = 32
@@ -31,8 +32,16 @@ def _variable_bytes(field: T.StructField) -> Column:
     return F.lit(0) if isinstance(kind, T.AtomicType) else F.octet_length(value.cast("string"))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Compute ``lookup`` once and add its columns to ``rows``; see ``attach_stored``."""
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_keys: int | None = None
+) -> DataFrame:
+    """Compute ``lookup`` once and add its columns to ``rows``; see ``attach_stored``.
+
+    A caller may know that the lookup has a few numbers for each of at most ``max_keys`` keys, such as a table's
+    column names. Up to ``FEW_KEYS`` it is then broadcast without being stored or measured.
+    """
+    if on and max_keys is not None and max_keys <= FEW_KEYS:
+        return _with_key(rows, on).join(F.broadcast(_with_key(lookup, on).drop(*on)), "_key", how).drop("_key")
     return attach_stored(rows, checkpoint(lookup) if on else lookup, on, how)
 
 
@@ -50,11 +59,15 @@ def attach_stored(
         values = F.from_json(F.lit(document[0] if document else "{}"), lookup.schema)
         return rows.withColumns({name: values[name] for name in lookup.columns})
     is_small = fits_in_memory(lookup, max_bytes)
-    rows, lookup = rows.withColumn("_key", F.struct(*on)), lookup.withColumn("_key", F.struct(*on)).drop(*on)
+    rows, lookup = _with_key(rows, on), _with_key(lookup, on).drop(*on)
     joined = rows.join(F.broadcast(lookup), "_key", how) if is_small else _salted_join(rows, lookup, how)
     return joined.drop("_key")
 
 
+def _with_key(df: DataFrame, on: Sequence[str]) -> DataFrame:
+    return df.withColumn("_key", F.struct(*on))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
     """A key's rows are spread by a hash of their content, and equal rows by the partition that they come from."""
     frequent = rows.groupBy("_key").count().orderBy(F.desc("count"), "_key").limit(HOT_KEYS)
