@@ -28,3 +28,20 @@ def test_command_publishes_a_row_per_document(spark, tmp_path, command):
     arguments = command.format(docs=tmp_path / "docs", key=tmp_path / "key", ranks=default_rank_file()).split()
     assert main([*arguments, "--output", f"{tmp_path}/new output"], JOBS) == 0
     assert latest_run(spark, f"{tmp_path}/new output").table(COMMANDS[command]).count() == 6
+
+
+def test_commands_for_phrases_prefixes_and_toxicity(spark, tmp_path):
+    # Two made-up texts serve as documents and as turns.
+    docs = documents(spark, ["you utter clown", "a lovely day"] * 20)
+    table = docs.selectExpr("*", "1 - doc_id % 2 toxic", "doc_id div 2 conv_id", "doc_id turn", "'user' role")
+    table.write.parquet(f"{tmp_path}/rows")
+
+    def run(command):
+        assert main([*command.format(rows=tmp_path / "rows").split(), "--output", f"{tmp_path}/output"], JOBS) == 0
+        return latest_run(spark, f"{tmp_path}/output")
+
+    assert run("build-prefix-trie --turns {rows}").table("nodes").where("n_convs = 20").count() == 3
+    assert run("mine-phrases --docs {rows} --per-language 1").table("best").first().phrase == "a lovely day"
+    model = run("learn-toxicity --docs {rows} --labels {rows}").path("model.npz")
+    flagged = run("flag-toxic-documents --docs {rows} --model-file " + model).table("documents")
+    assert flagged.where("predicted = toxic").count() == 40

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 from threshfold.frames import spread
 from threshfold.llm.captures import archive_pages
+from threshfold.llm.collocations import best_collocations, mine_collocations
 from threshfold.llm.fingerprints import fingerprint
 from threshfold.llm.mixing import in_mix_order, schedule_mix
 from threshfold.llm.near_duplicates import near_duplicate_groups
 from threshfold.llm.packing import pack_documents
+from threshfold.llm.prefix_trie import prefix_trie
 from threshfold.llm.pseudonyms import pseudonymize
 from threshfold.llm.quality import fit_references, judge_quality
 from threshfold.llm.repeats import remove_repeats
 from threshfold.llm.sharding import assign_shards
 from threshfold.llm.tokens import ByteTokenizer
+from threshfold.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from threshfold.sources import files
 from threshfold.sources.runs import Run, new_run
 
@@ -63,6 +66,37 @@ def encode_documents(docs: DataFrame, rank_file: str, output: str) -> Run:
     return _publish(output, "tokens", spread(docs).select("doc_id", token_ids))
 
 
+def build_prefix_trie(turns: DataFrame, output: str) -> Run:
+    """Find the prefixes that conversations share. Writes the trie's ``nodes``, and the conversations' ``ends``."""
+    trie = prefix_trie(turns)
+    with new_run(turns.sparkSession, output) as run:
+        run.write_tables({"nodes": lambda: trie.nodes, "ends": lambda: trie.ends})
+    return run
+
+
+def mine_phrases(
+    docs: DataFrame, output: str, max_words: int = 3, min_count: int = 10, per_language: int = 2000
+) -> Run:
+    """Find phrases whose words belong together. Writes all ``collocations``, and each language's ``best``."""
+    with new_run(docs.sparkSession, output) as run:
+        found = run.write_table("collocations", mine_collocations(docs, max_words, min_count))
+        run.write_table("best", best_collocations(found, per_language))
+    return run
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, output: str) -> Run:
+    """Learn to tell toxic documents from the ``toxic`` column of ``labels``. Writes ``model.npz``."""
+    with new_run(docs.sparkSession, output) as run:
+        fit_toxicity(docs, labels).save(run.spark, run.path("model.npz"))
+    return run
+
+
+def flag_toxic_documents(docs: DataFrame, model_file: str, output: str, threshold: float = THRESHOLD) -> Run:
+    """Score texts with a model that ``learn_toxicity`` wrote. Writes ``documents`` with their scores."""
+    model = ToxicityModel.load(docs.sparkSession, model_file)
+    return _publish(output, "documents", score_toxicity(docs, model, threshold))
+
+
 def _publish(output: str, name: str, table: DataFrame, *partition_by: str) -> Run:
     with new_run(table.sparkSession, output) as run:
         run.write_table(name, table, partition_by)
@@ -80,4 +114,8 @@ JOBS = (
     encode_documents,
     pack_documents,
     archive_pages,
+    build_prefix_trie,
+    mine_phrases,
+    learn_toxicity,
+    flag_toxic_documents,
 )

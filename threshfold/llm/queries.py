@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threshfold.frames import spread
 from threshfold.llm.captures import archive_pages
+from threshfold.llm.collocations import best_collocations, mine_collocations
 from threshfold.llm.mixing import schedule_mix, source_sizes, tempered_weights
 from threshfold.llm.near_duplicates import near_duplicate_groups
 from threshfold.llm.packing import pack_documents
@@ -18,6 +19,7 @@ from threshfold.llm.sharding import assign_shards, group_links
 from threshfold.llm.shuffles import stored
 from threshfold.llm.texts import text_bytes
 from threshfold.llm.tokens import ByteTokenizer
+from threshfold.llm.toxicity import fit_toxicity, score_toxicity
 from threshfold.scratch import scratch_folder
 from threshfold.sources.tables import read_table
 
@@ -118,3 +120,16 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def chosen_path_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles and a similarity of at least 0.8."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    return best_collocations(mine_collocations(read_table(spark, folder, "documents")), per_language=2000)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the labels of the third that is ``held_out``."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~is_held_out)))
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
