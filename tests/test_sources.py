@@ -1,5 +1,9 @@
+import csv
+import gzip
 import hashlib
+import io
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from threshfold.frames import small_frame
 from threshfold.jobs.housing import load_listings
 from threshfold.jobs.prices import export_price_history, load_price_delivery, price_history, read_price_files
 from threshfold.jobs.snapshots import ingest_snapshots
-from threshfold.sources.csv import file_fingerprints, read_csv, write_csv
+from threshfold.sources.csv import file_fingerprints, read_csv, survey_lines, write_csv
 from threshfold.sources.keyed_table import KeyedTable
 from threshfold.sources.runs import latest_run, new_run
 from threshfold.sources.text import LINE_ORDER, read_lines
@@ -22,6 +26,43 @@ def test_csv_round_trip_keeps_awkward_cells(spark, tmp_path):
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "notes"))), rows_of(df))
 
 
+def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
+    plain = [(str(i), f'a "quoted", long {"x" * i} cell') for i in range(200)]
+    broken = [(str(i), f'first\n{i},"second"\nthird') for i in range(200, 400)]
+    for name, rows, create in (("plain.csv", plain, open), ("it's 1.csv", broken, open), ("z.csv.gz", broken, gzip.open)):
+        with create(tmp_path / name, "wt", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([("Id", "Note"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = read_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(row[:2] for row in rows) == sorted(plain + broken * 2)
+    tasks = [{row.task for row in rows if ("\n" in row.note) == has_breaks} for has_breaks in (False, True)]
+    assert len(tasks[0]) > 10 and len(tasks[1]) == 2
+
+
+def test_the_line_survey_agrees_with_a_csv_parser(spark, tmp_path):
+    lines = ["".join(signs) for length in range(1, 6) for signs in product('a",', repeat=length)]
+    lines += ['5" nail,"opens', '"' + 'long ""' * 100_000 + '"', "a," * 100_000 + '"']
+    for number, line in enumerate(lines):
+        (tmp_path / f"{number}").write_text(f"{line}\nnext\n")
+    csv.field_size_limit(1 << 20)
+    expected = [(2, len(list(csv.reader(io.StringIO(f"{line}\nnext\n")))) == 1) for line in lines]
+    survey = sorted(survey_lines(spark, str(tmp_path)).collect(), key=lambda row: int(row.path.rpartition("/")[2]))
+    assert [row[1:] for row in survey] == expected
+
+
+def test_listings_keep_line_breaks_and_refuse_malformed_records(spark, tmp_path):
+    header, source, output = "listing_id,latitude,longitude,price_lakh,locality,extra\n", tmp_path / "a.csv", tmp_path / "b"
+    source.write_text(header + '1,2,3,4,"Old\nTown",x\n2,2,3,4,Port,x\n')
+    homes = load_listings(spark, {"a": str(source)}, str(output)).table("listings")
+    assert sorted(homes.select("listing_id", "locality").collect()) == [(1, "Old\nTown"), (2, "Port")]
+    source.write_text(header + "1,2,3,4,Old,Town,x\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        load_listings(spark, {"a": str(source)}, str(output))
+
+
 def test_ingest_cleans_records_provenance_and_replaces_its_output(spark, tmp_path):
     # The stray byte is made up for the test.
     content = b"ObsDate,Rain (mm),rain_mm\n2024-01-01, 3 ,NA\n2024-01-01,3,-\nbad\xffbyte,null,x\n"

@@ -51,13 +51,13 @@ AMENITY_DEFAULTS = {
 }
 HOME_NUMBERS = ("area_sqft", "bedrooms", "bathrooms", "age_years", "floor_no", "total_floors")
 HOME_CATEGORIES = ("metro", "locality", "property_type", "furnishing")
-PRICE_TREES = TreeSettings(loss="quantile", n_trees=300, learning_rate=0.05, max_depth=4, min_leaf_rows=40)
+PRICE_TREES = TreeSettings(loss="quantile", n_trees=300, learning_rate=0.05, max_depth=4, min_leaf_rows=20)
 
 
-def load_listings(spark: SparkSession, sources: Mapping[str, str], output: str, multiline: bool = False) -> Run:
+def load_listings(spark: SparkSession, sources: Mapping[str, str], output: str, multiline: bool | None = None) -> Run:
     """Stack named CSV sources of any column layout. Writes ``listings``, and ``files`` with each file's SHA-256.
 
-    Set ``multiline`` if cells hold line breaks; each file is then read by a single task.
+    A malformed record fails the job. Files are scanned for line breaks in cells unless ``multiline`` settles it.
     """
     tables = {
         name: read_typed_csv(spark, path, LISTING_SCHEMA, REQUIRED_COLUMNS, LISTING_DEFAULTS, multiline)

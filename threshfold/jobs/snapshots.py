@@ -19,12 +19,16 @@ from threshfold.sources.runs import Run, new_run
 
 
 def ingest_snapshots(
-    spark: SparkSession, source: str, output: str, keep: Sequence[str] = ("snapshot_name",), multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    keep: Sequence[str] = ("snapshot_name",),
+    multiline: bool | None = None,
 ) -> Run:
     """Load messy CSV files into a clean table without repeats; the ``keep`` columns are left as typed.
 
     Writes ``cleaned``, the size and SHA-256 of every source file as ``files``, and ``provenance.json``.
-    Turn ``multiline`` off if no cell holds a line break, so that many tasks can share a large file.
+    Files are scanned for line breaks in cells unless ``multiline`` settles it; many tasks share one that has none.
     """
     raw = read_csv(spark, source, multiline)
     with new_run(spark, output) as run:

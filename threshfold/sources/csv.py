@@ -1,4 +1,9 @@
-"""CSV deliveries: raw cells, typed columns, file fingerprints and writing."""
+"""CSV deliveries: raw cells, typed columns, file fingerprints and writing.
+
+Spark can share a file among many tasks only if every line is a record, and otherwise silently tears records apart. So a
+cheap scan first looks for lines whose quotes do not balance. It needs no context, because the first such line of a file
+starts at a record's start. Only the files that it finds are parsed from end to end by one task.
+"""
 
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,16 +26,39 @@ DIALECT = {
 }
 WHOLE_FILE_BYTES = 128 << 20
 _READ_BYTES = 8 << 20
+# As for the parser, quotes count only in a cell that begins with one: 5" nails open nothing.
+_OPEN_CELL = '"(?:[^"]++|"")*+'
+_UNBALANCED_LINE = rf'\A\ufeff?(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+
 
+def survey_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Per file that has any lines: its ``path``, ``n_lines``, and whether it ``has_cell_breaks``."""
+    lines = spark.read.text(files.require(spark, source), recursiveFileLookup=True)
+    is_unbalanced = F.col("value").contains('"') & F.col("value").rlike(_UNBALANCED_LINE)
+    per_file = lines.groupBy(F.col("_metadata.file_path").alias("path"))
+    return per_file.agg(F.count("*").alias("n_lines"), F.bool_or(is_unbalanced).alias("has_cell_breaks"))
 
-def read_csv(spark: SparkSession, source: str, multiline: bool = True, typed: bool = False) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession, source: str, multiline: bool | None = None, typed: bool = False, strict: bool = False
+) -> DataFrame:
     """Every cell of a CSV file or folder as text, under snake-case names. Undecodable bytes are replaced.
 
-    The files of one source must share a header. ``multiline=False`` promises that no cell holds a line
-    break, which lets Spark split large files among tasks. ``typed`` spends a pass on inferring column types.
+    The files of one source must share a header. ``multiline`` states whether cells may hold line breaks, which saves
+    the scan that finds out. ``typed`` spends a pass on inferring column types. With ``strict``, a record with too many
+    or too few cells fails the job, where it would otherwise be cut or filled with nulls.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, recursiveFileLookup=True)
-    return normalize_column_names(reader.csv(files.require(spark, source), inferSchema=typed))
+    options = DIALECT | {"enforceSchema": False, "recursiveFileLookup": True}
+    options |= {"mode": "FAILFAST", "columnPruning": False} if strict else {}
+    unsplittable = _files_with_cell_breaks(spark, source) if multiline is None else []
+    reader = spark.read.options(**options, multiLine=bool(multiline or unsplittable))
+    table = reader.csv(files.require(spark, source), inferSchema=typed)
+    if unsplittable:
+        # Spark applies a filter on the path to its list of files, so no file is opened by both readers.
+        is_whole = F.expr(f"xxhash64(_metadata.file_path) IN ({', '.join(map(str, unsplittable))})")
+        by_line = spark.read.options(**options).csv(source, table.schema)
+        table = table.where(is_whole).union(by_line.where(~is_whole))
+    return normalize_column_names(table)
 
 
 def read_typed_csv(
@@ -39,10 +67,13 @@ def read_typed_csv(
     schema: str,
     required: Sequence[str] | None = None,
     defaults: Mapping[str, Any] | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
-    """A CSV source matched to ``schema`` by header name, in any order or case. See ``cleaning.conform``."""
-    return conform(read_csv(spark, source, multiline), schema, required, defaults)
+    """A CSV source matched to ``schema`` by header name, in any order or case. See ``cleaning.conform``.
+
+    A record with too many or too few cells fails the job.
+    """
+    return conform(read_csv(spark, source, multiline, strict=True), schema, required, defaults)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -60,6 +91,11 @@ def file_fingerprints(spark: SparkSession, source: str, whole_file_bytes: int =
     return small.unionByName(large)
 
 
+def _files_with_cell_breaks(spark: SparkSession, source: str) -> list[int]:
+    """Hashes of their paths, which take less room than the list of files that Spark holds anyway."""
+    return survey_lines(spark, source).where("has_cell_breaks").select(F.xxhash64("path")).toArrow()[0].to_pylist()
+
+
 def _hash_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         digests = []
