@@ -126,10 +126,10 @@ def test_one_shard_and_forty_give_the_very_same_trees(spark, random):
     x, kind = random.normal(size=2000), random.integers(0, 8, 2000)
     df = table(spark, x=x, kind=kind, y=x + (kind == 3) + random.normal(size=2000) > 0.5)
     df = df.selectExpr("id div 5 AS list", "y", "array(x, kind) AS coded")
-    losses = {"squared": 1, "logistic": 1, "quantile": 0.7, "listwise": 1}
+    losses = {"squared": 1, "logistic": 1, "quantile": 0.7, "listwise": 1, "lambdarank": 1}
     models = [TreeSettings(loss, target, n_trees=15, max_depth=3) for loss, target in losses.items()]
     one, forty = (fit_boosted_trees(df, ["list"], "y", [0, 8], models, max_shard_rows=n).state for n in (2000, 50))
-    assert one == forty and all(len(trees) == 16 and len(trees[-1]) > 3 for _, trees, _ in one["ensembles"])
+    assert one == forty and all(len(trees) == 16 and len(trees[-1]) > 3 for _, trees, *_ in one["ensembles"])
 
 
 def test_one_boosting_step_by_hand(spark):
@@ -166,16 +166,19 @@ def test_a_bad_trial_does_not_end_the_search(spark, random):
     assert good.cv_score > 0.7 and good.test_score > 0.7 and bad.cv_score is None and "positive" in bad.error
 
 
-def test_shapley_values_of_a_known_function(spark, random):
+@pytest.mark.parametrize("tolerance", [0.03, 0], ids=["one block", "tiles"])
+def test_shapley_values_of_a_known_function(spark, random, monkeypatch, tolerance):
+    monkeypatch.setattr(explain, "_TILE_ROWS", 15)
     x = random.normal(size=(40, 3))
     df = table(spark, a=x[:, 0], b=x[:, 1], c=x[:, 2]).withColumn("x", F.array("a", "b", "c"))
     a, b, _ = x.T
     share_of_a = (a * b.mean() - np.mean(a * b) + a * b - a.mean() * b) / 2
     expected = np.column_stack([share_of_a, a * b - np.mean(a * b) - share_of_a, np.zeros(40)]).ravel()
-    by_function = explain.shapley_values(df, ["id"], "x", lambda rows: rows[:, 0] * rows[:, 1])
+    by_function = explain.shapley_values(df, ["id"], "x", lambda rows: rows[:, 0] * rows[:, 1], tolerance)
     np.testing.assert_allclose(frame_of(by_function, "id", "feature_no").attribution, expected, atol=1e-12)
     model = SQLTransformer(statement="SELECT *, array(x[0] * x[1], x[2]) AS outputs FROM __THIS__")
-    by_model = frame_of(explain.model_shapley_values(df, ["id"], "x", model, F.col("outputs")), "output_no", "id")
+    by_model = explain.model_shapley_values(df, ["id"], "x", model, F.col("outputs"), tolerance=tolerance)
+    by_model = frame_of(by_model, "output_no", "id")
     np.testing.assert_allclose(np.concatenate(by_model.attributions[:40]), expected, atol=1e-12)
     np.testing.assert_allclose(np.stack(by_model.attributions[40:]), (x - x.mean(axis=0)) * [0, 0, 1], atol=1e-12)
 

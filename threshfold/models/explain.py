@@ -16,11 +16,14 @@ from threshfold.functions.randomness import DEFAULT_SEED
 from threshfold.models.scoring import MatrixFunction
 from threshfold.operators.batches import to_lists, to_matrix
 from threshfold.operators.splits import random_rows
+from threshfold.operators.tiles import PARTS, all_tiles, distinct_vectors, task_count, tile_parts, with_summed_parts
 
 TOLERANCE = 0.03
 ORDERINGS = 128
 
 _PROBE_CELLS = 1 << 18
+_TILE_ROWS = 2048
+_MATRIX = "array<array<double>>"
 
 
 def linear_attributions(
@@ -60,26 +63,43 @@ def shapley_values(
 ) -> DataFrame:
     """Per row and ``feature_no``: the ``attribution`` of any function from a matrix of rows to one value each.
 
-    Absent features are filled in jointly from random rows of the table, as many as ``background_size`` asks for.
-    Attributions always sum to ``prediction`` minus ``base_value``.
+    Absent features are filled in jointly from random rows of the table, as many as ``background_size`` asks for. A
+    ``tolerance`` of 0 takes all rows, in tiles, at a cost that grows with the square of their number. Attributions
+    always sum to ``prediction`` minus ``base_value``.
     """
     background = _background(df, key, vector, tolerance, seed)
     masks, weights = _coalitions(background.shape[1], orderings, seed)
 
-    def explain(column: pa.Array) -> pa.Array:
+    def explain(column: pa.Array, others: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Base value, prediction and attributions; or the part of them that is due to some of the background."""
         rows = to_matrix(column)
         worth = np.empty((len(rows), len(masks)))
-        worth[:, 0], worth[:, -1] = np.mean(predict(background)), predict(rows)
-        step = max(1, _PROBE_CELLS // background.size)
+        worth[:, 0], worth[:, -1] = predict(others) @ shares, predict(rows) * math.fsum(shares)
+        step = max(1, _PROBE_CELLS // others.size)
         for start in range(0, len(rows), step):
             part = rows[start : start + step, None]
             for index, mask in enumerate(masks[1:-1], 1):
-                probes = np.where(mask, part, background).reshape(-1, len(mask))
-                worth[start : start + step, index] = np.reshape(predict(probes), (len(part), -1)).mean(axis=1)
-        return to_lists(np.column_stack([worth[:, 0], worth[:, -1], worth @ weights]))
+                probes = np.where(mask, part, others).reshape(-1, len(mask))
+                worth[start : start + step, index] = (np.reshape(predict(probes), (len(part), -1)) * shares).sum(axis=1)
+        return np.column_stack([worth[:, 0], worth[:, -1], worth @ weights])
 
-    explained = df.select(*key, F.arrow_udf(explain, "array<double>")(vector).alias("_result"))
-    return _per_feature(explained, key)
+    if tolerance:
+        evenly = np.full(len(background), 1 / len(background))
+
+        def explain_by_sample(column: pa.Array) -> pa.Array:
+            return to_lists(explain(column, background, evenly))
+
+        result = F.arrow_udf(explain_by_sample, "array<double>")(vector)
+        return _per_feature(df.select(*key, result.alias("_result")), key)
+
+    n_rows, vectors = df.count(), distinct_vectors(df, vector)
+
+    def explain_tile(rows: pa.Table, others: pa.Table) -> pa.Table:
+        part = explain(rows["id"], to_matrix(others["id"]), others["n_rows"].to_numpy() / n_rows)
+        return tile_parts(rows, others, part)
+
+    parts = all_tiles(vectors, vectors, explain_tile, PARTS, _TILE_ROWS, _TILE_ROWS)
+    return _per_feature(with_summed_parts(df.select(*key, vector), vector, parts, "_result"), key)
 
 
 def model_shapley_values(
@@ -96,20 +116,28 @@ def model_shapley_values(
     """Shapley values of the array ``outputs`` of a fitted Spark model that reads the array ``vector``.
 
     Gives ``prediction``, ``base_value`` and the array ``attributions`` per row and ``output_no``. Absent features come
-    from ``background``, or from ``df`` if that has no rows. Probes are made, scored and summed within one stage.
+    from ``background``, or from ``df`` if that has no rows; with a ``tolerance`` of 0 from all its rows, which reach
+    the rows to explain in blocks. Probes are made, scored and summed within one stage.
     """
-    others = _background(df if background is None or background.isEmpty() else background, key, vector, tolerance, seed)
+    background = df if background is None or background.isEmpty() else background
+    others = _background(background, key, vector, tolerance, seed)
     masks, weights = _coalitions(others.shape[1], orderings, seed)
-    sample = [] if df.isEmpty() else zip(others.tolist())
-    anchors = small_frame(df.sparkSession, sample, f"{quoted(vector)} array<double>")
-    means = np.mean([row[0] for row in model.transform(anchors).select(outputs).collect()] or [[0.0]], axis=0)
+    if tolerance:
+        sample = [] if df.isEmpty() else zip(others.tolist())
+        anchors, n_others = small_frame(df.sparkSession, sample, f"{quoted(vector)} array<double>"), len(others)
+        rows, block = df.select(*key, vector, F.lit(0).alias("_block")), constant(others.tolist(), _MATRIX)
+    else:
+        anchors, n_others = background.select(*key, vector), max(1, background.count())
+        rows, block = _with_every_block(df.select(*key, vector), anchors, key, vector, n_others), F.col("_others")
+    averages = model.transform(anchors).select(F.posexplode(outputs)).groupBy("pos").avg("col")
+    means = [mean for _, mean in sorted(averages.collect())] or [0.0]
 
     # The full set needs one probe. Every other set but the empty one needs a probe per background row.
-    sizes = [len(others)] * (len(masks) - 2) + [1]
+    sizes = [n_others] * (len(masks) - 2) + [1]
     plans = [{"_mask": m, "_weights": w, "_n": n} for m, w, n in zip(masks[1:].tolist(), weights[1:].tolist(), sizes)]
-    layout = "array<struct<_mask:array<boolean>,_weights:array<double>,_n:int>>"
-    probes = df.select(*key, vector, F.inline(constant(plans, layout)))
-    probes = probes.withColumn("_other", F.explode(F.slice(constant(others.tolist(), "array<array<double>>"), 1, "_n")))
+    layout = "array<struct<_mask:array<boolean>,_weights:array<double>,_n:long>>"
+    probes = rows.select("*", F.inline(constant(plans, layout))).where("_n > 1 OR _block = 0")
+    probes = probes.withColumn("_other", F.explode(F.when(F.col("_n") > 1, block).otherwise(F.slice(block, 1, 1))))
     features = range(others.shape[1])
     mixed = F.array(*[F.expr(f"if(_mask[{j}], {quoted(vector)}[{j}], _other[{j}])") for j in features])
     scored = model.transform(probes.withColumn(vector, mixed))
@@ -118,11 +146,22 @@ def model_shapley_values(
         F.expr("sum(if(array_min(_mask), _worth, 0)) AS prediction"),
         *[F.expr(f"sum(_worth * _weights[{j}] / _n) AS _sum{j}") for j in features],
     )
-    base = constant(means.tolist(), "array<double>")[F.col("output_no")]
+    base = constant(means, "array<double>")[F.col("output_no")]
     attributions = F.array(*[F.col(f"_sum{j}") + base * weights[0, j] for j in features])
     return sums.select(*key, "output_no", "prediction", base.alias("base_value"), attributions.alias("attributions"))
 
 
+def _with_every_block(df: DataFrame, others: DataFrame, key: Sequence[str], vector: str, n_others: int) -> DataFrame:
+    """Each row once per ``_block`` of the background, with that block's vectors as ``_others``."""
+    across, down = (math.ceil(max(n_rows, 1) / _TILE_ROWS) for n_rows in (df.count(), n_others))
+    own, tile = F.xxhash64(*key), ["_piece", "_block"]
+    blocks = others.groupBy(F.pmod(own, F.lit(down)).alias("_block")).agg(F.collect_list(vector).alias("_others"))
+    blocks = blocks.selectExpr("*", f"explode(sequence(0L, {across - 1})) AS _piece")
+    pieces = df.withColumn("_piece", F.pmod(own, F.lit(across)))
+    pieces = pieces.selectExpr("*", f"explode(sequence(0L, {down - 1})) AS _block")
+    return pieces.repartition(task_count(df, across * down), *tile).join(blocks.hint("shuffle_hash"), tile)
+
+
 def _per_feature(explained: DataFrame, key: Sequence[str]) -> DataFrame:
     """Unpack the array ``_result`` of base value, prediction and attributions."""
     return explained.selectExpr("*", "explode(sequence(1, size(_result) - 2)) AS feature_no").selectExpr(
@@ -135,7 +174,8 @@ def _per_feature(explained: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _background(df: DataFrame, key: Sequence[str], vector: str, tolerance: float, seed: int) -> np.ndarray:
-    sample = random_rows(df.select(*key, vector), key, background_size(tolerance), seed).collect()
+    """Random rows as a matrix. Without a tolerance only one is fetched, to learn the number of features."""
+    sample = random_rows(df.select(*key, vector), key, background_size(tolerance) if tolerance else 1, seed).collect()
     return np.array([row[vector] for row in sample] or [[0.0]])
 
 
@@ -166,3 +206,9 @@ def feature_importance(attributions: DataFrame, by: Sequence[str] = ()) -> DataF
     ranking = Window.partitionBy(*by, "base_value").orderBy(F.desc("importance"), "feature_no")
     rank = F.row_number().over(ranking).alias("importance_rank")
     return means.select(*by, "feature_no", "importance", "base_value", rank)
+
+
+def class_importance(explained: DataFrame) -> DataFrame:
+    """``feature_importance`` per ``class_no`` of a table with the array ``attributions``."""
+    per_feature = explained.select("class_no", "base_value", F.posexplode("attributions").alias("place", "attribution"))
+    return feature_importance(per_feature.withColumn("feature_no", F.col("place") + 1), ["class_no"])

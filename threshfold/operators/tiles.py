@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from threshfold.operators.batches import to_lists
+from threshfold.operators.joins import attach
+from threshfold.parallel import run_together
+from threshfold.scratch import checkpoint
+
 PIECE_ROWS = 32_768
+# What a tile gives for each of ``distinct_vectors``, to be added up by ``with_summed_parts``.
+PARTS = "id array<double>, part_no long, part array<double>"
+
 _MIN_PIECE_ROWS = 512
 _CHUNK_CELLS = 1 << 20
 _MAX_TASKS = 100_000
@@ -45,9 +53,54 @@ def tiles_between(
     return sides[0].cogroup(sides[1])
 
 
+def all_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    reduction: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    left_rows: int,
+    right_rows: int,
+) -> DataFrame:
+    """Apply ``reduction`` to every tile of two stored tables that has rows on both sides, about so many on each."""
+    spark = left.sparkSession
+    n_left, n_right = run_together(spark, [left.count, right.count])
+    across = piece_count(n_left, 1, left_rows)
+    down = piece_count(n_right, math.ceil(spark.sparkContext.defaultParallelism / across), right_rows)
+
+    def reduce_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return reduction(ours, theirs) if ours.num_rows and theirs.num_rows else pa.table({})
+
+    tiles = tiles_between(left, right, (F.lit(across), F.lit(down)), task_count(left, across * down))
+    return tiles.applyInArrow(reduce_tile, schema)
+
+
+def distinct_vectors(df: DataFrame, vector: str) -> DataFrame:
+    """A stored table of the distinct values of an array column, each as its own ``id``, with their ``n_rows``."""
+    return checkpoint(df.groupBy(F.col(vector).cast("array<double>").alias("id")).agg(F.count("*").alias("n_rows")))
+
+
+def tile_parts(vectors: pa.Table, others: pa.Table, matrix: np.ndarray) -> pa.Table:
+    """The ``PARTS`` of one tile, from a matrix with a row for each of its ``vectors``."""
+    part_no = pa.repeat(others["_right_piece"][0], len(matrix))
+    return pa.table({"id": vectors["id"], "part_no": part_no, "part": to_lists(matrix)})
+
+
+def with_summed_parts(df: DataFrame, vector: str, parts: DataFrame, name: str) -> DataFrame:
+    """Add to each row the elementwise sum of its vector's ``PARTS``, taken in the same order for all vectors."""
+    in_order = F.expr("sort_array(collect_list(struct(part_no, part))).part AS parts")
+    gathered = parts.groupBy(F.col("id").alias("_vector")).agg(in_order)
+    total = "aggregate(slice(parts, 2, size(parts)), parts[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
+    rows = df.drop(name).withColumn("_vector", F.col(vector).cast("array<double>"))
+    return attach(rows, gathered.select("_vector", F.expr(total).alias(name)), ["_vector"], "left").drop("_vector")
+
+
 def tiles_within(df: DataFrame, pieces: Column, tasks: int, by: Sequence[str] = ()) -> GroupedData:
     """Bring every unordered pair of rows of a group together in one tile; read tiles with ``tile_sides``."""
-    copied = df.withColumn("_piece", _piece_of(pieces)).withColumn("_other", _every_piece(pieces))
+    return chosen_tiles(df.withColumn("_piece", _piece_of(pieces)).withColumn("_other", _every_piece(pieces)), tasks, by)
+
+
+def chosen_tiles(copied: DataFrame, tasks: int, by: Sequence[str] = ()) -> GroupedData:
+    """``tiles_within`` for rows that have their ``_piece``, and come once for each ``_other`` one that it is to meet."""
     tiled = copied.selectExpr("*", "least(_piece, _other) AS _low", "greatest(_piece, _other) AS _high")
     return _grouped(tiled.drop("_other"), [*by, "_low", "_high"], F.expr("_high * (_high + 1) div 2 + _low"), tasks)
 

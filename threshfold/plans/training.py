@@ -1,17 +1,26 @@
 """Fitting, choosing and explaining models of specimens, passengers, homes and interactions."""
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshfold.frames import small_frame
 from threshfold.jobs import specimens
 from threshfold.jobs.automl import search_models
+from threshfold.jobs.explanations import attribute_to_features
 from threshfold.jobs.housing import HOME_NUMBERS, learn_price_intervals
 from threshfold.jobs.optimizers import compare_optimizers
 from threshfold.jobs.passengers import benchmark_survival
 from threshfold.jobs.recommendations import recommend
+from threshfold.models.classifiers import Problem, Training
+from threshfold.models.forest import fit_forest, tree_shapes
 from threshfold.models.least_squares import least_squares
-from threshfold.scratch import scratch_folder
+from threshfold.models.node_table import NODE_SCHEMA
+from threshfold.operators.cleaning import stack_sources
+from threshfold.operators.splits import random_split
+from threshfold.parallel import run_each
+from threshfold.scratch import checkpoint, scratch_folder
 from threshfold.sources.tables import read_table
 
 # The given linear classifier of specimens: one row of weights and one intercept per species.
@@ -19,6 +28,8 @@ SPECIES_WEIGHTS = ((-1.0, 5.0, -4.0, -3.0), (0.0, 0.0, 0.0, 0.0), (1.0, 5.0, 3.0
 SPECIES_INTERCEPTS = (5.905, 0.0, -35.303)
 TYPICAL_SPECIMEN = (5.4, 2.4, 3.6, 1.3)
 
+_ATTRIBUTIONS = "request_id long, class_no int, prediction double, base_value double, attributions array<double>"
+
 
 def classifier_train_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of classifier's predictions for every labelled specimen, with the best kind marked."""
@@ -37,6 +48,36 @@ def selected_model_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("request_id", "class_no", "species", name.alias("model_name"), *figures)
 
 
+def _coded_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trees need no scaling, so the measurements are their inputs as they are."""
+    labelled = specimens.usable_specimens(read_table(spark, data_dir, "specimens"), labelled=True)
+    return checkpoint(labelled.withColumnRenamed("features", "coded"))
+
+
+def forest_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the features of every tree of a forest that is grown to full depth on all labelled specimens."""
+    rows, n_features = _coded_specimens(spark, data_dir), len(specimens.MEASUREMENTS)
+    if rows.isEmpty():
+        return tree_shapes(small_frame(spark, [], NODE_SCHEMA), n_features)
+    forest = fit_forest(rows, [specimens.KEY], specimens.LABEL, specimens.N_CLASSES, [0] * n_features)
+    return tree_shapes(forest.nodes(spark), n_features)
+
+
+def tree_attributions_against_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley values of a forest and of boosted trees for every held-out specimen, against all training rows."""
+    problem, kinds = Problem([specimens.KEY], specimens.LABEL, specimens.N_CLASSES), ("forest", "boosted")
+    rows = random_split(_coded_specimens(spark, data_dir), problem.key, strata=[problem.label])
+    train, test = (rows.where(F.col("split") == name) for name in ("train", "test"))
+    training = Training(train, problem, train.count(), [0] * len(specimens.MEASUREMENTS))
+
+    def explain(kind: str) -> DataFrame:
+        if not training.n_rows:
+            return small_frame(spark, [], _ATTRIBUTIONS)
+        return attribute_to_features(test, PipelineModel(specimens.CANDIDATES[kind](training)), problem.key, train)
+
+    return stack_sources(dict(zip(kinds, run_each(spark, explain, kinds))), "model_name")
+
+
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled specimen as predicted by a model that never saw it."""
     run = specimens.cross_validate_specimens(read_table(spark, data_dir, "specimens"), scratch_folder(spark, "folds"))
