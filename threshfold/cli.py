@@ -15,6 +15,7 @@ from threshfold.jobs import (
     churn,
     corpus,
     experiments,
+    explanations,
     faces,
     features,
     housing,
@@ -22,6 +23,7 @@ from threshfold.jobs import (
     passengers,
     pictures,
     prices,
+    rankers,
     recommendations,
     reviews,
     snapshots,
@@ -45,6 +47,8 @@ JOBS = (
     specimens.cross_validate_specimens,
     specimens.score_specimens,
     specimens.explain_classifier,
+    explanations.explain_trees,
+    explanations.explain_trees_against,
     features.fit_features,
     features.apply_features,
     optimizers.compare_optimizers,
@@ -67,6 +71,8 @@ JOBS = (
     faces.recognize_pictures,
     faces.benchmark_faces,
     recommendations.recommend,
+    rankers.train_ranker,
+    rankers.rerank_candidates,
     automl.search_models,
     corpus.train_tokenizer,
     corpus.prepare_corpus,

@@ -39,17 +39,24 @@ def array_sum(vector: ColumnOrName) -> Column:
     return F.aggregate(as_column(vector), F.lit(0.0), lambda total, x: total + x)
 
 
-def l2_normalize(vector: ColumnOrName) -> Column:
+def l2_normalize(vector: ColumnOrName, floor: float = NORM_FLOOR) -> Column:
     """The vector divided by its Euclidean length, which is floored so that zeros stay zeros."""
     wide = as_column(vector).cast("array<double>")
     return F.aggregate(
         wide,
         F.lit(0.0),
         lambda total, x: total + x * x,
-        lambda total: F.transform(wide, lambda x: x / F.greatest(F.sqrt(total), F.lit(NORM_FLOOR))),
+        lambda total: F.transform(wide, lambda x: x / F.greatest(F.sqrt(total), F.lit(floor))),
     )
 
 
+def require_unit_length(vector: ColumnOrName) -> Column:
+    """The vector itself; the job fails if its length is not 1."""
+    vector = as_column(vector)
+    is_unit = F.abs(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x) - 1) < 1e-6
+    return F.when(is_unit, vector).otherwise(F.raise_error("A vector is not of unit length"))
+
+
 def argmax(vector: ColumnOrName) -> Column:
     """Zero-based index of the first largest element."""
     vector = as_column(vector)
