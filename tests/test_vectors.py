@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +7,9 @@ from tests.support import assert_same_rows, frame_of, plan_of, rows_of
 from threshfold.frames import small_frame
 from threshfold.functions.geo import haversine_km
 from threshfold.jobs.faces import enrol_faces, read_gallery, recognize_faces
-from threshfold.operators import embeddings, neighbours
+from threshfold.operators import embeddings, neighbours, proximity
+from threshfold.operators.batches import to_lists, unit_rows
+from threshfold.operators.cones import ClusteredVectors, Cones
 from threshfold.operators.proximity import with_nearest_distances
 
 
@@ -36,6 +39,69 @@ def test_search_is_exact_with_ties_to_the_lower_id(spark, random, monkeypatch, l
     assert matched.neighbour_id.tolist() == (60 + np.round(cosines[:60, 60:], 9).argmax(axis=1)).tolist()
 
 
+def tight_clusters(spark, random, n, dimensions=64):
+    """Eight narrow clusters, each of two identities."""
+    x = random.normal(size=(8, dimensions))[np.arange(n) % 8] + random.normal(size=(n, dimensions)) / 25
+    rows = [(i, str(i % 16), vector) for i, vector in enumerate(x.tolist())]
+    return small_frame(spark, rows, "id long, identity string, vector array<double>"), unit_rows(x)
+
+
+def spy(monkeypatch, module, name):
+    """The arguments of every call of a function from now on."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 16])
+def test_cones_bound_every_similarity(random, dimensions):
+    units, probes = (unit_rows(random.normal(size=(n, dimensions)) + 0.5) for n in (500, 200))
+    (cones, members), (others, other_members) = Cones.around(units, 25), Cones.around(probes, 40)
+    cosines, (least, most) = probes @ units.T, others.similarity_range(cones)
+    assert sorted(np.concatenate(members)) == list(range(500))
+    assert (cones.best_case(probes) >= np.transpose([cosines[:, rows].max(axis=1) for rows in members])).all()
+    for (a, b), highest in np.ndenumerate(most):
+        assert least[a, b] <= np.min(block := cosines[np.ix_(other_members[a], members[b])]) <= block.max() <= highest
+
+
+def test_search_skips_the_tiles_of_far_clusters(spark, random, monkeypatch):
+    (df, units), visits = tight_clusters(spark, random, 800), spy(monkeypatch, neighbours, "_visit")
+    found = frame_of(neighbours.exact_neighbours(df, 5, piece_rows=60, max_bytes=0), "id", "neighbour_rank")
+    assert found.neighbour_id.tolist() == best_others(units @ units.T, 5).ravel().tolist()
+    n_copies = sum(queries.select(F.explode("cones")).count() for queries, *_ in visits)
+    assert 800 < n_copies < 800 * len(visits[0][1].pieces) / 5
+
+    piece, products = neighbours._Piece(np.arange(800), units), spy(monkeypatch, neighbours, "_scores")
+    within_task = neighbours._one_way_matches(piece, piece, *Cones.around(units, 30), 5, skip_same_id=True)
+    assert within_task["neighbour_id"].to_pylist() == found.neighbour_id.tolist()
+    assert sum(len(rows) * len(partners) for _, rows, _, partners, _ in products) < 800 * 800 / 5
+
+
+def test_verification_skips_far_clusters_and_settles_narrow_ones(spark, random, monkeypatch):
+    (df, units), thresholds, (i, j) = tight_clusters(spark, random, 800), (0.5, 0.9), np.triu_indices(800, 1)
+    accepted, same = (units @ units.T)[i, j, None] >= thresholds, i % 16 == j % 16
+    expected = [accepted[same].sum(axis=0).tolist(), accepted[~same].sum(axis=0).tolist()]
+    curve = frame_of(embeddings.verification_curve(df, thresholds, piece_rows=60, max_bytes=0), "step_no")
+    assert [curve.true_accepts.tolist(), curve.false_accepts.tolist()] == expected
+    np.testing.assert_allclose(curve.fpr, accepted[~same].mean(axis=0))
+    clustered = ClusteredVectors.of(df, 60)
+    assert embeddings._copies_within_reach(clustered, 0.5)[0].count() < 800 * clustered.pieces.sum() / 5
+
+    monkeypatch.setattr(embeddings, "_CONE_ROWS", 30)
+    tile = pa.table({"identity": np.arange(800) % 16, "vector": to_lists(units), "weight": [1] * 800})
+    products, tally = spy(monkeypatch, embeddings, "product_chunks"), embeddings._tally_by_cones(tile, tile, thresholds)
+    assert [tally[name].to_pylist()[1:] for name in ("genuine", "impostor")] == expected and not products
+
+
+def test_hash_tables_hold_short_codes_and_no_vectors(spark, random, monkeypatch):
+    (df, *_), tilings = clustered(spark, random, 300), spy(monkeypatch, neighbours, "tiles_within")
+    neighbours.approximate_neighbours(df, 5, 64, bucket_rows=20)
+    filed = frame_of(tilings[0][0], "id")
+    assert "vector" not in filed.columns and len(filed) > 600
+    decoded = unit_rows(np.frombuffer(b"".join(filed.code), np.int8).reshape(len(filed), 64))
+    assert np.sum(decoded * unit_rows(np.stack(frame_of(df, "id").vector))[filed.id], axis=1).min() > 0.9999
+
+
 def test_fewer_vectors_than_neighbours(spark, random):
     df, *_ = clustered(spark, random, 30)
     assert [neighbours.exact_neighbours(df.where(f"id < {n}"), 5).count() for n in (0, 1, 3)] == [0, 0, 6]
@@ -116,3 +182,22 @@ def test_nearest_places_equal_the_minimum_over_all_of_them(spark, random, limits
     assert_same_rows(rows_of(found.where("id <= 900").select(*nearest.columns)), rows_of(nearest))
     rest = found.where("id > 900").select("id", "dist_park_km", "dist_mall_km")
     assert sorted(rest.collect()) == [(901, None, None), (902, None, None), (903, 0.8, 2.0)]
+
+
+def test_only_points_without_a_near_place_search_wider_rings(spark, random, monkeypatch):
+    homes, stops, malls = (random.uniform([50, -2], [54, 2], (n, 2)) for n in (300, 30_000, 3))
+    schema = "id long, region string, kind string, latitude double, longitude double"
+    points = small_frame(spark, [(i, "ab"[i < 20], None, *at) for i, at in enumerate(homes.tolist())], schema)
+    mapped = [("a", "stop", stops), ("b", "stop", stops[:9000]), ("b", "mall", malls)]
+    places = small_frame(spark, [(0, *names, *at) for *names, some in mapped for at in some.tolist()], schema)
+    rings, defaults = spy(monkeypatch, proximity, "_search_cells"), {"stop": -1.0, "mall": -1.0}
+    found = frame_of(with_nearest_distances(points, places, "id", "region", "kind", defaults, 0, 3000), "id")
+
+    def nearest(some, others):
+        (lat, lon), (lats, lons) = np.radians(some).T[:, :, None], np.radians(others).T
+        squares = np.sin((lats - lat) / 2) ** 2 + np.cos(lat) * np.cos(lats) * np.sin((lons - lon) / 2) ** 2
+        return 2 * 6371 * np.arcsin(np.sqrt(squares.min(axis=1)))
+
+    np.testing.assert_allclose(found.dist_stop_km, [*nearest(homes[:20], stops[:9000]), *nearest(homes[20:], stops)])
+    np.testing.assert_allclose(found.dist_mall_km, [*nearest(homes[:20], malls), *[-1] * 280])
+    assert rings[0][0].count() == 300 and 0 < rings[1][0].count() <= 20

@@ -29,6 +29,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def true_places(matrix: np.ndarray) -> pa.ListArray:
+    """For each row of a matrix of truth values, the list of the columns where it is true."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(matrix.sum(axis=1))), matrix.nonzero()[1].copy())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row divided by its Euclidean length; a row of zeros stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

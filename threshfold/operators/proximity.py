@@ -4,11 +4,13 @@ Both tables have ``latitude`` and ``longitude`` in degrees and a column that nam
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.cells import finite_or_null, is_finite
@@ -20,6 +22,11 @@ from threshfold.operators.tiles import task_count, tiles_between
 from threshfold.scratch import checkpoint
 
 PIECE_ROWS = 500_000
+# The sides of the cubic cells of each ring, in Earth radii: from about 200 metres to more than the whole globe.
+CELL_SIDES = tuple(8.0**power for power in range(-5, 2))
+# A cell also gets the places that lie within this share of its side around it.
+MARGIN = 0.25
+
 _DIRECT_CELLS = 1 << 16
 
 
@@ -42,7 +49,7 @@ def with_nearest_distances(
 
     ``defaults`` lists the kinds, each with the distance to use where a region has no such place. A point
     without a valid position gets nulls. If the places are measured to be small they are broadcast and the
-    points are not shuffled at all; otherwise both sides meet in tiles per region.
+    points are not shuffled at all; otherwise each searches the places around it, in growing rings.
     """
     position = F.when(is_valid_position("latitude", "longitude"), F.array(*sphere_point("latitude", "longitude")))
     kind_no = F.array_position(constant(list(defaults), "array<string>"), F.col(kind)) - 1
@@ -52,7 +59,7 @@ def with_nearest_distances(
     if fits_in_memory(sites, max_bytes):
         measured = _measure_by_broadcast(located, sites, region, len(defaults))
     else:
-        measured = _measure_in_tiles(located, sites, key, region, len(defaults), piece_rows)
+        measured = _measure_in_rings(located, sites, key, region, len(defaults), piece_rows)
     distances = []
     for index, (name, default) in enumerate(defaults.items()):
         nearest = F.coalesce(chord_to_km(finite_or_null(F.get("_chords", index))), F.lit(default))
@@ -80,30 +87,64 @@ def _measure_by_broadcast(located: DataFrame, sites: DataFrame, region: str, n_k
     return located.withColumn("_chords", F.arrow_udf(measure, "array<double>")(region, "_position"))
 
 
-def _measure_in_tiles(
+def _measure_in_rings(
     located: DataFrame, sites: DataFrame, key: str, region: str, n_kinds: int, piece_rows: int
 ) -> DataFrame:
+    """A point that finds a place within its cell's margin cannot have missed a nearer one, and is done with that kind.
+
+    Only the points and kinds that are still ``open`` go on to the next, larger cells.
+    """
+    sites = checkpoint(sites.distinct().withColumn("id", F.xxhash64("kind_no", "position")))
     probes = located.select(key, region, "_position").toDF("id", "region", "position").where("position IS NOT NULL")
-    sites = sites.distinct().withColumn("id", F.xxhash64("kind_no", "position"))
-    across, down = (
-        df.groupBy("region").agg(F.ceil(F.count("*") / piece_rows).alias(name))
-        for df, name in ((probes, "across"), (sites, "down"))
-    )
-    grid = checkpoint(across.join(down, "region"))
+    probes = attach(probes, sites.groupBy("region").agg(F.collect_set("kind_no").alias("open")), ["region"])
+    probes, done = checkpoint(probes.withColumn("_chords", F.array_repeat(F.lit(np.inf), n_kinds))), []
+    for side in CELL_SIDES[_first_ring(sites, piece_rows) :]:
+        nearer = "zip_with(_chords, nvl(found, _chords), (old, new) -> least(old, new))"
+        probes = probes.join(_search_cells(probes, sites, side, n_kinds, piece_rows), "id", "left")
+        probes = probes.withColumn("_chords", F.expr(nearer)).drop("found")
+        probes = checkpoint(probes.withColumn("open", F.expr(f"filter(open, k -> _chords[k] > {side * MARGIN}D)")))
+        done.append(probes.where("size(open) = 0"))
+        if (probes := probes.where("size(open) > 0")).isEmpty():
+            break
+    return located.join(reduce(DataFrame.union, done, probes).select(F.col("id").alias(key), "_chords"), key, "left")
+
+
+def _first_ring(sites: DataFrame, piece_rows: int) -> int:
+    """The ring of the largest cells in which a place has, on average, at most ``piece_rows`` around it."""
+    sized = sites.select("*", F.posexplode(constant(CELL_SIDES, "array<double>")).alias("ring", "side"))
+    cells = sized.groupBy("ring", "region", F.expr("transform(position, x -> floor(x / side))")).count()
+    crowding = cells.groupBy("ring").agg(F.expr("sum(double(count) * count) / sum(count)")).collect()
+    return max((ring for ring, n_places in crowding if n_places <= piece_rows), default=0)
+
+
+def _cell(side: float, shift: tuple[float, ...] = (0, 0, 0)) -> Column:
+    corner = [F.floor(F.col("position")[axis] / side + shift[axis]).alias(name) for axis, name in enumerate("xyz")]
+    return F.struct("region", *corner)
+
+
+def _search_cells(probes: DataFrame, sites: DataFrame, side: float, n_kinds: int, piece_rows: int) -> DataFrame:
+    """Per point with any places of an open kind around its cell, the chords ``found``. Crowded cells are tiled."""
+    probes = probes.select("id", "position", "open", _cell(side).alias("cell"))
+    pieces = F.ceil(F.count("*") / piece_rows)
+    kinds = F.array_distinct(F.flatten(F.collect_set("open")))
+    wanted = probes.groupBy("cell").agg(pieces.alias("across"), kinds.alias("kinds"))
+    around = F.array_distinct(F.array(*[_cell(side, shift) for shift in product((-MARGIN, MARGIN), repeat=3)]))
+    sites = attach(sites.withColumn("cell", F.explode(around)), wanted, ["cell"]).where("array_contains(kinds, kind_no)")
+    grid = checkpoint(sites.groupBy("cell", "across").agg(pieces.alias("down")))
     tasks = task_count(grid, grid.selectExpr("coalesce(sum(across * down), 0)").first()[0])
 
     def measure(left: pa.Table, right: pa.Table) -> pa.Table:
         chords = np.full((left.num_rows, n_kinds), np.inf)
         if left.num_rows and right.num_rows:
-            positions = (to_matrix(side["position"]) for side in (left, right))
+            positions = (to_matrix(rows["position"]) for rows in (left, right))
             chords = _chords_by_kind(*positions, right["kind_no"].to_numpy(), n_kinds)
         return pa.table({"id": left["id"], "chords": to_lists(chords)})
 
-    sides = (attach_stored(df, grid, ["region"]) for df in (probes, sites))
-    tiles = tiles_between(*sides, (F.col("across"), F.col("down")), tasks, ["region"])
+    both = (attach_stored(df, grid, ["cell"]) for df in (probes.drop("open"), sites.drop("across", "kinds", "region")))
+    tiles = tiles_between(*both, (F.col("across"), F.col("down")), tasks, ["cell"])
     partial = tiles.applyInArrow(measure, f"id {probes.schema['id'].dataType.simpleString()}, chords array<double>")
     nearest = F.array(*[F.min(F.get("chords", index)) for index in range(n_kinds)])
-    return located.join(partial.groupBy(F.col("id").alias(key)).agg(nearest.alias("_chords")), key, "left")
+    return partial.groupBy("id").agg(nearest.alias("found"))
 
 
 def _rows_by_value(column: pa.Array | pa.ChunkedArray) -> dict:
