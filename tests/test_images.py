@@ -7,13 +7,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
-from tests.support import frame_of, png_bytes, png_file, tables
+from tests.support import frame_of, plan_of, png_bytes, png_file, tables
 from threshfold.frames import small_frame
-from threshfold.functions.pixels import IMAGENET_SCALING, pixel_values
+from threshfold.functions.pixels import IMAGENET_SCALING, _to_bytes, pixel_values
 from threshfold.jobs.faces import enrol_pictures, recognize_pictures
 from threshfold.jobs.pictures import prepare_diffusion_examples, prepare_image_folder
 from threshfold.models.scoring import embed_images
 from threshfold.operators import images
+from threshfold.sources import images as picture_sources
+from threshfold.sources import manifests
 from threshfold.sources.images import decodable_images, decode_images, read_image_folder
 from threshfold.sources.tables import read_table
 
@@ -105,6 +107,32 @@ def test_a_folder_becomes_tensors_by_split(spark, picture, tmp_path):
     assert run.table("manifest").count() == 23 == read_image_folder(spark, str(folder)).count() - 1
 
 
+def test_executors_list_and_read_a_tree_in_bounded_batches(spark, random, tmp_path, monkeypatch):
+    names = ["top.png", *[f"a/b %20#?/{n}.png" for n in range(9)], "a/c.jpg", "_hidden/x.png", "a/.x.png", "a/x.txt"]
+    pictures = {name: random.integers(0, 256, (4, 5, 3), dtype=np.uint8) for name in names}
+    for name, samples in pictures.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(png_bytes(samples))
+    (tmp_path / "a/empty").mkdir()
+    for module in (manifests, picture_sources):
+        monkeypatch.setattr(module, "BATCH_BYTES", 100)
+    decoded = picture_sources.read_decoded_folder(spark, str(tmp_path))
+    found = {row.path.removeprefix(f"file:{tmp_path}/"): row.image.rgb for row in decoded.collect()}
+    assert found == {name: pictures[name].tobytes() for name in names[:11]} and not decoded.inputFiles()
+    assert read_image_folder(spark, str(tmp_path / "a/empty")).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_image_folder(spark, str(tmp_path / "absent"))
+
+
+def test_decoding_is_one_step_without_a_shuffle(spark, picture):
+    plan = plan_of(decode_images(small_frame(spark, [(1, png_bytes(picture, 4))], "id int, c binary"), "c"))
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+
+
+def test_samples_round_half_up():
+    assert _to_bytes(np.array([-3, 10.49, 10.5, 11.5, 12.5, 300])).tolist() == [0, 10, 11, 12, 13, 255]
+
+
 def test_a_manifest_accepts_inline_pictures(spark, picture):
     content = png_bytes(picture)
     path = "base64://" + base64.b64encode(content).decode()
