@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from threshfold.llm.texts import Texts, Words, offsets_of, owners, ramps, run_offsets, scramble, slices
+from threshfold.functions.randomness import scramble
+from threshfold.llm.texts import Texts, Words, offsets_of, owners, ramps, run_offsets, slices
 
 N_TOKENS = 128
 MAX_DEPTH = 8

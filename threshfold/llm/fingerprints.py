@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.columns import ColumnOrName, as_column
+from threshfold.functions.randomness import scramble
 from threshfold.llm.shuffles import salted_join
-from threshfold.llm.texts import Texts, offsets_of, scramble, slices, text_bytes
+from threshfold.llm.texts import Texts, offsets_of, slices, text_bytes
 
 LENGTH_BITS = 12
 LENGTH_MASK = (1 << LENGTH_BITS) - 1

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.frames import spread
+from threshfold.functions.randomness import scramble
 from threshfold.llm.shuffles import shuffle_partitions, stored
-from threshfold.llm.texts import Texts, offsets_of, owners, ramps, run_offsets, scramble, slices
+from threshfold.llm.texts import Texts, offsets_of, owners, ramps, run_offsets, slices
 
 # These end a piece of text, and no phrase reaches across them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"

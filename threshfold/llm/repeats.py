@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threshfold.frames import require_columns, spread, spread_by
+from threshfold.functions.randomness import scramble
 from threshfold.llm.run_index import MAX_SYMBOLS, RunLengthIndex
 from threshfold.llm.shuffles import salted_join, shuffle_partitions, stored, whole_groups, with_group_min
-from threshfold.llm.texts import Texts, offsets_of, owners, run_offsets, scramble, slices, text_bytes
+from threshfold.llm.texts import Texts, offsets_of, owners, run_offsets, slices, text_bytes
 from threshfold.operators.joins import attach_stored
 from threshfold.scratch import checkpoint
 

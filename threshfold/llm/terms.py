@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from threshfold.functions.randomness import scramble
 from threshfold.llm.factorization import SparseRows
-from threshfold.llm.texts import Texts, Words, offsets_of, owners, ramps, scramble
+from threshfold.llm.texts import Texts, Words, offsets_of, owners, ramps
 
 BUCKETS = 1 << 22
 STEM_LETTERS = (3, 4, 5, 6, 7)

@@ -105,11 +105,3 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit integers, unsigned (the SplitMix64 finaliser)."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
