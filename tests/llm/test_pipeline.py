@@ -1,7 +1,10 @@
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import SCHEMA, edited, odd_documents, plain_encoding, prose
+from tests.llm.corpus import SCHEMA, documents, edited, odd_documents, plain_encoding, prose
 from tests.support import rows_of
 from threshfold.frames import small_frame
+from threshfold.llm.queries import BOOSTS_SETTING
 from threshfold.llm.shuffles import stored
 
 
@@ -17,6 +20,36 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert 38 <= sum(i >= 10 for i in decoded) < 50 and len(decoded) == len(result)
     assert decoded[4].startswith(prose(4)) and address not in decoded[4] and len(decoded.pop(4)) == len(texts[4])
     assert decoded.items() <= texts.items() and all(row["is_lossless"] for row in result)
+    assert sorted(row["position"] for row in result) == list(range(len(result)))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session until the test ends."""
+    names = []
+    yield lambda name, value: names.append(name) or spark.conf.set(name, value)
+    for name in names:
+        spark.conf.unset(name)
+
+
+def test_positions_do_not_depend_on_how_the_mix_is_scanned(spark, tmp_path, configure):
+    mix = spark.range(3000, numPartitions=3).selectExpr("id AS doc_id", "sha(string(id)) text", "'' lang", "'' source")
+    mix.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/mix")
+    for part, number in zip(sorted(tmp_path.glob("mix/part-*")), (7, 99_999, 100_000)):
+        part.rename(part.with_name(f"part-{number:05d}-c000.parquet"))
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    result = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mix"), "")
+    configure("spark.sql.files.maxPartitionBytes", 15_000)
+    assert sorted(result.select("doc_id", "position").collect()) == [(i, i) for i in range(3000)]
+
+
+def test_boosts_come_from_the_session_and_lengths_stay_right(spark, configure):
+    docs = documents(spark, ["born on 5 September 1990"] * 20).selectExpr("*", "bigint(length(text)) AS n_chars")
+    (hidden,) = corpus_pipeline.hide_personal_data(spark, docs, "").select("text", "n_chars").distinct().collect()
+    assert hidden.n_chars == len(hidden.text) and "September 1990" not in hidden.text
+    configure(BOOSTS_SETTING, '{"web": 0.25}')
+    both = docs.union(docs.replace("web", "books"))
+    assert 5 <= corpus_pipeline.mix_sources(spark, both, "").where("source = 'web'").count() <= 6
 
 
 def test_every_stage_takes_odd_rows(spark):

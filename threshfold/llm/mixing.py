@@ -8,8 +8,8 @@ keys alone, and the whole rows are shuffled once to meet the result.
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,8 @@ from threshfold.frames import records, require_columns, small_frame
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.llm.pfair import slot_table
 from threshfold.llm.shuffles import PIECES_PER_PARTITION, hash_band, shuffle_partitions, stored, with_rank
+from threshfold.operators.joins import attach
+from threshfold.operators.ordering import running_totals
 
 MAX_SOURCES = 100_000
 Source = str | None
@@ -125,17 +127,27 @@ def in_mix_order(schedule: DataFrame) -> DataFrame:
 def with_stored_position(docs: DataFrame) -> DataFrame:
     """Add each row's ``position`` from 0 in a table that was written in order, as that of ``in_mix_order`` is.
 
-    Spark reads the files of a table back in another order. One count per file split restores it, without a shuffle.
+    Spark reads the files of a table back in any order and cuts them anew for every scan. A position therefore rests
+    only on what is stored: the number in a Parquet file's name, and the row's index in that file. Anything but a plain
+    scan is stored first. A row from a file that was not there when the files were counted fails the job.
     """
-    split = F.struct(F.input_file_name(), F.input_file_block_start(), F.spark_partition_id())
-    rows = docs.withColumns({"_split": split, "_serial": F.monotonically_increasing_id()})
-    counts = rows.groupBy("_split").agg(F.count("*"), F.min("_serial"))
-    splits = sorted(counts.collect())
-    starts = accumulate((size for _, size, _ in splits), initial=0)
-    shifts = [(tuple(split), start - first) for (split, _, first), start in zip(splits, starts)]
-    table = small_frame(docs.sparkSession, shifts, counts.select("_split").schema.toNullable().add("_shift", "long"))
-    placed = rows.join(F.broadcast(table), "_split").withColumn("position", F.col("_serial") + F.col("_shift"))
-    return placed.drop("_split", "_serial", "_shift")
+    if not _is_file_scan(docs):
+        docs = stored(docs, "ordered-rows")
+    origin = docs.metadataColumn("_metadata")
+    rows = docs.withColumns({"_file": origin["file_path"], "_index": origin["row_index"]})
+    sizes = rows.groupBy("_file").agg((F.max("_index") + 1).alias("n"))
+    part_no = F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    starts = running_totals(sizes, [part_no, F.length("_file"), "_file"], ["n"])
+    placed = attach(rows, starts.selectExpr("_file", "n_running - n AS _start"), ["_file"], "left")
+    start = F.coalesce("_start", F.raise_error("The table's files changed while its rows were numbered"))
+    return placed.withColumn("position", start + F.col("_index")).drop("_file", "_index", "_start")
+
+
+def _is_file_scan(docs: DataFrame) -> bool:
+    try:
+        return bool(docs.inputFiles()) and docs.metadataColumn("_metadata") is not None
+    except AnalysisException:
+        return False
 
 
 def _with_tie_numbers(rows: DataFrame, n_tasks: int) -> DataFrame:

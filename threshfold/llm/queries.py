@@ -1,5 +1,6 @@
 """Ready-made queries that apply each corpus operator to the whole ``documents`` or ``pages`` table of a folder."""
 
+import json
 import logging
 import os
 
@@ -27,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
 PSEUDONYM_KEY_SETTING = "spark.threshfold.pseudonym.secret"
+BOOSTS_SETTING = "spark.threshfold.mix.boosts"
 EXAMPLE_KEY = "example key, known to everyone"
 # How much more or less some sources are wanted than their size suggests.
 SOURCE_BOOSTS = {"src1": 2.0, "src2": 1.5, "src3": 0.5}
@@ -47,6 +49,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or EXAMPLE_KEY
 
 
+def source_boosts(spark: SparkSession) -> dict[str, float]:
+    """The session's factors on the sources' weights, a JSON object such as ``{"books": 2}``; else ``SOURCE_BOOSTS``."""
+    setting = spark.conf.get(BOOSTS_SETTING, None)
+    return json.loads(setting) if setting else SOURCE_BOOSTS
+
+
 def divergence_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, its distances from the nearest language reference, and whether it is kept."""
     return judge_quality(read_table(spark, folder, "documents")).select("doc_id", "quality.*")
