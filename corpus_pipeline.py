@@ -1,6 +1,7 @@
 """From raw documents to token ids in training order.
 
-Each stage takes what the one before it kept. All but the last return the columns that they were given.
+Each stage takes what the one before it kept. All but the last return the columns that they were given, whatever their
+names. Every stage reads long texts whole, and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +11,57 @@ from threshfold.llm.mixing import in_mix_order, schedule_mix, source_sizes, temp
 from threshfold.llm.near_duplicates import drop_near_duplicates
 from threshfold.llm.pseudonyms import pseudonymize
 from threshfold.llm.quality import drop_low_quality
-from threshfold.llm.queries import SOURCE_BOOSTS, default_rank_file, pseudonym_key
+from threshfold.llm.queries import default_rank_file, pseudonym_key, source_boosts
 from threshfold.llm.shuffles import stored
 from threshfold.llm.tokens import ByteTokenizer
 from threshfold.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short (null and empty ones too), repetitive, or unlike prose in any language."""
+    """Drop documents that are too short (null and empty ones too), repetitive, or unlike prose in any language.
+
+    Each row is judged alone, on its whole text, so repeated rows all stay or all go. Other columns pass through, even
+    one named ``quality``, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with five-word shingles at least 0.8 alike, and one of repeated rows."""
+    """Keep the first document of each group with five-word shingles at least 0.8 alike, and one of repeated rows.
+
+    Whole texts are compared; null and empty ones are like no other and stay. The smallest id wins within a group.
+    Other columns pass through under any name, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, and its length too, so ``n_chars`` remains right."""
-    return pseudonymize(docs, pseudonym_key(spark))
+    """Replace personal data by pseudonyms, anywhere in a text, and count ``n_chars`` anew where there is such a column.
+
+    Every row stays: null and empty texts as they are, and repeated rows equal. Other columns pass through under any
+    name, and an empty table stays empty.
+    """
+    hidden = pseudonymize(docs, pseudonym_key(spark))
+    if "n_chars" not in docs.columns:
+        return hidden
+    return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights. Large ones are thinned, and no document is used twice."""
-    return in_mix_order(schedule_mix(docs, tempered_weights(source_sizes(docs), boosts=SOURCE_BOOSTS)))
+    """Interleave the sources at tempered weights. Large ones are thinned, and no document is used twice.
+
+    Null is a source of its own, and texts play no part. Repeated rows and ids each take a place. Other columns pass
+    through under any name, and an empty table stays empty.
+    """
+    return in_mix_order(schedule_mix(docs, tempered_weights(source_sizes(docs), boosts=source_boosts(spark))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's position in the mix, its token ids (none for a null text), and whether they decode to its bytes."""
+    """Each row's gapless position in the mix, the token ids of its whole text, and whether they decode to its bytes.
+
+    Null and empty texts have no tokens, and repeated rows each get a position. Other columns are dropped, whatever
+    their names, and an empty table stays empty.
+    """
     tokens = ByteTokenizer(spark, default_rank_file()).round_trip("text").alias("tokens")
     checksum = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("checksum")
     placed = with_stored_position(docs.select("doc_id", "lang", "source", "text"))
