@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -50,8 +51,8 @@ def test_basic_counts_equal_a_plain_count(spark):
 
 
 def test_references_hold_each_languages_common_words(references):
-    assert {reference.lang for reference in references} == set(COMMON_WORDS)
-    for reference in references:
+    assert [reference.lang for reference in references] == [*sorted(COMMON_WORDS), "*"]
+    for reference in references[:-1]:
         planted = COMMON_WORDS[reference.lang]
         assert set(reference.common_words[: len(planted)]) == set(planted)
         assert sum(reference.word_shares[: len(planted)]) == pytest.approx(0.35, abs=0.03)
@@ -63,7 +64,49 @@ def test_the_smallest_of_hundreds_of_languages_is_judged_too(spark):
     texts = [prose(1, lang="de"), prose(2, lang="de").upper()]
     docs = small_frame(spark, [(i, text, "de", "web") for i, text in enumerate(texts)], SCHEMA)
     verdicts = judge_quality(docs, references).select("doc_id", "quality.reference_lang", "quality.reason")
-    assert len(references) == 301 and sorted(verdicts.collect()) == [(0, "de", None), (1, "de", "characters")]
+    assert len(references) == 302 and sorted(verdicts.collect()) == [(0, "de", None), (1, "de", "characters")]
+
+
+def test_junk_is_rejected_under_any_tag_and_for_any_size_of_language(spark):
+    def numbers(n_words):
+        return " ".join(map(str, random.Random(n_words).sample(range(10**6), n_words)))
+
+    keywords = " ".join(word for word in prose(3, 600).split() if len(word) > 5)
+    caseless = "".join(chr(0x915 + ord(sign) % 32) if sign.isalpha() else sign for sign in prose(4))
+    junk = [(numbers(900), "xx"), (numbers(5000), "yy"), *[(keywords, tag) for tag in ("EN", "en-US", "", "und")]]
+    clean = [(prose(1, lang="de"), "de"), (caseless, "hi"), *[(prose(i), "en") for i in range(30)]]
+    for rows, n_junk in ((junk + clean, len(junk)), ([(numbers(60), "xx"), *clean[2:5]], 1)):
+        docs = small_frame(spark, [(i, *row, "web") for i, row in enumerate(rows)], SCHEMA)
+        assert sorted(by_id(drop_low_quality(docs))) == list(range(n_junk, len(rows)))
+
+
+def test_distances_and_verdicts_equal_a_plain_version(spark, references):
+    def distance(counts, shares):
+        pairs = [(count / sum(counts), share) for count, share in zip(counts, shares)]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
+
+    def is_far(found, limit, counts, least):
+        return sum(counts) >= least and found**2 > limit**2 + (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+
+    def against(text, reference):
+        kinds = Counter("symbol" if sign in "#*$%&|<>" else unicodedata.category(sign) for sign in text)
+        classes = [kinds[kind] for kind in ("Ll", "Lu", "Lo", "Nd", "Zs", "Po", "symbol", "So")]
+        seen = Counter(word.strip(".").lower() for word in text.split())
+        words = [seen[word] for word in reference.common_words]
+        words.append(seen.total() - sum(words))
+        by_class, by_word = distance(classes, reference.class_shares), distance(words, reference.word_shares)
+        return by_class, by_word, not (is_far(by_class, 0.16, classes, 200) or is_far(by_word, 0.27, words, 80))
+
+    draw, texts = random.Random(2), []
+    for seed in range(120):
+        noise, share = draw.choice(["{}7", "#{}", "漢{}", "😀{}", "xx{}"]), draw.random()
+        words = prose(seed, draw.randrange(60, 400), draw.choice(["en", "de"])).split()
+        texts.append(" ".join(noise.format(word) if draw.random() < share else word for word in words))
+    rows = rows_of(judge_quality(documents(spark, texts), references).select("text", "quality.*"))
+    for row in rows:
+        expected = min((against(row["text"], reference) for reference in references[:-1]), key=lambda d: d[0] + d[1])
+        assert (row["char_distance"], row["word_distance"], row["kept"]) == pytest.approx(expected)
+    assert {row["reason"] for row in rows} == {None, "characters", "words"}
 
 
 def test_reasons_and_length_guards(spark, references):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshfold.frames import records, require_columns, spread
@@ -25,6 +25,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # More than ISO 639-3 has codes, so a column that exceeds it does not hold languages.
 MAX_LANGUAGES = 10_000
+# The name of the reference that pools all documents. It has character shares only.
+ANY_LANGUAGE = "*"
 SYMBOLS = "#*$%&|<>"
 # Stripped from both ends of a word before it is looked up among the common words.
 WORD_PUNCTUATION = ".,;:!?\"'()«»“”„‘’¿¡"
@@ -66,18 +68,23 @@ class DivergenceLimits:
 def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> list[LanguageReference]:
     """Learn a reference per ``lang`` from all documents that pass the basic rules.
 
-    Character shares are medians over documents, so a minority of junk does not move them. Common words are the
-    most frequent ones of up to five letters. Every language with at least ``min_words`` words gets a reference, and
-    more than ``MAX_LANGUAGES`` of them raise. Documents without a language count only if no language has one.
+    Tags are reduced to their first part in lower case, so ``EN`` and ``en-US`` are ``en``. Character shares are medians
+    over documents, so a minority of junk does not move them. Common words are the most frequent ones of up to five
+    letters. Every language with at least ``min_words`` words gets a reference, and more than ``MAX_LANGUAGES`` of them
+    raise. Documents without a language count only if no language has one.
+
+    The last reference is that of ``ANY_LANGUAGE``. A tag whose typical document is far from it in its characters marks
+    junk and not a language, and gets no reference however much of it there is.
     """
     require_columns(docs, ["text", "lang"])
-    texts = spread(docs).select(valid_text().alias("text"), F.col("lang").cast("string"))
+    texts = spread(docs).select(valid_text().alias("text"), _language().alias("lang"))
     tallies = texts.mapInArrow(_tally, "lang string, kind string, item string, level long, n long")
     counts = stored(tallies.groupBy("lang", "kind", "item", "level").agg(F.sum("n").alias("n")), "language-counts")
     sizes = counts.where((F.col("kind") == "total") & (F.col("n") >= min_words)).orderBy(F.desc("n"), "lang")
     totals = {row["lang"]: row["n"] for row in records(sizes, MAX_LANGUAGES)}
     totals = {lang: n for lang, n in totals.items() if lang is not None} or totals
-    counts = counts.where(F.col("lang").isNull() if None in totals else F.col("lang").isin(list(totals)))
+    is_large = F.col("lang").isNull() if None in totals else F.col("lang").isin(list(totals))
+    counts = counts.where(is_large | (F.col("lang") == ANY_LANGUAGE))
 
     words = top_per_group(counts.where("kind = 'word'"), ["lang"], [F.desc("n"), "item"], common_words, "rank")
     by_class = Window.partitionBy("lang", "item")
@@ -93,7 +100,11 @@ def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 100
         word_shares = [*common.values(), max(0.0, 1 - sum(common.values()))]
         return LanguageReference(lang, _shares(classes).tolist(), list(common), word_shares)
 
-    return [reference(lang) for lang in totals]
+    if not medians:
+        return []
+    candidates = [reference(lang) for lang in [*totals, ANY_LANGUAGE]]
+    distances = _distance_across_scripts(np.array([one.class_shares for one in candidates]), candidates[-1])
+    return [one for one, distance in zip(candidates, distances) if distance <= DivergenceLimits.char_distance]
 
 
 def judge_quality(
@@ -105,8 +116,9 @@ def judge_quality(
 
     ``base_failed`` marks fewer than 50 words, or over half of them inside repeated three-word windows. Other
     documents are held against the nearest of ``references`` (by default learned from ``docs``), so a wrong or null
-    ``lang`` does no harm. A document in a language that has no reference is measured but not rejected for its
-    distances. ``reason`` is ``too_short``, ``repetitive``, ``characters``, ``words``, or null when kept.
+    ``lang`` does no harm. Where the tag names a language that has no reference, the characters are held against
+    ``ANY_LANGUAGE``, and the words, of which nothing is known, are measured but not judged. ``reason`` is
+    ``too_short``, ``repetitive``, ``characters``, ``words``, or null when kept.
 
     A null text counts as empty and is too short. Texts of any length are read whole. Each row is judged alone, so
     repeated rows get the same verdict; equally near references tie towards the first. An empty table gives an empty
@@ -121,7 +133,7 @@ def judge_quality(
         return pa.concat_arrays([_verdicts(text[part], lang[part], references, limits) for part in parts])
 
     # Marked nondeterministic so that a filter on the verdict does not compute it a second time.
-    return spread(docs).withColumn("quality", verdict.asNondeterministic()(valid_text(), F.col("lang").cast("string")))
+    return spread(docs).withColumn("quality", verdict.asNondeterministic()(valid_text(), _language()))
 
 
 def drop_low_quality(docs: DataFrame, references: Sequence[LanguageReference] | None = None) -> DataFrame:
@@ -137,6 +149,22 @@ def jensen_shannon_distance(counts: np.ndarray, reference: Sequence[float]) -> n
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
+def _language() -> Column:
+    """The first part of the tag ``lang`` in lower case; null if that is empty or says that it is undetermined."""
+    code = F.lower(F.regexp_extract(F.col("lang").cast("string"), r"[\p{L}\p{N}]+", 0))
+    return F.when(~code.isin("", "und"), code)
+
+
+def _distance_across_scripts(classes: np.ndarray, reference: LanguageReference) -> np.ndarray:
+    """The character distance. Between a script with case and one without, letters and spaces count as one class."""
+    both = np.vstack([classes, reference.class_shares])
+    lower, upper, caseless, _ = script = [*map(CHARACTER_CLASSES.index, ("lower", "upper", "caseless", "space"))]
+    merged = np.column_stack([both[:, script].sum(axis=1), np.delete(both, script, axis=1)])
+    is_caseless = both[:, caseless] > both[:, lower] + both[:, upper]
+    distances = (jensen_shannon_distance(shares[:-1], shares[-1]) for shares in (both, merged))
+    return np.where(is_caseless[:-1] == is_caseless[-1], *distances)
+
+
 def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
@@ -212,8 +240,10 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tally_language(lang: str | None, measures: _Measures) -> Iterator[pa.Table]:
-    def table(kind: str, items: Sequence[str], n: np.ndarray, levels: np.ndarray | int = 0) -> pa.Table:
-        labels = {"lang": lang, "kind": kind}
+    def table(
+        kind: str, items: Sequence[str], n: np.ndarray, levels: np.ndarray | int = 0, owner: str | None = lang
+    ) -> pa.Table:
+        labels = {"lang": owner, "kind": kind}
         columns = {name: pa.repeat(pa.scalar(value, pa.string()), len(n)) for name, value in labels.items()}
         return pa.table(columns | {"item": pa.array(items, pa.string()), "level": levels + 0 * n, "n": n})
 
@@ -223,7 +253,8 @@ def _tally_language(lang: str | None, measures: _Measures) -> Iterator[pa.Table]
     is_short = pc.match_substring_regex(measures.bare_words, COMMON_WORD).to_numpy(False) & (counts > 0)
     yield table("word", measures.bare_words.filter(is_short), counts[is_short])
     levels = np.rint(_shares(measures.classes[passed]) * _SHARE_LEVELS).astype(np.int64).ravel()
-    yield table("class", CHARACTER_CLASSES * int(passed.sum()), np.ones_like(levels), levels)
+    for owner in (lang, ANY_LANGUAGE):
+        yield table("class", CHARACTER_CLASSES * int(passed.sum()), np.ones_like(levels), levels, owner)
 
 
 def _count_duplicate_lines(text: bytes) -> int:
@@ -266,13 +297,17 @@ def _verdicts(
     faults = {"too_short": n_words < MIN_WORDS, "repetitive": measures.is_repetitive}
     reference_lang, distances = pa.nulls(len(text), pa.string()), [pa.nulls(len(text), pa.float64())] * 2
     if references:
-        nearest, by_class, by_word = _nearest(measures, references)
-        known = pa.array([reference.lang for reference in references], pa.string())
-        is_judged = pc.or_(lang.is_null(), pc.is_in(lang, known)).to_numpy(False)
-        word_bins = np.array([len(reference.word_shares) for reference in references])[nearest]
+        pooled = [reference for reference in references if reference.lang == ANY_LANGUAGE]
+        languages = [reference for reference in references if reference.lang != ANY_LANGUAGE] or pooled
+        nearest, by_class, by_word = _nearest(measures, languages)
+        known = pa.array([reference.lang for reference in languages], pa.string())
+        is_known = pc.or_(lang.is_null(), pc.is_in(lang, known)).to_numpy(False)
+        if pooled:
+            by_class = np.where(is_known, by_class, _distance_across_scripts(measures.classes, pooled[0]))
+        word_bins = np.array([len(reference.word_shares) for reference in languages])[nearest]
         odd_classes = _is_far(by_class, limits.char_distance, len(CHARACTER_CLASSES), n_chars, limits.min_chars)
         odd_words = _is_far(by_word, limits.word_distance, word_bins, n_words, limits.min_words)
-        faults |= {"characters": is_judged & odd_classes, "words": is_judged & odd_words}
+        faults |= {"characters": odd_classes, "words": is_known & odd_words}
         reference_lang = known.take(pa.array(nearest, mask=n_words == 0))
         distances = [pa.array(distance, mask=n_words == 0) for distance in (by_class, by_word)]
     reason = np.select(list(faults.values()), list(faults), "")
