@@ -2,11 +2,14 @@
 
 import datetime
 import ipaddress
+import random
 import re
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import plain_pseudonyms as plain
 from tests.llm.corpus import by_id, documents, odd_documents, prose
 from tests.support import plan_of, rows_of, tables
 from threshfold.llm.pseudonyms import feistel, pseudonymize, pseudonymized
@@ -17,7 +20,10 @@ KEY = "test key"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "date": ["2024-02-29", "2024/02/29", "02/29/2024", "29.02.2024", "1900-01-01", "2099-12-31"],
-    "email": ["Jo.Example+7@mail.example.com", "jo.example+7@mail.example.com", "für.34@mail7.example.org"],
+    "email": [
+        *["Jo.Example+7@mail.example.com", "jo.example+7@mail.example.com", "für.34@mail7.example.org"],
+        *["Иван.Петров@почта.рф", "иван.петров@почта.рф", "张伟@example.com", "Σοφίας@δοκιμή.gr", "राम@उदाहरण.भारत"],
+    ],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "ip_address": ["192.0.2.55", "0.10.100.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+1 202 555 0143", "+12025550143", "+44 20 7946 0958"],
@@ -28,6 +34,8 @@ LOOK_ALIKES = [
     "4111111111111112",
     "2023-02-29",
     "1850-01-01",
+    "13/13/1990, 31 June 1990, 1990 1991 1992 1993 1994 1995",
+    "𐐨𐐩@𐐪𐐫.org",
     "192.0.2.256",
     "1.2.3.4.5",
     "666-12-3456",
@@ -41,7 +49,8 @@ def hidden(spark, texts, key=KEY, **options):
 
 
 def shape(value):
-    return re.sub("[0-9]", "9", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", value)))
+    """Signs as they are, and of letters and digits their category, their script and whether they are ASCII."""
+    return [(unicodedata.category(c), unicodedata.name(c).split()[0], c.isascii()) if c.isalnum() else c for c in value]
 
 
 def digits(value):
@@ -80,6 +89,7 @@ def test_equal_values_stay_linked_in_any_written_form(pseudonyms):
     assert len(set(map(digits, pseudonyms["card"][:3]))) == 1
     assert len({digits(phone)[-10:] for phone in pseudonyms["phone"][:4]}) == 1
     assert pseudonyms["email"][0].lower() == pseudonyms["email"][1]
+    assert pseudonyms["email"][3].lower() == pseudonyms["email"][4] and not set("张伟") & set(pseudonyms["email"][5])
 
 
 def test_only_the_key_reverses_a_long_text(spark, pseudonyms):
@@ -98,6 +108,8 @@ def test_a_neighbour_does_not_keep_a_value_from_being_hidden(spark):
         ("BE68 5390 0754 7034", "2024-02-29"),
         ("+44 20 7946 0958", "2024-02-29"),
         ("12/2027", "4111 1111 1111 1111"),
+        ("order 1234", "4111 1111 1111 1111"),
+        ("2024", "4111 1111 1111 1111", "5555 5555 5555 4444", "2024-02-29"),
     ]
     texts = list(map(" ".join, neighbours))
     together = [row["text"] for row in hidden(spark, texts)]
@@ -105,6 +117,20 @@ def test_a_neighbour_does_not_keep_a_value_from_being_hidden(spark):
     assert not set(together) & set(texts) and [row["text"] for row in hidden(spark, together, reverse=True)] == texts
 
 
+def test_texts_with_random_neighbours_equal_a_plain_version(spark):
+    draw, pairs = random.Random(4), []
+    for _ in range(150):
+        pieces = []
+        for _ in range(4):
+            before = draw.choice(["order 1234 ", "2024 ", "(", "\n", "7 ", "é: "])
+            after = draw.choice([")", ". ", " x "])
+            pieces.append([before + value + after for value in draw.choice(plain.MAKERS)(draw, KEY)])
+        pairs.append(list(map("".join, zip(*pieces))))
+    texts, expected = map(list, zip(*pairs))
+    assert [row["text"] for row in hidden(spark, texts)] == expected
+    assert [row["text"] for row in hidden(spark, expected, reverse=True)] == texts
+
+
 def test_look_alikes_and_unwanted_kinds_stay(spark):
     assert hidden(spark, LOOK_ALIKES) == [{"text": text, "kinds": []} for text in LOOK_ALIKES]
     assert [row["text"] for row in hidden(spark, VALUES["date"], kinds=["card"])] == VALUES["date"]
@@ -112,9 +138,11 @@ def test_look_alikes_and_unwanted_kinds_stay(spark):
         pseudonymized("text", "")
 
 
-def test_odd_rows_and_empty_table(spark):
+def test_odd_rows_and_empty_table(spark, pseudonyms):
     docs = odd_documents(spark)
+    told, masked = (F.concat("text", F.lit(f" {values['ssn'][0]}")) for values in (VALUES, pseudonyms))
     assert rows_of(pseudonymize(docs, KEY)) == rows_of(docs)
+    assert rows_of(pseudonymize(docs.withColumn("text", told), KEY)) == rows_of(docs.withColumn("text", masked))
     assert rows_of(pseudonymize(docs.where("doc_id > 99"), KEY)) == []
 
 

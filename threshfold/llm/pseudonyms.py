@@ -6,29 +6,39 @@ card number, and a date another real date. Equal values get equal pseudonyms in
 never collide, and whoever holds the key can reverse the change. No table of values is kept or shuffled.
 """
 
-import datetime
+import calendar
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.frames import require_columns
-from threshfold.functions.columns import ColumnOrName, as_column
+from threshfold.functions.columns import ColumnOrName, as_column, constant
+from threshfold.llm.alphabets import wide_alphabets
 
 ROUNDS = 10
-FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
-# Their product is the number of days from FIRST_DAY to LAST_DAY.
-DAY_RADICES = (17, 4297)
-# Each written form of a date, with its Spark pattern.
+FIRST_YEAR, LAST_YEAR = 1900, 2099
+MONTH_NAMES = "January February March April May June July August September October November December".split()
+# A date keeps its kind of month and of day, because those decide how it is written and read: whether a number has one
+# digit, whether a day could be taken for a month, and whether a name is its own abbreviation.
+MONTH_KINDS = ((1, 2, 3, 4, 6, 7, 8, 9), (5,), (10, 11, 12))
+DAY_KINDS = (range(1, 10), range(10, 13), range(13, 32))
+_MONTH = f"(?:{'|'.join(MONTH_NAMES + [name[:3] for name in MONTH_NAMES])})"
+# Each written form of a date, with the order of its fields. The first form that fits decides.
 DATE_FORMS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d": "ymd",
+    r"(?:0?[1-9]|1[0-2])(?:/\d\d?/|-\d\d?-)\d{4}": "mdy",
+    r"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.| " + _MONTH + r" )\d{4}": "dmy",
+    _MONTH + r" \d\d?,? \d{4}": "mdy",
 }
+# How the numbers of the card networks begin (ISO/IEC 7812).
+CARD_NETWORKS = "[3-6]|2[2-7]"
+# The calling codes of one and of two digits (ITU-T E.164). All others have three.
+SHORT_CALLING_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 # Countries whose IBAN ends on a full group of four, by its length (ISO 13616 registry).
 FULL_GROUP_IBANS = {
     16: "BE",
@@ -77,14 +87,21 @@ def _characters(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("(?s)."), 0)
 
 
-def _permute_characters(value: Column, permute: Permutation, *alphabets: str) -> Column:
+def _permute_characters(value: Column, permute: Permutation, *alphabets: str, any_script: bool = False) -> Column:
     """Permute each character within its alphabet, keeping its case. All other characters stay, and do not count."""
 
     def describe(character: Column) -> Column:
-        folded = F.translate(character, LETTERS.upper(), LETTERS)
-        alphabet = F.coalesce(*[F.when(F.contains(F.lit(letters), folded), letters) for letters in alphabets])
-        digit = F.position(folded, alphabet) - 1
-        return F.struct(character.alias("was"), alphabet.alias("alphabet"), digit.alias("digit"))
+        folded = F.when(F.upper(F.lower(character)) == character, F.lower(character)).otherwise(character)
+        choices = [F.when(F.contains(F.lit(letters), folded), letters) for letters in alphabets]
+        if any_script:
+            wide = F.split(F.lit(" ".join(wide_alphabets())), " ")
+            choices.append(F.when(folded > "~", F.get(F.filter(wide, lambda letters: letters.contains(folded)), 0)))
+        facts = character.alias("was"), (folded != character).alias("is_capital")
+
+        def within(alphabet: Column) -> Column:
+            return F.struct(*facts, alphabet.alias("alphabet"), (F.position(folded, alphabet) - 1).alias("digit"))
+
+        return _let(F.coalesce(*choices), within)
 
     def is_active(place: Column) -> Column:
         return place["alphabet"].isNotNull()
@@ -93,7 +110,7 @@ def _permute_characters(value: Column, permute: Permutation, *alphabets: str) ->
         def character(place: Column, i: Column) -> Column:
             digit = F.get(digits, F.size(F.filter(F.slice(places, 1, i), is_active)))
             new = F.substring(place["alphabet"], digit + 1, 1)
-            return F.coalesce(F.when(place["was"].between("A", "Z"), F.upper(new)), new, place["was"])
+            return F.coalesce(F.when(place["is_capital"], F.upper(new)), new, place["was"])
 
         return F.array_join(F.transform(places, character), "")
 
@@ -112,13 +129,37 @@ def _luhn_sum(number: Column) -> Column:
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """Keeps the network digit and computes a new Luhn check digit."""
-    account = _permute_characters(F.substring(value, 2, F.length(value) - 2), permute, DIGITS)
+    """Keeps the network's two digits and computes a new Luhn check digit."""
+    account = _permute_characters(F.substring(value, 3, F.length(value) - 3), permute, DIGITS)
 
     def checked(body: Column) -> Column:
         return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
-    return F.when(_luhn_sum(value) % 10 == 0, _let(F.concat(F.substring(value, 1, 1), account), checked))
+    return F.when(_luhn_sum(value) % 10 == 0, _let(F.concat(F.substring(value, 1, 2), account), checked))
+
+
+def _cards(value: Column, permute: Permutation) -> Column:
+    """One card number, or all that hide in a longer run of groups of four digits.
+
+    In such a run every four groups in a row are tried, from the left, provided that they begin as a network's do.
+    """
+    is_run = F.length(value) > _GROUPED_CARD
+    width = F.when(is_run, _GROUPED_CARD).otherwise(F.length(value))
+
+    def is_card(start: Column) -> Column:
+        number = F.substring(value, start, width)
+        return (~is_run | number.rlike(f"^(?:{CARD_NETWORKS})")) & (_luhn_sum(number) % 10 == 0)
+
+    def with_card(done: Column, start: Column) -> Column:
+        skipped = F.substring(value, F.length(done) + 1, start - F.length(done) - 1)
+        card = _let(F.substring(value, start, width), lambda number: _card(number, permute))
+        return F.when(start > F.length(done), F.concat(done, skipped, card)).otherwise(done)
+
+    def with_rest(done: Column) -> Column:
+        return F.when(done != "", F.concat(done, F.substr(value, F.length(done) + 1)))
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(value) - width + 1, F.lit(5)), is_card)
+    return F.aggregate(starts, F.lit(""), with_card, with_rest)
 
 
 def _iban(value: Column, permute: Permutation) -> Column:
@@ -135,12 +176,12 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
-    """Keeps a country code that is set apart, or is 1."""
+    """Keeps the calling code, whether or not it is set apart."""
 
     def after(code: Column) -> Column:
         return F.concat(code, _permute_characters(F.substr(value, F.length(code) + 1), permute, DIGITS))
 
-    code = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=\D)|\d)", 0)
+    code = F.regexp_extract(value, rf"^\+(?:{SHORT_CALLING_CODES}|\d{{1,3}})", 0)
     return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, MAX_PHONE_DIGITS), _let(code, after))
 
 
@@ -169,31 +210,51 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(new.cast("array<string>"), "."))
 
 
-def _date(value: Column, permute: Permutation) -> Column:
-    """The same day gets the same new day in every written form."""
-    forms = [(value.rlike(f"^{shape}$"), pattern) for shape, pattern in DATE_FORMS.items()]
+def _days_alike() -> list[list[int]]:
+    """The days of a year, as 100 times the month plus the day, by their kinds. The leap day stands alone."""
+    kinds = (product(months, days) for months, days in product(MONTH_KINDS, DAY_KINDS))
+    common = [[100 * m + d for m, d in kind if d <= calendar.monthrange(FIRST_YEAR, m)[1]] for kind in kinds]
+    return [*common, [229]]
 
-    def field(letters: str) -> Column:
-        cuts = [F.when(fits, F.substring(value, pattern.index(letters) + 1, len(letters))) for fits, pattern in forms]
-        return F.coalesce(*cuts)
+
+def _date(value: Column, permute: Permutation) -> Column:
+    """The same day gets the same new day in every written form. 3/7/1990 is read as the seventh of March."""
+    fields, names = F.regexp_extract_all(value, F.lit(r"\w+"), 0), F.lit(MONTH_NAMES)
+    order = F.coalesce(*[F.when(value.rlike(f"^(?:{shape})$"), order) for shape, order in DATE_FORMS.items()])
+    year, month, day = (F.element_at(fields, F.instr(order, field)) for field in "ymd")
+    abbreviations = F.lit([name[:3] for name in MONTH_NAMES])
+    month_no = F.coalesce(month.try_cast("int"), F.array_position(abbreviations, F.left(month, F.lit(3))))
 
     def written(new: Column) -> Column:
-        date = F.date_add(F.lit(FIRST_DAY), new[0] * DAY_RADICES[1] + new[1])
-        return F.coalesce(*[F.when(fits, F.date_format(date.cast("timestamp_ntz"), form)) for fits, form in forms])
+        def spelled(old: Column, place: Column) -> Column:
+            number = F.element_at(new, F.instr(F.lit("ymd"), F.substring(order, place + 1, 1)))
+            name = F.left(F.get(names, number - 1), F.when(F.length(old) == 3, 3).otherwise(len("September")))
+            return F.when(old >= "A", name).otherwise(F.lpad(number.cast("string"), F.length(old), "0"))
+
+        gaps = F.slice(F.split(value, r"\w+"), 2, 3)
+        return F.array_join(F.zip_with(F.transform(fields, spelled), gaps, lambda new, gap: F.concat(new, gap)), "")
 
-    def permuted(day: Column) -> Column:
-        digits = permute(F.array(F.floor(day / DAY_RADICES[1]), day % DAY_RADICES[1]), F.lit(list(DAY_RADICES)))
-        return F.when(day.between(0, (LAST_DAY - FIRST_DAY).days), _let(digits, written))
+    def permuted(date: Column) -> Column:
+        own = 100 * F.month(date) + F.day(date)
+        alike = F.filter(constant(_days_alike(), "array<array<int>>"), lambda days: F.array_contains(days, own))[0]
+        step, first = F.when(own == 229, 4).otherwise(1), F.when(own == 229, FIRST_YEAR + 4).otherwise(FIRST_YEAR)
+        digits = F.array((F.year(date) - first) / step, F.array_position(alike, own) - 1)
+        radices = F.array(((LAST_YEAR - first) / step).cast("int") + 1, F.size(alike))
 
-    date = F.concat_ws("-", field("yyyy"), field("MM"), field("dd")).try_cast("date")
-    return _let(F.datediff(date, F.lit(FIRST_DAY)), permuted)
+        def as_fields(new: Column) -> Column:
+            return F.array(first + step * new[0], alike[new[1]] / 100, alike[new[1]] % 100).cast("array<int>")
+
+        is_covered = F.year(date).between(FIRST_YEAR, LAST_YEAR)
+        return F.when(is_covered, _let(_let(permute(digits, radices), as_fields), written))
+
+    return _let(F.concat_ws("-", year, month_no, day).try_cast("date"), permuted)
 
 
 def _email(value: Column, permute: Permutation) -> Column:
-    """Keeps the top-level domain, punctuation and letters outside ASCII."""
+    """Keeps the top-level domain, punctuation and combining marks. A letter stays within its script."""
     ending = F.substring_index(value, ".", -1)
     rest = F.left(value, F.length(value) - F.length(ending))
-    return F.concat(_permute_characters(rest, permute, DIGITS, LETTERS), ending)
+    return F.concat(_permute_characters(rest, permute, DIGITS, LETTERS, any_script=True), ending)
 
 
 def _hex_secret(value: Column, permute: Permutation) -> Column:
@@ -216,17 +277,16 @@ _OCTET = r"(?:0|[1-9]\d{0,2})"
 _FULL_GROUP_IBAN = "|".join(
     rf"(?:{countries})\d\d" + r" [A-Z\d]{4}" * (length // 4 - 1) for length, countries in FULL_GROUP_IBANS.items()
 )
-_NO_EXPIRY_YEAR = r"(?!(?<=\d/)\d{4}(?: \d{4}){4})"
+_GROUP_RUN = "|".join(rf"\d{{4}}(?:{gap}\d{{4}}){{3}}(?:{gap}\d{{4}}(?![\w@]|[-/]\d\d[-/]))*+" for gap in " -")
+_GROUPED_CARD = len("0000 0000 0000 0000")
+_LETTER = r"\p{L}\p{M}"
+_EMAIL = rf"[\p{{L}}\d][{_LETTER}\d._%+-]{{0,63}}+@(?:[{_LETTER}\d-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}"
 _NO_EXCESS_DIGIT = r"(?<!" + r"\d[ .()-]{0,2}" * MAX_PHONE_DIGITS + r"\d)"
 FORMATS = (
-    Format("email", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
+    Format("email", _EMAIL, _email),
     Format("iban", _FULL_GROUP_IBAN + r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,4})?)", _iban),
     Format("secret", r"[0-9a-fA-F]{32,128}", _hex_secret),
-    Format(
-        "card",
-        r"\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|" + _NO_EXPIRY_YEAR + r"\d{4}(?: \d{4}){3}",
-        _card,
-    ),
+    Format("card", r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|" + _GROUP_RUN, _cards),
     Format("date", "|".join(DATE_FORMS), _date),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
@@ -241,10 +301,11 @@ KINDS = tuple(known.kind for known in FORMATS)
 
 
 def pseudonymized(text: ColumnOrName, key: str, kinds: Sequence[str] = KINDS, reverse: bool = False) -> Column:
-    """A struct of the ``text`` with pseudonyms, of unchanged length, and the ``kinds`` of the values replaced.
+    """A struct of the ``text`` with pseudonyms, and the ``kinds`` of the values that changed.
 
-    Look-alikes that fail validation stay as they are. ``reverse`` restores the originals under the same key. Round
-    keys derived from ``key`` are constants in the query plan, so guard plans and event logs like the key itself.
+    Look-alikes that fail validation stay as they are, and only a month's full name can change the length. ``reverse``
+    restores the originals under the same key, unless a card number follows four digits that could begin one themselves.
+    Round keys derived from ``key`` are constants in the query plan, so guard plans and event logs like the key itself.
     """
     if not key or not kinds or set(kinds) - set(KINDS):
         raise ValueError(f"Give a key, and kinds among {', '.join(KINDS)}")
@@ -267,7 +328,7 @@ def pseudonymized(text: ColumnOrName, key: str, kinds: Sequence[str] = KINDS, re
             return F.concat(gap, F.coalesce(value["new"], value["old"], F.lit("")))
 
         rewritten = F.array_join(F.zip_with(F.split(text, pattern), values, followed_by), "")
-        replaced = F.filter(values, lambda value: value["new"].isNotNull())["kind"]
+        replaced = F.filter(values, lambda value: value["new"] != value["old"])["kind"]
         return F.struct(F.when(F.size(replaced) > 0, rewritten).otherwise(text).alias("text"), replaced.alias("kinds"))
 
     matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
