@@ -52,7 +52,8 @@ def babble(spark):
     draw = random.Random(3)
     tokens = ["a ", "A ", "b\t", "É ", "é ", "c  ", "New York City ", "new york ", "😀 ", "x y ", *".,;:!?\n\v\f\r"]
     texts = ["".join(draw.choices(tokens, [6] * 10 + [1] * 10, k=draw.randrange(90))) for _ in range(120)]
-    return small_frame(spark, [(i, text, ["en", None, "und", "a b"][i % 4], "") for i, text in enumerate(texts)], SCHEMA)
+    langs = ["en", None, "und", "a b"]
+    return small_frame(spark, [(i, text, langs[i % 4], "") for i, text in enumerate(texts)], SCHEMA)
 
 
 @pytest.mark.parametrize("max_words, min_count, chunk_bytes", [(3, 10, 1 << 20), (5, 3, 700)])
@@ -79,7 +80,8 @@ def test_overlaps_count_and_punctuation_divides(spark):
 def test_scores_are_exact_beyond_64_bits(spark):
     a = 10**14 + 1
     schema = "lang string, phrase string, n long, prefix_counts array<long>, suffix_counts array<long>"
-    (row,) = rows_of(collocations._scored(small_frame(spark, [("en", "x y z", a, [a, a + 2, a], [a, a + 1, a])], schema)))
+    phrases = small_frame(spark, [("en", "x y z", a, [a, a + 2, a], [a, a + 1, a])], schema)
+    (row,) = rows_of(collocations._scored(phrases))
     assert (row["score"], row["l"], row["r"]) == (999_999, a, a + 1)
 
 

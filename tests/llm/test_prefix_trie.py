@@ -75,7 +75,7 @@ def test_sparse_table_equals_scanning(values, floor):
     table, places = SparseTable(np.array(values)), np.arange(len(values) + 1)
     low = [place for place, value in enumerate(values) if value < floor]
     assert table.reach_left(places, floor).tolist() == [max([0] + [i + 1 for i in low if i < p]) for p in places]
-    assert table.reach_right(places, floor).tolist() == [min([len(values)] + [i for i in low if i >= p]) for p in places]
+    assert table.reach_right(places, floor).tolist() == [min(i for i in [*low, len(values)] if i >= p) for p in places]
     starts, stops = np.triu_indices(len(values) + 1, 1)
     assert table.minimum(starts, stops).tolist() == [min(values[start:stop]) for start, stop in zip(starts, stops)]
 

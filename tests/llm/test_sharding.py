@@ -2,6 +2,10 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
+
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, odd_documents
 from tests.support import plan_of, rows_of, tables
@@ -24,6 +28,38 @@ def test_quotas_by_hand():
     wanted = {(0, 1): 5, (1, 0): 2, (2, 1): 1, (1, 2): 0}
     assert move_quotas(wanted, favoured={(2, 1): 1}, room=[0, 2, 0]) == {(0, 1): 3, (1, 0): 2, (2, 1): 1}
     assert move_quotas({(0, 1): 4}, favoured={}, room=[0, 0]) == {}
+    ring = {(0, 1): 4, (1, 2): 3, (2, 0): 5, (2, 3): 9}
+    assert move_quotas(ring, favoured={}, room=[0] * 4) == {(0, 1): 3, (1, 2): 3, (2, 0): 3}
+
+
+@given(st.dictionaries(st.permutations(range(5)).map(lambda order: tuple(order[:2])), st.integers(1, 9)))
+def test_quotas_between_full_shards_balance_and_leave_no_cycle(wanted):
+    quotas = move_quotas(wanted, {}, [0] * 5)
+    assert quotas <= Counter(wanted)
+    assert all(sum(n * ((a == shard) - (b == shard)) for (a, b), n in quotas.items()) == 0 for shard in range(5))
+    refused = set(Counter(wanted) - quotas)
+    for _ in range(5):
+        refused = {(a, b) for a, b in refused if any(b == source for source, _ in refused)}
+    assert not refused
+
+
+def test_the_cut_is_the_least_of_all_balanced_partitions(spark):
+    ids = random.Random(2).sample(range(12), 12)
+    links = [pair for half in (ids[:6], ids[6:]) for pair in combinations(half, 2)][2:] + list(zip(ids[:2], ids[6:]))
+    placed = by_id(assign_shards(spark.range(12).toDF("doc_id"), small_frame(spark, links, LINKS), 2))
+    least = min(sum((a in half) != (b in half) for a, b in links) for half in combinations(range(12), 6))
+    assert sum(placed[a]["shard"] != placed[b]["shard"] for a, b in links) == least
+
+
+def test_groups_and_communities_that_fill_the_shards_exactly_stay_together(spark):
+    docs = spark.range(3200).selectExpr("id AS doc_id", "id % 800 AS key")
+    rows = rows_of(assign_shards(docs, group_links(docs, "key"), 16))
+    assert_balanced(rows, 16)
+    assert len({(row["key"], row["shard"]) for row in rows}) == 800
+    draw = random.Random(3)
+    links = [(i, i % 16 + 16 * draw.randrange(200)) for i in range(3200) for _ in range(6)]
+    placed = by_id(assign_shards(docs, small_frame(spark, links, LINKS), 16))
+    assert sum(placed[a]["shard"] != placed[b]["shard"] for a, b in links) < len(links) / 10
 
 
 def test_propagation_cuts_fewer_links_when_every_shard_is_full(spark):

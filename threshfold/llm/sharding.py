@@ -1,18 +1,21 @@
 """Sharding linked documents by balanced label propagation (Ugander and Backstrom, 2013), in DataFrame operations.
 
-Linked documents start out dealt evenly. In each pass a join finds the shard where most of a document's neighbours
-are, and the best of these moves are admitted within quotas that no shard's capacity can overflow. Documents without
-links fill the remaining room at the end, so shard sizes differ by at most one row.
+In each pass a join finds the shard where most of a document's neighbours are, and the best of these moves are admitted
+within quotas that no shard's capacity can overflow. Documents without links fill the remaining room at the end, so
+shard sizes differ by at most one row.
+
+Single moves cannot carry a whole group into a full shard, so the start matters. The same propagation first runs with a
+label per document and no quotas, and the communities that it finds are laid end to end across the shards.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshfold.frames import require_columns
+from threshfold.frames import require_columns, small_frame
 from threshfold.functions.columns import constant
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.llm.shuffles import (
@@ -23,8 +26,9 @@ from threshfold.llm.shuffles import (
     stored,
     with_rank,
 )
+from threshfold.operators.ordering import with_position
 
-# Quotas are settled for every pair of shards, in a table of fixed size.
+# Quotas are settled for pairs of shards, so this bounds their table.
 MAX_SHARDS = 1024
 # Numbers of documents by their present shard and the one that they want.
 Moves = Mapping[tuple[int, int], int]
@@ -66,8 +70,7 @@ def assign_shards(
     mentions = arcs.selectExpr("doc_id", "true AS is_link").union(rows.selectExpr("doc_id", "false"))
     counts = mentions.groupBy("doc_id").agg(F.count_if("is_link").alias("n_links"), F.count("*").alias("n"))
     linked = counts.where("n_links > 0 AND n - n_links = 1").withColumn("is_hub", F.col("n_links") > per_shard // 2)
-    dealt = _shuffled_rank(linked.withColumn("all", F.lit(0)), "all", seed, "deal")
-    labels = stored(dealt.selectExpr("doc_id", f"int(rank % {n_shards}) AS shard", "is_hub"), "shards")
+    labels = stored(_laid_out(_communities(arcs, linked, max_passes), capacity, seed), "shards")
     labels, room = _propagate(arcs, labels, capacity, max_passes, seed)
 
     # The linked documents of each shard, and all unlinked ones as shard -1, are numbered in one pass.
@@ -87,11 +90,12 @@ def assign_shards(
 def move_quotas(wanted: Moves, favoured: Moves, room: Sequence[int]) -> Counter:
     """How many of the ``wanted`` moves to admit so that no shard takes in more than its ``room``.
 
-    Opposite moves are swapped one for one. Free room then goes first to the ``favoured`` part of the moves, so that
-    the followers of one huge hub cannot crowd out small groups. Room that leavers free is offered again.
+    Moves around a cycle of shards need no room, so swaps and then longer cycles are admitted first. Free room then goes
+    first to the ``favoured`` part of the moves, so that the followers of one huge hub cannot crowd out small groups.
+    Room that leavers free is offered again.
     """
     quotas = Counter({route: min(n, wanted.get(route[::-1], 0)) for route, n in wanted.items()})
-    room = list(room)
+    quotas, room = quotas + _circulation(Counter(wanted) - quotas), list(room)
     for requests in (favoured, favoured, wanted, wanted):
         for (source, target), n in sorted(requests.items()):
             admitted = max(0, min(n - quotas[source, target], room[target]))
@@ -100,6 +104,53 @@ def move_quotas(wanted: Moves, favoured: Moves, room: Sequence[int]) -> Counter:
     return +quotas
 
 
+def _circulation(wanted: Counter) -> Counter:
+    """Moves along cycles until none is left, found by walking on until a shard comes round again."""
+    flow, targets = Counter(), defaultdict(list)
+    for source, target in sorted(wanted):
+        targets[source].append(target)
+    for start in list(targets):
+        path = [start]
+        while path:
+            onward = targets[path[-1]]
+            if not onward:
+                path.pop()
+            elif flow[path[-1], onward[-1]] == wanted[path[-1], onward[-1]] or not targets[onward[-1]]:
+                onward.pop()
+            elif onward[-1] in path:
+                entry = path.index(onward[-1])
+                cycle = list(pairwise([*path[entry:], onward[-1]]))
+                flow.update(dict.fromkeys(cycle, min(wanted[route] - flow[route] for route in cycle)))
+                del path[entry + 1 :]
+            else:
+                path.append(onward[-1])
+    return flow
+
+
+def _communities(arcs: DataFrame, linked: DataFrame, max_passes: int) -> DataFrame:
+    """In each pass a document takes the commonest ``community`` of itself and its neighbours; the least on a tie."""
+    labels = stored(linked.selectExpr("doc_id", "is_hub", "doc_id AS community"), "communities")
+    for _ in range(max_passes):
+        heard = salted_join(arcs, labels.selectExpr("doc_id AS neighbour", "community"), "neighbour", ["doc_id"])
+        votes = heard.select("doc_id", "community").union(labels.select("doc_id", "community"))
+        tallies = votes.groupBy("doc_id", "community").count().groupBy("doc_id")
+        chosen = labels.join(tallies.agg(F.expr("min(struct(-count, community)).community AS chosen")), "doc_id")
+        labels = chosen.selectExpr("doc_id", "is_hub", "chosen != community AS has_moved", "chosen AS community")
+        labels = stored(labels, "communities")
+        if labels.where("has_moved").isEmpty():
+            break
+    return labels
+
+
+def _laid_out(members: DataFrame, capacity: Sequence[int], seed: int) -> DataFrame:
+    """Fill all shards to the same share of their capacity, community after community and the largest first."""
+    sized = salted_join(members, members.groupBy("community").count(), "community", ["doc_id"])
+    line = with_position(sized, [F.desc("count"), seeded_hash(["community"], seed, "deal"), "doc_id"])
+    place = F.expr(f"CAST(position AS DECIMAL(18)) * {sum(capacity)} div group_size")
+    shard = F.size(F.filter(constant(list(accumulate(capacity)), "array<long>"), lambda end: end <= F.col("place")))
+    return line.withColumn("place", place).select("doc_id", shard.alias("shard"), "is_hub")
+
+
 def _arcs(links: DataFrame) -> DataFrame:
     """Both directions of every link between two different ids."""
     ends = links.where("doc_id != other_id").selectExpr("stack(2, doc_id, other_id, other_id, doc_id)")
@@ -154,10 +205,11 @@ def _wanted_moves(arcs: DataFrame, labels: DataFrame, follow_older: bool) -> Dat
 
 def _within_quotas(moves: DataFrame, quotas: Counter, n_shards: int, seed: int) -> DataFrame:
     """For each pair of shards, its quota of the moves with the highest gains."""
-    table = constant([quotas[divmod(route, n_shards)] for route in range(n_shards**2)], "array<long>")
-    routed = moves.withColumn("route", F.col("shard") * n_shards + F.col("target"))
+    routes = [(source * n_shards + target, n) for (source, target), n in quotas.items()]
+    table = F.broadcast(small_frame(moves.sparkSession, routes, "route int, quota long"))
+    routed = moves.withColumn("route", F.col("shard") * n_shards + F.col("target")).join(table, "route")
     ranked = _shuffled_rank(routed, "route", seed, "admit", first_by=F.struct("to_hub", -F.col("gain")))
-    return ranked.where(F.col("rank") < table[F.col("route")])
+    return ranked.where("rank < quota")
 
 
 def _shuffled_rank(df: DataFrame, by: str, seed: int, purpose: str, first_by: Column | None = None) -> DataFrame:
