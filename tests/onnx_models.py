@@ -6,7 +6,7 @@ ELEMENT_TYPES = {"float32": 1, "int64": 7}
 
 
 def model_bytes(inputs: dict, steps: str, constants: dict) -> bytes:
-    """``inputs`` gives each name a type and shape. ``steps`` reads "name = Operation operands" by line, up to logits."""
+    """``inputs`` gives each name a type and shape. ``steps`` has lines "name = Operation operands", up to logits."""
     graph = [(2, "test"), (12, _slot("logits", "float32", ["rows", "classes"]))]
     graph += [(11, _slot(name, *form)) for name, form in inputs.items()]
     for name, _, operation, *operands in map(str.split, steps.strip().splitlines()):
@@ -45,6 +45,6 @@ def _message(*fields: tuple) -> bytes:
 
     def field(number: int, value: int | bytes) -> bytes:
         is_number = isinstance(value, int)
-        return varint(number << 3) + varint(value) if is_number else varint(number << 3 | 2) + varint(len(value)) + value
+        return varint(number << 3 | 2 * (not is_number)) + (varint(value) if is_number else varint(len(value)) + value)
 
     return b"".join(field(number, value.encode() if isinstance(value, str) else value) for number, value in fields)

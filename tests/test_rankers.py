@@ -50,7 +50,7 @@ def candidates(spark, random):
     x = random.normal(size=(500, 8, 3))
     x[..., 0] = -np.sort(-x[..., 0], axis=1)
     relevant = 0.5 * x[..., 0] + 2 * (x[..., 1] * x[..., 2] > 0.3) + random.normal(size=(500, 8)) / 2 > 1.7
-    rows = [(user, item, item + 1, x[user, item].tolist(), int(wanted)) for (user, item), wanted in np.ndenumerate(relevant)]
+    rows = [(*pair, pair[1] + 1, x[pair].tolist(), int(wanted)) for pair, wanted in np.ndenumerate(relevant)]
     return small_frame(spark, rows, SCHEMA)
 
 

@@ -29,7 +29,8 @@ def test_csv_round_trip_keeps_awkward_cells(spark, tmp_path):
 def test_only_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
     plain = [(str(i), f'a "quoted", long {"x" * i} cell') for i in range(200)]
     broken = [(str(i), f'first\n{i},"second"\nthird') for i in range(200, 400)]
-    for name, rows, create in (("plain.csv", plain, open), ("it's 1.csv", broken, open), ("z.csv.gz", broken, gzip.open)):
+    deliveries = ("plain.csv", plain, open), ("it's 1.csv", broken, open), ("z.csv.gz", broken, gzip.open)
+    for name, rows, create in deliveries:
         with create(tmp_path / name, "wt", newline="") as file:
             csv.writer(file, lineterminator="\n").writerows([("Id", "Note"), *rows])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -54,7 +55,8 @@ def test_the_line_survey_agrees_with_a_csv_parser(spark, tmp_path):
 
 
 def test_listings_keep_line_breaks_and_refuse_malformed_records(spark, tmp_path):
-    header, source, output = "listing_id,latitude,longitude,price_lakh,locality,extra\n", tmp_path / "a.csv", tmp_path / "b"
+    header = "listing_id,latitude,longitude,price_lakh,locality,extra\n"
+    source, output = tmp_path / "a.csv", tmp_path / "output"
     source.write_text(header + '1,2,3,4,"Old\nTown",x\n2,2,3,4,Port,x\n')
     homes = load_listings(spark, {"a": str(source)}, str(output)).table("listings")
     assert sorted(homes.select("listing_id", "locality").collect()) == [(1, "Old\nTown"), (2, "Port")]

@@ -44,7 +44,8 @@ def plain_booster(x, y, settings):
     def candidate(rows, depth):
         tests = [column <= value for column in x.T[:-1] for value in np.unique(column)]
         halves = [(rows & test, rows & ~test) for test in tests + [x[:, -1] == code for code in np.unique(x[:, -1])]]
-        halves = [two for two in halves if min(map(np.sum, two)) >= settings.min_leaf_rows and depth < settings.max_depth]
+        least = settings.min_leaf_rows if depth < settings.max_depth else math.inf
+        halves = [two for two in halves if min(map(np.sum, two)) >= least]
         gains = [sum(step(half) * gradient[half].sum() for half in two) for two in halves]
         gain = max(gains, default=0) - step(rows) * gradient[rows].sum()
         return -gain, rows.argmax(), rows, halves and halves[np.argmax(gains)], depth
@@ -92,7 +93,7 @@ def enumerated_shapley_values(worth, n_features):
     sets = [frozenset(some) for size in range(n_features + 1) for some in combinations(range(n_features), size)]
     worths = {some: worth(some) for some in sets}
     values = [
-        sum((worths[s | {j}] - worths[s]) / (n_features * math.comb(n_features - 1, len(s))) for s in sets if j not in s)
+        sum((worths[s | {j}] - worths[s]) / n_features / math.comb(n_features - 1, len(s)) for s in sets if j not in s)
         for j in range(n_features)
     ]
     return np.stack(values, axis=2), worths[sets[-1]], worths[sets[0]]
@@ -206,7 +207,8 @@ def test_tree_shap_on_paths_of_many_features(spark, random):
     trees, some, others = nested_trees(model, spark), df.where("id < 20"), df.where("id >= 650")
     assert model.nodes(spark).select("feature").distinct().count() > 8
     assert_explains(frame_of(tree_shapley_values(some, model), "id"), cover_worth(trees, x[:20]), 9)
-    assert_explains(frame_of(tree_shapley_values(some, model, others), "id"), background_worth(trees, x[:20], x[650:]), 9)
+    against = frame_of(tree_shapley_values(some, model, others), "id")
+    assert_explains(against, background_worth(trees, x[:20], x[650:]), 9)
 
 
 @pytest.mark.parametrize("kind", ["forest", "boosted"])

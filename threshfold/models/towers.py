@@ -1,8 +1,8 @@
 """Saved encoders of ids, such as the two towers of a retrieval model.
 
 An encoder is a folder with a tower for each kind of entity. A tower has a Parquet table of stored ``values`` per
-``entity_id``, which grows with the ids and is only ever joined, and dense layers with ReLU between them. The layers take
-an id's values followed by its side features.
+``entity_id``, which grows with the ids and is only ever joined, and dense layers with ReLU between them. The layers
+take an id's values followed by its side features.
 """
 
 from collections.abc import Sequence
@@ -35,7 +35,8 @@ def save_tower(encoder_path: str, entity: str, values: DataFrame, n_values: int,
 
 def tower_names(spark: SparkSession, encoder_path: str) -> list[str]:
     """The entities that an encoder has a tower for. Raises ``FileNotFoundError`` if it has none."""
-    return [path.split("/")[-2] for path in files.matching(spark, files.require(spark, f"{encoder_path}/*/{LAYERS_FILE}"))]
+    pattern = files.require(spark, f"{encoder_path}/*/{LAYERS_FILE}")
+    return [path.split("/")[-2] for path in files.matching(spark, pattern)]
 
 
 def with_unit_vectors(ids: DataFrame, encoder_path: str, entity: str) -> DataFrame:

@@ -129,7 +129,8 @@ def _search_cells(probes: DataFrame, sites: DataFrame, side: float, n_kinds: int
     kinds = F.array_distinct(F.flatten(F.collect_set("open")))
     wanted = probes.groupBy("cell").agg(pieces.alias("across"), kinds.alias("kinds"))
     around = F.array_distinct(F.array(*[_cell(side, shift) for shift in product((-MARGIN, MARGIN), repeat=3)]))
-    sites = attach(sites.withColumn("cell", F.explode(around)), wanted, ["cell"]).where("array_contains(kinds, kind_no)")
+    sites = attach(sites.withColumn("cell", F.explode(around)), wanted, ["cell"])
+    sites = sites.where("array_contains(kinds, kind_no)")
     grid = checkpoint(sites.groupBy("cell", "across").agg(pieces.alias("down")))
     tasks = task_count(grid, grid.selectExpr("coalesce(sum(across * down), 0)").first()[0])
 

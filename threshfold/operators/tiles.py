@@ -96,11 +96,12 @@ def with_summed_parts(df: DataFrame, vector: str, parts: DataFrame, name: str) -
 
 def tiles_within(df: DataFrame, pieces: Column, tasks: int, by: Sequence[str] = ()) -> GroupedData:
     """Bring every unordered pair of rows of a group together in one tile; read tiles with ``tile_sides``."""
-    return chosen_tiles(df.withColumn("_piece", _piece_of(pieces)).withColumn("_other", _every_piece(pieces)), tasks, by)
+    copied = df.withColumn("_piece", _piece_of(pieces)).withColumn("_other", _every_piece(pieces))
+    return chosen_tiles(copied, tasks, by)
 
 
 def chosen_tiles(copied: DataFrame, tasks: int, by: Sequence[str] = ()) -> GroupedData:
-    """``tiles_within`` for rows that have their ``_piece``, and come once for each ``_other`` one that it is to meet."""
+    """``tiles_within`` for rows that have their ``_piece``, and come once for each ``_other`` one that it meets."""
     tiled = copied.selectExpr("*", "least(_piece, _other) AS _low", "greatest(_piece, _other) AS _high")
     return _grouped(tiled.drop("_other"), [*by, "_low", "_high"], F.expr("_high * (_high + 1) div 2 + _low"), tasks)
 

@@ -32,8 +32,8 @@ def byte_tokens(text: ColumnOrName) -> Column:
 def with_token_inputs(df: DataFrame, text: ColumnOrName, tokenizer: str, length: int) -> DataFrame:
     """Add ``input_ids`` and ``attention_mask`` of fixed ``length``, and whether tokens had to be ``truncated``.
 
-    ``tokenizer`` is ``bytes``, or the path of a JSON file: a vocabulary that this library learned, or a tokenizer of the
-    ``tokenizers`` package, which brings its own special ids. A null text is empty.
+    ``tokenizer`` is ``bytes``, or the path of a JSON file: a vocabulary that this library learned, or a tokenizer of
+    the ``tokenizers`` package, which brings its own special ids. A null text is empty.
     """
     if length < 2:
         raise ValueError("The input length must leave room for the begin and end ids")
