@@ -55,7 +55,7 @@ def candidates(spark, random):
 
 
 def test_the_ranker_beats_retrieval_on_held_out_users(candidates, tmp_path):
-    run = rankers.train_ranker(candidates, str(tmp_path), l2=1.0)
+    run = rankers.train_ranker(candidates, str(tmp_path))
     ranked = frame_of(run.table("candidates"), "user_id", "item_id")
     assert ranked.groupby("split").user_id.nunique().to_dict() == {"test": 100, "train": 400}
     lists = [rows for _, rows in ranked[ranked.split == "test"].groupby("user_id") if rows.relevant.any()]
@@ -67,7 +67,7 @@ def test_the_ranker_beats_retrieval_on_held_out_users(candidates, tmp_path):
     served = rankers.rerank_candidates(candidates.drop("relevant"), run.path("ranker"), str(tmp_path / "served"))
     test_users = ", ".join(map(str, set(ranked[ranked.split == "test"].user_id)))
     flipped = candidates.selectExpr("* EXCEPT (relevant)", f"relevant ^ int(user_id IN ({test_users})) AS relevant")
-    for other in (served, rankers.train_ranker(flipped, str(tmp_path), l2=1.0)):
+    for other in (served, rankers.train_ranker(flipped, str(tmp_path))):
         again = frame_of(other.table("candidates"), "user_id", "item_id")
         assert again.ranker_score.equals(ranked.ranker_score) and again.final_rank.equals(ranked.final_rank)
 

@@ -32,7 +32,7 @@ def train_ranker(
     rate: float = 0.1,
     leaves: int = 31,
     min_leaf_rows: int = 20,
-    l2: float = 100.0,
+    l2: float = 1.0,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
 ) -> Run:
