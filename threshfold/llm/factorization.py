@@ -54,7 +54,7 @@ class MachineSettings:
     rounds: int = 6
     min_steps: int = 100
     batch_rows: int = 128
-    shard_rows: int = 16_384
+    shard_rows: int = 4096
 
 
 @dataclass(frozen=True)
@@ -103,6 +103,8 @@ def fit_machine(
     dealt = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int")).repartitionById(n_shards, "shard")
     state = np.stack([start, np.zeros_like(start)])
     with cached(dealt.groupBy("shard").applyInArrow(_pack_shard, "shard binary")) as shards:
+        # Packed in a job of their own, or each task of the first round would hold two Python workers at once.
+        shards.count()
         for number in range(settings.rounds):
             state = _mixed(shards, state, settings, n_rows, (seed, number))
     return Machine(state[0])
