@@ -7,13 +7,13 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import SCHEMA, documents, odd_documents
-from tests.support import assert_same_rows, rows_of, tables
+from tests.support import assert_same_rows, rows_of, sql_rows, tables
 from threshfold.frames import small_frame
 from threshfold.llm import collocations
 from threshfold.llm.collocations import best_collocations, mine_collocations
 from threshfold.llm.occurrences import frequent_groups
 from threshfold.llm.queries import phrase_collocations
-from threshfold.sources.tables import read_table
+from threshfold.llm.statements import PHRASE_COLLOCATIONS_SQL
 
 
 def plain_collocations(docs, max_words=3, min_count=10, per_language=10**9):
@@ -92,6 +92,6 @@ def test_odd_rows_and_empty_tables(spark):
     assert rows_of(mine_collocations(documents(spark, [None, "", "...", "alone"]))) == []
 
 
-def test_query_equals_counting_every_phrase(spark):
-    expected = plain_collocations(read_table(spark, tables("sf0.01"), "documents"), per_language=2000)
-    assert_same_rows(rows_of(phrase_collocations(spark, tables("sf0.01"))), expected)
+def test_query_equals_its_sql(spark):
+    folder = tables("sf0.01")
+    assert_same_rows(rows_of(phrase_collocations(spark, folder)), sql_rows(PHRASE_COLLOCATIONS_SQL, folder))

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, edited, odd_documents, prose
 from tests.support import rows_of
 from threshfold.frames import small_frame
 from threshfold.llm.fingerprints import (
@@ -51,6 +51,15 @@ def test_containment_survives_shifts_and_weighs_by_length(spark):
     np.testing.assert_allclose(list(map(tuple, rows.collect())), expected, atol=0.025)
 
 
+def test_containment_equals_the_shared_bytes_of_plain_chunk_sets(spark):
+    text = prose(1, 900) * 2
+    others = [edited(text, 2, 40), text[:2000] + prose(3, 500), text[777:], prose(4)]
+    ours, *theirs = (set(plain_chunks(one.encode(), Chunking())) for one in [text, *others])
+    found = documents(spark, others).select(containment(fingerprint(F.lit(text)), fingerprint("text"))).collect()
+    expected = [sum(map(len, ours & chunks)) / sum(map(len, ours)) for chunks in theirs]
+    assert [share for (share,) in found] == pytest.approx(expected)
+
+
 def test_containment_of_given_pairs(spark):
     prints = documents(spark, [prose(1, 2000), prose(1, 500)]).withColumn("chunks", fingerprint())
     pairs = small_frame(spark, [(1, 0), (1, 7), (None, 0)], "doc_id long, other_id long")

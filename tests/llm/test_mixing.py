@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 from fractions import Fraction
@@ -52,6 +53,16 @@ def test_frames_give_the_same_schedule_as_one_run(tickets, cuts):
     assert blocks == list(pfair.earliest_deadline_first(tickets, range(600)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 15), min_size=1, max_size=6).filter(sum))
+def test_schedule_equals_searching_all_blocks_for_every_slot(tickets):
+    weights = {source: Fraction(share, sum(tickets)) for source, share in enumerate(tickets) if share}
+    blocks = {(math.ceil((j + 1) / w), source, j, j // w) for source, w in weights.items() for j in range(60)}
+    for slot, chosen in enumerate(pfair.earliest_deadline_first(tickets, range(60))):
+        assert chosen == min(block for block in blocks if block[3] <= slot)
+        blocks.remove(chosen)
+
+
 def test_schedule_and_weights_by_hand():
     assert [source for _, source, *_ in pfair.earliest_deadline_first([3, 2, 1], range(6))] == [0, 1, 0, 1, 0, 2]
     assert mixing.whole_tickets([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]

@@ -71,6 +71,16 @@ def test_the_selected_model_is_explained_from_its_saved_copy(spark, load, tmp_pa
         specimens.explain_classifier(load("specimens"), load("specimens"), str(tmp_path / "absent"), str(tmp_path))
 
 
+def test_a_sampled_background_explains_a_classifier_within_its_error_bounds(load, tmp_path):
+    run = specimens.select_classifier(load("specimens"), str(tmp_path / "models"), ["logistic"], folds=0)
+    test, train = (run.table("examples").where(f"split = '{name}'") for name in ("test", "train"))
+    arguments = test.where("request_id % 4 = 0"), train, run.path("model"), str(tmp_path / "output")
+    runs = [specimens.explain_classifier(*arguments), specimens.explain_classifier(*arguments, tolerance=0)]
+    sampled, exact = (frame_of(one.table("attributions"), "request_id", "class_no") for one in runs)
+    errors = np.abs(np.stack(sampled.attributions) - np.stack(exact.attributions))
+    assert 0 < errors.mean() <= 0.03 and max(errors.max(), (sampled.base_value - exact.base_value).abs().max()) <= 0.15
+
+
 def test_optimizer_comparison_logs_every_step(load, tmp_path):
     run = compare_optimizers(load("listings"), str(tmp_path), ["area_sqft", "bedrooms"], "price_lakh", ["adam", "nag"])
     steps = {result["optimizer"]: result["n_steps"] for result in run.report()["results"]}
@@ -177,6 +187,8 @@ def test_recommendations_beat_the_most_popular_items(load, tmp_path):
     assert lists.groupby("user_id").ranker_score.is_monotonic_decreasing.all()
     reached_by_popular = test[test.item_id.isin(train.item_id.value_counts().index[:10])].user_id.nunique()
     assert lists[lists.relevant].user_id.nunique() > reached_by_popular
+    gains = {row["stage"]: row["ndcg"] for row in run.report()["test"] if row["k"] == 10}
+    assert gains["reranked"] > gains["retrieved"] and roc_auc(lists.relevant, lists.ranker_score) > 0.6
 
 
 def test_search_infers_the_task_and_logs_every_run(spark, load, tmp_path):
