@@ -79,6 +79,22 @@ def test_revisits_and_odd_rows(spark, tmp_path):
     assert archive_pages(pages.where("page_id > 99"), str(tmp_path)).table("index").count() == 0
 
 
+def test_record_ids_are_unique_among_repeated_rows_and_runs(spark, tmp_path):
+    once, twice = "a" * 100, "b" * 100
+    rows = [(1, "http://a.example/", once), *[(2, "http://b.example/", once), (3, "http://c.example/", twice)] * 2]
+    pages = small_frame(spark, [*rows, (4, "http://d.example/", twice), *[(None, None, None)] * 2], PAGES)
+    archives = [row["archive"] for run in "xy" for row in rows_of(write_archives(pages, str(tmp_path / run)))]
+    headers = [record.headers for archive in archives for record in read_records(archive)]
+    by_record_id = {fields["warc-record-id"]: fields for fields in headers}
+    assert len(by_record_id) == len(headers) == 16 + len(archives)
+    revisits = [fields for fields in headers if fields["warc-type"] == "revisit"]
+    targets = [by_record_id.get(fields.get("warc-refers-to"), {}).get("page-id") for fields in revisits]
+    assert Counter(zip(targets, (fields["warc-refers-to-target-uri"] for fields in revisits))) == {
+        ("1", "http://a.example/"): 4,
+        (None, "http://c.example/"): 2,
+    }
+
+
 def test_damaged_archives_fail(spark, tmp_path):
     archives = write_archives(small_frame(spark, [(1, "http://a.example/", "genuine")], PAGES), str(tmp_path))
     path = Path(archives.first().archive.removeprefix("file:"))

@@ -24,6 +24,7 @@ ARCHIVE_SCHEMA = "archive string, n_records long, n_bytes long"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNKNOWN_URL = "about:blank"
 UNKNOWN_TIME = datetime.datetime(1970, 1, 1, tzinfo=datetime.UTC)
+_CAPTURE = ("page_id", "url", "seconds")
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
@@ -53,9 +54,10 @@ def write_archives(
     in the returned table, which is stored as ``manifest``, are complete.
 
     A null ``html`` is an empty payload, and a long one is written whole. A null URL is written as ``UNKNOWN_URL``.
-    The time comes from a ``captured_at`` column, or is ``UNKNOWN_TIME``. Repeated rows each get a record, and all
-    rows that tie for the smallest id are responses. A page without id is a response and is never pointed to. An
-    empty table writes no archive. Other columns are ignored.
+    The time comes from a ``captured_at`` column, or is ``UNKNOWN_TIME``. Repeated rows each get a record with its own
+    record id, and all rows that tie for the smallest page id are responses. Revisits of a repeated response name it by
+    URI and date alone. A page without id is a response and is never pointed to. An empty table writes no archive.
+    Other columns are ignored.
     """
     require_columns(pages, ["page_id", "url", "html"])
     folder = files.qualified(pages.sparkSession, folder)
@@ -67,14 +69,17 @@ def write_archives(
         text_bytes("html").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
     eligible = rows.where((F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull())
-    groups = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url", "seconds")).alias("first"), F.count("*"))
+    captures = eligible.groupBy("digest", *_CAPTURE).agg(F.count("*").alias("n_rows"))
+    groups = captures.groupBy("digest").agg(F.min(F.struct(*_CAPTURE, "n_rows")), F.sum("n_rows"))
     originals = groups.toDF("digest", "first", "n").where("n > 1").drop("n")
     rows = salted_join(rows, originals, "digest", ["page_id", "url"], "left")
-    rows = rows.withColumn("original", F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))).drop("first")
+    original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
+    is_sole_original = F.col("first") == F.struct(*_CAPTURE, F.expr("1L AS n_rows"))
+    rows = rows.withColumns({"original": original, "is_sole_original": is_sole_original}).drop("first")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(Texts.of(batch["payload"]).offsets))
-        members = (_page_record(page) for part in parts for page in part.to_pylist())
+        members = (_page_record(page, folder) for part in parts for page in part.to_pylist())
         for number, first in zip(count(), members):
             name = storage.unused_name(f"{TaskContext.get().partitionId():06d}-{number:04d}") + ".warc.gz"
             with storage.create(f"{folder}/{name}") as archive:
@@ -124,18 +129,17 @@ def _member(headers: dict[str, Any], block: bytes) -> bytes:
     return gzip.compress(record, compresslevel=4, mtime=0)
 
 
-def _record_id(name: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
+def _record_id(name: str | None = None) -> str:
+    """The id that a unique ``name`` stands for, or else a random one."""
+    return f"<{(uuid.uuid5(uuid.NAMESPACE_URL, name) if name else uuid.uuid4()).urn}>"
 
 
 def _date(seconds: int) -> str:
     return (UNKNOWN_TIME + datetime.timedelta(seconds=seconds)).isoformat().replace("+00:00", "Z")
 
 
-def _identity(page: Mapping[str, Any], digest: str) -> tuple[str, str, str]:
-    """A capture's record id, URI and date. A revisit derives those of its response without looking it up."""
-    uri, date = quote(page["url"], _URL_PUNCTUATION), _date(page["seconds"])
-    return _record_id(f"{page['page_id']} {uri} {date} {digest}"), uri, date
+def _uri_and_date(page: Mapping[str, Any]) -> tuple[str, str]:
+    return quote(page["url"], _URL_PUNCTUATION), _date(page["seconds"])
 
 
 def _info_record(file_name: str) -> bytes:
@@ -145,14 +149,17 @@ def _info_record(file_name: str) -> bytes:
     return _member(headers, b"software: threshfold\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(page: Mapping[str, Any]) -> bytes:
+def _page_record(page: Mapping[str, Any], folder: str) -> bytes:
+    """The one original of a payload takes its id from folder and digest, so its revisits need not look it up."""
     original, digest = page["original"], page["digest"]
+    payload_name = f"{folder}#{digest}"
     headers = {"WARC-Type": "revisit" if original else "response"}
-    headers |= zip(("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"), _identity(page, digest))
+    headers |= {"WARC-Record-ID": _record_id(payload_name if page["is_sole_original"] else None)}
+    headers |= zip(("WARC-Target-URI", "WARC-Date"), _uri_and_date(page))
     headers |= {"WARC-Payload-Digest": f"sha256:{digest}", "Page-Id": page["page_id"]}
     if original:
-        names = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
-        headers |= zip(names, _identity(original, digest))
+        headers |= {"WARC-Refers-To": _record_id(payload_name) if original["n_rows"] == 1 else None}
+        headers |= zip(("WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"), _uri_and_date(original))
         headers |= {"WARC-Profile": REVISIT_PROFILE, "Refers-To-Page-Id": original["page_id"]}
     http_headers = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
     block = _message("HTTP/1.1 200 OK", http_headers, b"" if original else page["payload"])
