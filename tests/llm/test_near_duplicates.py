@@ -9,7 +9,7 @@ from tests.support import rows_of, tables
 from threshfold.frames import small_frame
 from threshfold.llm.chosen_paths import Forest
 from threshfold.llm.components import connected_components
-from threshfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from threshfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, untie_heavy_bundles
 from threshfold.llm.queries import chosen_path_groups
 from threshfold.sources.tables import read_table
 
@@ -86,3 +86,14 @@ def test_odd_rows_and_empty_table(spark):
 def test_query_equals_brute_force(spark):
     folder = tables("sf0.01")
     assert by_id(chosen_path_groups(spark, folder)) == brute_force(read_table(spark, folder, "documents"), 4)
+
+
+def test_only_heavy_bundles_are_untied(spark):
+    # Eight nodes with the same five members, and eight that have only one member in common.
+    alike = [(1, node, doc_id, 10) for node in range(8) for doc_id in range(5)]
+    star = [(2, node, 99 if place == 0 else 100 * node + place, 10) for node in range(8, 16) for place in range(5)]
+    members = small_frame(spark, alike + star, "bundle long, node long, doc_id long, weight int")
+    untied = untie_heavy_bundles(members, max_weight=150).collect()
+    assert sorted(row[1:] for row in untied) == sorted(row[1:] for row in alike + star)
+    bundles = [sorted({row.node for row in untied if row.bundle == name}) for name in {row.bundle for row in untied}]
+    assert sorted(bundles) == [list(range(8)), *([node] for node in range(8, 16))]

@@ -5,7 +5,7 @@
    taken to have no partner. Only the rest, the suspects, go on.
 3. Nodes with much the same members form a bundle, so that a text travels a few times and not once per tree. A task
    grows its bundles' nodes until they are small, and compares those exhaustively on the full shingle sets. It returns
-   only enough links to span each group, never all pairs.
+   only enough links to span each group, never all pairs. A bundle that is too heavy is untied into its nodes.
 4. A node that is too large for a task is first linked in random chunks. As long as it still holds several groups it
    is branched by shuffles, and if that does not make it small it is compared in a grid of tasks.
 5. The groups are the connected components of all links.
@@ -28,11 +28,14 @@ from threshfold.llm.components import connected_components
 from threshfold.llm.shuffles import salted_join, stored, whole_groups, with_group_min
 from threshfold.llm.texts import SLICE_BYTES, Texts, slices, text_bytes
 from threshfold.operators.batches import to_lists
+from threshfold.operators.joins import attach
 from threshfold.operators.ordering import top_per_group
 
 TASK_BYTES = 16 << 20
 # What a document weighs in a task besides its text.
 _OVERHEAD_BYTES = 1024
+# A bundle may weigh so many times as much as a node. A cell of a grid alone weighs about twice as much.
+_NODES_PER_BUNDLE = 3
 
 
 def near_duplicate_groups(
@@ -83,6 +86,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return top_per_group(rows, ["doc_id"], ["version"], 1, "rank").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def untie_heavy_bundles(members: DataFrame, max_weight: int) -> DataFrame:
+    """Give each ``node`` a ``bundle`` of its own where the distinct documents of its bundle exceed ``max_weight``."""
+    documents = members.select("bundle", "doc_id", "weight").distinct()
+    heavy = documents.groupBy("bundle").agg((F.sum("weight") > max_weight).alias("is_heavy")).where("is_heavy")
+    bundle = F.expr("if(is_heavy, xxhash64(bundle, node), bundle)")
+    return attach(members, heavy, ["bundle"], "left").withColumn("bundle", bundle).drop("is_heavy")
+
+
 def _summaries(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,6 +211,7 @@ class _Join:
                 forest.grow(nodes.flatten().to_numpy(), depths[member], rows[member], sketches, linker)
                 yield pa.record_batch(list(ids[np.array(linker.links, np.int64).reshape(-1, 2).T]), ["one", "other"])
 
+        members = untie_heavy_bundles(members, _NODES_PER_BUNDLE * self.task_bytes)
         bundled = members.groupBy("doc_id", "label", "depth", "bundle").agg(F.collect_list("node").alias("nodes"))
         with_texts = bundled.join(self.suspects.select("doc_id", "text", "sketch"), "doc_id")
         by_bundle = spread_by(with_texts, "bundle").sortWithinPartitions("bundle")
