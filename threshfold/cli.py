@@ -19,6 +19,7 @@ from threshfold.jobs import (
     faces,
     features,
     housing,
+    networks,
     optimizers,
     passengers,
     pictures,
@@ -73,6 +74,8 @@ JOBS = (
     recommendations.recommend,
     rankers.train_ranker,
     rankers.rerank_candidates,
+    networks.score_texts,
+    networks.embed_ids,
     automl.search_models,
     corpus.train_tokenizer,
     corpus.prepare_corpus,
