@@ -14,10 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threshfold.frames import require_columns
+from threshfold.frames import require_columns, spread
 from threshfold.llm import storage
-from threshfold.llm.shuffles import salted_join
 from threshfold.llm.texts import Texts, slices, text_bytes
+from threshfold.operators.joins import attach
 from threshfold.sources import files
 
 ARCHIVE_SCHEMA = "archive string, n_records long, n_bytes long"
@@ -72,7 +72,7 @@ def write_archives(
     captures = eligible.groupBy("digest", *_CAPTURE).agg(F.count("*").alias("n_rows"))
     groups = captures.groupBy("digest").agg(F.min(F.struct(*_CAPTURE, "n_rows")), F.sum("n_rows"))
     originals = groups.toDF("digest", "first", "n").where("n > 1").drop("n")
-    rows = salted_join(rows, originals, "digest", ["page_id", "url"], "left")
+    rows = attach(spread(rows), originals, ["digest"], "left")
     original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first"))
     is_sole_original = F.col("first") == F.struct(*_CAPTURE, F.expr("1L AS n_rows"))
     rows = rows.withColumns({"original": original, "is_sole_original": is_sole_original}).drop("first")
