@@ -12,7 +12,7 @@ from tests.support import frame_of, plan_of, tables
 from threshfold.frames import small_frame
 from threshfold.jobs import specimens
 from threshfold.jobs.explanations import explain_trees
-from threshfold.models import forest, node_table
+from threshfold.models import forest, node_table, tree_shap
 from threshfold.models.base import load_model, save_and_reload
 from threshfold.models.boosting import fit_boosted_trees
 from threshfold.models.saplings import ForestSettings
@@ -211,6 +211,37 @@ def test_tree_shap_on_paths_of_many_features(spark, random):
     assert_explains(against, background_worth(trees, x[:20], x[650:]), 9)
 
 
+def chain_of_tests(spark, path, n_features):
+    """One tree that counts the leading ones of a row, so that its longest path tests every feature."""
+    number = np.arange(2 * n_features + 1)
+    feature = np.where((number % 2 == 0) & (number < 2 * n_features), number // 2, -1)
+    low, high, cover = np.full(len(number), -np.inf), np.full(len(number), 0.5), 0.5 ** ((number + 1) // 2)
+    nodes = node_table.node_rows(0, feature, low, high, number + 1, cover, number[:, None] // 2 * 1.0)
+    spark.createDataFrame(nodes, node_table.NODE_SCHEMA).write.parquet(str(path))
+    return node_table.StoredTrees.at(spark, str(path), n_features)
+
+
+def test_background_patterns_shared_among_copies_equal_enumeration(spark, random, monkeypatch, tmp_path):
+    monkeypatch.setattr(tree_shap, "LEAF_PATTERNS", 4)
+    monkeypatch.setattr(tree_shap, "TILE_PATTERNS", 1 << 16)
+    model, x = chain_of_tests(spark, tmp_path / "nodes", 13), 1.0 * (random.random((40, 13)) < 0.88)
+    df = table(spark, x, x[:, 0])
+    found = frame_of(tree_shapley_values(df.where("id < 3"), model, df), "id")
+    assert_explains(found, background_worth(nested_trees(model, spark), x[:3], x), 13)
+
+
+def test_a_background_serves_paths_of_sixty_features(spark, random, tmp_path):
+    model, others = chain_of_tests(spark, tmp_path / "nodes", 60), 1.0 * (random.random((900, 60)) < 0.95)
+    background, ones = table(spark, others, others[:, 0]), table(spark, np.ones((1, 60)), [0])
+    (found,) = tree_shapley_values(ones, model, background).collect()
+    # The count is a sum over prefixes. The zeros that a background row has in a prefix share its one point equally.
+    zeros = 1 - others
+    shares = 1 / np.maximum(zeros.cumsum(axis=1), 1)
+    expected = (zeros * shares[:, ::-1].cumsum(axis=1)[:, ::-1]).mean(axis=0)
+    np.testing.assert_allclose(found.attributions, expected, atol=1e-10, rtol=0)
+    assert (found.prediction, found.base_value) == pytest.approx((60, others.cumprod(axis=1).sum(axis=1).mean()))
+
+
 @pytest.mark.parametrize("kind", ["forest", "boosted"])
 def test_selected_trees_are_explained_from_their_saved_copy(spark, tmp_path, kind):
     requests, output = read_table(spark, tables("sf0.001"), "specimens"), str(tmp_path / "output")

@@ -9,6 +9,8 @@ What stands in for an absent feature can be chosen:
 - By default its tests go both ways, weighted by the training rows that did. This needs the model alone.
 - With a background table, absent features are taken jointly from each of its rows in turn. Spark counts the patterns
   of all those rows at each leaf, so the background is never sampled, collected, or paired with the rows to explain.
+  The values are linear in these counts, so where long paths have very many patterns they are shared out among copies of
+  the tree. The work per leaf is the product of both sides' patterns: at most 2 ** k each for k features on its path.
 
 Rows and trees meet in tiles of bounded size, so neither has to fit one machine.
 """
@@ -26,18 +28,22 @@ from threshfold.functions.columns import quoted
 from threshfold.models.node_table import TILE_NODES, Pieces, TreeModel, as_bundles
 from threshfold.models.trees import LEAF
 from threshfold.operators.batches import to_matrix
+from threshfold.operators.joins import attach_stored
 from threshfold.operators.tiles import PARTS, all_tiles, distinct_vectors, tile_parts, with_summed_parts
 from threshfold.scratch import checkpoint
 
 TILE_ROWS = 1 << 14
 # A pattern has a bit for each distinct feature on a path.
 MAX_PATH_FEATURES = 63
-# A leaf keeps a count for each pattern of the background, and each meets every pattern of the rows to explain.
-MAX_BACKGROUND_FEATURES = 12
+# One copy of a leaf holds about so many patterns of the background, and one task about so many.
+LEAF_PATTERNS = 1 << 8
+TILE_PATTERNS = 1 << 23
 
 # Up to so many features it is cheaper to list all patterns than to find those that occur.
 _FEW_FEATURES = 6
-_LEAF = ["tree_no", "piece_no", "node_no"]
+_FEW_NODES = 1 << 12
+_PIECE = ["tree_no", "piece_no"]
+_LEAF = [*_PIECE, "node_no"]
 
 
 def tree_shapley_values(
@@ -48,10 +54,13 @@ def tree_shapley_values(
     ``df`` and ``background`` have the model's input array, with finite values. The attributions, one per input, sum to
     the prediction minus the base value. Equal inputs are explained once. A background without rows counts as none.
     """
-    nodes, n_inputs = model.nodes(df.sparkSession), model.n_inputs
+    nodes, n_inputs, tile_nodes = model.nodes(df.sparkSession), model.n_inputs, TILE_NODES
     if background is not None and not background.isEmpty():
-        nodes = _with_background_patterns(nodes, distinct_vectors(background, model.source), tile_rows)
-    parts = all_tiles(distinct_vectors(df, model.source), as_bundles(nodes), _explain, PARTS, tile_rows, TILE_NODES)
+        counts = _background_patterns(nodes, distinct_vectors(background, model.source), n_inputs, 4 * tile_rows)
+        nodes = _copies_with_patterns(nodes, counts)
+        per_node = nodes.selectExpr("avg(nvl(array_size(patterns), 0))").first()[0] or 1
+        tile_nodes = min(TILE_NODES, math.ceil(TILE_PATTERNS / per_node))
+    parts = all_tiles(distinct_vectors(df, model.source), as_bundles(nodes), _explain, PARTS, tile_rows, tile_nodes)
     width, summed = n_inputs + 2, with_summed_parts(df, model.source, parts, "_sums")
     return summed.selectExpr("*", f"explode(sequence(0, int(size(_sums) / {width}) - 1)) AS output_no").selectExpr(
         *map(quoted, df.columns),
@@ -62,16 +71,54 @@ def tree_shapley_values(
     )
 
 
-def _with_background_patterns(nodes: DataFrame, background: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each leaf the list of the background's ``patterns``, each with its number of rows."""
+def _background_patterns(nodes: DataFrame, background: DataFrame, n_inputs: int, tile_rows: int) -> DataFrame:
+    """Per leaf and ``pattern``, the number ``n`` of background rows that have it."""
+    tile_nodes = TILE_NODES
+    if n_inputs > _FEW_FEATURES:
+        widest, largest = _widest_path_and_largest_piece(nodes, n_inputs)
+        if widest > _FEW_FEATURES:
+            # Every row may have a pattern of its own at every leaf, and a tile returns them all.
+            tile_nodes = max(largest, _FEW_NODES)
+            if tile_nodes << widest > TILE_PATTERNS:
+                tile_rows = min(tile_rows, math.ceil(TILE_PATTERNS / tile_nodes))
     schema = "tree_no long, piece_no long, node_no long, pattern long, n double"
-    counts = all_tiles(background, as_bundles(nodes), _count_patterns, schema, 4 * tile_rows, TILE_NODES)
-    totals = counts.groupBy(*_LEAF, "pattern").agg(F.sum("n").alias("n"))
-    per_leaf = totals.groupBy(*_LEAF).agg(F.expr("sort_array(collect_list(struct(pattern, n))) AS patterns"))
-    return checkpoint(nodes.join(per_leaf, _LEAF, "left"))
+    counts = all_tiles(background, as_bundles(nodes), _count_patterns, schema, tile_rows, tile_nodes)
+    return checkpoint(counts.groupBy(*_LEAF, "pattern").agg(F.sum("n").alias("n")))
 
 
-def _leaf_paths(pieces: Pieces, inputs: np.ndarray, limit: int) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
+def _widest_path_and_largest_piece(nodes: DataFrame, n_inputs: int) -> tuple[int, int]:
+    """The most distinct features on any path, and the most nodes in any piece."""
+
+    def measure(piece: pa.Table) -> pa.Table:
+        paths = _leaf_paths(Pieces(piece), np.empty((0, n_inputs)))
+        return pa.table({"width": [max((len(shares) for _, shares, _ in paths), default=0)], "size": [len(piece)]})
+
+    shapes = nodes.groupBy(*_PIECE).applyInArrow(measure, "width long, size long")
+    return tuple(shapes.selectExpr("nvl(max(width), 0)", "nvl(max(size), 0)").first())
+
+
+def _copies_with_patterns(nodes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Copy each piece as often as it takes to give every leaf a bounded list of the background's ``patterns``.
+
+    A copy's leaves have the share of their value that its patterns have of the background, so the copies add up to
+    the piece.
+    """
+    leaves = counts.groupBy(*_LEAF).agg(F.count("*").alias("n_patterns"), F.sum("n").alias("n_rows"))
+    needed = F.ceil(F.greatest(F.max("n_patterns") / LEAF_PATTERNS, F.sum("n_patterns") / TILE_PATTERNS))
+    pieces = checkpoint(leaves.groupBy(*_PIECE).agg(needed.alias("n_copies"), F.max("n_rows").alias("n_rows")))
+    dealt = attach_stored(counts, pieces, _PIECE).withColumn("copy_no", F.pmod(F.xxhash64("pattern"), "n_copies"))
+    lists = dealt.groupBy(*_LEAF, "copy_no").agg(
+        F.expr("sort_array(collect_list(struct(pattern, n))) AS patterns"), F.expr("sum(n) / max(n_rows) AS share")
+    )
+    copies = attach_stored(nodes, pieces, _PIECE, "left")
+    copies = copies.selectExpr("*", "explode(sequence(0, nvl(n_copies, 1) - 1)) AS copy_no")
+    changes = {"piece_no": "shiftleft(piece_no, 32) + copy_no", "value": "transform(value, v -> v * nvl(share, 0))"}
+    copies = copies.join(lists, [*_LEAF, "copy_no"], "left")
+    copies = copies.withColumns({name: F.expr(change) for name, change in changes.items()})
+    return checkpoint(copies.select(*nodes.columns, "patterns"))
+
+
+def _leaf_paths(pieces: Pieces, inputs: np.ndarray) -> Iterator[tuple[int, dict[int, float], np.ndarray]]:
     """Each leaf that has a value, the features on its path, and every row's pattern over them.
 
     A feature comes with the product, over its tests, of the share of training rows that went the leaf's way.
@@ -87,8 +134,8 @@ def _leaf_paths(pieces: Pieces, inputs: np.ndarray, limit: int) -> Iterator[tupl
                 yield node, shares, misses
             continue
         place = list(shares | {feature: None}).index(feature)
-        if place >= limit:
-            raise ValueError(f"A path tests more than {limit} different features")
+        if place >= MAX_PATH_FEATURES:
+            raise ValueError(f"A path tests more than {MAX_PATH_FEATURES} different features")
         bit, column = np.min_scalar_type(1 << place).type(1 << place), columns[feature]
         went_left = ((low[node] <= column) & (column <= high[node])).view(np.uint8) * bit
         for child, missed in ((left[node], went_left ^ bit), (left[node] + 1, went_left)):
@@ -96,15 +143,23 @@ def _leaf_paths(pieces: Pieces, inputs: np.ndarray, limit: int) -> Iterator[tupl
             pending.append((child, shares | {feature: share}, misses | missed))
 
 
+def _distinct_patterns(misses: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns that cover all of ``misses``, and each row's place among them."""
+    if n_features <= _FEW_FEATURES:
+        return np.arange(1 << n_features), misses.astype(np.intp)
+    return np.unique(misses.astype(np.int64), return_inverse=True)
+
+
 def _count_patterns(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-    pieces, weights, found = Pieces(nodes), rows["n_rows"].to_numpy().astype(float), [np.zeros((3, 0))]
-    for leaf, _, misses in _leaf_paths(pieces, to_matrix(rows["id"]), MAX_BACKGROUND_FEATURES):
-        counts = np.bincount(misses, weights)
-        (patterns,) = counts.nonzero()
-        found.append(np.array([np.full(len(patterns), leaf), patterns, counts[patterns]]))
+    pieces, weights, found = Pieces(nodes), rows["n_rows"].to_numpy().astype(float), [np.zeros((3, 0), np.int64)]
+    for leaf, shares, misses in _leaf_paths(pieces, to_matrix(rows["id"])):
+        patterns, which = _distinct_patterns(misses, len(shares))
+        counts = np.bincount(which, weights).astype(np.int64)
+        (seen,) = counts.nonzero()
+        found.append(np.array([np.full(len(seen), leaf), patterns[seen], counts[seen]]))
     leaves, patterns, counts = np.hstack(found)
-    table = pieces.table.select(_LEAF).take(leaves.astype(np.int64))
-    return table.append_column("pattern", pa.array(patterns.astype(np.int64))).append_column("n", pa.array(counts))
+    table = pieces.table.select(_LEAF).take(leaves)
+    return table.append_column("pattern", pa.array(patterns)).append_column("n", pa.array(counts.astype(float)))
 
 
 def _explain(rows: pa.Table, nodes: pa.Table) -> pa.Table:
@@ -113,11 +168,8 @@ def _explain(rows: pa.Table, nodes: pa.Table) -> pa.Table:
     n_inputs = inputs.shape[1]
     game = (_BackgroundGame if "patterns" in nodes.column_names else _CoverGame)(pieces)
     totals, base = np.zeros((n_inputs + 2, pieces.value.shape[1], len(inputs))), 0
-    for leaf, shares, misses in _leaf_paths(pieces, inputs, MAX_PATH_FEATURES):
-        if len(shares) <= _FEW_FEATURES:
-            patterns, which = np.arange(1 << len(shares)), misses.astype(np.intp)
-        else:
-            patterns, which = np.unique(misses.astype(np.int64), return_inverse=True)
+    for leaf, shares, misses in _leaf_paths(pieces, inputs):
+        patterns, which = _distinct_patterns(misses, len(shares))
         (weights, chance), value = game.shapley_values(leaf, shares, patterns), pieces.value[leaf]
         (outputs,), base = value.nonzero(), base + chance * value
         some = slice(outputs[0], outputs[-1] + 1)
@@ -162,7 +214,7 @@ class _BackgroundGame:
         lists = pieces.table["patterns"].combine_chunks()
         self.offsets = lists.offsets.to_numpy()
         self.patterns, self.counts = (lists.values.field(name).to_numpy() for name in ("pattern", "n"))
-        sizes = range(MAX_BACKGROUND_FEATURES + 1)
+        sizes = range(MAX_PATH_FEATURES + 1)
         # The chance that a feature comes after so many given others, and before so many more.
         self.between = np.array([[1 / ((a + b + 1) * math.comb(a + b, a)) for b in sizes] for a in sizes])
 
