@@ -13,7 +13,7 @@ from tests.support import frame_of, rows_of, tables
 from threshfold.frames import small_frame
 from threshfold.llm import mixing, pfair
 from threshfold.llm.queries import pfair_mix
-from threshfold.llm.shuffles import stored
+from threshfold.llm.shuffles import redraw_crowds, stored
 
 
 def largest_lag(sources: list, weights: dict) -> Fraction:
@@ -119,6 +119,25 @@ def test_odd_rows_and_empty_table(spark):
     assert {row["slot"] for row in rows_of(mixing.schedule_mix(docs, {"absent": 1}))} == {None}
 
 
+def test_only_crowds_are_drawn_anew(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 1500, -1, id div 2) AS draw")
+    draws = dict(redraw_crowds(rows, 4000).collect())
+    assert len({draws[number] for number in range(1500)}) == 1500
+    assert [draws[number] for number in range(1500, 4000)] == [number // 2 for number in range(1500, 4000)]
+
+
+def test_rows_without_an_id_or_with_one_id_are_spread_over_the_tasks(spark, many_bands):
+    doc_id = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id"
+    docs = spark.range(6000).selectExpr(doc_id, "if(id < 4000, 'web', 'code') AS source")
+    weights = {"web": 2, "code": 1}
+    mixed = mixing.schedule_mix(docs, weights).selectExpr("row.*", "position", "spark_partition_id() AS task")
+    rows = sorted(mixed.collect(), key=lambda row: row.position)
+    assert [row.position for row in rows] == list(range(6000))
+    assert largest_lag([row.source for row in rows], weights) < 1
+    assert Counter(row[:2] for row in rows) == Counter(map(tuple, docs.collect()))
+    assert max(Counter(row.task for row in rows).values()) < 1700
+
+
 def test_query_covers_every_document(spark):
     rows = rows_of(pfair_mix(spark, tables("sf0.001")))
     slots = sorted(row["slot"] for row in rows if row["slot"] is not None)

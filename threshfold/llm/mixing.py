@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from threshfold.frames import records, require_columns, small_frame
 from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.llm.pfair import slot_table
-from threshfold.llm.shuffles import PIECES_PER_PARTITION, hash_band, shuffle_partitions, stored, with_rank
+from threshfold.llm.shuffles import (
+    PIECES_PER_PARTITION,
+    hash_band,
+    redraw_crowds,
+    shuffle_partitions,
+    stored,
+    with_rank,
+)
 from threshfold.operators.joins import attach
 from threshfold.operators.ordering import running_totals
 
@@ -75,8 +82,9 @@ def schedule_mix(
     A document that is not drawn, as in a source without weight, has one row with a null slot.
 
     A null source is weighted by the key None. Texts are not read, so null, empty and long ones are alike. Repeated
-    rows each get a place; rows that tie on ``doc_id``, null included, are neighbours in either order. An empty table
-    gives an empty result.
+    rows each get a place; rows that tie on ``doc_id``, null included, are neighbours in either order. If they are
+    too many for one task they are scattered over their source instead, in an order that depends on the input's
+    partitions. An empty table gives an empty result.
     """
     require_columns(docs, ["doc_id", "source"])
     if block_rows < 1 or max_epochs < 1:
@@ -101,7 +109,7 @@ def schedule_mix(
     rows = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string"), seeded_hash(["doc_id"], seed, "mix").alias("draw")
     )
-    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+    rows = redraw_crowds(rows, sum(sizes.values())).join(sources, F.col("source").eqNullSafe(F.col("name")))
     keys = rows.select("source_no", "draw", "n_bands")
     ranked = with_rank(keys, "source_no", hash_band(F.col("draw"), F.col("n_bands")), ["draw"], "rank")
     ranked = _with_tie_numbers(ranked, n_tasks).withColumn("block", F.expr(f"rank div {block_rows}"))

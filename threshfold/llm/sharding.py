@@ -21,6 +21,7 @@ from threshfold.functions.randomness import DEFAULT_SEED, seeded_hash
 from threshfold.llm.shuffles import (
     PIECES_PER_PARTITION,
     hash_band,
+    redraw_crowds,
     salted_join,
     shuffle_partitions,
     stored,
@@ -54,16 +55,18 @@ def assign_shards(
     ``docs`` is read several times, so pass a stored table.
 
     Links have no direction. Repeated links count once, and those to itself or to a null or unknown id not at all.
-    Rows whose ``doc_id`` is null or repeated count as unlinked, and each gets a slot. Ties go to a document's present
-    shard, then to the shard of the neighbour with the smallest id. Texts are not read. An empty table gives an empty
-    result. Columns named ``shard`` or ``slot`` are replaced, and all others pass through.
+    Rows whose ``doc_id`` is null or repeated count as unlinked, and each gets a slot; very many with one id are spread
+    over all tasks. Ties go to a document's present shard, then to the shard of the neighbour with the smallest id.
+    Texts are not read. An empty table gives an empty result. Columns named ``shard`` or ``slot`` are replaced, and all
+    others pass through.
     """
     require_columns(docs, ["doc_id"])
     require_columns(links, ["doc_id", "other_id"])
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"n_shards must be from 1 to {MAX_SHARDS}")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    per_shard, extra = divmod(rows.count(), n_shards)
+    draw, n_rows = seeded_hash(["doc_id"], seed, "slot"), docs.count()
+    rows = redraw_crowds(docs.select("doc_id", F.struct("*").alias("row"), draw.alias("draw")), n_rows)
+    per_shard, extra = divmod(n_rows, n_shards)
     capacity = [per_shard + (shard < extra) for shard in range(n_shards)]
 
     arcs = stored(_arcs(links), "arcs")
@@ -74,8 +77,8 @@ def assign_shards(
     labels, room = _propagate(arcs, labels, capacity, max_passes, seed)
 
     # The linked documents of each shard, and all unlinked ones as shard -1, are numbered in one pass.
-    labelled = rows.join(labels, "doc_id", "left").fillna({"shard": -1})
-    ranked = _shuffled_rank(labelled, "shard", seed, "slot")
+    labels = labels.withColumn("doc_id", F.col("doc_id").cast(rows.schema["doc_id"].dataType)).withColumn("draw", draw)
+    ranked = _shuffled_rank(rows.join(labels, ["doc_id", "draw"], "left").fillna({"shard": -1}), "shard", F.col("draw"))
     ends, is_unlinked = constant(list(accumulate(room)), "array<long>"), F.col("shard") < 0
     filled = F.size(F.filter(ends, lambda end: end <= F.col("rank")))
     slot = F.col("rank") - ends[filled] + constant(capacity, "array<long>")[filled]
@@ -208,11 +211,10 @@ def _within_quotas(moves: DataFrame, quotas: Counter, n_shards: int, seed: int)
     routes = [(source * n_shards + target, n) for (source, target), n in quotas.items()]
     table = F.broadcast(small_frame(moves.sparkSession, routes, "route int, quota long"))
     routed = moves.withColumn("route", F.col("shard") * n_shards + F.col("target")).join(table, "route")
-    ranked = _shuffled_rank(routed, "route", seed, "admit", first_by=F.struct("to_hub", -F.col("gain")))
-    return ranked.where("rank < quota")
+    draw = seeded_hash(["doc_id"], seed, "admit")
+    return _shuffled_rank(routed, "route", draw, first_by=F.struct("to_hub", -F.col("gain"))).where("rank < quota")
 
 
-def _shuffled_rank(df: DataFrame, by: str, seed: int, purpose: str, first_by: Column | None = None) -> DataFrame:
-    draw = seeded_hash(["doc_id"], seed, purpose)
+def _shuffled_rank(df: DataFrame, by: str, draw: Column, first_by: Column | None = None) -> DataFrame:
     band = hash_band(draw, PIECES_PER_PARTITION * shuffle_partitions(df))
     return with_rank(df, by, band if first_by is None else F.struct(first_by, band), [draw, "doc_id"], "rank")
