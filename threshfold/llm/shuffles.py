@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from threshfold.functions.columns import ColumnOrName
 from threshfold.llm.texts import Texts, run_offsets, slices
-from threshfold.operators.joins import BROADCAST_BYTES, fits_in_memory
 from threshfold.scratch import scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,11 +34,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_side(table: DataFrame) -> DataFrame:
-    """A stored table to join: broadcast if it is measured to be small, and else hashed, so that no text is sorted."""
-    return F.broadcast(table) if fits_in_memory(table, BROADCAST_BYTES) else table.hint("shuffle_hash")
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[ColumnOrName], how: str = "inner"
 ) -> DataFrame:
