@@ -95,19 +95,6 @@ def test_odd_rows_and_empty_table(spark):
     assert rows_of(assign_shards(docs.where("doc_id > 99"), links, 3)) == []
 
 
-def test_rows_without_an_id_or_with_one_id_are_spread_over_the_tasks(spark, many_bands):
-    docs = spark.range(6000).selectExpr("int(CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END) AS doc_id")
-    links = [(first, first + 3) for first in range(0, 96, 6)]
-    placed = assign_shards(docs, small_frame(spark, links, LINKS), 4)
-    rows = rows_of(placed.selectExpr("*", "spark_partition_id() AS task"))
-    assert_balanced(rows, 4)
-    for crowd in (None, -1):
-        tasks = Counter(row["task"] for row in rows if row["doc_id"] == crowd)
-        assert tasks.total() == 2000 and max(tasks.values()) < 1000
-    shards = {row["doc_id"]: row["shard"] for row in rows}
-    assert all(shards[one] == shards[other] for one, other in links)
-
-
 def test_query_keeps_equal_texts_together_without_python(spark):
     folder = tables("sf0.01")
     query, shards = balanced_shards(spark, folder), defaultdict(set)

@@ -13,8 +13,6 @@ from threshfold.scratch import scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PIECES_PER_PARTITION = 8
-# So many rows are no burden to one task.
-CROWD_ROWS = 1000
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -53,20 +51,6 @@ def with_group_min(rows: DataFrame, key: str, value: str, name: str, spread_by:
     return salted_join(rows, rows.groupBy(key).agg(F.min(value).alias(name)), key, spread_by or [value])
 
 
-def redraw_crowds(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Where too many of the ``n_rows`` rows share a ``draw`` for one band, give each of them a draw of its own.
-
-    There are fewer such crowds than bands. Their rows may be equal in every column, so they are told apart by their
-    place in the input, and stored for all later scans to see the same draws. Other rows keep theirs.
-    """
-    limit = max(CROWD_ROWS, n_rows // (PIECES_PER_PARTITION * shuffle_partitions(rows)))
-    crowds = [draw for draw, _ in rows.groupBy("draw").count().where(F.col("count") > limit).collect()]
-    if not crowds:
-        return rows
-    is_crowded, own_draw = F.col("draw").isin(crowds), F.xxhash64("draw", F.monotonically_increasing_id())
-    return rows.where(~is_crowded).union(stored(rows.where(is_crowded).withColumn("draw", own_draw), "crowds"))
-
-
 def hash_band(draw: Column, bands: Column | int) -> Column:
     """Which of ``bands`` equal, rising ranges a uniform 64-bit ``draw`` lies in."""
     return F.shiftright((F.shiftright(draw, 33) + (1 << 30)) * bands, 31)
