@@ -12,7 +12,8 @@ What stands in for an absent feature can be chosen:
   The values are linear in these counts, so where long paths have very many patterns they are shared out among copies of
   the tree. The work per leaf is the product of both sides' patterns: at most 2 ** k each for k features on its path.
 
-Rows and trees meet in tiles of bounded size, so neither has to fit one machine.
+Rows and trees meet in tiles of bounded size, so neither has to fit one machine. That costs rows times leaves, which
+``grid_shap`` avoids where a model with a background has few inputs.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.columns import quoted
+from threshfold.models.grid_shap import grid_parts, small_grid
 from threshfold.models.node_table import TILE_NODES, Pieces, TreeModel, as_bundles
 from threshfold.models.trees import LEAF
 from threshfold.operators.batches import to_matrix
@@ -54,13 +56,17 @@ def tree_shapley_values(
     ``df`` and ``background`` have the model's input array, with finite values. The attributions, one per input, sum to
     the prediction minus the base value. Equal inputs are explained once. A background without rows counts as none.
     """
-    nodes, n_inputs, tile_nodes = model.nodes(df.sparkSession), model.n_inputs, TILE_NODES
-    if background is not None and not background.isEmpty():
+    nodes, n_inputs, rows = model.nodes(df.sparkSession), model.n_inputs, distinct_vectors(df, model.source)
+    if background is None or background.isEmpty():
+        parts = all_tiles(rows, as_bundles(nodes), _explain, PARTS, tile_rows, TILE_NODES)
+    elif grid := small_grid(nodes, n_inputs):
+        parts = grid_parts(rows, distinct_vectors(background, model.source), model, nodes, grid)
+    else:
         counts = _background_patterns(nodes, distinct_vectors(background, model.source), n_inputs, 4 * tile_rows)
         nodes = _copies_with_patterns(nodes, counts)
         per_node = nodes.selectExpr("avg(nvl(array_size(patterns), 0))").first()[0] or 1
         tile_nodes = min(TILE_NODES, math.ceil(TILE_PATTERNS / per_node))
-    parts = all_tiles(distinct_vectors(df, model.source), as_bundles(nodes), _explain, PARTS, tile_rows, tile_nodes)
+        parts = all_tiles(rows, as_bundles(nodes), _explain, PARTS, tile_rows, tile_nodes)
     width, summed = n_inputs + 2, with_summed_parts(df, model.source, parts, "_sums")
     return summed.selectExpr("*", f"explode(sequence(0, int(size(_sums) / {width}) - 1)) AS output_no").selectExpr(
         *map(quoted, df.columns),
