@@ -44,3 +44,8 @@ def test_embedding_works_in_small_batches(rows, tmp_path):
     encoder = SQLTransformer(statement="SELECT *, slice(tensor, 1, 2) AS encoded, tensor AS kept FROM __THIS__")
     PipelineModel([encoder]).save(str(tmp_path / "encoder"))
     assert_small_batches(embed_images(rows.selectExpr(GREY_IMAGE), str(tmp_path / "encoder"), size=32))
+
+
+def test_packing_works_in_small_batches(rows):
+    documents = rows.selectExpr("id", "repeat('x', 4000) AS text")
+    assert_small_batches(pack_sequences(documents, ["id"], byte_tokens("text")))

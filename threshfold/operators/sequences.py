@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshfold.functions.columns import ColumnOrName, as_column
-from threshfold.operators.batches import to_lists
+from threshfold.operators.batches import bound_batch_bytes, to_lists
 from threshfold.operators.ordering import BAND, range_bands
 
 PAD_ID, BEGIN_ID, END_ID = 0, 1, 2
@@ -53,6 +53,7 @@ def pack_sequences(
     After one sort of the documents nothing is shuffled: a task needs only its offset in the stream and the
     first tokens of the next task. If ``tokens`` is an expression, the sort moves its inputs, not the ids.
     """
+    bound_batch_bytes(documents.sparkSession)
     ids = F.concat(F.coalesce(as_column(tokens), F.array()), F.array(F.lit(END_ID))).cast("array<int>")
     stream = range_bands(documents, order).select(BAND, ids.alias("ids"))
     stretches = _locate_stretches(stream, length)
