@@ -49,3 +49,8 @@ def test_embedding_works_in_small_batches(rows, tmp_path):
 def test_packing_works_in_small_batches(rows):
     documents = rows.selectExpr("id", "repeat('x', 4000) AS text")
     assert_small_batches(pack_sequences(documents, ["id"], byte_tokens("text")))
+
+
+def test_decoded_pictures_come_in_small_batches(rows):
+    files = rows.withColumn("file", F.lit(png_bytes(np.zeros((100, 100, 3), np.uint8))))
+    assert_small_batches(decode_images(files, "file"))
