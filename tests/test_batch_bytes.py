@@ -54,3 +54,8 @@ def test_packing_works_in_small_batches(rows):
 def test_decoded_pictures_come_in_small_batches(rows):
     files = rows.withColumn("file", F.lit(png_bytes(np.zeros((100, 100, 3), np.uint8))))
     assert_small_batches(decode_images(files, "file"))
+
+
+def test_a_network_takes_its_pictures_in_small_batches(rows):
+    pictures = rows.selectExpr(GREY_IMAGE).selectExpr("*", "image AS kept")
+    assert_small_batches(PixelFeatures(size=8).transform(pictures).drop("features"))

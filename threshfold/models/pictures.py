@@ -9,6 +9,7 @@ from threshfold.functions.columns import constant
 from threshfold.functions.pixels import image_tensor
 from threshfold.models.base import FittedStep
 from threshfold.models.classifiers import ClassNames, Perceptron, Problem, fit_on_features
+from threshfold.operators.batches import bound_batch_bytes
 from threshfold.scratch import checkpoint
 
 
@@ -16,6 +17,7 @@ class PixelFeatures(FittedStep):
     """Replaces ``image`` by ``features``: its pixels, resized to ``size`` a side and scaled to -1..1."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        bound_batch_bytes(dataset.sparkSession)
         return dataset.withColumn("features", array_to_vector(image_tensor("image", self.state["size"]))).drop("image")
 
 
