@@ -59,3 +59,8 @@ def test_decoded_pictures_come_in_small_batches(rows):
 def test_a_network_takes_its_pictures_in_small_batches(rows):
     pictures = rows.selectExpr(GREY_IMAGE).selectExpr("*", "image AS kept")
     assert_small_batches(PixelFeatures(size=8).transform(pictures).drop("features"))
+
+
+def test_faces_are_aligned_in_small_batches(rows):
+    faces = rows.selectExpr(GREY_IMAGE).withColumn("landmarks", constant(FACE_TEMPLATE, "array<array<double>>"))
+    assert_small_batches(align_faces(faces, size=100))
