@@ -10,11 +10,13 @@ from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshfold.frames import small_frame
-from threshfold.functions.columns import constant, quoted
+from threshfold.frames import small_frame, spread_by
+from threshfold.functions.columns import ColumnOrName, constant, quoted
 from threshfold.functions.randomness import DEFAULT_SEED
-from threshfold.models.scoring import MatrixFunction
+from threshfold.models.blends import Blender
+from threshfold.models.scoring import MatrixFunction, apply_to_vectors
 from threshfold.operators.batches import to_lists, to_matrix
+from threshfold.operators.joins import attach
 from threshfold.operators.splits import random_rows
 from threshfold.operators.tiles import PARTS, all_tiles, distinct_vectors, task_count, tile_parts, with_summed_parts
 
@@ -107,7 +109,7 @@ def model_shapley_values(
     key: Sequence[str],
     vector: str,
     model: Transformer,
-    outputs: Column,
+    outputs: ColumnOrName,
     background: DataFrame | None = None,
     tolerance: float = TOLERANCE,
     orderings: int = ORDERINGS,
@@ -117,7 +119,8 @@ def model_shapley_values(
 
     Gives ``prediction``, ``base_value`` and the array ``attributions`` per row and ``output_no``. Absent features come
     from ``background``, or from ``df`` if that has no rows; with a ``tolerance`` of 0 from all its rows, which reach
-    the rows to explain in blocks. Probes are made, scored and summed within one stage.
+    the rows to explain in blocks. Probes are made, scored and summed within one stage. The ``probabilities`` of a
+    classifier that has a ``Blender`` need none: all pairs with the sampled rows are scored as matrices.
     """
     background = df if background is None or background.isEmpty() else background
     others = _background(background, key, vector, tolerance, seed)
@@ -132,23 +135,72 @@ def model_shapley_values(
     averages = model.transform(anchors).select(F.posexplode(outputs)).groupBy("pos").avg("col")
     means = [mean for _, mean in sorted(averages.collect())] or [0.0]
 
+    features = range(others.shape[1])
+    can_blend = tolerance and isinstance(outputs, str) and outputs == "probabilities"
+    if can_blend and (blender := Blender.of(model, vector, len(features))) and not anchors.isEmpty():
+        worths = _blended_worths(df.select(*key, vector), vector, model, blender, anchors, masks, weights)
+    else:
+        worths = _probed_worths(rows, key, vector, model, outputs, block, n_others, masks, weights)
+    names = ["prediction", *[f"_sum{j}" for j in features]]
+    sums = worths.groupBy(*key, "output_no").agg(*[F.sum(name).alias(name) for name in names])
+    base = constant(means, "array<double>")[F.col("output_no")]
+    attributions = F.array(*[F.col(f"_sum{j}") + base * weights[0, j] for j in features])
+    return sums.select(*key, "output_no", "prediction", base.alias("base_value"), attributions.alias("attributions"))
+
+
+def _blended_worths(
+    df: DataFrame,
+    vector: str,
+    model: Transformer,
+    blender: Blender,
+    anchors: DataFrame,
+    masks: np.ndarray,
+    weights: np.ndarray,
+) -> DataFrame:
+    """Per row and ``output_no``: the ``prediction`` and, by feature, the weighted ``_sum`` of the sets' worths."""
+    others, chances = map(np.array, zip(*model.transform(anchors).select("coded", "probabilities").collect()))
+    n_classes, width = chances.shape[1], others.shape[1]
+
+    def weigh(coded: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(coded), n_classes, width))
+        for mask, shares in zip(masks[1:-1], weights[1:-1]):
+            sums += blender.worths(coded, others, mask)[:, :, None] * shares
+        return sums
+
+    # Equal vectors are explained once. They are known by a copy, since the model may replace their column.
+    scored = model.transform(spread_by(df.select(vector), vector).distinct().withColumn("_vector", F.col(vector)))
+    sums = apply_to_vectors(weigh, "coded").alias("_sums")
+    weighed = scored.select("_vector", F.col("probabilities").alias("_chances"), sums)
+    rows = attach(df.withColumn("_vector", F.col(vector)), weighed, ["_vector"])
+    rows = rows.select("*", F.posexplode("_chances").alias("output_no", "prediction"))
+    terms = [F.expr(f"_sums[output_no * {width} + {j}]") + F.col("prediction") * weights[-1, j] for j in range(width)]
+    return rows.withColumns({f"_sum{j}": term for j, term in enumerate(terms)})
+
+
+def _probed_worths(
+    rows: DataFrame,
+    key: Sequence[str],
+    vector: str,
+    model: Transformer,
+    outputs: ColumnOrName,
+    block: Column,
+    n_others: int,
+    masks: np.ndarray,
+    weights: np.ndarray,
+) -> DataFrame:
+    """The terms of ``_blended_worths`` for any model, from a probe per set and background row of a ``block``."""
     # The full set needs one probe. Every other set but the empty one needs a probe per background row.
     sizes = [n_others] * (len(masks) - 2) + [1]
     plans = [{"_mask": m, "_weights": w, "_n": n} for m, w, n in zip(masks[1:].tolist(), weights[1:].tolist(), sizes)]
     layout = "array<struct<_mask:array<boolean>,_weights:array<double>,_n:long>>"
     probes = rows.select("*", F.inline(constant(plans, layout))).where("_n > 1 OR _block = 0")
     probes = probes.withColumn("_other", F.explode(F.when(F.col("_n") > 1, block).otherwise(F.slice(block, 1, 1))))
-    features = range(others.shape[1])
+    features = range(masks.shape[1])
     mixed = F.array(*[F.expr(f"if(_mask[{j}], {quoted(vector)}[{j}], _other[{j}])") for j in features])
     scored = model.transform(probes.withColumn(vector, mixed))
     worths = scored.select(*key, "_mask", "_weights", "_n", F.posexplode_outer(outputs).alias("output_no", "_worth"))
-    sums = worths.groupBy(*key, "output_no").agg(
-        F.expr("sum(if(array_min(_mask), _worth, 0)) AS prediction"),
-        *[F.expr(f"sum(_worth * _weights[{j}] / _n) AS _sum{j}") for j in features],
-    )
-    base = constant(means, "array<double>")[F.col("output_no")]
-    attributions = F.array(*[F.col(f"_sum{j}") + base * weights[0, j] for j in features])
-    return sums.select(*key, "output_no", "prediction", base.alias("base_value"), attributions.alias("attributions"))
+    terms = {f"_sum{j}": F.expr(f"_worth * _weights[{j}] / _n") for j in features}
+    return worths.withColumns({"prediction": F.expr("if(array_min(_mask), _worth, 0)")} | terms)
 
 
 def _with_every_block(df: DataFrame, others: DataFrame, key: Sequence[str], vector: str, n_others: int) -> DataFrame:
